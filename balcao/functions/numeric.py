@@ -1,7 +1,9 @@
 """Numeric conventions of the indicators.
 
-Money and ratios are doubles. Ratios are taken from unrounded sums and rounded
-last; a zero or null divisor gives null instead of an error or infinity.
+Money is summed as ``decimal(28,10)``: the sum is exact, so it does not depend
+on how rows are split across tasks, and rounding a half cent goes away from
+zero every time. Results are doubles. Ratios are taken from unrounded sums and
+rounded last; a zero or null divisor gives null instead of an error or infinity.
 """
 
 from __future__ import annotations
@@ -10,13 +12,23 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
+# Exact type that money is summed in: up to 10^18 with ten decimals per value.
+MONEY_SUM_TYPE = "decimal(28,10)"
+
+
 def round_half_away(col: Column | str, places: int) -> Column:
-    """Round to ``places`` decimals, halves away from zero.
+    """Round to ``places`` decimals, halves away from zero, as a double.
 
-    Spark rounds a double through its shortest decimal form with HALF_UP, so
-    ``1.005`` gives ``1.01`` and ``-2.5`` gives ``-3``.
+    A decimal is rounded exactly; a double is rounded through its shortest
+    decimal form, so ``1.005`` gives ``1.01`` and ``-2.5`` gives ``-3``.
     """
-    return F.round(F.col(col) if isinstance(col, str) else col, places)
+    return F.round(F.col(col) if isinstance(col, str) else col, places).cast("double")
+
+
+def money_sum(col: Column | str) -> Column:
+    """Exact sum of money values; null when every value is null."""
+    c = F.col(col) if isinstance(col, str) else col
+    return F.sum(c.cast(MONEY_SUM_TYPE))
 
 
 def ratio(numerator: Column | str, denominator: Column | str) -> Column:

@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from balcao.functions.dates import month_label, period_label
-from balcao.functions.numeric import ratio, round_half_away
+from balcao.functions.numeric import money_sum, ratio, round_half_away
 from balcao.functions.text import canonicalize, is_one_of
 from balcao.operators.sales import CITY_ALIASES, OUTLIER_QUANTITY, ecommerce, without_outliers
 
@@ -48,12 +48,12 @@ def _share_of_total(df: DataFrame, value: str, out: str, places: int) -> DataFra
 
 def total_revenue(sales: DataFrame) -> DataFrame:
     """One row: all revenue of lines without quantity errors, rounded to 2 places."""
-    return without_outliers(sales).agg(_money(F.sum("receita")).alias("receita"))
+    return without_outliers(sales).agg(_money(money_sum("receita")).alias("receita"))
 
 
 def total_target(targets: DataFrame) -> DataFrame:
     """One row: the sum of every target row, repeated rows included, rounded to 2 places."""
-    return targets.agg(_money(F.sum("meta_faturamento_mensal")).alias("meta_total"))
+    return targets.agg(_money(money_sum("meta_faturamento_mensal")).alias("meta_total"))
 
 
 # ------------------------------------------------------- revenue vs target
@@ -66,8 +66,8 @@ def monthly_attainment(sales: DataFrame, targets: DataFrame, by: Sequence[str] =
     target rows are summed rather than multiplying revenue.
     """
     keys = [*by, "ano", "mes"]
-    revenue = without_outliers(sales).groupBy(*keys).agg(F.sum("receita").alias("_receita"))
-    target = targets.groupBy(*keys).agg(F.sum("meta_faturamento_mensal").alias("_meta"))
+    revenue = without_outliers(sales).groupBy(*keys).agg(money_sum("receita").alias("_receita"))
+    target = targets.groupBy(*keys).agg(money_sum("meta_faturamento_mensal").alias("_meta"))
     return revenue.join(target, keys, "inner").withColumn(
         "_pct", round_half_away(ratio("_receita", "_meta"), 4)
     )
@@ -131,11 +131,11 @@ def top_attainment(
         tg = tg.where(month_index.between(y0 * 12 + m0, y1 * 12 + m1))
     top = (
         lines.groupBy(by)
-        .agg(F.sum("receita").alias("_receita"))
+        .agg(money_sum("receita").alias("_receita"))
         .orderBy(F.col("_receita").desc_nulls_last(), F.col(by).asc_nulls_last())
         .limit(n)
     )
-    target = tg.groupBy(by).agg(F.sum("meta_faturamento_mensal").alias("_meta"))
+    target = tg.groupBy(by).agg(money_sum("meta_faturamento_mensal").alias("_meta"))
     # top holds at most n rows, a bound known before the query runs.
     joined = F.broadcast(top).join(target, by, "inner")
     return joined.select(
@@ -152,7 +152,7 @@ def top_by_revenue(sales: DataFrame, by: str = "estado", n: int = 10) -> DataFra
     top = (
         without_outliers(sales)
         .groupBy(by)
-        .agg(F.sum("receita").alias("_receita"))
+        .agg(money_sum("receita").alias("_receita"))
         .orderBy(F.col("_receita").desc_nulls_last(), F.col(by).asc_nulls_last())
         .limit(n)
     )
@@ -168,8 +168,8 @@ def top_by_revenue(sales: DataFrame, by: str = "estado", n: int = 10) -> DataFra
 
 def _year_sums(lines: DataFrame, base: int, current: int) -> list[Column]:
     return [
-        F.sum(F.when(F.col("ano") == base, F.col("receita"))).alias("_base"),
-        F.sum(F.when(F.col("ano") == current, F.col("receita"))).alias("_current"),
+        money_sum(F.when(F.col("ano") == base, F.col("receita"))).alias("_base"),
+        money_sum(F.when(F.col("ano") == current, F.col("receita"))).alias("_current"),
         F.count_if(F.col("ano") == base).alias("_base_lines"),
         F.count_if(F.col("ano") == current).alias("_current_lines"),
     ]
@@ -195,8 +195,8 @@ def yoy_growth_total(sales: DataFrame, base: int = BASE_YEAR, current: int = CUR
     lines = without_outliers(sales).where(F.col("ano").isin(base, current))
     sums = lines.agg(*_year_sums(lines, base, current))
     return sums.select(
-        F.col("_base").alias(f"receita_{base}"),
-        F.col("_current").alias(f"receita_{current}"),
+        F.col("_base").cast("double").alias(f"receita_{base}"),
+        F.col("_current").cast("double").alias(f"receita_{current}"),
         (ratio("_current", "_base") - 1).alias("crescimento"),
     )
 
@@ -207,7 +207,7 @@ def yoy_growth_total(sales: DataFrame, base: int = BASE_YEAR, current: int = CUR
 def margin_by(sales: DataFrame, by: str) -> DataFrame:
     """Revenue, margin, margin rate and share of all revenue per ``by``; null is a group."""
     grouped = without_outliers(sales).groupBy(by).agg(
-        F.sum("receita").alias("_receita"), F.sum("margem").alias("_margem")
+        money_sum("receita").alias("_receita"), money_sum("margem").alias("_margem")
     )
     grouped = _share_of_total(grouped, "_receita", "pct_receita_total", 4)
     return grouped.select(
@@ -242,7 +242,7 @@ def customer_order_counts(sales: DataFrame) -> DataFrame:
     return lines.groupBy("id_cliente").agg(
         F.count_distinct("id_venda").alias("pedidos"),
         F.count(F.lit(1)).alias("linhas"),
-        _money(F.sum("receita")).alias("receita"),
+        _money(money_sum("receita")).alias("receita"),
         F.min("data").alias("primeira_compra"),
         F.max("data").alias("ultima_compra"),
     )
@@ -325,13 +325,13 @@ def negative_feedback_by_channel(sales: DataFrame, phrases: Iterable[str] = NEGA
 
 def monthly_totals(sales: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """Unrounded revenue per ``(*by, ano, mes)`` over lines without quantity errors."""
-    return without_outliers(sales).groupBy(*by, "ano", "mes").agg(F.sum("receita").alias("_total"))
+    return without_outliers(sales).groupBy(*by, "ano", "mes").agg(money_sum("receita").alias("_total"))
 
 
 def monthly_revenue(sales: DataFrame) -> DataFrame:
     """Revenue, lines and distinct orders per calendar month."""
     return without_outliers(sales).groupBy("ano", "mes").agg(
-        _money(F.sum("receita")).alias("receita"),
+        _money(money_sum("receita")).alias("receita"),
         F.count(F.lit(1)).alias("linhas"),
         F.count_distinct("id_venda").alias("pedidos"),
     )
@@ -341,14 +341,14 @@ def seasonal_month_means(sales: DataFrame, years: Sequence[int] = (BASE_YEAR, CU
     """Per calendar month, the mean of its monthly totals over ``years``; a year without lines is left out."""
     monthly = monthly_totals(sales).where(F.col("ano").isin(list(years)))
     return monthly.groupBy("mes").agg(
-        F.count(F.lit(1)).cast("int").alias("anos"), F.avg("_total").alias("media")
+        F.count(F.lit(1)).cast("int").alias("anos"), F.avg(F.col("_total").cast("double")).alias("media")
     )
 
 
 def _growth_factor(monthly: DataFrame, by: Sequence[str], base: int, current: int) -> DataFrame:
     yearly = monthly.where(F.col("ano").isin(base, current)).groupBy(*by).agg(
-        F.sum(F.when(F.col("ano") == base, F.col("_total"))).alias("_base"),
-        F.sum(F.when(F.col("ano") == current, F.col("_total"))).alias("_current"),
+        money_sum(F.when(F.col("ano") == base, F.col("_total"))).alias("_base"),
+        money_sum(F.when(F.col("ano") == current, F.col("_total"))).alias("_current"),
     )
     return yearly.select(*by, (ratio("_current", "_base") - 1).alias("_g"))
 
@@ -357,7 +357,7 @@ def _seasonal(monthly: DataFrame, by: Sequence[str], base: int, current: int) ->
     return (
         monthly.where(F.col("ano").isin(base, current))
         .groupBy(*by, "mes")
-        .agg(F.avg("_total").alias("_media"))
+        .agg(F.avg(F.col("_total").cast("double")).alias("_media"))
     )
 
 
@@ -378,7 +378,9 @@ def revenue_forecast(
     """
     monthly = monthly_totals(sales)
     growth = _growth_factor(monthly, (), base, current).select("_g").scalar()
-    history = monthly.select(month_label("ano", "mes").alias("periodo"), F.col("_total").alias("receita_realizada"))
+    history = monthly.select(
+        month_label("ano", "mes").alias("periodo"), F.col("_total").cast("double").alias("receita_realizada")
+    )
     latest = history.select(F.max("periodo")).scalar()
     history = history.withColumn(
         "receita_projetada", F.when(F.col("periodo") == latest, F.col("receita_realizada"))
