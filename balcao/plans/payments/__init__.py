@@ -27,6 +27,7 @@ from balcao.functions.numeric import money_sum, round_half_away
 from balcao.operators import payments as V
 from balcao.operators.joins import checked_broadcast, materialize
 from balcao.session import fresh_path, shared_path
+from balcao.sources.payment_csv import ingest_payment_csv
 from balcao.sources.sinks import replace_partitions
 from balcao.sources.tables import PAYMENT_ROWS, read_table
 
@@ -199,6 +200,14 @@ OUTPUT_TYPES = {
 }
 
 
+def run_payment_csv(
+    spark: SparkSession, paths: str | list[str], out_dir: str, run_dates: Iterable[str] | None = None
+) -> PaymentRun:
+    """The daily job straight from payment CSV files (a path, glob or list of them)."""
+    rows, files = ingest_payment_csv(spark, paths)
+    return run_payments(spark, rows, files, out_dir, run_dates)
+
+
 def _read_dates(spark: SparkSession, path: str, columns: Iterable[str], raw_text: bool = False) -> DataFrame:
     """Read a run-date partitioned output; an output that received no rows reads as empty."""
     types = dict(OUTPUT_TYPES)

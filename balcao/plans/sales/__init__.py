@@ -18,15 +18,18 @@ from balcao.functions.dates import parse_strict_timestamp
 from balcao.operators import sales_indicators as K
 from balcao.operators.sales import (
     SALES_COLUMNS,
+    SALES_HEADER_RENAMES,
     TARGET_COLUMNS,
     clean_sales,
+    conform,
     conform_by_position,
     flag_outliers,
     unparseable_dates,
 )
 from balcao.session import shared_path
+from balcao.sources.csv import read_csv
 from balcao.sources.sinks import replace_table
-from balcao.sources.tables import read_table
+from balcao.sources.tables import SALE_RECORDS, read_table
 
 log = logging.getLogger(__name__)
 
@@ -66,6 +69,18 @@ def targets(spark: SparkSession, source_dir: str) -> DataFrame:
     return conform_by_position(read_table(spark, source_dir, "state_targets"), TARGET_COLUMNS)
 
 
+def read_sales_export(spark: SparkSession, path: str) -> DataFrame:
+    """The raw sales lines from the CSV export with its original headers, typed like ``sale_records``."""
+    header_types = {h: SALE_RECORDS[name] for h, name in SALES_HEADER_RENAMES.items()}
+    return conform(read_csv(spark, path, header_types), SALES_HEADER_RENAMES)
+
+
+def read_targets_csv(spark: SparkSession, path: str) -> DataFrame:
+    """The monthly targets CSV, columns bound by position whatever its header says."""
+    raw = read_csv(spark, path).drop("_source_file", "_source_order")
+    return conform_by_position(raw, TARGET_COLUMNS)
+
+
 def read_sales_table(spark: SparkSession, path: str) -> DataFrame:
     """The loaded sales table; filters on ``ano`` prune whole year folders."""
     return spark.read.parquet(path).select(*SALES_COLUMNS)

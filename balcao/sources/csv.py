@@ -22,7 +22,8 @@ def read_csv(
 
     Identifiers stay strings, so leading zeros survive. Quotes are doubled
     inside quoted fields, trailing spaces are kept and a byte-order mark is
-    dropped by Spark. Values listed in ``missing_tokens`` become null before
+    dropped by Spark. An empty field is null and a quoted empty field ``""``
+    the empty string. Values listed in ``missing_tokens`` become null before
     the cast, except in the ``keep_text`` columns, which stay exactly as sent.
     The file path and an order key that follows the file's line order are
     added as ``_source_file`` and ``_source_order``.
@@ -33,6 +34,7 @@ def read_csv(
         .option("ignoreLeadingWhiteSpace", False)
         .option("ignoreTrailingWhiteSpace", False)
         .option("emptyValue", "")
+        .option("nullValue", "\u0000")
         .option("inferSchema", False)
         .csv(path)
     )

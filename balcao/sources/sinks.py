@@ -54,7 +54,8 @@ def replace_partitions(df: DataFrame, path: str, partition_by: Sequence[str]) ->
 def write_dated_csv(df: DataFrame, root: str, run_date: str, name: str = "pagamentos_validados") -> str:
     """Write ``df`` as headed CSV under ``root/<name>_<run_date>``, replacing a previous run's output.
 
-    Quotes are doubled and trailing spaces kept, so the file reads back exactly.
+    Quotes are doubled, trailing spaces kept, an empty string is written as
+    ``""`` and a null as nothing, so the file reads back exactly.
     """
     path = posixpath.join(root.rstrip("/"), f"{name}_{run_date}")
     (
@@ -63,7 +64,6 @@ def write_dated_csv(df: DataFrame, root: str, run_date: str, name: str = "pagame
         .option("escape", '"')
         .option("ignoreLeadingWhiteSpace", False)
         .option("ignoreTrailingWhiteSpace", False)
-        .option("emptyValue", "")
         .csv(path)
     )
     log.info("annotated rows written to %s", path)
