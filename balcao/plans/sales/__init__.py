@@ -111,6 +111,18 @@ def load_targets(spark: SparkSession, source_dir: str, table_path: str) -> DataF
     return spark.read.parquet(table_path).select(*TARGET_COLUMNS)
 
 
+def load_sales_from_csv(spark: SparkSession, export_path: str, targets_path: str, out_dir: str) -> dict[str, str]:
+    """The sales job from its original files: the sales export and the targets CSV, loaded under ``out_dir``."""
+    raw = read_sales_export(spark, export_path)
+    bad = unparseable_dates(raw)
+    if not bad.isEmpty():
+        raise ValueError(f"sales lines with an unparseable order time, for example {[r[0] for r in bad.limit(5).collect()]}")
+    paths = {"vendas": f"{out_dir.rstrip('/')}/vendas", "metas": f"{out_dir.rstrip('/')}/metas"}
+    replace_table(clean_sales(raw), paths["vendas"], partition_by=("ano",))
+    replace_table(read_targets_csv(spark, targets_path), paths["metas"])
+    return paths
+
+
 def sales_load(spark: SparkSession, source_dir: str) -> DataFrame:
     """Load the cleaned sales table into the shared folder and return it."""
     return load_sales(spark, source_dir, shared_path(spark, "tables", "vendas"))

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from balcao.operators import users as U
 from balcao.operators.joins import materialize
 from balcao.session import shared_path
+from balcao.sources.paged_api import read_paged
 from balcao.sources.sinks import replace_table
 from balcao.sources.tables import read_table
 
@@ -82,6 +83,12 @@ def load_users(pages: DataFrame, out_dir: str) -> dict[str, str]:
     return paths
 
 
+def load_users_from_api(spark: SparkSession, url: str, out_dir: str, page_size: int = 30) -> dict[str, str]:
+    """Read every page of the users API once, keep the copy, and load the four tables from it."""
+    pages = materialize(read_paged(spark, url, page_size=page_size))
+    return load_users(pages, out_dir)
+
+
 def read_user_tables(spark: SparkSession, paths: dict[str, str]) -> dict[str, DataFrame]:
     return {name: spark.read.parquet(paths[name]).select(*U.TABLE_COLUMNS[name]) for name in U.TABLE_COLUMNS}
 

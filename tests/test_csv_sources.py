@@ -51,3 +51,20 @@ def test_dated_csv_round_trip_keeps_text(spark, scratch):
     assert sorted(tuple(r) for r in back.collect()) == [("a", "x| y| ", 1.5), ("b", "", None), ("c", 'say "hi", ok', 2.0)]
     write_dated_csv(df.limit(1), scratch, "2024-01-25")
     assert read_csv(spark, path).count() == 1
+
+
+def test_sales_job_from_csv_files(spark, scratch):
+    export = os.path.join(scratch, "vendas.csv")
+    with open(export, "w", encoding="utf-8") as fh:
+        fh.write(EXPORT_HEADER)
+        fh.write("V1,2024-01-05 10:00:00,Loja,Pix,SP,SP,P,2,10.0,1.0,Cat,P1,C1,F,1990-01-01,,,Não,Sim,x\n")
+        fh.write("V2,2025-01-05 10:00:00,Loja,Pix,SP,SP,P,1,,1.0,Cat,P1,C1,F,1990-01-01,,,Não,Sim,x\n")
+    targets = os.path.join(scratch, "metas.csv")
+    with open(targets, "w", encoding="utf-8-sig") as fh:
+        fh.write("Ano,Mês,Estado,Meta_Faturamento_Mensal\n2024,1,SP,40\n")
+    paths = plans.load_sales_from_csv(spark, export, targets, os.path.join(scratch, "lake"))
+    sales = spark.read.parquet(paths["vendas"])
+    assert sorted(r["ano"] for r in sales.collect()) == [2024, 2025]
+    assert {r["id_venda"]: r["receita"] for r in sales.collect()} == {"V1": 20.0, "V2": 10.0}
+    assert os.path.isdir(os.path.join(paths["vendas"], "ano=2024"))
+    assert spark.read.parquet(paths["metas"]).count() == 1

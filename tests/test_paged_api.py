@@ -44,3 +44,12 @@ def test_empty_listing_still_requests_once(spark, scratch):
     url = write_pages(scratch, 0)
     pages = read_paged(spark, url)
     assert [r["page_offset"] for r in pages.collect()] == [0]
+
+
+def test_users_job_from_api(spark, scratch):
+    from balcao.plans.users import load_users_from_api
+
+    url = write_pages(scratch, 45)
+    paths = load_users_from_api(spark, url, posixpath.join(scratch, "lake"))
+    assert spark.read.parquet(paths["users"]).count() == 45
+    assert spark.read.parquet(paths["bank"]).count() == 45
