@@ -9,29 +9,21 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Accepted text shapes: a calendar date, or a date and time of day at second precision.
-DATE_SHAPE = r"^\d{4}-\d{2}-\d{2}$"
-DATETIME_SHAPE = r"^\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2}$"
+# Accepted text shape: a calendar date, optionally followed by a time of day at second precision.
+DATE_OR_DATETIME_SHAPE = r"^\d{4}-\d{2}-\d{2}( \d{2}:\d{2}:\d{2})?$"
 
 
-def parse_strict_timestamp(col: Column | str, shapes: tuple[str, ...] = (DATE_SHAPE, DATETIME_SHAPE)) -> Column:
-    """Parse text to ``timestamp_ntz`` when it has one of ``shapes`` and names a real instant, else null."""
+def parse_strict_timestamp(col: Column | str, shape: str = DATE_OR_DATETIME_SHAPE) -> Column:
+    """Parse text to ``timestamp_ntz`` when it has ``shape`` and names a real instant, else null."""
     c = F.col(col) if isinstance(col, str) else col
-    shaped = None
-    for shape in shapes:
-        cond = c.rlike(shape)
-        shaped = cond if shaped is None else (shaped | cond)
-    return F.when(shaped, c.try_cast("timestamp_ntz"))
+    return F.when(c.rlike(shape), c.try_cast("timestamp_ntz"))
 
 
-def require_timestamp(col: Column | str, shapes: tuple[str, ...] = (DATETIME_SHAPE, DATE_SHAPE)) -> Column:
+def require_timestamp(col: Column | str, shape: str = DATE_OR_DATETIME_SHAPE) -> Column:
     """Like :func:`parse_strict_timestamp` but fail the job on a value that does not parse."""
     c = F.col(col) if isinstance(col, str) else col
-    parsed = parse_strict_timestamp(c, shapes)
-    return F.when(
-        parsed.isNull(),
-        F.raise_error(F.concat(F.lit("unparseable timestamp: "), F.coalesce(c, F.lit("NULL")))),
-    ).otherwise(parsed).cast("timestamp_ntz")
+    failure = F.raise_error(F.concat(F.lit("unparseable timestamp: "), F.coalesce(c, F.lit("NULL"))))
+    return F.coalesce(parse_strict_timestamp(c, shape), failure.cast("timestamp_ntz"))
 
 
 def path_date(path: Column | str) -> Column:

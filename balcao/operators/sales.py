@@ -13,7 +13,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from balcao.functions.dates import require_timestamp
+from balcao.functions.dates import parse_strict_timestamp, require_timestamp
 from balcao.functions.text import canonicalize
 from balcao.operators.joins import DEFAULT_MAX_BROADCAST_ROWS, checked_broadcast
 
@@ -198,10 +198,7 @@ def clean_sales(
 
 def unparseable_dates(raw: DataFrame, col: str = "data") -> DataFrame:
     """Lines whose order time would fail :func:`add_calendar`; reads one column."""
-    from balcao.functions.dates import DATE_SHAPE, DATETIME_SHAPE, parse_strict_timestamp
-
-    parsed = parse_strict_timestamp(col, (DATETIME_SHAPE, DATE_SHAPE))
-    return raw.select(col).where(parsed.isNull())
+    return raw.select(col).where(parse_strict_timestamp(col).isNull())
 
 
 def without_outliers(sales: DataFrame) -> DataFrame:

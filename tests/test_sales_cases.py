@@ -175,3 +175,15 @@ def test_money_rounds_half_away_from_zero_exactly(spark):
     ])
     total = K.total_revenue(sales).collect()[0][0]
     assert total == 37.04  # 12.34 + 12.35 + 12.345 = 37.035
+
+
+def test_price_fill_without_broadcast_gives_the_same_lines(spark):
+    from tests.compare import assert_same_rows
+    from tests.conftest import data_root
+    from tests.test_plans import plan_text
+
+    raw = plans.raw_sales(spark, str(data_root() / "odd"))
+    broadcast = clean_sales(raw).collect()
+    shuffled = clean_sales(raw, max_broadcast_rows=0)
+    assert "BroadcastHashJoin LeftOuter" not in plan_text(shuffled)
+    assert_same_rows(shuffled.collect(), broadcast)
