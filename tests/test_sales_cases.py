@@ -184,6 +184,12 @@ def test_price_fill_without_broadcast_gives_the_same_lines(spark):
 
     raw = plans.raw_sales(spark, str(data_root() / "odd"))
     broadcast = clean_sales(raw).collect()
-    shuffled = clean_sales(raw, max_broadcast_rows=0)
-    assert "BroadcastHashJoin LeftOuter" not in plan_text(shuffled)
-    assert_same_rows(shuffled.collect(), broadcast)
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    spark.conf.set("spark.sql.adaptive.autoBroadcastJoinThreshold", "-1")
+    try:
+        shuffled = clean_sales(raw, max_broadcast_rows=0)
+        assert "SortMergeJoin LeftOuter" in plan_text(shuffled)
+        assert_same_rows(shuffled.collect(), broadcast)
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+        spark.conf.unset("spark.sql.adaptive.autoBroadcastJoinThreshold")
