@@ -39,11 +39,17 @@ def replace_partitions(df: DataFrame, path: str, partition_by: Sequence[str]) ->
 
     Re-running one key (a run date) rewrites that key's folder and leaves every
     other key as it was, so a re-run never adds rows twice.
+
+    Rows are first rebalanced on the partition columns: adaptive execution
+    gathers each key into few tasks, splits a key that holds a large share of
+    the rows across several, and merges small ones, so each folder gets a few
+    files of a reasonable size instead of one file per upstream task.
     """
     if not partition_by:
         raise ValueError("replace_partitions needs at least one partition column")
     (
-        df.write.mode("overwrite")
+        df.hint("rebalance", *partition_by)
+        .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy(*partition_by)
         .parquet(path)
