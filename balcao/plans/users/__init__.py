@@ -47,6 +47,9 @@ def chosen_documents(spark: SparkSession, source_dir: str) -> DataFrame:
 def load_users(pages: DataFrame, out_dir: str) -> dict[str, str]:
     """Decode the pages once and fully replace the four user tables under ``out_dir``.
 
+    The decoded documents and the one chosen per user are written once to the
+    shared checkpoint folder; every table, check and report reads those copies.
+
     Pages fetched twice and ids listed twice are reported; documents without
     an id, a first name or a last name are kept out of ``users`` and written to
     ``users_quarantine`` with the reason. Every table's primary key is checked
@@ -55,8 +58,8 @@ def load_users(pages: DataFrame, out_dir: str) -> dict[str, str]:
     refetched = U.refetched_pages(pages).count()
     if refetched:
         log.warning("%d page offset(s) fetched more than once; the latest fetch is kept", refetched)
-    docs = U.documents(U.kept_pages(pages))
-    violations = materialize(U.key_violations(docs))
+    docs = materialize(U.documents(U.kept_pages(pages)))
+    violations = U.key_violations(docs)
     repeated = violations.where(F.col("violation") == "duplicate_key").select("key_value").distinct().count()
     if repeated:
         log.warning("%d user id(s) listed on more than one page; the largest offset wins", repeated)

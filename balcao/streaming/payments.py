@@ -24,13 +24,16 @@ from pyspark.sql.streaming import StreamingQuery
 
 from balcao.functions.dates import path_date
 from balcao.operators import payments as V
-from balcao.operators.joins import DEFAULT_MAX_BROADCAST_ROWS
+from balcao.operators.joins import DEFAULT_MAX_BROADCAST_ROWS, checked_broadcast, materialize
 from balcao.sources.sinks import replace_partitions
 from balcao.sources.tables import PAYMENT_FILES, PAYMENT_ROWS
 
 log = logging.getLogger(__name__)
 
 NOTICE_SCHEMA = ", ".join(f"`{c}` {t}" for c, t in PAYMENT_FILES.items())
+
+# Largest number of file names pushed into the line scan as a literal filter.
+LITERAL_FILTER_MAX = 10_000
 OUTPUT_PARTITIONS = ("run_date", "arquivo")
 
 
@@ -42,18 +45,23 @@ def stream_paths(out_dir: str) -> dict[str, str]:
 def process_arrivals(arrivals: DataFrame, rows: DataFrame, out_dir: str, batch_id: int | None = None) -> None:
     """Check, annotate and route the files named by ``arrivals``; replace their outputs.
 
-    The micro-batch holds at most the notices of one trigger, so its file list
-    has a known bound: it is pushed into the line scan as a literal filter and
-    the verdicts are broadcast.
+    A micro-batch holds the notices of one trigger. When it names few files,
+    their names are pushed into the line scan as a literal filter, so Parquet
+    skips row groups of other files; otherwise the lines are joined to the
+    batch's files, broadcast after a size check.
     """
     paths = stream_paths(out_dir)
-    names = [r[0] for r in arrivals.select("arquivo").distinct().collect()]
-    if not names:
+    arrivals = materialize(arrivals.dropDuplicates(["arquivo"]))
+    n_files = arrivals.count()
+    if n_files == 0:
         return
-    if len(names) > DEFAULT_MAX_BROADCAST_ROWS:
-        raise ValueError("too many files in one micro-batch; lower maxFilesPerTrigger")
-    lines = rows.where(F.col("arquivo").isin(names))
-    checks = V.file_check(arrivals.dropDuplicates(["arquivo"]), lines)
+    if n_files <= LITERAL_FILTER_MAX:
+        names = [r[0] for r in arrivals.select("arquivo").collect()]
+        lines = rows.where(F.col("arquivo").isin(names))
+    else:
+        names_side, _ = checked_broadcast(arrivals.select("arquivo"), DEFAULT_MAX_BROADCAST_ROWS)
+        lines = rows.join(names_side, "arquivo", "left_semi")
+    checks = materialize(V.file_check(arrivals, lines))
 
     rejected = checks.where(F.col("verdict") != "ok")
     n_rejected = rejected.count()
@@ -61,21 +69,21 @@ def process_arrivals(arrivals: DataFrame, rows: DataFrame, out_dir: str, batch_i
         log.warning("batch %s: %d payment file(s) rejected", batch_id, n_rejected)
         replace_partitions(rejected, paths["rejected"], OUTPUT_PARTITIONS)
 
-    ok = F.broadcast(checks.where(F.col("verdict") == "ok").select("arquivo", "run_date"))
+    ok, _ = checked_broadcast(checks.where(F.col("verdict") == "ok").select("arquivo", "run_date"))
     annotated = V.annotate(V.rule_flags(lines.join(ok, "arquivo", "inner")))
     annotated = annotated.select(*PAYMENT_ROWS, "motivo_validacao", "status_validacao", "run_date")
     replace_partitions(annotated, paths["validated"], OUTPUT_PARTITIONS)
 
-    written = (
-        annotated.sparkSession.read.parquet(paths["validated"])
-        .where(F.col("arquivo").isin(names))
+    batch_files = checks.select("arquivo")
+    written = annotated.sparkSession.read.parquet(paths["validated"]).join(
+        F.broadcast(batch_files) if n_files <= DEFAULT_MAX_BROADCAST_ROWS else batch_files, "arquivo", "left_semi"
     )
     weekday = written.where(V.route("run_date") == "load")
     if not weekday.isEmpty():
         replace_partitions(
             V.payment_records(weekday, keep=("run_date", "arquivo", "linha")), paths["published"], OUTPUT_PARTITIONS
         )
-    weekend = F.broadcast(
+    weekend, _ = checked_broadcast(
         arrivals.select("arquivo", path_date("arquivo").alias("run_date")).where(V.route("run_date") == "archive")
     )
     raw_weekend = lines.join(weekend, "arquivo", "inner")
