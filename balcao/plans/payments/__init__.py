@@ -66,16 +66,20 @@ def _dates(run_dates: Iterable[str] | None) -> list[str] | None:
     return None if run_dates is None else [str(d) for d in run_dates]
 
 
-def checked_files(files: DataFrame, rows: DataFrame, run_dates: Iterable[str] | None = None) -> DataFrame:
-    """File verdicts, restricted to ``run_dates`` when given, written once to the shared folder.
-
-    The verdicts hold one row per file, a fraction of the line count; the copy
-    lets every later step reuse them without counting lines again.
+def checked_files(
+    files: DataFrame, rows: DataFrame, run_dates: Iterable[str] | None = None, keep: bool = True
+) -> DataFrame:
+    """File verdicts, restricted to ``run_dates`` when given.
+
+    With ``keep`` the verdicts (one row per file, a fraction of the line count)
+    are written once to the shared folder, so every later step reuses them
+    without counting lines again.
     """
     dates = _dates(run_dates)
     if dates is not None:
         files = files.where(path_date("arquivo").isin([F.lit(d).cast("date") for d in dates]))
-    return materialize(V.file_check(files, rows))
+    checks = V.file_check(files, rows)
+    return materialize(checks) if keep else checks
 
 
 def usable_lines(rows: DataFrame, checks: DataFrame) -> DataFrame:
@@ -229,7 +233,7 @@ def payment_file_check(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def _checks(spark: SparkSession, source_dir: str) -> DataFrame:
-    return checked_files(payment_files(spark, source_dir), payment_rows(spark, source_dir))
+    return checked_files(payment_files(spark, source_dir), payment_rows(spark, source_dir), keep=False)
 
 
 def payment_rule_flags(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -147,7 +147,8 @@ def user_key_violations(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def _lazy_tables(spark: SparkSession, source_dir: str) -> dict[str, DataFrame]:
-    chosen = materialize(chosen_documents(spark, source_dir))
+    # Each table projects the same aggregate; Spark reuses its shuffle across them.
+    chosen = chosen_documents(spark, source_dir)
     return {
         "users": U.loadable_users(U.users_table(chosen)),
         "address": U.address_table(chosen),
