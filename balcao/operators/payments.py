@@ -213,8 +213,12 @@ def iso_weekday(col: Column | str) -> Column:
 
 
 def route(col: Column | str) -> Column:
-    """``load`` for a Monday-to-Friday run date, ``archive`` for Saturday and Sunday. No holidays."""
-    return F.when(iso_weekday(col) <= 5, "load").otherwise("archive")
+    """``load`` for a Monday-to-Friday run date, ``archive`` for Saturday and Sunday, null without a date.
+
+    Holidays are not considered.
+    """
+    day = iso_weekday(col)
+    return F.when(day <= 5, "load").when(day >= 6, "archive")
 
 
 def payment_records(annotated: DataFrame, only_valid: bool = False, keep: Iterable[str] = ()) -> DataFrame:

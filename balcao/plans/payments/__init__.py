@@ -25,7 +25,7 @@ from pyspark.errors import AnalysisException
 from balcao.functions.dates import path_date
 from balcao.functions.numeric import money_sum, round_half_away
 from balcao.operators import payments as V
-from balcao.operators.joins import checked_broadcast, materialize
+from balcao.operators.joins import DEFAULT_MAX_BROADCAST_ROWS, checked_broadcast, materialize
 from balcao.session import fresh_path, shared_path
 from balcao.sources.payment_csv import ingest_payment_csv
 from balcao.sources.sinks import replace_partitions
@@ -103,13 +103,6 @@ def annotated_lines(rows: DataFrame, checks: DataFrame) -> DataFrame:
     return V.annotate(flagged_lines(rows, checks)).select(*ANNOTATED_COLUMNS, "run_date")
 
 
-def report_rejected(checks: DataFrame) -> DataFrame:
-    """Files that fail the file checks, with the reason; logged by count."""
-    rejected = checks.where(F.col("verdict") != "ok")
-    log.warning("payment files rejected: %d", rejected.count())
-    return rejected
-
-
 @dataclass
 class PaymentRun:
     """Where one run of the payment job wrote its outputs."""
@@ -148,16 +141,33 @@ def run_payments(
         counts={},
     )
     checks = checked_files(files, rows, run_dates)
-    rejected = report_rejected(checks)
-    if not rejected.isEmpty():
-        replace_partitions(rejected, paths.rejected, ("run_date",))
-
+    # At most six rows: files per verdict and route, read from the kept verdicts.
+    summary = {
+        (r["verdict"], r["route"]): r["n"]
+        for r in checks.groupBy("verdict", V.route("run_date").alias("route")).agg(F.count(F.lit(1)).alias("n")).collect()
+    }
+    n_files = sum(summary.values())
+
+    def by_file(df: DataFrame) -> DataFrame:
+        # One row per file at most, and the file count is known.
+        return F.broadcast(df) if n_files <= DEFAULT_MAX_BROADCAST_ROWS else df
+
+    n_rejected = sum(n for (verdict, _), n in summary.items() if verdict != "ok")
+    if n_rejected:
+        log.warning("payment files rejected: %d", n_rejected)
+        replace_partitions(checks.where(F.col("verdict") != "ok"), paths.rejected, ("run_date",))
+
+    ok = by_file(checks.where(F.col("verdict") == "ok").select("arquivo", "run_date"))
     observation = Observation("payment_validation")
-    annotated = annotated_lines(rows, checks).observe(
-        observation,
-        F.count_if(F.col("status_validacao") == V.STATUS_VALID).alias("validos"),
-        F.count_if(F.col("status_validacao") == V.STATUS_PENDING).alias("pendentes"),
-        F.count(F.lit(1)).alias("total"),
+    annotated = (
+        V.annotate(V.rule_flags(rows.join(ok, "arquivo", "inner")))
+        .select(*ANNOTATED_COLUMNS, "run_date")
+        .observe(
+            observation,
+            F.count_if(F.col("status_validacao") == V.STATUS_VALID).alias("validos"),
+            F.count_if(F.col("status_validacao") == V.STATUS_PENDING).alias("pendentes"),
+            F.count(F.lit(1)).alias("total"),
+        )
     )
     replace_partitions(annotated, paths.validated, ("run_date",))
     paths.counts = dict(observation.get)
@@ -168,22 +178,14 @@ def run_payments(
         paths.counts.get("pendentes"),
     )
 
-    dates = [F.lit(d).cast("date") for d in _dates(run_dates)] if run_dates is not None else None
-    validated = spark.read.parquet(paths.validated)
-    if dates is not None:
-        validated = validated.where(F.col("run_date").isin(dates))
-    weekday = validated.where(V.route("run_date") == "load")
-    if not weekday.isEmpty():
+    if summary.get(("ok", "load")):
+        weekday_files = by_file(checks.where((F.col("verdict") == "ok") & (V.route("run_date") == "load")).select("arquivo"))
+        weekday = spark.read.parquet(paths.validated).join(weekday_files, "arquivo", "left_semi")
         replace_partitions(V.payment_records(weekday, keep=("run_date", "arquivo", "linha")), paths.published, ("run_date",))
 
-    weekend_files = files.select("arquivo", path_date("arquivo").alias("run_date")).where(
-        V.route("run_date") == "archive"
-    )
-    if dates is not None:
-        weekend_files = weekend_files.where(F.col("run_date").isin(dates))
-    side, _ = checked_broadcast(weekend_files)
-    raw_weekend = rows.join(side, "arquivo", "inner").select(*ARCHIVE_COLUMNS)
-    if not raw_weekend.isEmpty():
+    if any(route == "archive" for _, route in summary):
+        weekend_files = by_file(checks.where(V.route("run_date") == "archive").select("arquivo", "run_date"))
+        raw_weekend = rows.join(weekend_files, "arquivo", "inner").select(*ARCHIVE_COLUMNS)
         replace_partitions(raw_weekend, paths.archived, ("run_date",))
     return paths
 

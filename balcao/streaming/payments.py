@@ -22,7 +22,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from balcao.functions.dates import path_date
 from balcao.operators import payments as V
 from balcao.operators.joins import DEFAULT_MAX_BROADCAST_ROWS, checked_broadcast, materialize
 from balcao.sources.sinks import replace_partitions
@@ -62,33 +61,35 @@ def process_arrivals(arrivals: DataFrame, rows: DataFrame, out_dir: str, batch_i
         names_side, _ = checked_broadcast(arrivals.select("arquivo"), DEFAULT_MAX_BROADCAST_ROWS)
         lines = rows.join(names_side, "arquivo", "left_semi")
     checks = materialize(V.file_check(arrivals, lines))
+    # At most six rows: files per verdict and route.
+    summary = {
+        (r["verdict"], r["route"]): r["n"]
+        for r in checks.groupBy("verdict", V.route("run_date").alias("route")).agg(F.count(F.lit(1)).alias("n")).collect()
+    }
 
-    rejected = checks.where(F.col("verdict") != "ok")
-    n_rejected = rejected.count()
+    def by_file(df: DataFrame) -> DataFrame:
+        # One row per file of this batch at most, and the batch's file count is known.
+        return F.broadcast(df) if n_files <= DEFAULT_MAX_BROADCAST_ROWS else df
+
+    n_rejected = sum(n for (verdict, _), n in summary.items() if verdict != "ok")
     if n_rejected:
         log.warning("batch %s: %d payment file(s) rejected", batch_id, n_rejected)
-        replace_partitions(rejected, paths["rejected"], OUTPUT_PARTITIONS)
+        replace_partitions(checks.where(F.col("verdict") != "ok"), paths["rejected"], OUTPUT_PARTITIONS)
 
-    ok, _ = checked_broadcast(checks.where(F.col("verdict") == "ok").select("arquivo", "run_date"))
+    ok = by_file(checks.where(F.col("verdict") == "ok").select("arquivo", "run_date"))
     annotated = V.annotate(V.rule_flags(lines.join(ok, "arquivo", "inner")))
     annotated = annotated.select(*PAYMENT_ROWS, "motivo_validacao", "status_validacao", "run_date")
     replace_partitions(annotated, paths["validated"], OUTPUT_PARTITIONS)
 
-    batch_files = checks.select("arquivo")
-    written = annotated.sparkSession.read.parquet(paths["validated"]).join(
-        F.broadcast(batch_files) if n_files <= DEFAULT_MAX_BROADCAST_ROWS else batch_files, "arquivo", "left_semi"
-    )
-    weekday = written.where(V.route("run_date") == "load")
-    if not weekday.isEmpty():
+    if summary.get(("ok", "load")):
+        weekday_files = by_file(checks.where((F.col("verdict") == "ok") & (V.route("run_date") == "load")).select("arquivo"))
+        weekday = annotated.sparkSession.read.parquet(paths["validated"]).join(weekday_files, "arquivo", "left_semi")
         replace_partitions(
             V.payment_records(weekday, keep=("run_date", "arquivo", "linha")), paths["published"], OUTPUT_PARTITIONS
         )
-    weekend, _ = checked_broadcast(
-        arrivals.select("arquivo", path_date("arquivo").alias("run_date")).where(V.route("run_date") == "archive")
-    )
-    raw_weekend = lines.join(weekend, "arquivo", "inner")
-    if not raw_weekend.isEmpty():
-        replace_partitions(raw_weekend, paths["archived"], OUTPUT_PARTITIONS)
+    if any(route == "archive" for _, route in summary):
+        weekend_files = by_file(checks.where(V.route("run_date") == "archive").select("arquivo", "run_date"))
+        replace_partitions(lines.join(weekend_files, "arquivo", "inner"), paths["archived"], OUTPUT_PARTITIONS)
 
 
 def start_payment_stream(
