@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from balcao.functions.dates import month_label, period_label
 from balcao.functions.numeric import money_sum, ratio, round_half_away
 from balcao.functions.text import canonicalize, is_one_of
+from balcao.operators.joins import materialize
 from balcao.operators.sales import CITY_ALIASES, OUTLIER_QUANTITY, ecommerce, without_outliers
 
 # Channels that count as e-commerce.
@@ -36,9 +37,12 @@ def _money(col: str | Column) -> Column:
 def _share_of_total(df: DataFrame, value: str, out: str, places: int) -> DataFrame:
     """Add ``out`` = ``value`` ÷ the sum of ``value`` over all rows of ``df``, rounded.
 
-    The total is an uncorrelated scalar subquery: Spark computes it once and
-    hands the single value to every task, without a join or a global window.
+    ``df`` is an aggregate (one row per group). It is written once to the
+    shared checkpoint folder, so the total, an uncorrelated scalar subquery
+    handed to every task as one value, reads that small copy instead of
+    scanning the sales lines a second time; no join or global window is needed.
     """
+    df = materialize(df)
     total = df.select(F.sum(value)).scalar()
     return df.withColumn(out, round_half_away(ratio(F.col(value), total), places))
 
@@ -374,9 +378,10 @@ def revenue_forecast(
     the mean of m's totals in the two years × (1 + growth), rounded to 2 places.
     The latest history month repeats its revenue as a forecast so the two
     series meet. History stays unrounded. Everything derives from one monthly
-    aggregate, which Spark computes once and reuses.
+    aggregate, written once to the shared checkpoint folder, so the sales lines
+    are scanned once.
     """
-    monthly = monthly_totals(sales)
+    monthly = materialize(monthly_totals(sales))
     growth = _growth_factor(monthly, (), base, current).select("_g").scalar()
     history = monthly.select(
         month_label("ano", "mes").alias("periodo"), F.col("_total").cast("double").alias("receita_realizada")
@@ -405,7 +410,7 @@ def revenue_forecast_by_state(
     months: Iterable[int] = range(7, 13),
 ) -> DataFrame:
     """The seasonal forecast of :func:`revenue_forecast`, per non-null state, without history."""
-    monthly = monthly_totals(sales.where(F.col("estado").isNotNull()), by=("estado",))
+    monthly = materialize(monthly_totals(sales.where(F.col("estado").isNotNull()), by=("estado",)))
     growth = _growth_factor(monthly, ("estado",), base, current)
     seasonal = _seasonal(monthly, ("estado",), base, current).where(F.col("mes").isin(list(months)))
     return seasonal.join(growth, "estado", "left").select(
