@@ -221,6 +221,24 @@ def route(col: Column | str) -> Column:
     return F.when(day <= 5, "load").when(day >= 6, "archive")
 
 
+# Lateness bands of a payment against its due date, as (label, most days late); the last is open.
+LATENESS_BANDS = (("em_dia", 0), ("1_a_7_dias", 7), ("8_a_30_dias", 30), ("mais_de_30_dias", None))
+
+
+def lateness(annotated: DataFrame, bands=LATENESS_BANDS) -> DataFrame:
+    """Days between the due date and the payment date, and its band.
+
+    The due date is parsed like the payment date; a line whose due date does
+    not parse is banded ``sem_vencimento``.
+    """
+    due = F.to_date(parse_strict_timestamp("data_vencimento"))
+    days = F.datediff(F.to_date("data_pagamento"), due)
+    band = F.when(due.isNull() | days.isNull(), F.lit("sem_vencimento"))
+    for label, most in bands:
+        band = band.when(days <= most, F.lit(label)) if most is not None else band.otherwise(F.lit(label))
+    return annotated.withColumns({"dias_atraso": days, "faixa_atraso": band})
+
+
 def payment_records(annotated: DataFrame, only_valid: bool = False, keep: Iterable[str] = ()) -> DataFrame:
     """The five business columns of every line (or only valid ones), verdict dropped."""
     df = annotated.where(F.col("status_validacao") == STATUS_VALID) if only_valid else annotated

@@ -252,6 +252,24 @@ def customer_order_counts(sales: DataFrame) -> DataFrame:
     )
 
 
+def repeat_purchase_rate(sales: DataFrame, by: str = "canal", min_orders: int = 2) -> DataFrame:
+    """Per group, identified customers and the share who placed at least ``min_orders`` distinct orders there.
+
+    Counts distinct orders per (group, customer) first, a two-level aggregate,
+    then counts customers per group.
+    """
+    lines = without_outliers(sales).where(F.col("id_cliente").isNotNull())
+    per_customer = lines.groupBy(by, "id_cliente").agg(F.count_distinct("id_venda").alias("_orders"))
+    return (
+        per_customer.groupBy(by)
+        .agg(
+            F.count(F.lit(1)).alias("clientes"),
+            F.count_if(F.col("_orders") >= min_orders).alias("recorrentes"),
+        )
+        .withColumn("pct_recorrentes", round_half_away(ratio("recorrentes", "clientes"), 4))
+    )
+
+
 def monthly_active_customers_approx(sales: DataFrame, rsd: float = 0.01) -> DataFrame:
     """Approximate distinct identified customers per month (HyperLogLog++, relative error ``rsd``).
 

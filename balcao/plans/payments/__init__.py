@@ -288,6 +288,17 @@ def contract_payment_totals(spark: SparkSession, source_dir: str) -> DataFrame:
     )
 
 
+def payment_lateness(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Valid weekday payments per run date and lateness band: lines, amount and mean days late."""
+    annotated = annotated_lines(payment_rows(spark, source_dir), _checks(spark, source_dir))
+    loaded = annotated.where((V.route("run_date") == "load") & (F.col("status_validacao") == V.STATUS_VALID))
+    return V.lateness(loaded).groupBy("run_date", "faixa_atraso").agg(
+        F.count(F.lit(1)).alias("linhas"),
+        round_half_away(money_sum("valor_pago"), 2).alias("valor_total"),
+        round_half_away(F.avg("dias_atraso"), 2).alias("media_dias_atraso"),
+    )
+
+
 def _run_all(spark: SparkSession, source_dir: str) -> PaymentRun:
     out = fresh_path(spark, "payments")
     return run_payments(spark, payment_rows(spark, source_dir), payment_files(spark, source_dir), out)

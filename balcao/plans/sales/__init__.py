@@ -248,6 +248,11 @@ def customer_order_counts(spark: SparkSession, source_dir: str) -> DataFrame:
     return K.customer_order_counts(sales_lines(spark, source_dir))
 
 
+def repeat_purchase_rate(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Share of identified customers with two or more orders, per sales channel."""
+    return K.repeat_purchase_rate(sales_calendar(spark, source_dir), "canal")
+
+
 def monthly_active_customers_approx(spark: SparkSession, source_dir: str) -> DataFrame:
     return K.monthly_active_customers_approx(sales_calendar(spark, source_dir))
 

@@ -127,3 +127,17 @@ def test_amount_and_date_shapes(spark):
     df = spark.createDataFrame([(v,) for v in dates], "v string")
     got = [r[0] for r in df.select(V.parse_payment_date("v")).collect()]
     assert got == [dt.datetime(2024, 1, 5), None, None, None, dt.datetime(2024, 1, 5, 10, 11, 12), None, None, None]
+
+
+def test_lateness_bands(spark):
+    df = spark.createDataFrame(
+        [("2024-01-10", "2024-01-10"), ("2024-01-17", "2024-01-10"), ("2024-01-18", "2024-01-10"),
+         ("2024-02-09", "2024-01-10"), ("2024-02-10", "2024-01-10"), ("2024-01-05", "2024-01-10"),
+         ("2024-01-05", "10/01/2024"), ("2024-01-05", None)],
+        "p string, data_vencimento string",
+    ).withColumn("data_pagamento", F.col("p").cast("timestamp_ntz"))
+    got = [(r["dias_atraso"], r["faixa_atraso"]) for r in V.lateness(df).collect()]
+    assert got == [
+        (0, "em_dia"), (7, "1_a_7_dias"), (8, "8_a_30_dias"), (30, "8_a_30_dias"), (31, "mais_de_30_dias"),
+        (-5, "em_dia"), (None, "sem_vencimento"), (None, "sem_vencimento"),
+    ]

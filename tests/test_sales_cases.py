@@ -193,3 +193,17 @@ def test_price_fill_without_broadcast_gives_the_same_lines(spark):
     finally:
         spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
         spark.conf.unset("spark.sql.adaptive.autoBroadcastJoinThreshold")
+
+
+def test_repeat_purchase_rate_counts_distinct_orders_per_channel(spark):
+    sales = cleaned(spark, [
+        sale(canal="Loja", id_cliente="C1", id_venda="V1"),
+        sale(canal="Loja", id_cliente="C1", id_venda="V1"),
+        sale(canal="Loja", id_cliente="C2", id_venda="V2"),
+        sale(canal="Loja", id_cliente="C2", id_venda="V3"),
+        sale(canal="Loja", id_cliente="C3", id_venda="V4", quantidade=100),
+        sale(canal="Loja", id_cliente="C3", id_venda="V5"),
+        sale(canal="Loja", id_cliente=None, id_venda="V6"),
+    ])
+    row = K.repeat_purchase_rate(sales).collect()[0]
+    assert (row["canal"], row["clientes"], row["recorrentes"], row["pct_recorrentes"]) == ("Loja", 3, 1, 0.3333)
