@@ -18,12 +18,15 @@ from __future__ import annotations
 import logging
 import posixpath
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from balcao.operators import payments as V
 from balcao.operators.joins import DEFAULT_MAX_BROADCAST_ROWS, checked_broadcast, materialize
+from balcao.sources.payment_csv import ingest_payment_csv
 from balcao.sources.sinks import replace_partitions
 from balcao.sources.tables import PAYMENT_FILES, PAYMENT_ROWS
 
@@ -92,33 +95,82 @@ def process_arrivals(arrivals: DataFrame, rows: DataFrame, out_dir: str, batch_i
         replace_partitions(lines.join(weekend_files, "arquivo", "inner"), paths["archived"], OUTPUT_PARTITIONS)
 
 
+def _with_trigger(writer, processing_time: str | None):
+    return writer.trigger(processingTime=processing_time) if processing_time else writer.trigger(availableNow=True)
+
+
 def start_payment_stream(
     spark: SparkSession,
     inbox_dir: str,
-    rows: DataFrame,
+    rows: DataFrame | Callable[[], DataFrame],
     out_dir: str,
     checkpoint_dir: str,
     max_files_per_trigger: int = 16,
     processing_time: str | None = None,
 ) -> StreamingQuery:
-    """Start the stream over ``inbox_dir``.
+    """Start the stream over the arrival notices in ``inbox_dir``.
 
-    With ``processing_time`` (for example ``"5 minutes"``) it polls the inbox
-    at that interval; without it, it processes every notice present and stops
-    (``availableNow``), which suits a scheduled run.
+    ``rows`` gives the lines table; pass a function that reads it when lines
+    keep arriving, so each micro-batch lists the table's files afresh. With
+    ``processing_time`` (for example ``"5 minutes"``) the inbox is polled at that
+    interval; without it, every notice present is processed and the stream
+    stops (``availableNow``), which suits a scheduled run.
     """
+    lines = rows if callable(rows) else (lambda: rows)
     notices = (
         spark.readStream.schema(NOTICE_SCHEMA)
         .option("maxFilesPerTrigger", max_files_per_trigger)
         .parquet(inbox_dir)
     )
     writer = (
-        notices.writeStream.queryName("payment_files")
+        notices.writeStream.queryName("payment_notices")
+        .option("checkpointLocation", checkpoint_dir)
+        .foreachBatch(lambda batch, batch_id: process_arrivals(batch, lines(), out_dir, batch_id))
+    )
+    return _with_trigger(writer, processing_time).start()
+
+
+def process_csv_arrivals(arrived: DataFrame, out_dir: str, batch_id: int | None = None) -> None:
+    """Ingest the payment CSV files named in a micro-batch and process them like notices.
+
+    The batch holds at most one trigger's files; their paths are read into
+    lines and file records with :func:`ingest_payment_csv`.
+    """
+    paths = [r[0] for r in arrived.select("path").collect()]
+    if not paths:
+        return
+    rows, files = ingest_payment_csv(arrived.sparkSession, paths)
+    process_arrivals(files, rows, out_dir, batch_id)
+
+
+def start_payment_csv_stream(
+    spark: SparkSession,
+    landing_glob: str,
+    out_dir: str,
+    checkpoint_dir: str,
+    max_files_per_trigger: int = 16,
+    processing_time: str | None = None,
+) -> StreamingQuery:
+    """Start a stream over payment CSV files landing under ``landing_glob`` (for example ``.../entrada/*/*.csv``).
+
+    Only the file paths are streamed (the content is not read by the file
+    source); each micro-batch reads its files as CSV, runs the file checks and
+    rules and replaces the outputs of those files. Zero-byte files never reach
+    a file stream, so only the batch job reports them.
+    """
+    arrivals = (
+        spark.readStream.format("binaryFile")
+        .schema("path string, modificationTime timestamp, length bigint, content binary")
+        .option("maxFilesPerTrigger", max_files_per_trigger)
+        .load(landing_glob)
+        .select("path")
+    )
+    writer = (
+        arrivals.writeStream.queryName("payment_csv_files")
         .option("checkpointLocation", checkpoint_dir)
-        .foreachBatch(lambda batch, batch_id: process_arrivals(batch, rows, out_dir, batch_id))
+        .foreachBatch(lambda batch, batch_id: process_csv_arrivals(batch, out_dir, batch_id))
     )
-    writer = writer.trigger(processingTime=processing_time) if processing_time else writer.trigger(availableNow=True)
-    return writer.start()
+    return _with_trigger(writer, processing_time).start()
 
 
 def read_validated(spark: SparkSession, out_dir: str) -> DataFrame:

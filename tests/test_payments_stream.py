@@ -45,3 +45,30 @@ def test_replayed_batch_adds_nothing(spark, scratch):
     first = read_validated(spark, out).count()
     process_arrivals(files, rows, out, 0)
     assert read_validated(spark, out).count() == first
+
+
+def test_csv_landing_stream_equals_batch(spark, scratch):
+    import os
+
+    from balcao.sources.payment_csv import ingest_payment_csv
+    from balcao.streaming.payments import start_payment_csv_stream
+
+    header = "cpf_cliente,id_contrato,data_pagamento,data_vencimento,valor_pago\n"
+    # Made-up taxpayer ids and contracts, one file per run date.
+    for day in range(22, 29):
+        folder = os.path.join(scratch, "entrada", f"2024-01-{day}")
+        os.makedirs(folder)
+        body = "".join(f"{day:02d}{i:09d},K{i % 3},2024-01-{day - 1},2024-01-30,{i}.50\n" for i in range(5))
+        with open(os.path.join(folder, "pagamentos_00000.csv"), "w", encoding="utf-8") as fh:
+            fh.write(header + body + body[:40] + "\n")
+    landing = os.path.join(scratch, "entrada", "*", "*.csv")
+    out = posixpath.join(scratch, "out")
+    start_payment_csv_stream(spark, landing, out, posixpath.join(scratch, "progress"), max_files_per_trigger=3).awaitTermination()
+    rows, files = ingest_payment_csv(spark, landing)
+    batch = plans.run_payments(spark, rows, files, posixpath.join(scratch, "batch"))
+    streamed = read_validated(spark, out)
+    expected = spark.read.parquet(batch.validated).select(*streamed.columns)
+    assert streamed.count() == 7 * 6
+    assert_same_rows(streamed.collect(), expected.collect())
+    published = spark.read.parquet(posixpath.join(out, "published")).select("run_date").distinct().count()
+    assert published == 5
