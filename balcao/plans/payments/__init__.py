@@ -24,7 +24,7 @@ from pyspark.errors import AnalysisException
 
 from balcao.functions.dates import path_date
 from balcao.functions.numeric import money_sum, round_half_away
-from balcao.operators import payments as V
+from balcao.operators import payments as rules
 from balcao.operators.joins import DEFAULT_MAX_BROADCAST_ROWS, checked_broadcast, materialize
 from balcao.session import fresh_path, shared_path
 from balcao.sources.payment_csv import ingest_payment_csv
@@ -48,7 +48,7 @@ ANNOTATED_COLUMNS = (
 )
 
 # Columns of the collections table: traceability, then the five business columns.
-PUBLISHED_COLUMNS = ("run_date", "arquivo", "linha", *V.PAYMENT_COLUMNS)
+PUBLISHED_COLUMNS = ("run_date", "arquivo", "linha", *rules.PAYMENT_COLUMNS)
 
 # Columns of the raw archive: the run date and every line column as received.
 ARCHIVE_COLUMNS = ("run_date", *PAYMENT_ROWS)
@@ -78,7 +78,7 @@ def checked_files(
     dates = _dates(run_dates)
     if dates is not None:
         files = files.where(path_date("arquivo").isin([F.lit(d).cast("date") for d in dates]))
-    checks = V.file_check(files, rows)
+    checks = rules.file_check(files, rows)
     return materialize(checks) if keep else checks
 
 
@@ -95,12 +95,12 @@ def usable_lines(rows: DataFrame, checks: DataFrame) -> DataFrame:
 
 def flagged_lines(rows: DataFrame, checks: DataFrame) -> DataFrame:
     """Every line of every usable file with its six rule flags."""
-    return V.rule_flags(usable_lines(rows, checks))
+    return rules.rule_flags(usable_lines(rows, checks))
 
 
 def annotated_lines(rows: DataFrame, checks: DataFrame) -> DataFrame:
     """Every line of every usable file with its reasons and status, columns as ``ANNOTATED_COLUMNS`` plus ``run_date``."""
-    return V.annotate(flagged_lines(rows, checks)).select(*ANNOTATED_COLUMNS, "run_date")
+    return rules.annotate(flagged_lines(rows, checks)).select(*ANNOTATED_COLUMNS, "run_date")
 
 
 @dataclass
@@ -144,7 +144,7 @@ def run_payments(
     # At most six rows: files per verdict and route, read from the kept verdicts.
     summary = {
         (r["verdict"], r["route"]): r["n"]
-        for r in checks.groupBy("verdict", V.route("run_date").alias("route")).agg(F.count(F.lit(1)).alias("n")).collect()
+        for r in checks.groupBy("verdict", rules.route("run_date").alias("route")).agg(F.count(F.lit(1)).alias("n")).collect()
     }
     n_files = sum(summary.values())
 
@@ -160,12 +160,12 @@ def run_payments(
     ok = by_file(checks.where(F.col("verdict") == "ok").select("arquivo", "run_date"))
     observation = Observation("payment_validation")
     annotated = (
-        V.annotate(V.rule_flags(rows.join(ok, "arquivo", "inner")))
+        rules.annotate(rules.rule_flags(rows.join(ok, "arquivo", "inner")))
         .select(*ANNOTATED_COLUMNS, "run_date")
         .observe(
             observation,
-            F.count_if(F.col("status_validacao") == V.STATUS_VALID).alias("validos"),
-            F.count_if(F.col("status_validacao") == V.STATUS_PENDING).alias("pendentes"),
+            F.count_if(F.col("status_validacao") == rules.STATUS_VALID).alias("validos"),
+            F.count_if(F.col("status_validacao") == rules.STATUS_PENDING).alias("pendentes"),
             F.count(F.lit(1)).alias("total"),
         )
     )
@@ -179,12 +179,12 @@ def run_payments(
     )
 
     if summary.get(("ok", "load")):
-        weekday_files = by_file(checks.where((F.col("verdict") == "ok") & (V.route("run_date") == "load")).select("arquivo"))
+        weekday_files = by_file(checks.where((F.col("verdict") == "ok") & (rules.route("run_date") == "load")).select("arquivo"))
         weekday = spark.read.parquet(paths.validated).join(weekday_files, "arquivo", "left_semi")
-        replace_partitions(V.payment_records(weekday, keep=("run_date", "arquivo", "linha")), paths.published, ("run_date",))
+        replace_partitions(rules.payment_records(weekday, keep=("run_date", "arquivo", "linha")), paths.published, ("run_date",))
 
     if any(route == "archive" for _, route in summary):
-        weekend_files = by_file(checks.where(V.route("run_date") == "archive").select("arquivo", "run_date"))
+        weekend_files = by_file(checks.where(rules.route("run_date") == "archive").select("arquivo", "run_date"))
         raw_weekend = rows.join(weekend_files, "arquivo", "inner").select(*ARCHIVE_COLUMNS)
         replace_partitions(raw_weekend, paths.archived, ("run_date",))
     return paths
@@ -231,7 +231,7 @@ def _read_dates(spark: SparkSession, path: str, columns: Iterable[str], raw_text
 
 def payment_file_check(spark: SparkSession, source_dir: str) -> DataFrame:
     """Structural verdict of every received payment file."""
-    return V.file_check(payment_files(spark, source_dir), payment_rows(spark, source_dir))
+    return rules.file_check(payment_files(spark, source_dir), payment_rows(spark, source_dir))
 
 
 def _checks(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -241,43 +241,43 @@ def _checks(spark: SparkSession, source_dir: str) -> DataFrame:
 def payment_rule_flags(spark: SparkSession, source_dir: str) -> DataFrame:
     """The six rule flags of every line of every usable file."""
     flagged = flagged_lines(payment_rows(spark, source_dir), _checks(spark, source_dir))
-    return V.flag_columns(flagged)
+    return rules.flag_columns(flagged)
 
 
 def payment_rule_hits(spark: SparkSession, source_dir: str) -> DataFrame:
     """Lines each rule marks, per usable file."""
-    return V.rule_hits(flagged_lines(payment_rows(spark, source_dir), _checks(spark, source_dir)))
+    return rules.rule_hits(flagged_lines(payment_rows(spark, source_dir), _checks(spark, source_dir)))
 
 
 def payment_duplicates(spark: SparkSession, source_dir: str) -> DataFrame:
     """Repeated payment lines with the first line of their file sharing the key."""
-    return V.duplicate_lines(flagged_lines(payment_rows(spark, source_dir), _checks(spark, source_dir)))
+    return rules.duplicate_lines(flagged_lines(payment_rows(spark, source_dir), _checks(spark, source_dir)))
 
 
 def payment_validation_summary(spark: SparkSession, source_dir: str) -> DataFrame:
     """Valid, pending and total lines per usable file."""
     annotated = annotated_lines(payment_rows(spark, source_dir), _checks(spark, source_dir))
-    return V.validation_summary(annotated).select("arquivo", "run_date", "validos", "pendentes", "total")
+    return rules.validation_summary(annotated).select("arquivo", "run_date", "validos", "pendentes", "total")
 
 
 def payment_route(spark: SparkSession, source_dir: str) -> DataFrame:
     """Load or archive, per run date."""
     dates = payment_files(spark, source_dir).select(path_date("arquivo").alias("run_date")).distinct()
-    return dates.select("run_date", V.iso_weekday("run_date").alias("weekday"), V.route("run_date").alias("route"))
+    return dates.select("run_date", rules.iso_weekday("run_date").alias("weekday"), rules.route("run_date").alias("route"))
 
 
 def payment_valid_records(spark: SparkSession, source_dir: str) -> DataFrame:
     """Business columns of the lines that passed every rule, across all usable files."""
     annotated = annotated_lines(payment_rows(spark, source_dir), _checks(spark, source_dir))
-    return V.payment_records(annotated, only_valid=True, keep=("arquivo", "linha"))
+    return rules.payment_records(annotated, only_valid=True, keep=("arquivo", "linha"))
 
 
 def contract_payment_totals(spark: SparkSession, source_dir: str) -> DataFrame:
     """Valid payments per contract over the weekday run dates, for the collections schedule."""
     annotated = annotated_lines(payment_rows(spark, source_dir), _checks(spark, source_dir))
     loaded = annotated.where(
-        (V.route("run_date") == "load")
-        & (F.col("status_validacao") == V.STATUS_VALID)
+        (rules.route("run_date") == "load")
+        & (F.col("status_validacao") == rules.STATUS_VALID)
         & F.col("id_contrato").isNotNull()
     )
     return loaded.groupBy("id_contrato").agg(
@@ -291,8 +291,8 @@ def contract_payment_totals(spark: SparkSession, source_dir: str) -> DataFrame:
 def payment_lateness(spark: SparkSession, source_dir: str) -> DataFrame:
     """Valid weekday payments per run date and lateness band: lines, amount and mean days late."""
     annotated = annotated_lines(payment_rows(spark, source_dir), _checks(spark, source_dir))
-    loaded = annotated.where((V.route("run_date") == "load") & (F.col("status_validacao") == V.STATUS_VALID))
-    return V.lateness(loaded).groupBy("run_date", "faixa_atraso").agg(
+    loaded = annotated.where((rules.route("run_date") == "load") & (F.col("status_validacao") == rules.STATUS_VALID))
+    return rules.lateness(loaded).groupBy("run_date", "faixa_atraso").agg(
         F.count(F.lit(1)).alias("linhas"),
         round_half_away(money_sum("valor_pago"), 2).alias("valor_total"),
         round_half_away(F.avg("dias_atraso"), 2).alias("media_dias_atraso"),

@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from balcao.functions.dates import parse_strict_timestamp
-from balcao.operators import sales_indicators as K
+from balcao.operators import sales_indicators as indicators
 from balcao.operators.sales import (
     SALES_COLUMNS,
     SALES_HEADER_RENAMES,
@@ -137,23 +137,23 @@ def targets_load(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def total_revenue(spark: SparkSession, source_dir: str) -> DataFrame:
-    return K.total_revenue(sales_lines(spark, source_dir))
+    return indicators.total_revenue(sales_lines(spark, source_dir))
 
 
 def total_target(spark: SparkSession, source_dir: str) -> DataFrame:
-    return K.total_target(targets(spark, source_dir))
+    return indicators.total_target(targets(spark, source_dir))
 
 
 def revenue_vs_target(spark: SparkSession, source_dir: str) -> DataFrame:
-    return K.revenue_vs_target(sales_lines(spark, source_dir), targets(spark, source_dir))
+    return indicators.revenue_vs_target(sales_lines(spark, source_dir), targets(spark, source_dir))
 
 
 def best_month(spark: SparkSession, source_dir: str) -> DataFrame:
-    return K.best_month(sales_lines(spark, source_dir), targets(spark, source_dir))
+    return indicators.best_month(sales_lines(spark, source_dir), targets(spark, source_dir))
 
 
 def top_attainment(spark: SparkSession, source_dir: str) -> DataFrame:
-    return K.top_attainment(sales_lines(spark, source_dir), targets(spark, source_dir), "estado", 10)
+    return indicators.top_attainment(sales_lines(spark, source_dir), targets(spark, source_dir), "estado", 10)
 
 
 # Twelve-month window: sales from midnight on 30 June 2025, targets July 2025 to June 2026.
@@ -162,7 +162,7 @@ WINDOW_TARGET_MONTHS = ((2025, 7), (2026, 6))
 
 
 def top_attainment_12m(spark: SparkSession, source_dir: str) -> DataFrame:
-    return K.top_attainment(
+    return indicators.top_attainment(
         sales_lines(spark, source_dir),
         targets(spark, source_dir),
         "estado",
@@ -173,132 +173,132 @@ def top_attainment_12m(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def yoy_growth_category(spark: SparkSession, source_dir: str) -> DataFrame:
-    return K.yoy_growth(sales_lines(spark, source_dir), "categoria_produto")
+    return indicators.yoy_growth(sales_lines(spark, source_dir), "categoria_produto")
 
 
 def yoy_growth_channel(spark: SparkSession, source_dir: str) -> DataFrame:
-    return K.yoy_growth(sales_lines(spark, source_dir), "canal")
+    return indicators.yoy_growth(sales_lines(spark, source_dir), "canal")
 
 
 def yoy_growth_state(spark: SparkSession, source_dir: str) -> DataFrame:
-    return K.yoy_growth(sales_lines(spark, source_dir), "estado")
+    return indicators.yoy_growth(sales_lines(spark, source_dir), "estado")
 
 
 def yoy_growth_total(spark: SparkSession, source_dir: str) -> DataFrame:
-    return K.yoy_growth_total(sales_lines(spark, source_dir))
+    return indicators.yoy_growth_total(sales_lines(spark, source_dir))
 
 
 def margin_by_category(spark: SparkSession, source_dir: str) -> DataFrame:
-    return K.margin_by(sales_lines(spark, source_dir), "categoria_produto")
+    return indicators.margin_by(sales_lines(spark, source_dir), "categoria_produto")
 
 
 def margin_by_channel(spark: SparkSession, source_dir: str) -> DataFrame:
-    return K.margin_by(sales_lines(spark, source_dir), "canal")
+    return indicators.margin_by(sales_lines(spark, source_dir), "canal")
 
 
 def margin_by_state(spark: SparkSession, source_dir: str) -> DataFrame:
-    return K.margin_by(sales_lines(spark, source_dir), "estado")
+    return indicators.margin_by(sales_lines(spark, source_dir), "estado")
 
 
 def single_order_rate(spark: SparkSession, source_dir: str) -> DataFrame:
-    return K.single_order_rate(sales_calendar(spark, source_dir))
+    return indicators.single_order_rate(sales_calendar(spark, source_dir))
 
 
 def delivery_status_share(spark: SparkSession, source_dir: str) -> DataFrame:
-    return K.delivery_status_share(sales_calendar(spark, source_dir))
+    return indicators.delivery_status_share(sales_calendar(spark, source_dir))
 
 
 def delivery_status_by_state(spark: SparkSession, source_dir: str) -> DataFrame:
-    return K.delivery_status_by_state(sales_calendar(spark, source_dir))
+    return indicators.delivery_status_by_state(sales_calendar(spark, source_dir))
 
 
 def negative_feedback_rate(spark: SparkSession, source_dir: str) -> DataFrame:
-    return K.negative_feedback_rate(sales_calendar(spark, source_dir))
+    return indicators.negative_feedback_rate(sales_calendar(spark, source_dir))
 
 
 def negative_feedback_by_channel(spark: SparkSession, source_dir: str) -> DataFrame:
-    return K.negative_feedback_by_channel(sales_calendar(spark, source_dir))
+    return indicators.negative_feedback_by_channel(sales_calendar(spark, source_dir))
 
 
 def revenue_forecast(spark: SparkSession, source_dir: str) -> DataFrame:
-    return K.revenue_forecast(sales_lines(spark, source_dir))
+    return indicators.revenue_forecast(sales_lines(spark, source_dir))
 
 
 def revenue_forecast_by_state(spark: SparkSession, source_dir: str) -> DataFrame:
-    return K.revenue_forecast_by_state(sales_lines(spark, source_dir))
+    return indicators.revenue_forecast_by_state(sales_lines(spark, source_dir))
 
 
 def monthly_revenue(spark: SparkSession, source_dir: str) -> DataFrame:
-    return K.monthly_revenue(sales_lines(spark, source_dir))
+    return indicators.monthly_revenue(sales_lines(spark, source_dir))
 
 
 def top_states_by_revenue(spark: SparkSession, source_dir: str) -> DataFrame:
-    return K.top_by_revenue(sales_lines(spark, source_dir), "estado", 10)
+    return indicators.top_by_revenue(sales_lines(spark, source_dir), "estado", 10)
 
 
 def revenue_vs_target_by_state(spark: SparkSession, source_dir: str) -> DataFrame:
-    return K.revenue_vs_target_by_state(sales_lines(spark, source_dir), targets(spark, source_dir))
+    return indicators.revenue_vs_target_by_state(sales_lines(spark, source_dir), targets(spark, source_dir))
 
 
 def seasonal_month_means(spark: SparkSession, source_dir: str) -> DataFrame:
-    return K.seasonal_month_means(sales_lines(spark, source_dir))
+    return indicators.seasonal_month_means(sales_lines(spark, source_dir))
 
 
 def customer_order_counts(spark: SparkSession, source_dir: str) -> DataFrame:
-    return K.customer_order_counts(sales_lines(spark, source_dir))
+    return indicators.customer_order_counts(sales_lines(spark, source_dir))
 
 
 def repeat_purchase_rate(spark: SparkSession, source_dir: str) -> DataFrame:
     """Share of identified customers with two or more orders, per sales channel."""
-    return K.repeat_purchase_rate(sales_calendar(spark, source_dir), "canal")
+    return indicators.repeat_purchase_rate(sales_calendar(spark, source_dir), "canal")
 
 
 def monthly_active_customers_approx(spark: SparkSession, source_dir: str) -> DataFrame:
-    return K.monthly_active_customers_approx(sales_calendar(spark, source_dir))
+    return indicators.monthly_active_customers_approx(sales_calendar(spark, source_dir))
 
 
 def city_canonical(spark: SparkSession, source_dir: str) -> DataFrame:
-    return K.city_canonical(raw_sales(spark, source_dir))
+    return indicators.city_canonical(raw_sales(spark, source_dir))
 
 
 def price_imputation(spark: SparkSession, source_dir: str) -> DataFrame:
-    return K.price_imputation(raw_sales(spark, source_dir))
+    return indicators.price_imputation(raw_sales(spark, source_dir))
 
 
 def quantity_outliers(spark: SparkSession, source_dir: str) -> DataFrame:
-    return K.quantity_outliers(raw_sales(spark, source_dir))
+    return indicators.quantity_outliers(raw_sales(spark, source_dir))
 
 
 def sales_month_lines(spark: SparkSession, source_dir: str) -> DataFrame:
-    return K.sales_month_lines(sales_calendar(spark, source_dir))
+    return indicators.sales_month_lines(sales_calendar(spark, source_dir))
 
 
 def target_coverage_gaps(spark: SparkSession, source_dir: str) -> DataFrame:
-    return K.target_coverage_gaps(sales_calendar(spark, source_dir), targets(spark, source_dir))
+    return indicators.target_coverage_gaps(sales_calendar(spark, source_dir), targets(spark, source_dir))
 
 
 # ------------------------------------------------------------------ report
 
 # The thirteen indicators of the sales report, in presentation order.
 REPORT_INDICATORS = (
-    ("receita_total", lambda s, t: K.total_revenue(s)),
-    ("meta_total", lambda s, t: K.total_target(t)),
-    ("receita_vs_meta", lambda s, t: K.revenue_vs_target(s, t)),
-    ("melhor_mes_historico", lambda s, t: K.best_month(s, t)),
-    ("ranking_estados_grandes_meta", lambda s, t: K.top_attainment(s, t, "estado", 10)),
+    ("receita_total", lambda s, t: indicators.total_revenue(s)),
+    ("meta_total", lambda s, t: indicators.total_target(t)),
+    ("receita_vs_meta", lambda s, t: indicators.revenue_vs_target(s, t)),
+    ("melhor_mes_historico", lambda s, t: indicators.best_month(s, t)),
+    ("ranking_estados_grandes_meta", lambda s, t: indicators.top_attainment(s, t, "estado", 10)),
     (
         "ranking_estados_grandes_metas_12m",
-        lambda s, t: K.top_attainment(
+        lambda s, t: indicators.top_attainment(
             s, t, "estado", 10, sales_from=WINDOW_SALES_FROM, target_months=WINDOW_TARGET_MONTHS
         ),
     ),
-    ("crescimento_anual_categoria", lambda s, t: K.yoy_growth(s, "categoria_produto")),
-    ("crescimento_anual_canal", lambda s, t: K.yoy_growth(s, "canal")),
-    ("margem_receita_categoria", lambda s, t: K.margin_by(s, "categoria_produto")),
-    ("clientes_pedido_unico", lambda s, t: K.single_order_rate(s)),
-    ("status_entrega_percentual", lambda s, t: K.delivery_status_share(s)),
-    ("atraso_feedback_negativo", lambda s, t: K.negative_feedback_rate(s)),
-    ("projecao_receita", lambda s, t: K.revenue_forecast(s)),
+    ("crescimento_anual_categoria", lambda s, t: indicators.yoy_growth(s, "categoria_produto")),
+    ("crescimento_anual_canal", lambda s, t: indicators.yoy_growth(s, "canal")),
+    ("margem_receita_categoria", lambda s, t: indicators.margin_by(s, "categoria_produto")),
+    ("clientes_pedido_unico", lambda s, t: indicators.single_order_rate(s)),
+    ("status_entrega_percentual", lambda s, t: indicators.delivery_status_share(s)),
+    ("atraso_feedback_negativo", lambda s, t: indicators.negative_feedback_rate(s)),
+    ("projecao_receita", lambda s, t: indicators.revenue_forecast(s)),
 )
 
 

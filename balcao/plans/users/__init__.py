@@ -13,7 +13,7 @@ import posixpath
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from balcao.operators import users as U
+from balcao.operators import users as user_ops
 from balcao.operators.joins import materialize
 from balcao.session import shared_path
 from balcao.sources.paged_api import read_paged
@@ -32,16 +32,16 @@ def user_pages(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def _kept(spark: SparkSession, source_dir: str) -> DataFrame:
-    return U.kept_pages(user_pages(spark, source_dir))
+    return user_ops.kept_pages(user_pages(spark, source_dir))
 
 
 def _documents(spark: SparkSession, source_dir: str) -> DataFrame:
-    return U.documents(_kept(spark, source_dir))
+    return user_ops.documents(_kept(spark, source_dir))
 
 
 def chosen_documents(spark: SparkSession, source_dir: str) -> DataFrame:
     """One document per user id, latest page wins."""
-    return U.latest_documents(_documents(spark, source_dir))
+    return user_ops.latest_documents(_documents(spark, source_dir))
 
 
 def load_users(pages: DataFrame, out_dir: str) -> dict[str, str]:
@@ -55,30 +55,30 @@ def load_users(pages: DataFrame, out_dir: str) -> dict[str, str]:
     ``users_quarantine`` with the reason. Every table's primary key is checked
     before anything is replaced. Returns the path of each written table.
     """
-    refetched = U.refetched_pages(pages).count()
+    refetched = user_ops.refetched_pages(pages).count()
     if refetched:
         log.warning("%d page offset(s) fetched more than once; the latest fetch is kept", refetched)
-    docs = materialize(U.documents(U.kept_pages(pages)))
-    violations = U.key_violations(docs)
+    docs = materialize(user_ops.documents(user_ops.kept_pages(pages)))
+    violations = user_ops.key_violations(docs)
     repeated = violations.where(F.col("violation") == "duplicate_key").select("key_value").distinct().count()
     if repeated:
         log.warning("%d user id(s) listed on more than one page; the largest offset wins", repeated)
 
-    chosen = materialize(U.latest_documents(docs))
-    everyone = U.users_table(chosen)
+    chosen = materialize(user_ops.latest_documents(docs))
+    everyone = user_ops.users_table(chosen)
     tables = {
-        "users": U.loadable_users(everyone),
-        "address": U.address_table(chosen).where(F.col("user_id").isNotNull()),
-        "company": U.company_table(chosen).where(F.col("user_id").isNotNull()),
-        "bank": U.bank_table(chosen).where(F.col("user_id").isNotNull()),
+        "users": user_ops.loadable_users(everyone),
+        "address": user_ops.address_table(chosen).where(F.col("user_id").isNotNull()),
+        "company": user_ops.company_table(chosen).where(F.col("user_id").isNotNull()),
+        "bank": user_ops.bank_table(chosen).where(F.col("user_id").isNotNull()),
     }
     for name, table in tables.items():
-        bad = U.repeated_keys(table, U.TABLE_KEYS[name])
+        bad = user_ops.repeated_keys(table, user_ops.TABLE_KEYS[name])
         if not bad.isEmpty():
             raise UserKeyError(f"table {name} would repeat primary keys, for example {bad.limit(5).collect()}")
 
     paths = {name: posixpath.join(out_dir, name) for name in (*tables, "users_quarantine", "key_violations")}
-    replace_table(U.quarantined_users(everyone), paths["users_quarantine"])
+    replace_table(user_ops.quarantined_users(everyone), paths["users_quarantine"])
     replace_table(violations, paths["key_violations"])
     for name, table in tables.items():
         replace_table(table, paths[name])
@@ -93,14 +93,14 @@ def load_users_from_api(spark: SparkSession, url: str, out_dir: str, page_size:
 
 
 def read_user_tables(spark: SparkSession, paths: dict[str, str]) -> dict[str, DataFrame]:
-    return {name: spark.read.parquet(paths[name]).select(*U.TABLE_COLUMNS[name]) for name in U.TABLE_COLUMNS}
+    return {name: spark.read.parquet(paths[name]).select(*user_ops.TABLE_COLUMNS[name]) for name in user_ops.TABLE_COLUMNS}
 
 
 def load_indicators(spark: SparkSession, tables: dict[str, DataFrame], path: str) -> DataFrame:
     """Replace the indicator table at ``path`` with the four indicators; fail if a name repeats."""
-    indicators = U.user_indicators(tables["users"], tables["address"], tables["company"], tables["bank"])
+    indicators = user_ops.user_indicators(tables["users"], tables["address"], tables["company"], tables["bank"])
     indicators = materialize(indicators)
-    if not U.repeated_keys(indicators, "nm_indicador").isEmpty():
+    if not user_ops.repeated_keys(indicators, "nm_indicador").isEmpty():
         raise UserKeyError("indicator names repeat")
     replace_table(indicators, path)
     return spark.read.parquet(path).select("nm_indicador", "vlr_indicador")
@@ -111,12 +111,12 @@ def load_indicators(spark: SparkSession, tables: dict[str, DataFrame], path: str
 
 def user_page_plan(spark: SparkSession, source_dir: str) -> DataFrame:
     """Page requests that read the whole listing, from the first page's total."""
-    return U.page_plan(_kept(spark, source_dir), page_size=30)
+    return user_ops.page_plan(_kept(spark, source_dir), page_size=30)
 
 
 def user_page_bodies(spark: SparkSession, source_dir: str) -> DataFrame:
     """The latest fetch of each page offset, with its user count and reported total."""
-    return U.page_bodies(_kept(spark, source_dir))
+    return user_ops.page_bodies(_kept(spark, source_dir))
 
 
 def user_documents(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -126,67 +126,67 @@ def user_documents(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def users_table(spark: SparkSession, source_dir: str) -> DataFrame:
     """The users table before constraints: one row per distinct id."""
-    return U.users_table(chosen_documents(spark, source_dir))
+    return user_ops.users_table(chosen_documents(spark, source_dir))
 
 
 def user_address(spark: SparkSession, source_dir: str) -> DataFrame:
-    return U.address_table(chosen_documents(spark, source_dir))
+    return user_ops.address_table(chosen_documents(spark, source_dir))
 
 
 def user_company(spark: SparkSession, source_dir: str) -> DataFrame:
-    return U.company_table(chosen_documents(spark, source_dir))
+    return user_ops.company_table(chosen_documents(spark, source_dir))
 
 
 def user_bank(spark: SparkSession, source_dir: str) -> DataFrame:
-    return U.bank_table(chosen_documents(spark, source_dir))
+    return user_ops.bank_table(chosen_documents(spark, source_dir))
 
 
 def user_key_violations(spark: SparkSession, source_dir: str) -> DataFrame:
     """Primary-key and not-null violations over all documents."""
-    return U.key_violations(_documents(spark, source_dir))
+    return user_ops.key_violations(_documents(spark, source_dir))
 
 
 def _lazy_tables(spark: SparkSession, source_dir: str) -> dict[str, DataFrame]:
     # Each table projects the same aggregate; Spark reuses its shuffle across them.
     chosen = chosen_documents(spark, source_dir)
     return {
-        "users": U.loadable_users(U.users_table(chosen)),
-        "address": U.address_table(chosen),
-        "company": U.company_table(chosen),
-        "bank": U.bank_table(chosen),
+        "users": user_ops.loadable_users(user_ops.users_table(chosen)),
+        "address": user_ops.address_table(chosen),
+        "company": user_ops.company_table(chosen),
+        "bank": user_ops.bank_table(chosen),
     }
 
 
 def user_orphans(spark: SparkSession, source_dir: str) -> DataFrame:
     """Rows of address, company or bank whose user is missing from the loaded users table."""
     t = _lazy_tables(spark, source_dir)
-    return U.orphans(t["users"], {"address": t["address"], "company": t["company"], "bank": t["bank"]})
+    return user_ops.orphans(t["users"], {"address": t["address"], "company": t["company"], "bank": t["bank"]})
 
 
 def leader_premium_share(spark: SparkSession, source_dir: str) -> DataFrame:
     t = _lazy_tables(spark, source_dir)
-    return U.leader_premium_share(t["company"], t["bank"])
+    return user_ops.leader_premium_share(t["company"], t["bank"])
 
 
 def leader_mean_age(spark: SparkSession, source_dir: str) -> DataFrame:
     t = _lazy_tables(spark, source_dir)
-    return U.leader_mean_age(t["users"], t["company"])
+    return user_ops.leader_mean_age(t["users"], t["company"])
 
 
 def same_city_share(spark: SparkSession, source_dir: str) -> DataFrame:
     t = _lazy_tables(spark, source_dir)
-    return U.same_city_share(t["address"], t["company"])
+    return user_ops.same_city_share(t["address"], t["company"])
 
 
 def young_premium_share(spark: SparkSession, source_dir: str) -> DataFrame:
     t = _lazy_tables(spark, source_dir)
-    return U.young_premium_share(t["users"], t["bank"])
+    return user_ops.young_premium_share(t["users"], t["bank"])
 
 
 def users_load(spark: SparkSession, source_dir: str) -> DataFrame:
     """Load the four user tables into the shared folder and return the users table."""
     paths = load_users(user_pages(spark, source_dir), shared_path(spark, "tables", "usuarios"))
-    return spark.read.parquet(paths["users"]).select(*U.USERS_COLUMNS)
+    return spark.read.parquet(paths["users"]).select(*user_ops.USERS_COLUMNS)
 
 
 def user_indicators(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -24,7 +24,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from balcao.operators import payments as V
+from balcao.operators import payments as rules
 from balcao.operators.joins import DEFAULT_MAX_BROADCAST_ROWS, checked_broadcast, materialize
 from balcao.sources.payment_csv import ingest_payment_csv
 from balcao.sources.sinks import replace_partitions
@@ -63,11 +63,11 @@ def process_arrivals(arrivals: DataFrame, rows: DataFrame, out_dir: str, batch_i
     else:
         names_side, _ = checked_broadcast(arrivals.select("arquivo"), DEFAULT_MAX_BROADCAST_ROWS)
         lines = rows.join(names_side, "arquivo", "left_semi")
-    checks = materialize(V.file_check(arrivals, lines))
+    checks = materialize(rules.file_check(arrivals, lines))
     # At most six rows: files per verdict and route.
     summary = {
         (r["verdict"], r["route"]): r["n"]
-        for r in checks.groupBy("verdict", V.route("run_date").alias("route")).agg(F.count(F.lit(1)).alias("n")).collect()
+        for r in checks.groupBy("verdict", rules.route("run_date").alias("route")).agg(F.count(F.lit(1)).alias("n")).collect()
     }
 
     def by_file(df: DataFrame) -> DataFrame:
@@ -80,18 +80,18 @@ def process_arrivals(arrivals: DataFrame, rows: DataFrame, out_dir: str, batch_i
         replace_partitions(checks.where(F.col("verdict") != "ok"), paths["rejected"], OUTPUT_PARTITIONS)
 
     ok = by_file(checks.where(F.col("verdict") == "ok").select("arquivo", "run_date"))
-    annotated = V.annotate(V.rule_flags(lines.join(ok, "arquivo", "inner")))
+    annotated = rules.annotate(rules.rule_flags(lines.join(ok, "arquivo", "inner")))
     annotated = annotated.select(*PAYMENT_ROWS, "motivo_validacao", "status_validacao", "run_date")
     replace_partitions(annotated, paths["validated"], OUTPUT_PARTITIONS)
 
     if summary.get(("ok", "load")):
-        weekday_files = by_file(checks.where((F.col("verdict") == "ok") & (V.route("run_date") == "load")).select("arquivo"))
+        weekday_files = by_file(checks.where((F.col("verdict") == "ok") & (rules.route("run_date") == "load")).select("arquivo"))
         weekday = annotated.sparkSession.read.parquet(paths["validated"]).join(weekday_files, "arquivo", "left_semi")
         replace_partitions(
-            V.payment_records(weekday, keep=("run_date", "arquivo", "linha")), paths["published"], OUTPUT_PARTITIONS
+            rules.payment_records(weekday, keep=("run_date", "arquivo", "linha")), paths["published"], OUTPUT_PARTITIONS
         )
     if any(route == "archive" for _, route in summary):
-        weekend_files = by_file(checks.where(V.route("run_date") == "archive").select("arquivo", "run_date"))
+        weekend_files = by_file(checks.where(rules.route("run_date") == "archive").select("arquivo", "run_date"))
         replace_partitions(lines.join(weekend_files, "arquivo", "inner"), paths["archived"], OUTPUT_PARTITIONS)
 
 

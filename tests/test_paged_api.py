@@ -3,7 +3,7 @@
 import json
 import posixpath
 
-from balcao.operators import users as U
+from balcao.operators import users as user_ops
 from balcao.sources.paged_api import OffsetRange, PagedJsonReader, page_url, read_paged
 
 
@@ -35,7 +35,7 @@ def test_read_all_users(spark, scratch):
     url = write_pages(scratch, 61)
     pages = read_paged(spark, url, page_size=30, max_partitions=2)
     assert sorted(r["page_offset"] for r in pages.collect()) == [0, 30, 60]
-    docs = U.documents(U.kept_pages(pages))
+    docs = user_ops.documents(user_ops.kept_pages(pages))
     assert docs.count() == 61
     assert docs.select("id").distinct().count() == 61
 

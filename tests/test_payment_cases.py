@@ -5,7 +5,7 @@ import datetime as dt
 import pytest
 from pyspark.sql import functions as F
 
-from balcao.operators import payments as V
+from balcao.operators import payments as rules
 from balcao.plans import payments as plans
 from tests.builders import payment_files_frame, payment_rows_frame
 
@@ -55,7 +55,7 @@ def files(spark, *entries):
 
 def test_rules_collect_reasons_in_order(spark):
     rows = case_rows(spark).withColumn("run_date", F.lit("2024-01-25").cast("date"))
-    out = V.annotate(V.rule_flags(rows)).orderBy("linha").collect()
+    out = rules.annotate(rules.rule_flags(rows)).orderBy("linha").collect()
     assert [r["motivo_validacao"] for r in out] == EXPECTED_MOTIVES
     assert [r["status_validacao"] for r in out].count("valido") == 3
     assert out[0]["cpf_cliente"] == "01234567890"
@@ -67,7 +67,7 @@ def test_file_checks(spark):
     f = files(spark, (THURSDAY, ALL_COLUMNS), (HEADER_ONLY, ALL_COLUMNS), (NO_DUE_DATE, [c for c in ALL_COLUMNS if c != "data_vencimento"]),
               ("cobranca/entrada/2024-01-25/vazio.csv", []))
     rows = case_rows(spark).unionByName(case_rows(spark, NO_DUE_DATE))
-    out = {r["arquivo"]: r for r in V.file_check(f, rows).collect()}
+    out = {r["arquivo"]: r for r in rules.file_check(f, rows).collect()}
     assert out[THURSDAY]["verdict"] == "ok" and out[THURSDAY]["n_lines"] == 8
     assert out[HEADER_ONLY]["verdict"] == "empty" and out[HEADER_ONLY]["n_lines"] == 0
     assert out[NO_DUE_DATE]["verdict"] == "missing_columns"
@@ -77,10 +77,10 @@ def test_file_checks(spark):
 
 
 def test_single_file_checks_raise(spark):
-    with pytest.raises(V.PaymentFileError, match="empty"):
-        V.require_rows(case_rows(spark).limit(0), "f.csv")
-    with pytest.raises(V.PaymentFileError, match="data_vencimento"):
-        V.require_columns(case_rows(spark).drop("data_vencimento"), "f.csv")
+    with pytest.raises(rules.PaymentFileError, match="empty"):
+        rules.require_rows(case_rows(spark).limit(0), "f.csv")
+    with pytest.raises(rules.PaymentFileError, match="data_vencimento"):
+        rules.require_columns(case_rows(spark).drop("data_vencimento"), "f.csv")
 
 
 def test_run_routes_by_run_date_and_reruns_add_nothing(spark, scratch):
@@ -97,7 +97,7 @@ def test_run_routes_by_run_date_and_reruns_add_nothing(spark, scratch):
     assert validated.count() == 16
     assert published.count() == 8
     assert {r["run_date"] for r in published.collect()} == {dt.date(2024, 1, 25)}
-    assert set(published.columns) == {"run_date", "arquivo", "linha", *V.PAYMENT_COLUMNS}
+    assert set(published.columns) == {"run_date", "arquivo", "linha", *rules.PAYMENT_COLUMNS}
     assert archived.count() == 8 and {r["run_date"] for r in archived.collect()} == {dt.date(2024, 1, 27)}
     assert archived.where("data_pagamento = 'xx'").count() == 1
     assert {r["arquivo"] for r in rejected.collect()} == {HEADER_ONLY, NO_DUE_DATE}
@@ -114,18 +114,18 @@ def test_run_of_one_date_leaves_other_dates(spark, scratch):
 
 def test_weekday_numbers(spark):
     df = spark.createDataFrame([(dt.date(2024, 1, d),) for d in range(22, 29)], "d date")
-    out = [(r[0], r[1]) for r in df.select(V.iso_weekday("d"), V.route("d")).collect()]
+    out = [(r[0], r[1]) for r in df.select(rules.iso_weekday("d"), rules.route("d")).collect()]
     assert out == [(1, "load"), (2, "load"), (3, "load"), (4, "load"), (5, "load"), (6, "archive"), (7, "archive")]
 
 
 def test_amount_and_date_shapes(spark):
     values = ["12.50", "-3", "+4.0", "12,50", "NaN", "R$ 10,00", "", " 5", "5.", ".5", "1e3"]
     df = spark.createDataFrame([(v,) for v in values], "v string")
-    got = [r[0] for r in df.select(V.parse_amount("v")).collect()]
+    got = [r[0] for r in df.select(rules.parse_amount("v")).collect()]
     assert got == [12.5, -3.0, 4.0, None, None, None, None, None, None, None, None]
     dates = ["2024-01-05", "2024/01/05", "05/01/2024", "2024-02-30", "2024-01-05 10:11:12", "2024-01-05T10:11:12", "2024", "ontem"]
     df = spark.createDataFrame([(v,) for v in dates], "v string")
-    got = [r[0] for r in df.select(V.parse_payment_date("v")).collect()]
+    got = [r[0] for r in df.select(rules.parse_payment_date("v")).collect()]
     assert got == [dt.datetime(2024, 1, 5), None, None, None, dt.datetime(2024, 1, 5, 10, 11, 12), None, None, None]
 
 
@@ -136,7 +136,7 @@ def test_lateness_bands(spark):
          ("2024-01-05", "10/01/2024"), ("2024-01-05", None)],
         "p string, data_vencimento string",
     ).withColumn("data_pagamento", F.col("p").cast("timestamp_ntz"))
-    got = [(r["dias_atraso"], r["faixa_atraso"]) for r in V.lateness(df).collect()]
+    got = [(r["dias_atraso"], r["faixa_atraso"]) for r in rules.lateness(df).collect()]
     assert got == [
         (0, "em_dia"), (7, "1_a_7_dias"), (8, "8_a_30_dias"), (30, "8_a_30_dias"), (31, "mais_de_30_dias"),
         (-5, "em_dia"), (None, "sem_vencimento"), (None, "sem_vencimento"),

@@ -4,7 +4,7 @@ import datetime as dt
 
 import pytest
 
-from balcao.operators import sales_indicators as K
+from balcao.operators import sales_indicators as indicators
 from balcao.operators.sales import clean_sales
 from balcao.plans import sales as plans
 from tests.builders import sale, sales_frame, targets_frame, write_tables
@@ -77,8 +77,8 @@ def test_best_month_label_is_not_padded(spark):
         {"ano": 2025, "mes": 3, "estado": "SP", "meta_faturamento_mensal": 50.0},
         {"ano": 2025, "mes": 4, "estado": "SP", "meta_faturamento_mensal": 50.0},
     ])
-    assert [tuple(r) for r in K.best_month(sales, targets).collect()] == [("2025-3", 2.0)]
-    assert [r["ano_mes"] for r in K.revenue_vs_target(sales, targets).collect()] == ["2025-03", "2025-04"]
+    assert [tuple(r) for r in indicators.best_month(sales, targets).collect()] == [("2025-3", 2.0)]
+    assert [r["ano_mes"] for r in indicators.revenue_vs_target(sales, targets).collect()] == ["2025-03", "2025-04"]
 
 
 def test_top_ten_chosen_before_targets_join(spark):
@@ -87,7 +87,7 @@ def test_top_ten_chosen_before_targets_join(spark):
     targets = targets_frame(spark, [
         {"ano": 2024, "mes": 1, "estado": f"S{i:02d}", "meta_faturamento_mensal": 100.0} for i in range(10)
     ])
-    out = K.top_attainment(sales, targets).collect()
+    out = indicators.top_attainment(sales, targets).collect()
     assert len(out) == 9
     assert "S00" not in {r["estado"] for r in out} and "S10" not in {r["estado"] for r in out}
 
@@ -101,7 +101,7 @@ def test_twelve_month_window_keeps_midnight_of_30_june(spark):
         {"ano": 2025, "mes": 6, "estado": "SP", "meta_faturamento_mensal": 999.0},
         {"ano": 2025, "mes": 7, "estado": "SP", "meta_faturamento_mensal": 20.0},
     ])
-    out = K.top_attainment(sales, targets, sales_from=plans.WINDOW_SALES_FROM, target_months=plans.WINDOW_TARGET_MONTHS).collect()
+    out = indicators.top_attainment(sales, targets, sales_from=plans.WINDOW_SALES_FROM, target_months=plans.WINDOW_TARGET_MONTHS).collect()
     assert [tuple(r) for r in out] == [("SP", 10.0, 20.0, 0.5, 10.0)]
 
 
@@ -111,7 +111,7 @@ def test_forecast_history_bridge_and_projection(spark):
         sale(data="2025-07-10 10:00:00", valor_unitario=150.0),
         sale(data="2026-06-10 10:00:00", valor_unitario=80.0),
     ])
-    out = [tuple(r) for r in K.revenue_forecast(sales).collect()]
+    out = [tuple(r) for r in indicators.revenue_forecast(sales).collect()]
     assert out == [
         ("2024-07", 100.0, None),
         ("2025-07", 150.0, None),
@@ -128,7 +128,7 @@ def test_growth_needs_both_years_and_null_key_is_dropped(spark):
         sale(canal=None, data="2024-02-01 00:00:00", valor_unitario=10.0),
         sale(canal=None, data="2025-02-01 00:00:00", valor_unitario=10.0),
     ])
-    assert [tuple(r) for r in K.yoy_growth(sales, "canal").collect()] == [("A", 0.5)]
+    assert [tuple(r) for r in indicators.yoy_growth(sales, "canal").collect()] == [("A", 0.5)]
 
 
 def test_single_order_rate_counts_distinct_orders(spark):
@@ -140,9 +140,9 @@ def test_single_order_rate_counts_distinct_orders(spark):
         sale(canal="ecomm mono", id_cliente="C3", id_venda="V4"),
         sale(canal="Ecomm mono", id_cliente=None, id_venda="V5"),
     ])
-    assert K.single_order_rate(sales).collect()[0][0] == 0.5
+    assert indicators.single_order_rate(sales).collect()[0][0] == 0.5
     empty = cleaned(spark, [sale(canal="Loja", id_cliente="C9")])
-    assert K.single_order_rate(empty).collect()[0][0] is None
+    assert indicators.single_order_rate(empty).collect()[0][0] is None
 
 
 def test_negative_feedback_is_exact_match(spark):
@@ -151,7 +151,7 @@ def test_negative_feedback_is_exact_match(spark):
     sales = cleaned(spark, [
         sale(canal="Ecomm mono", status_entrega="Atrasado", feedback_cliente=p, id_venda=f"V{i}") for i, p in enumerate(phrases)
     ])
-    row = K.negative_feedback_rate(sales).collect()[0]
+    row = indicators.negative_feedback_rate(sales).collect()[0]
     assert (row["pedidos"], row["feedbacks_negativos"]) == (6, 1)
     assert row["pct_feedback_negativo"] == round(1 / 6, 4)
 
@@ -161,7 +161,7 @@ def test_margin_share_and_null_group(spark):
         sale(categoria_produto="X", valor_unitario=30.0, custo_unitario=10.0),
         sale(categoria_produto=None, valor_unitario=10.0, custo_unitario=None),
     ])
-    out = {r["categoria_produto"]: r for r in K.margin_by(sales, "categoria_produto").collect()}
+    out = {r["categoria_produto"]: r for r in indicators.margin_by(sales, "categoria_produto").collect()}
     assert out["X"]["pct_receita_total"] == 0.75 and out["X"]["pct_margem"] == round(20 / 30, 4)
     assert out[None]["margem"] is None and out[None]["receita"] == 10.0
 
@@ -173,7 +173,7 @@ def test_money_rounds_half_away_from_zero_exactly(spark):
         sale(produto="P", valor_unitario=12.35, id_venda="b"),
         sale(produto="P", valor_unitario=None, id_venda="c"),
     ])
-    total = K.total_revenue(sales).collect()[0][0]
+    total = indicators.total_revenue(sales).collect()[0][0]
     assert total == 37.04  # 12.34 + 12.35 + 12.345 = 37.035
 
 
@@ -205,5 +205,5 @@ def test_repeat_purchase_rate_counts_distinct_orders_per_channel(spark):
         sale(canal="Loja", id_cliente="C3", id_venda="V5"),
         sale(canal="Loja", id_cliente=None, id_venda="V6"),
     ])
-    row = K.repeat_purchase_rate(sales).collect()[0]
+    row = indicators.repeat_purchase_rate(sales).collect()[0]
     assert (row["canal"], row["clientes"], row["recorrentes"], row["pct_recorrentes"]) == ("Loja", 3, 1, 0.3333)

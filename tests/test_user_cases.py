@@ -2,7 +2,7 @@
 
 import datetime as dt
 
-from balcao.operators import users as U
+from balcao.operators import users as user_ops
 from balcao.plans import users as plans
 from tests.builders import page_body, user_pages_frame, write_tables
 
@@ -34,29 +34,29 @@ def test_latest_fetch_and_largest_offset_win(spark):
     again = page_body([person(1, age=17), person(2)], total=3, skip=0)
     second = page_body([person(2, age=99), person(3)], total=3, skip=30)
     p = pages(spark, (0, 1, first), (0, 5, again), (30, 2, second))
-    kept = U.kept_pages(p)
+    kept = user_ops.kept_pages(p)
     assert kept.count() == 2
-    docs = U.documents(kept)
+    docs = user_ops.documents(kept)
     assert docs.count() == 4
-    users = {r["id"]: r for r in U.users_table(U.latest_documents(docs)).collect()}
+    users = {r["id"]: r for r in user_ops.users_table(user_ops.latest_documents(docs)).collect()}
     assert users[1]["age"] == 17 and users[2]["age"] == 99 and len(users) == 3
-    violations = {(r["table_name"], r["key_value"], r["violation"]) for r in U.key_violations(docs).collect()}
+    violations = {(r["table_name"], r["key_value"], r["violation"]) for r in user_ops.key_violations(docs).collect()}
     assert violations == {(t, 2, "duplicate_key") for t in ("users", "address", "company", "bank")}
 
 
 def test_missing_struct_still_gives_a_row(spark):
     body = page_body([{"id": 7, "firstName": "A", "lastName": "B"}], total=1, skip=0)
-    docs = U.latest_documents(U.documents(U.kept_pages(pages(spark, (0, 1, body)))))
-    address = U.address_table(docs).collect()
+    docs = user_ops.latest_documents(user_ops.documents(user_ops.kept_pages(pages(spark, (0, 1, body)))))
+    address = user_ops.address_table(docs).collect()
     assert len(address) == 1 and address[0]["user_id"] == 7 and address[0]["city"] is None and address[0]["lat"] is None
-    bank = U.bank_table(docs).collect()
+    bank = user_ops.bank_table(docs).collect()
     assert bank[0]["card_type"] is None
 
 
 def test_card_number_keeps_leading_zeros(spark):
     body = page_body([person(1)], total=1, skip=0)
-    docs = U.latest_documents(U.documents(U.kept_pages(pages(spark, (0, 1, body)))))
-    assert U.bank_table(docs).collect()[0]["card_number"] == "0012345678901234"
+    docs = user_ops.latest_documents(user_ops.documents(user_ops.kept_pages(pages(spark, (0, 1, body)))))
+    assert user_ops.bank_table(docs).collect()[0]["card_number"] == "0012345678901234"
 
 
 def test_indicators(spark):
@@ -67,22 +67,22 @@ def test_indicators(spark):
         person(4, title="Gerente", age=50, card="Visa"),
     ]
     body = page_body(docs_list, total=4, skip=0)
-    docs = U.latest_documents(U.documents(U.kept_pages(pages(spark, (0, 1, body)))))
-    users, company, bank, address = U.users_table(docs), U.company_table(docs), U.bank_table(docs), U.address_table(docs)
-    assert U.leader_mean_age(users, company).collect()[0][1] == 40.0
-    assert U.leader_premium_share(company, bank).collect()[0][1] == 25.0
-    assert U.young_premium_share(users, bank).collect()[0][1] == 25.0
-    assert U.same_city_share(address, company).collect()[0][1] == 25.0
-    nobody = U.bank_table(docs).withColumn("card_type", U.F.lit("Visa"))
-    assert U.leader_premium_share(company, nobody).collect()[0][1] is None
+    docs = user_ops.latest_documents(user_ops.documents(user_ops.kept_pages(pages(spark, (0, 1, body)))))
+    users, company, bank, address = user_ops.users_table(docs), user_ops.company_table(docs), user_ops.bank_table(docs), user_ops.address_table(docs)
+    assert user_ops.leader_mean_age(users, company).collect()[0][1] == 40.0
+    assert user_ops.leader_premium_share(company, bank).collect()[0][1] == 25.0
+    assert user_ops.young_premium_share(users, bank).collect()[0][1] == 25.0
+    assert user_ops.same_city_share(address, company).collect()[0][1] == 25.0
+    nobody = user_ops.bank_table(docs).withColumn("card_type", user_ops.F.lit("Visa"))
+    assert user_ops.leader_premium_share(company, nobody).collect()[0][1] is None
 
 
 def test_page_plan(spark):
     body = page_body([person(i) for i in range(30)], total=61, skip=0)
-    plan = [r[0] for r in U.page_plan(U.kept_pages(pages(spark, (0, 1, body)))).orderBy("request_offset").collect()]
+    plan = [r[0] for r in user_ops.page_plan(user_ops.kept_pages(pages(spark, (0, 1, body)))).orderBy("request_offset").collect()]
     assert plan == [0, 30, 60]
     empty = page_body([], total=0, skip=0)
-    assert [r[0] for r in U.page_plan(U.kept_pages(pages(spark, (0, 1, empty)))).collect()] == [0]
+    assert [r[0] for r in user_ops.page_plan(user_ops.kept_pages(pages(spark, (0, 1, empty)))).collect()] == [0]
 
 
 def test_load_quarantines_nameless_users_and_reports_orphans(spark, scratch):
@@ -94,7 +94,7 @@ def test_load_quarantines_nameless_users_and_reports_orphans(spark, scratch):
     quarantine = {r["id"]: r["motivo"] for r in spark.read.parquet(paths["users_quarantine"]).collect()}
     assert quarantine == {2: "missing first name", 3: "missing last name"}
     tables = plans.read_user_tables(spark, paths)
-    orphans = U.orphans(tables["users"], {k: tables[k] for k in ("address", "company", "bank")})
+    orphans = user_ops.orphans(tables["users"], {k: tables[k] for k in ("address", "company", "bank")})
     assert orphans.count() == 6
     indicators = plans.load_indicators(spark, tables, f"{scratch}/indicadores")
-    assert [r[0] for r in indicators.collect()] == list(U.INDICATOR_NAMES)
+    assert [r[0] for r in indicators.collect()] == list(user_ops.INDICATOR_NAMES)
