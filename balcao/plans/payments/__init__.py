@@ -28,7 +28,7 @@ from balcao.operators import payments as rules
 from balcao.operators.joins import DEFAULT_MAX_BROADCAST_ROWS, checked_broadcast, materialize
 from balcao.session import fresh_path, shared_path
 from balcao.sources.payment_csv import ingest_payment_csv
-from balcao.sources.sinks import replace_partitions
+from balcao.sources.sinks import append_jdbc, replace_partitions
 from balcao.sources.tables import PAYMENT_ROWS, read_table
 
 log = logging.getLogger(__name__)
@@ -114,12 +114,22 @@ class PaymentRun:
     counts: dict
 
 
+@dataclass
+class JdbcTarget:
+    """A database table that weekday payments are appended to, in addition to the Parquet table."""
+
+    url: str
+    table: str = "regua_cobranca"
+    properties: dict | None = None
+
+
 def run_payments(
     spark: SparkSession,
     rows: DataFrame,
     files: DataFrame,
     out_dir: str,
     run_dates: Iterable[str] | None = None,
+    jdbc: JdbcTarget | None = None,
 ) -> PaymentRun:
     """The daily payment job for ``run_dates`` (all dates in ``files`` when None).
 
@@ -131,7 +141,10 @@ def run_payments(
     4. Saturday and Sunday run dates: archive the raw lines, checked or not,
        into ``archived/run_date=…``; they are never loaded.
 
-    Every output replaces only the run dates it holds.
+    Every output replaces only the run dates it holds. With ``jdbc``, the
+    weekday lines just published are also appended to that table; a database
+    append is at-least-once per Spark task, so exact re-runs come from the
+    Parquet table, which is replaced by run date.
     """
     paths = PaymentRun(
         validated=posixpath.join(out_dir, "validated"),
@@ -182,6 +195,9 @@ def run_payments(
         weekday_files = by_file(checks.where((F.col("verdict") == "ok") & (rules.route("run_date") == "load")).select("arquivo"))
         weekday = spark.read.parquet(paths.validated).join(weekday_files, "arquivo", "left_semi")
         replace_partitions(rules.payment_records(weekday, keep=("run_date", "arquivo", "linha")), paths.published, ("run_date",))
+        if jdbc is not None:
+            loaded = spark.read.parquet(paths.published).join(weekday_files, "arquivo", "left_semi")
+            append_jdbc(rules.payment_records(loaded), jdbc.url, jdbc.table, jdbc.properties)
 
     if any(route == "archive" for _, route in summary):
         weekend_files = by_file(checks.where(rules.route("run_date") == "archive").select("arquivo", "run_date"))

@@ -8,11 +8,16 @@ import uuid
 from pyspark.sql import SparkSession
 
 # Settings the jobs are tuned for. AQE re-plans joins by measured size, splits
-# skewed shuffle partitions and coalesces small ones; every other default is Spark's.
+# skewed shuffle partitions (joins and rebalanced writes) and coalesces small
+# ones towards the advisory size; every other default is Spark's. On a large
+# cluster also raise spark.sql.shuffle.partitions so the largest shuffle starts
+# with partitions near the advisory size, and let AQE coalesce the rest.
 RECOMMENDED_CONF = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "128m",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    "spark.sql.adaptive.optimizeSkewsInRebalancePartitions.enabled": "true",
     "spark.sql.sources.partitionOverwriteMode": "static",
     "spark.sql.parquet.filterPushdown": "true",
 }
