@@ -103,6 +103,18 @@ def annotated_lines(rows: DataFrame, checks: DataFrame) -> DataFrame:
     return rules.annotate(flagged_lines(rows, checks)).select(*ANNOTATED_COLUMNS, "run_date")
 
 
+# Rejected files named one by one in the log; the rest are counted (all are in the rejected table).
+LOGGED_REJECTIONS = 20
+
+
+def log_rejected(rejected: DataFrame, n_rejected: int) -> None:
+    """Log each rejected file with its verdict and missing columns, up to ``LOGGED_REJECTIONS`` of them."""
+    for r in rejected.orderBy("arquivo").limit(LOGGED_REJECTIONS).collect():
+        log.warning("payment file %s rejected: %s %s", r["arquivo"], r["verdict"], list(r["missing_columns"] or []))
+    if n_rejected > LOGGED_REJECTIONS:
+        log.warning("%d more payment files rejected", n_rejected - LOGGED_REJECTIONS)
+
+
 @dataclass
 class PaymentRun:
     """Where one run of the payment job wrote its outputs."""
@@ -167,8 +179,9 @@ def run_payments(
 
     n_rejected = sum(n for (verdict, _), n in summary.items() if verdict != "ok")
     if n_rejected:
-        log.warning("payment files rejected: %d", n_rejected)
-        replace_partitions(checks.where(F.col("verdict") != "ok"), paths.rejected, ("run_date",))
+        rejected = checks.where(F.col("verdict") != "ok")
+        log_rejected(rejected, n_rejected)
+        replace_partitions(rejected, paths.rejected, ("run_date",))
 
     ok = by_file(checks.where(F.col("verdict") == "ok").select("arquivo", "run_date"))
     observation = Observation("payment_validation")

@@ -26,6 +26,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from balcao.operators import payments as rules
 from balcao.operators.joins import DEFAULT_MAX_BROADCAST_ROWS, checked_broadcast, materialize
+from balcao.plans.payments import log_rejected
 from balcao.sources.payment_csv import ingest_payment_csv
 from balcao.sources.sinks import replace_partitions
 from balcao.sources.tables import PAYMENT_FILES, PAYMENT_ROWS
@@ -76,8 +77,10 @@ def process_arrivals(arrivals: DataFrame, rows: DataFrame, out_dir: str, batch_i
 
     n_rejected = sum(n for (verdict, _), n in summary.items() if verdict != "ok")
     if n_rejected:
+        rejected = checks.where(F.col("verdict") != "ok")
         log.warning("batch %s: %d payment file(s) rejected", batch_id, n_rejected)
-        replace_partitions(checks.where(F.col("verdict") != "ok"), paths["rejected"], OUTPUT_PARTITIONS)
+        log_rejected(rejected, n_rejected)
+        replace_partitions(rejected, paths["rejected"], OUTPUT_PARTITIONS)
 
     ok = by_file(checks.where(F.col("verdict") == "ok").select("arquivo", "run_date"))
     annotated = rules.annotate(rules.rule_flags(lines.join(ok, "arquivo", "inner")))
