@@ -109,20 +109,67 @@ def parse_amount(col: Column | str) -> Column:
 # ------------------------------------------------------------------- rules
 
 
+def rule_invalid_date(paid_at: Column | str) -> Column:
+    """The payment date did not parse (missing, impossible, wrong shape)."""
+    c = F.col(paid_at) if isinstance(paid_at, str) else paid_at
+    return c.isNull()
+
+
+def rule_future_date(paid_at: Column | str, run_date: Column | str) -> Column:
+    """The payment's calendar day is after the run date."""
+    c = F.col(paid_at) if isinstance(paid_at, str) else paid_at
+    r = F.col(run_date) if isinstance(run_date, str) else run_date
+    return F.coalesce(F.to_date(c) > r, F.lit(False))
+
+
+def rule_invalid_number(amount: Column | str) -> Column:
+    """The amount did not parse."""
+    c = F.col(amount) if isinstance(amount, str) else amount
+    return c.isNull()
+
+
+def rule_negative(amount: Column | str) -> Column:
+    """The amount is below zero; zero is allowed."""
+    c = F.col(amount) if isinstance(amount, str) else amount
+    return F.coalesce(c < 0, F.lit(False))
+
+
+def rule_digit_count(col: Column | str, n: int = CPF_DIGITS) -> Column:
+    """The taxpayer id is missing or does not hold exactly ``n`` digits 0-9 (punctuation is ignored)."""
+    return F.coalesce(digit_count(col) != n, F.lit(True))
+
+
 def _null_safe_key(col: str, fill: Column) -> dict[str, Column]:
     """Two never-null columns that together compare like ``col`` with null equal to null."""
     return {f"_k_{col}": F.coalesce(F.col(col), fill), f"_n_{col}": F.col(col).isNull()}
 
 
+def mark_repeats(lines: DataFrame, keys: dict[str, Column], order: str = "linha", within: str = "arquivo") -> DataFrame:
+    """Add ``_first_<order>``: the smallest ``order`` among lines of the same ``within`` group sharing ``keys``.
+
+    ``keys`` maps each key column to a never-null stand-in for null. The first
+    line of each key comes from an aggregate joined back on the same key
+    columns, so a key shared by a large part of a file is combined on each
+    executor before the shuffle, the aggregate's partitioning serves the join,
+    and adaptive execution can split a hot key's join partition. A window over
+    the key would put all of a hot key's lines in one task.
+    """
+    key_cols: dict[str, Column] = {}
+    for col, fill in keys.items():
+        key_cols.update(_null_safe_key(col, fill))
+    keyed = lines.withColumns(key_cols)
+    group = [within, *key_cols]
+    firsts = keyed.groupBy(*group).agg(F.min(order).alias(f"_first_{order}"))
+    return keyed.join(firsts, group, "inner").drop(*key_cols)
+
+
 def rule_flags(lines: DataFrame, run_date: str = "run_date") -> DataFrame:
     """Evaluate the six rules on every line; each line needs ``arquivo``, ``linha`` and its run date.
 
-    Adds ``_paid_at`` and ``_amount`` (the parsed values) and one boolean per rule.
-    A line is a repeat when an earlier line of the same file has the same raw
-    taxpayer id, raw contract and parsed date, null equal to null. The first
-    line of each key is found with an aggregate that is joined back on the
-    same key, so a key shared by a large part of a file is combined on each
-    executor first and its join partition is split by adaptive execution.
+    Adds ``_paid_at`` and ``_amount`` (the parsed values), ``_first_linha`` and
+    one boolean per rule. A line is a repeat when an earlier line of the same
+    file has the same raw taxpayer id, raw contract and parsed date, null equal
+    to null.
     """
     parsed = lines.withColumns(
         {
@@ -130,34 +177,38 @@ def rule_flags(lines: DataFrame, run_date: str = "run_date") -> DataFrame:
             "_amount": parse_amount("valor_pago"),
         }
     )
-    key_cols = {
-        **_null_safe_key("cpf_cliente", F.lit("")),
-        **_null_safe_key("id_contrato", F.lit("")),
-        **_null_safe_key("_paid_at", F.lit("1970-01-01 00:00:00").cast("timestamp_ntz")),
-    }
-    keyed = parsed.withColumns(key_cols)
-    keys = ["arquivo", *key_cols]
-    firsts = keyed.groupBy(*keys).agg(F.min("linha").alias("_first_linha"))
-    joined = keyed.join(firsts, keys, "inner").drop(*key_cols)
-    return joined.withColumns(
+    keyed = mark_repeats(
+        parsed,
         {
-            "invalid_date": F.col("_paid_at").isNull(),
-            "future_date": F.coalesce(F.to_date("_paid_at") > F.col(run_date), F.lit(False)),
-            "invalid_amount": F.col("_amount").isNull(),
-            "negative_amount": F.coalesce(F.col("_amount") < 0, F.lit(False)),
+            "cpf_cliente": F.lit(""),
+            "id_contrato": F.lit(""),
+            "_paid_at": F.lit("1970-01-01 00:00:00").cast("timestamp_ntz"),
+        },
+    )
+    return keyed.withColumns(
+        {
+            "invalid_date": rule_invalid_date("_paid_at"),
+            "future_date": rule_future_date("_paid_at", run_date),
+            "invalid_amount": rule_invalid_number("_amount"),
+            "negative_amount": rule_negative("_amount"),
             "duplicate": F.col("linha") > F.col("_first_linha"),
-            "odd_cpf": F.coalesce(digit_count("cpf_cliente") != CPF_DIGITS, F.lit(True)),
+            "odd_cpf": rule_digit_count("cpf_cliente"),
         }
     )
 
 
+def apply_rules(flags: list[tuple[Column, str]]) -> Column:
+    """The reasons of every true flag, in order, each followed by ``| ``; ``""`` when none is true."""
+    return F.concat_ws("", *[F.when(flag, F.lit(reason + REASON_SEPARATOR)) for flag, reason in flags])
+
+
 def annotate(flagged: DataFrame) -> DataFrame:
     """Collect the reasons of every rule a line breaks, each followed by ``| ``, and its status.
 
     Returns the line with ``data_pagamento`` and ``valor_pago`` replaced by their
     parsed values, plus ``motivo_validacao`` and ``status_validacao``.
     """
-    motive = F.concat_ws("", *[F.when(F.col(flag), F.lit(reason + REASON_SEPARATOR)) for flag, reason in RULE_REASONS])
+    motive = apply_rules([(F.col(flag), reason) for flag, reason in RULE_REASONS])
     return flagged.withColumns(
         {
             "data_pagamento": F.col("_paid_at"),

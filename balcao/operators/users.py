@@ -206,14 +206,28 @@ def page_plan(kept: DataFrame, page_size: int = 30) -> DataFrame:
 # --------------------------------------------------------------- documents
 
 
-def documents(kept: DataFrame) -> DataFrame:
-    """One row per element of each kept page's ``users`` array, located by ``page_offset`` and ``position``."""
-    exploded = kept.select("page_offset", F.posexplode(parse_page("body").getField("users")).alias("position", "_doc"))
+def decode_pages(pages: DataFrame, item_type: T.StructType = USER_TYPE, items: str = "users") -> DataFrame:
+    """One row per element of each page body's ``items`` array, with ``page_offset`` and 0-based ``position``.
+
+    The body is parsed by ``from_json`` against an envelope holding an array of
+    ``item_type``; fields not in ``item_type`` are ignored and missing ones are null.
+    """
+    envelope = T.StructType([T.StructField(items, T.ArrayType(item_type))])
+    exploded = pages.select(
+        "page_offset", F.posexplode(F.from_json(F.col("body"), envelope).getField(items)).alias("position", "_item")
+    )
     return exploded.select(
-        "page_offset", F.col("position").cast("int").alias("position"), *[F.col(f"_doc.{f}").alias(f) for f in USER_FIELDS]
+        "page_offset",
+        F.col("position").cast("int").alias("position"),
+        *[F.col(f"_item.{f.name}").alias(f.name) for f in item_type.fields],
     )
 
 
+def documents(kept: DataFrame) -> DataFrame:
+    """One row per element of each kept page's ``users`` array, located by ``page_offset`` and ``position``."""
+    return decode_pages(kept, USER_TYPE, "users")
+
+
 def latest_documents(docs: DataFrame) -> DataFrame:
     """One document per user id: the one from the largest page offset (then the last position)."""
     chosen = docs.groupBy("id").agg(

@@ -214,11 +214,20 @@ def run_payments(
 
     if any(route == "archive" for _, route in summary):
         weekend_files = by_file(checks.where(rules.route("run_date") == "archive").select("arquivo", "run_date"))
-        raw_weekend = rows.join(weekend_files, "arquivo", "inner").select(*ARCHIVE_COLUMNS)
-        replace_partitions(raw_weekend, paths.archived, ("run_date",))
+        archive_raw(rows, weekend_files, paths.archived)
     return paths
 
 
+def archive_raw(rows: DataFrame, weekend_files: DataFrame, root: str) -> str:
+    """Write the raw lines of ``weekend_files`` (``arquivo``, ``run_date``) as received, one folder per run date.
+
+    Nothing is parsed or annotated; a re-run of a date replaces that date's
+    folder and two weekend days never overwrite each other.
+    """
+    raw = rows.join(weekend_files, "arquivo", "inner").select(*ARCHIVE_COLUMNS)
+    return replace_partitions(raw, root, ("run_date",))
+
+
 # Types of the written outputs, used to read a run that wrote no rows to an output.
 OUTPUT_TYPES = {
     "run_date": "date",
