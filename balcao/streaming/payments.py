@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from balcao.operators import payments as rules
-from balcao.operators.joins import DEFAULT_MAX_BROADCAST_ROWS, checked_broadcast, materialize
+from balcao.operators.joins import DEFAULT_MAX_BROADCAST_ROWS, checked_broadcast
 from balcao.plans.payments import log_rejected
 from balcao.sources.payment_csv import ingest_payment_csv
 from balcao.sources.sinks import replace_partitions
@@ -54,7 +54,16 @@ def process_arrivals(arrivals: DataFrame, rows: DataFrame, out_dir: str, batch_i
     batch's files, broadcast after a size check.
     """
     paths = stream_paths(out_dir)
-    arrivals = materialize(arrivals.dropDuplicates(["arquivo"]))
+    # The batch is bounded by the trigger: keep it in executor memory for this
+    # batch only (a lost executor recomputes it from the replayable source).
+    arrivals = arrivals.dropDuplicates(["arquivo"]).persist()
+    try:
+        _process(arrivals, rows, paths, batch_id)
+    finally:
+        arrivals.unpersist()
+
+
+def _process(arrivals: DataFrame, rows: DataFrame, paths: dict[str, str], batch_id: int | None) -> None:
     n_files = arrivals.count()
     if n_files == 0:
         return
@@ -64,7 +73,16 @@ def process_arrivals(arrivals: DataFrame, rows: DataFrame, out_dir: str, batch_i
     else:
         names_side, _ = checked_broadcast(arrivals.select("arquivo"), DEFAULT_MAX_BROADCAST_ROWS)
         lines = rows.join(names_side, "arquivo", "left_semi")
-    checks = materialize(rules.file_check(arrivals, lines))
+    lines = lines.persist()
+    checks = rules.file_check(arrivals, lines).persist()
+    try:
+        _route(checks, lines, arrivals, n_files, paths, batch_id)
+    finally:
+        checks.unpersist()
+        lines.unpersist()
+
+
+def _route(checks: DataFrame, lines: DataFrame, arrivals: DataFrame, n_files: int, paths: dict[str, str], batch_id) -> None:
     # At most six rows: files per verdict and route.
     summary = {
         (r["verdict"], r["route"]): r["n"]
