@@ -71,13 +71,16 @@ def checked_files(
 ) -> DataFrame:
     """File verdicts, restricted to ``run_dates`` when given.
 
-    With ``keep`` the verdicts (one row per file, a fraction of the line count)
+    Lines are filtered to the same run dates before they are counted per file,
+    so a daily run shuffles one day of lines, not the whole history. With ``keep`` the verdicts (one row per file, a fraction of the line count)
     are written once to the shared folder, so every later step reuses them
     without counting lines again.
     """
     dates = _dates(run_dates)
     if dates is not None:
-        files = files.where(path_date("arquivo").isin([F.lit(d).cast("date") for d in dates]))
+        selected = path_date("arquivo").isin([F.lit(d).cast("date") for d in dates])
+        files = files.where(selected)
+        rows = rows.where(selected)
     checks = rules.file_check(files, rows)
     return materialize(checks) if keep else checks
 
