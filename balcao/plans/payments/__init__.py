@@ -208,8 +208,14 @@ def run_payments(
     )
 
     if summary.get(("ok", "load")):
-        weekday_files = by_file(checks.where((F.col("verdict") == "ok") & (rules.route("run_date") == "load")).select("arquivo"))
-        weekday = spark.read.parquet(paths.validated).join(weekday_files, "arquivo", "left_semi")
+        loadable = checks.where((F.col("verdict") == "ok") & (rules.route("run_date") == "load"))
+        # Distinct run dates of this run: a calendar-bounded list that prunes the partitions read.
+        load_dates = [r[0] for r in loadable.select("run_date").distinct().collect()]
+        weekday = (
+            spark.read.parquet(paths.validated)
+            .where(F.col("run_date").isin(load_dates))
+            .join(by_file(loadable.select("arquivo")), "arquivo", "left_semi")
+        )
         replace_partitions(rules.payment_records(weekday, keep=("run_date", "arquivo", "linha")), paths.published, ("run_date",))
         if jdbc is not None:
             loaded = spark.read.parquet(paths.published).join(weekday_files, "arquivo", "left_semi")

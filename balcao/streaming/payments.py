@@ -106,8 +106,14 @@ def _route(checks: DataFrame, lines: DataFrame, arrivals: DataFrame, n_files: in
     replace_partitions(annotated, paths["validated"], OUTPUT_PARTITIONS)
 
     if summary.get(("ok", "load")):
-        weekday_files = by_file(checks.where((F.col("verdict") == "ok") & (rules.route("run_date") == "load")).select("arquivo"))
-        weekday = annotated.sparkSession.read.parquet(paths["validated"]).join(weekday_files, "arquivo", "left_semi")
+        loadable = checks.where((F.col("verdict") == "ok") & (rules.route("run_date") == "load"))
+        # Run dates and files of this batch are both partition values of the output: the read prunes to them.
+        load_dates = [r[0] for r in loadable.select("run_date").distinct().collect()]
+        weekday = (
+            annotated.sparkSession.read.parquet(paths["validated"])
+            .where(F.col("run_date").isin(load_dates))
+            .join(by_file(loadable.select("arquivo")), "arquivo", "left_semi")
+        )
         replace_partitions(
             rules.payment_records(weekday, keep=("run_date", "arquivo", "linha")), paths["published"], OUTPUT_PARTITIONS
         )
