@@ -60,6 +60,33 @@ def total_target(targets: DataFrame) -> DataFrame:
     return targets.agg(_money(money_sum("meta_faturamento_mensal")).alias("meta_total"))
 
 
+# ------------------------------------------------------------ summary
+
+
+def revenue_summary(sales: DataFrame, window_from: str | None = None) -> DataFrame:
+    """Revenue and margin per (year, month, state, channel, category) over lines without quantity errors.
+
+    A much smaller table with the columns the revenue indicators read
+    (``ano``, ``mes``, ``estado``, ``canal``, ``categoria_produto``,
+    ``receita``, ``margem``, ``flag_outlier_qtd``), so they can share one scan
+    of the lines. Sums are exact decimals, so regrouping them gives the same
+    totals as summing the lines; a group exists only when it has lines, so
+    counting groups tells whether a year has lines. With ``window_from``,
+    ``_in_window`` marks lines at or after that time.
+    """
+    lines = without_outliers(sales)
+    window = (
+        (F.col("data") >= F.lit(window_from).cast("timestamp_ntz")) if window_from is not None else F.lit(False)
+    )
+    return lines.groupBy(
+        "ano", "mes", "estado", "canal", "categoria_produto", F.coalesce(window, F.lit(False)).alias("_in_window")
+    ).agg(
+        money_sum("receita").alias("receita"),
+        money_sum("margem").alias("margem"),
+        F.lit(0).alias("flag_outlier_qtd"),
+    )
+
+
 # ------------------------------------------------------- revenue vs target
 
 

@@ -26,6 +26,7 @@ from balcao.operators.sales import (
     flag_outliers,
     unparseable_dates,
 )
+from balcao.operators.joins import materialize
 from balcao.session import shared_path
 from balcao.sources.csv import read_csv
 from balcao.sources.sinks import replace_table
@@ -279,26 +280,27 @@ def target_coverage_gaps(spark: SparkSession, source_dir: str) -> DataFrame:
 
 # ------------------------------------------------------------------ report
 
-# The thirteen indicators of the sales report, in presentation order.
+# The thirteen indicators of the sales report, in presentation order. Each takes the lines,
+# their revenue summary and the targets; the revenue indicators read the small summary.
 REPORT_INDICATORS = (
-    ("receita_total", lambda s, t: indicators.total_revenue(s)),
-    ("meta_total", lambda s, t: indicators.total_target(t)),
-    ("receita_vs_meta", lambda s, t: indicators.revenue_vs_target(s, t)),
-    ("melhor_mes_historico", lambda s, t: indicators.best_month(s, t)),
-    ("ranking_estados_grandes_meta", lambda s, t: indicators.top_attainment(s, t, "estado", 10)),
+    ("receita_total", lambda lines, summary, t: indicators.total_revenue(summary)),
+    ("meta_total", lambda lines, summary, t: indicators.total_target(t)),
+    ("receita_vs_meta", lambda lines, summary, t: indicators.revenue_vs_target(summary, t)),
+    ("melhor_mes_historico", lambda lines, summary, t: indicators.best_month(summary, t)),
+    ("ranking_estados_grandes_meta", lambda lines, summary, t: indicators.top_attainment(summary, t, "estado", 10)),
     (
         "ranking_estados_grandes_metas_12m",
-        lambda s, t: indicators.top_attainment(
-            s, t, "estado", 10, sales_from=WINDOW_SALES_FROM, target_months=WINDOW_TARGET_MONTHS
+        lambda lines, summary, t: indicators.top_attainment(
+            summary.where("_in_window"), t, "estado", 10, target_months=WINDOW_TARGET_MONTHS
         ),
     ),
-    ("crescimento_anual_categoria", lambda s, t: indicators.yoy_growth(s, "categoria_produto")),
-    ("crescimento_anual_canal", lambda s, t: indicators.yoy_growth(s, "canal")),
-    ("margem_receita_categoria", lambda s, t: indicators.margin_by(s, "categoria_produto")),
-    ("clientes_pedido_unico", lambda s, t: indicators.single_order_rate(s)),
-    ("status_entrega_percentual", lambda s, t: indicators.delivery_status_share(s)),
-    ("atraso_feedback_negativo", lambda s, t: indicators.negative_feedback_rate(s)),
-    ("projecao_receita", lambda s, t: indicators.revenue_forecast(s)),
+    ("crescimento_anual_categoria", lambda lines, summary, t: indicators.yoy_growth(summary, "categoria_produto")),
+    ("crescimento_anual_canal", lambda lines, summary, t: indicators.yoy_growth(summary, "canal")),
+    ("margem_receita_categoria", lambda lines, summary, t: indicators.margin_by(summary, "categoria_produto")),
+    ("clientes_pedido_unico", lambda lines, summary, t: indicators.single_order_rate(lines)),
+    ("status_entrega_percentual", lambda lines, summary, t: indicators.delivery_status_share(lines)),
+    ("atraso_feedback_negativo", lambda lines, summary, t: indicators.negative_feedback_rate(lines)),
+    ("projecao_receita", lambda lines, summary, t: indicators.revenue_forecast(summary)),
 )
 
 
@@ -307,12 +309,16 @@ def indicator_report(sales: DataFrame, target_rows: DataFrame) -> DataFrame:
 
     Columns: ``indicador`` (name), ``ordem`` (row position within the
     indicator, following its sort) and ``linha`` (the row as JSON, with its own
-    column names). Every indicator is aggregated before it is stacked, so the
+    column names). The nine revenue indicators read one revenue summary, written
+    once to the shared checkpoint folder, so the sales lines are scanned once
+    for all of them; three more read the lines for customers, delivery status
+    and feedback. Every indicator is aggregated before it is stacked, so the
     report is small whatever the size of the sales table.
     """
+    summary = materialize(indicators.revenue_summary(sales, WINDOW_SALES_FROM))
     parts = []
     for name, build in REPORT_INDICATORS:
-        result = build(sales, target_rows)
+        result = build(sales, summary, target_rows)
         # The monotonically increasing id follows the sorted row order of each small result.
         parts.append(
             result.select(

@@ -92,3 +92,35 @@ def test_hot_product_price_fill(spark):
     filled = [r["valor_unitario"] for r in out if r["id_venda"] in {f"V{i}" for i in range(0, 3000, 4)}]
     assert len(out) == 3000 and len(filled) == 750
     assert all(abs(v - mean) < 1e-9 for v in filled)
+
+
+LINE_BASED = {
+    "receita_total": lambda s, t: indicators.total_revenue(s),
+    "receita_vs_meta": lambda s, t: indicators.revenue_vs_target(s, t),
+    "melhor_mes_historico": lambda s, t: indicators.best_month(s, t),
+    "ranking_estados_grandes_meta": lambda s, t: indicators.top_attainment(s, t, "estado", 10),
+    "ranking_estados_grandes_metas_12m": lambda s, t: indicators.top_attainment(
+        s, t, "estado", 10, sales_from=sales.WINDOW_SALES_FROM, target_months=sales.WINDOW_TARGET_MONTHS
+    ),
+    "crescimento_anual_categoria": lambda s, t: indicators.yoy_growth(s, "categoria_produto"),
+    "crescimento_anual_canal": lambda s, t: indicators.yoy_growth(s, "canal"),
+    "margem_receita_categoria": lambda s, t: indicators.margin_by(s, "categoria_produto"),
+    "projecao_receita": lambda s, t: indicators.revenue_forecast(s),
+}
+
+
+def test_report_from_summary_equals_line_by_line(spark):
+    for folder in ("sf0.01", "odd"):
+        source = str(data_root() / folder)
+        lines = sales.sales_lines(spark, source)
+        tg = sales.targets(spark, source)
+        report = defaultdict(list)
+        for r in sorted(sales.indicator_report(lines, tg).collect(), key=lambda r: (r["indicador"], r["ordem"])):
+            report[r["indicador"]].append(json.loads(r["linha"]))
+        for name, build in LINE_BASED.items():
+            expected = [json.loads(r[0]) for r in build(lines, tg).select(F.to_json(F.struct("*"))).collect()]
+            if name in ("crescimento_anual_categoria", "crescimento_anual_canal", "margem_receita_categoria",
+                        "ranking_estados_grandes_meta", "ranking_estados_grandes_metas_12m", "receita_vs_meta", "projecao_receita"):
+                assert report[name] == expected, (folder, name)
+            else:
+                assert sorted(map(str, report[name])) == sorted(map(str, expected)), (folder, name)
