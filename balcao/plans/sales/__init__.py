@@ -14,7 +14,7 @@ import logging
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from balcao.functions.dates import parse_strict_timestamp
+from balcao.functions.dates import parse_strict_timestamp, require_timestamp
 from balcao.operators import sales_indicators as indicators
 from balcao.operators.sales import (
     SALES_COLUMNS,
@@ -48,13 +48,15 @@ def sales_lines(spark: SparkSession, source_dir: str) -> DataFrame:
     return clean_sales(raw_sales(spark, source_dir))
 
 
-def sales_calendar(spark: SparkSession, source_dir: str) -> DataFrame:
+def sales_calendar(spark: SparkSession, source_dir: str, strict: bool = True) -> DataFrame:
     """Raw lines with the order time parsed, ``ano``, ``mes`` and the outlier flag; no prices.
 
-    Indicators that never read revenue use this and skip the price fill.
+    Indicators that never read revenue use this and skip the price fill. As in
+    the load, a line whose order time does not parse fails the job; with
+    ``strict=False`` it gets null instead, for data-quality views.
     """
     raw = raw_sales(spark, source_dir)
-    parsed = parse_strict_timestamp("data")
+    parsed = require_timestamp("data") if strict else parse_strict_timestamp("data")
     return raw.withColumns(
         {
             "data": parsed,
@@ -271,7 +273,7 @@ def quantity_outliers(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def sales_month_lines(spark: SparkSession, source_dir: str) -> DataFrame:
-    return indicators.sales_month_lines(sales_calendar(spark, source_dir))
+    return indicators.sales_month_lines(sales_calendar(spark, source_dir, strict=False))
 
 
 def target_coverage_gaps(spark: SparkSession, source_dir: str) -> DataFrame:
