@@ -122,6 +122,11 @@ def _route(checks: DataFrame, lines: DataFrame, arrivals: DataFrame, n_files: in
         replace_partitions(lines.join(weekend_files, "arquivo", "inner"), paths["archived"], OUTPUT_PARTITIONS)
 
 
+def _named(writer, name: str | None):
+    """Name the query when asked; names must be unique among a session's active queries."""
+    return writer.queryName(name) if name else writer
+
+
 def _with_trigger(writer, processing_time: str | None):
     return writer.trigger(processingTime=processing_time) if processing_time else writer.trigger(availableNow=True)
 
@@ -134,6 +139,7 @@ def start_payment_stream(
     checkpoint_dir: str,
     max_files_per_trigger: int = 16,
     processing_time: str | None = None,
+    name: str | None = None,
 ) -> StreamingQuery:
     """Start the stream over the arrival notices in ``inbox_dir``.
 
@@ -150,7 +156,7 @@ def start_payment_stream(
         .parquet(inbox_dir)
     )
     writer = (
-        notices.writeStream.queryName("payment_notices")
+        _named(notices.writeStream, name)
         .option("checkpointLocation", checkpoint_dir)
         .foreachBatch(lambda batch, batch_id: process_arrivals(batch, lines(), out_dir, batch_id))
     )
@@ -177,6 +183,7 @@ def start_payment_csv_stream(
     checkpoint_dir: str,
     max_files_per_trigger: int = 16,
     processing_time: str | None = None,
+    name: str | None = None,
 ) -> StreamingQuery:
     """Start a stream over payment CSV files landing under ``landing_glob`` (for example ``.../entrada/*/*.csv``).
 
@@ -193,7 +200,7 @@ def start_payment_csv_stream(
         .select("path")
     )
     writer = (
-        arrivals.writeStream.queryName("payment_csv_files")
+        _named(arrivals.writeStream, name)
         .option("checkpointLocation", checkpoint_dir)
         .foreachBatch(lambda batch, batch_id: process_csv_arrivals(batch, out_dir, batch_id))
     )
