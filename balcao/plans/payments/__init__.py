@@ -281,29 +281,29 @@ def payment_file_check(spark: SparkSession, source_dir: str) -> DataFrame:
     return rules.file_check(payment_files(spark, source_dir), payment_rows(spark, source_dir))
 
 
-def _checks(spark: SparkSession, source_dir: str) -> DataFrame:
+def _file_verdicts(spark: SparkSession, source_dir: str) -> DataFrame:
     return checked_files(payment_files(spark, source_dir), payment_rows(spark, source_dir), keep=False)
 
 
 def payment_rule_flags(spark: SparkSession, source_dir: str) -> DataFrame:
     """The six rule flags of every line of every usable file."""
-    flagged = flagged_lines(payment_rows(spark, source_dir), _checks(spark, source_dir))
+    flagged = flagged_lines(payment_rows(spark, source_dir), _file_verdicts(spark, source_dir))
     return rules.flag_columns(flagged)
 
 
 def payment_rule_hits(spark: SparkSession, source_dir: str) -> DataFrame:
     """Lines each rule marks, per usable file."""
-    return rules.rule_hits(flagged_lines(payment_rows(spark, source_dir), _checks(spark, source_dir)))
+    return rules.rule_hits(flagged_lines(payment_rows(spark, source_dir), _file_verdicts(spark, source_dir)))
 
 
 def payment_duplicates(spark: SparkSession, source_dir: str) -> DataFrame:
     """Repeated payment lines with the first line of their file sharing the key."""
-    return rules.duplicate_lines(flagged_lines(payment_rows(spark, source_dir), _checks(spark, source_dir)))
+    return rules.duplicate_lines(flagged_lines(payment_rows(spark, source_dir), _file_verdicts(spark, source_dir)))
 
 
 def payment_validation_summary(spark: SparkSession, source_dir: str) -> DataFrame:
     """Valid, pending and total lines per usable file."""
-    annotated = annotated_lines(payment_rows(spark, source_dir), _checks(spark, source_dir))
+    annotated = annotated_lines(payment_rows(spark, source_dir), _file_verdicts(spark, source_dir))
     return rules.validation_summary(annotated).select("arquivo", "run_date", "validos", "pendentes", "total")
 
 
@@ -315,13 +315,13 @@ def payment_route(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def payment_valid_records(spark: SparkSession, source_dir: str) -> DataFrame:
     """Business columns of the lines that passed every rule, across all usable files."""
-    annotated = annotated_lines(payment_rows(spark, source_dir), _checks(spark, source_dir))
+    annotated = annotated_lines(payment_rows(spark, source_dir), _file_verdicts(spark, source_dir))
     return rules.payment_records(annotated, only_valid=True, keep=("arquivo", "linha"))
 
 
 def contract_payment_totals(spark: SparkSession, source_dir: str) -> DataFrame:
     """Valid payments per contract over the weekday run dates, for the collections schedule."""
-    annotated = annotated_lines(payment_rows(spark, source_dir), _checks(spark, source_dir))
+    annotated = annotated_lines(payment_rows(spark, source_dir), _file_verdicts(spark, source_dir))
     loaded = annotated.where(
         (rules.route("run_date") == "load")
         & (F.col("status_validacao") == rules.STATUS_VALID)
@@ -337,7 +337,7 @@ def contract_payment_totals(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def payment_lateness(spark: SparkSession, source_dir: str) -> DataFrame:
     """Valid weekday payments per run date and lateness band: lines, amount and mean days late."""
-    annotated = annotated_lines(payment_rows(spark, source_dir), _checks(spark, source_dir))
+    annotated = annotated_lines(payment_rows(spark, source_dir), _file_verdicts(spark, source_dir))
     loaded = annotated.where((rules.route("run_date") == "load") & (F.col("status_validacao") == rules.STATUS_VALID))
     return rules.lateness(loaded).groupBy("run_date", "faixa_atraso").agg(
         F.count(F.lit(1)).alias("linhas"),
