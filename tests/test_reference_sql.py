@@ -1,6 +1,6 @@
 """Every query with reference SQL gives the same rows in Spark as in DuckDB.
 
-Runs at sf0.01 and on the odd tables (nulls, repeated rows and keys).
+Runs at sf0.001, sf0.01 and on the odd tables (nulls, repeated rows and keys).
 """
 
 import duckdb
@@ -43,7 +43,7 @@ def duckdb_rows(source_dir, name):
     return con.execute(reference_sql(name)).fetchall()
 
 
-@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+@pytest.mark.parametrize("folder", ["sf0.001", "sf0.01", "odd"])
 @pytest.mark.parametrize("name", available())
 def test_matches_reference(spark, name, folder):
     source_dir = str(data_root() / folder)
