@@ -92,6 +92,14 @@ def read_sales_table(spark: SparkSession, path: str) -> DataFrame:
 # ------------------------------------------------------------------ loads
 
 
+def require_parseable_times(raw: DataFrame) -> None:
+    """Fail, quoting a few examples, when an order time does not parse; reads one column."""
+    bad = unparseable_dates(raw)
+    if not bad.isEmpty():
+        sample = [r[0] for r in bad.limit(5).collect()]
+        raise ValueError(f"sales lines with an unparseable order time, for example {sample}")
+
+
 def load_sales(spark: SparkSession, source_dir: str, table_path: str) -> DataFrame:
     """Clean all sales lines and fully replace the sales table at ``table_path``, partitioned by year.
 
@@ -99,10 +107,7 @@ def load_sales(spark: SparkSession, source_dir: str, table_path: str) -> DataFra
     fails the job before the old table is touched.
     """
     raw = raw_sales(spark, source_dir)
-    bad = unparseable_dates(raw)
-    if not bad.isEmpty():
-        sample = [r[0] for r in bad.limit(5).collect()]
-        raise ValueError(f"sales lines with an unparseable order time, for example {sample}")
+    require_parseable_times(raw)
     replace_table(clean_sales(raw), table_path, partition_by=("ano",))
     log.info("sales table replaced at %s", table_path)
     return read_sales_table(spark, table_path)
@@ -117,9 +122,7 @@ def load_targets(spark: SparkSession, source_dir: str, table_path: str) -> DataF
 def load_sales_from_csv(spark: SparkSession, export_path: str, targets_path: str, out_dir: str) -> dict[str, str]:
     """The sales job from its original files: the sales export and the targets CSV, loaded under ``out_dir``."""
     raw = read_sales_export(spark, export_path)
-    bad = unparseable_dates(raw)
-    if not bad.isEmpty():
-        raise ValueError(f"sales lines with an unparseable order time, for example {[r[0] for r in bad.limit(5).collect()]}")
+    require_parseable_times(raw)
     paths = {"vendas": f"{out_dir.rstrip('/')}/vendas", "metas": f"{out_dir.rstrip('/')}/metas"}
     replace_table(clean_sales(raw), paths["vendas"], partition_by=("ano",))
     replace_table(read_targets_csv(spark, targets_path), paths["metas"])
