@@ -143,22 +143,27 @@ def targets_load(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def total_revenue(spark: SparkSession, source_dir: str) -> DataFrame:
+    """One row: all revenue of lines without quantity errors, rounded to cents."""
     return indicators.total_revenue(sales_lines(spark, source_dir))
 
 
 def total_target(spark: SparkSession, source_dir: str) -> DataFrame:
+    """One row: the sum of every monthly state target."""
     return indicators.total_target(targets(spark, source_dir))
 
 
 def revenue_vs_target(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Revenue against the total target of each month, with attainment, in time order."""
     return indicators.revenue_vs_target(sales_lines(spark, source_dir), targets(spark, source_dir))
 
 
 def best_month(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The month with the highest attainment against target."""
     return indicators.best_month(sales_lines(spark, source_dir), targets(spark, source_dir))
 
 
 def top_attainment(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Attainment of the ten states with the most revenue, by attainment."""
     return indicators.top_attainment(sales_lines(spark, source_dir), targets(spark, source_dir), "estado", 10)
 
 
@@ -168,6 +173,7 @@ WINDOW_TARGET_MONTHS = ((2025, 7), (2026, 6))
 
 
 def top_attainment_12m(spark: SparkSession, source_dir: str) -> DataFrame:
+    """As top_attainment, over the twelve-month target window and the sales from 30 June 2025 on."""
     return indicators.top_attainment(
         sales_lines(spark, source_dir),
         targets(spark, source_dir),
@@ -179,78 +185,97 @@ def top_attainment_12m(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def yoy_growth_category(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Revenue growth from 2024 to 2025 per product category."""
     return indicators.yoy_growth(sales_lines(spark, source_dir), "categoria_produto")
 
 
 def yoy_growth_channel(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Revenue growth from 2024 to 2025 per sales channel."""
     return indicators.yoy_growth(sales_lines(spark, source_dir), "canal")
 
 
 def yoy_growth_state(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Revenue growth from 2024 to 2025 per state."""
     return indicators.yoy_growth(sales_lines(spark, source_dir), "estado")
 
 
 def yoy_growth_total(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Revenue of 2024 and 2025 and the growth between them."""
     return indicators.yoy_growth_total(sales_lines(spark, source_dir))
 
 
 def margin_by_category(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Revenue, margin, margin rate and revenue share per product category."""
     return indicators.margin_by(sales_lines(spark, source_dir), "categoria_produto")
 
 
 def margin_by_channel(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Revenue, margin, margin rate and revenue share per sales channel."""
     return indicators.margin_by(sales_lines(spark, source_dir), "canal")
 
 
 def margin_by_state(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Revenue, margin, margin rate and revenue share per state."""
     return indicators.margin_by(sales_lines(spark, source_dir), "estado")
 
 
 def single_order_rate(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Share of identified e-commerce customers with exactly one order."""
     return indicators.single_order_rate(sales_calendar(spark, source_dir))
 
 
 def delivery_status_share(spark: SparkSession, source_dir: str) -> DataFrame:
+    """E-commerce lines per delivery status and their share."""
     return indicators.delivery_status_share(sales_calendar(spark, source_dir))
 
 
 def delivery_status_by_state(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per state, e-commerce lines per delivery status and their share within the state."""
     return indicators.delivery_status_by_state(sales_calendar(spark, source_dir))
 
 
 def negative_feedback_rate(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per delivery status, e-commerce lines with a complaint phrase and their share."""
     return indicators.negative_feedback_rate(sales_calendar(spark, source_dir))
 
 
 def negative_feedback_by_channel(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per channel, lines with feedback, complaints and their share."""
     return indicators.negative_feedback_by_channel(sales_calendar(spark, source_dir))
 
 
 def revenue_forecast(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Monthly revenue history with the seasonal forecast for July to December 2026."""
     return indicators.revenue_forecast(sales_lines(spark, source_dir))
 
 
 def revenue_forecast_by_state(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The seasonal forecast for July to December 2026 per state."""
     return indicators.revenue_forecast_by_state(sales_lines(spark, source_dir))
 
 
 def monthly_revenue(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Revenue, lines and distinct orders per month."""
     return indicators.monthly_revenue(sales_lines(spark, source_dir))
 
 
 def top_states_by_revenue(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The ten states with the most revenue, numbered."""
     return indicators.top_by_revenue(sales_lines(spark, source_dir), "estado", 10)
 
 
 def revenue_vs_target_by_state(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Revenue against target per state and month present on both sides."""
     return indicators.revenue_vs_target_by_state(sales_lines(spark, source_dir), targets(spark, source_dir))
 
 
 def seasonal_month_means(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Each calendar month's mean monthly revenue over 2024 and 2025."""
     return indicators.seasonal_month_means(sales_lines(spark, source_dir))
 
 
 def customer_order_counts(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Orders, lines, revenue and first and last purchase per identified customer."""
     return indicators.customer_order_counts(sales_lines(spark, source_dir))
 
 
@@ -260,26 +285,32 @@ def repeat_purchase_rate(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def monthly_active_customers_approx(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Approximate distinct identified customers per month."""
     return indicators.monthly_active_customers_approx(sales_calendar(spark, source_dir))
 
 
 def city_canonical(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Each raw city spelling, its canonical name and its line count."""
     return indicators.city_canonical(raw_sales(spark, source_dir))
 
 
 def price_imputation(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per product, the mean price that fills missing prices and how many lines it fills."""
     return indicators.price_imputation(raw_sales(spark, source_dir))
 
 
 def quantity_outliers(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per channel, lines and quantity typing errors (100 units or more)."""
     return indicators.quantity_outliers(raw_sales(spark, source_dir))
 
 
 def sales_month_lines(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Lines per month of the parsed order time, with the first and last time."""
     return indicators.sales_month_lines(sales_calendar(spark, source_dir, strict=False))
 
 
 def target_coverage_gaps(spark: SparkSession, source_dir: str) -> DataFrame:
+    """State-months with sales but no target, or a target but no sales."""
     return indicators.target_coverage_gaps(sales_calendar(spark, source_dir), targets(spark, source_dir))
 
 

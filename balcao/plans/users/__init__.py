@@ -130,14 +130,17 @@ def users_table(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def user_address(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The address table: one row per user, home address two levels deep."""
     return user_ops.address_table(chosen_documents(spark, source_dir))
 
 
 def user_company(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The company table: one row per user, city, state and country from the company's address."""
     return user_ops.company_table(chosen_documents(spark, source_dir))
 
 
 def user_bank(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The bank table: one row per user, card number kept as text."""
     return user_ops.bank_table(chosen_documents(spark, source_dir))
 
 
@@ -164,21 +167,25 @@ def user_orphans(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def leader_premium_share(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Percentage of users with company and bank rows who lead and hold the premium card."""
     t = _lazy_tables(spark, source_dir)
     return user_ops.leader_premium_share(t["company"], t["bank"])
 
 
 def leader_mean_age(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Mean age of users with a leadership title."""
     t = _lazy_tables(spark, source_dir)
     return user_ops.leader_mean_age(t["users"], t["company"])
 
 
 def same_city_share(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Percentage of users whose home city equals their company's city."""
     t = _lazy_tables(spark, source_dir)
     return user_ops.same_city_share(t["address"], t["company"])
 
 
 def young_premium_share(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Percentage of users with a bank row who are under 35 and hold the premium card."""
     t = _lazy_tables(spark, source_dir)
     return user_ops.young_premium_share(t["users"], t["bank"])
 
