@@ -8,7 +8,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from balcao.session import ensure_checkpoint_dir
+from balcao.session import scratch_path
 
 log = logging.getLogger(__name__)
 
@@ -17,13 +17,16 @@ DEFAULT_MAX_BROADCAST_ROWS = 2_000_000
 
 
 def materialize(df: DataFrame) -> DataFrame:
-    """Write ``df`` to the shared checkpoint folder and continue from the written copy.
+    """Write ``df`` as Parquet to the shared folder and continue from the written copy.
 
     The copy survives the loss of any executor and cuts the lineage, so a
-    later job does not recompute the scan and aggregate behind it.
+    later job does not recompute the scan and aggregate behind it. It is
+    compressed, later readers take only the columns they need, and it is
+    removed when the session's JVM ends.
     """
-    ensure_checkpoint_dir(df.sparkSession)
-    return df.checkpoint(eager=True)
+    path = scratch_path(df.sparkSession)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
 def checked_broadcast(dim: DataFrame, max_rows: int = DEFAULT_MAX_BROADCAST_ROWS) -> tuple[DataFrame, bool]:

@@ -61,6 +61,15 @@ def fresh_path(spark: SparkSession, *parts: str) -> str:
     return shared_path(spark, *parts, f"run-{uuid.uuid4().hex[:12]}")
 
 
+def scratch_path(spark: SparkSession, *parts: str) -> str:
+    """A new folder as :func:`fresh_path`, removed when the session's JVM ends."""
+    path = fresh_path(spark, "scratch", *parts)
+    jvm = spark.sparkContext._jvm
+    folder = jvm.org.apache.hadoop.fs.Path(path)
+    folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).deleteOnExit(folder)
+    return path
+
+
 def ensure_checkpoint_dir(spark: SparkSession) -> None:
     """Make ``DataFrame.checkpoint`` usable by binding the context to the shared root."""
     shared_root(spark)
