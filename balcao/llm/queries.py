@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from balcao.llm import bpe, decontamination, pii, simhash, toxicity
+from balcao.llm import bpe, code_search, decontamination, packing, pii, simhash, toxicity
 from balcao.sources.tables import read_table
 
 # A document with this toxicity or more is called toxic.
@@ -62,3 +62,14 @@ def toxicity_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
     scorer = toxicity.fit_on_labels(docs, read_table(spark, sf_dir, "labels"))
     scored = toxicity.score(docs, scorer, column="score")
     return scored.select("doc_id", toxicity.held_out().alias("held_out"), "score", (F.col("score") >= TOXIC).cast("int").alias("predicted"))
+
+
+def packed_sequences(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """All documents as training sequences of equal length."""
+    return packing.pack(read_table(spark, sf_dir, "documents"), packing.ranks_path())
+
+
+def nearest_embeddings(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The ten nearest embeddings, by the bits of their signs, of every one whose id is divisible by 20."""
+    codes = read_table(spark, sf_dir, "embeddings").select(F.col("vec_id").alias("id"), code_search.sign_code().alias("code"))
+    return code_search.nearest_codes(codes, codes.where("id % 20 = 0"))

@@ -116,9 +116,8 @@ def fit(labelled: DataFrame, text: str = "text", label: str = "label", rows: int
         .select("gram", ratio.alias("ratio"), (F.abs(ratio) * F.sqrt(F.col("toxic") + F.col("clean"))).alias("weight"))
         .orderBy(F.desc("weight"), "gram")
         .limit(FEATURES)
-        .toPandas()
-        .sort_values("gram")
     )
+    telling = materialize(telling).toPandas().sort_values("gram")
     ratios = telling["ratio"].to_numpy()
     known = Scorer(telling["gram"].to_numpy(), ratios, 0.0)
     size = max(len(ratios), 1)
@@ -142,6 +141,11 @@ def held_out(doc_id: str = "doc_id"):
 
 
 def fit_on_labels(docs: DataFrame, labels: DataFrame) -> Scorer:
-    """Fit on the documents that ``labels`` (doc_id, toxic) covers and that aren't held out."""
-    rows = labels.where(~held_out()).select("doc_id", F.col("toxic").alias("label"))
-    return fit(docs.select("doc_id", "text").join(rows, "doc_id"))
+    """Fit on the documents that ``labels`` (doc_id, toxic) covers and that aren't held out.
+
+    The sample is drawn from the labels, so only its texts are gathered.
+    """
+    covered = labels.where(~held_out()).where("toxic in (0, 1)").select("doc_id", F.col("toxic").alias("label"))
+    total = covered.count()
+    drawn = materialize(covered.sample(min(1.0, TRAINING_ROWS / max(total, 1)), seed=17))
+    return fit(docs.select("doc_id", "text").join(F.broadcast(drawn), "doc_id"), rows=2 * TRAINING_ROWS)
