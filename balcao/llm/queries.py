@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from balcao.llm import bpe, code_search, decontamination, packing, pii, simhash, toxicity
+from balcao.llm import bpe, code_search, decontamination, packing, pii, repeated_text, simhash, toxicity
 from balcao.sources.tables import read_table
 
 # A document with this toxicity or more is called toxic.
@@ -73,3 +73,9 @@ def nearest_embeddings(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The ten nearest embeddings, by the bits of their signs, of every one whose id is divisible by 20."""
     codes = read_table(spark, sf_dir, "embeddings").select(F.col("vec_id").alias("id"), code_search.sign_code().alias("code"))
     return code_search.nearest_codes(codes, codes.where("id % 20 = 0"))
+
+
+def repeated_text_removal(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Per document, how much of it is repeated anywhere else, and a digest of what remains."""
+    kept = repeated_text.without_repeated(read_table(spark, sf_dir, "documents"))
+    return kept.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
