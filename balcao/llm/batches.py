@@ -9,6 +9,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import types as T
 from pyspark.sql.pandas.types import to_arrow_type
 
+# Rows whose values are held as Python objects at once.
+SLICE = 500
+
 
 def derive(df: DataFrame, source: str, columns: str, start: Callable[[], Callable], binary: bool = False) -> DataFrame:
     """``df`` with ``columns`` (a DDL string) computed from each value of column ``source``.
@@ -25,7 +28,7 @@ def derive(df: DataFrame, source: str, columns: str, start: Callable[[], Callabl
 
     def batches(parts: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         apply = start()
-        for part in parts:
+        for part in (whole.slice(i, SLICE) for whole in parts for i in range(0, whole.num_rows, SLICE)):
             values = part.column(read)
             rows = [apply(v) for v in (values.cast(pa.binary()) if binary else values).to_pylist()]
             new = [pa.array([r[i] for r in rows], t) for i, t in enumerate(types)]

@@ -28,7 +28,7 @@ from balcao.llm.batches import derive
 TOKENIZER_FILE = "byte_bpe_50k.json"
 
 # Encoded words in each generation of a worker's cache.
-CACHED_WORDS = 300_000
+CACHED_WORDS = 100_000
 # Longer words are rarely seen twice and aren't cached.
 CACHED_LENGTH = 64
 
