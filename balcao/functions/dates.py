@@ -10,7 +10,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # Accepted text shape: a calendar date, optionally followed by a time of day at second precision.
-DATE_OR_DATETIME_SHAPE = r"^\d{4}-\d{2}-\d{2}( \d{2}:\d{2}:\d{2})?$"
+DATE_OR_DATETIME_SHAPE = r"^\d{4}-\d{2}-\d{2}( \d{2}:\d{2}:\d{2})?\z"
 
 
 def parse_strict_timestamp(col: Column | str, shape: str = DATE_OR_DATETIME_SHAPE) -> Column:

@@ -1,6 +1,6 @@
 """Numeric conventions of the indicators.
 
-Money is summed as ``decimal(28,10)``: the sum is exact, so it does not depend
+Money is summed as ``decimal(38,10)``: the sum is exact, so it does not depend
 on how rows are split across tasks, and rounding a half cent goes away from
 zero every time. Results are doubles. Ratios are taken from unrounded sums and
 rounded last; a zero or null divisor gives null instead of an error or infinity.
@@ -12,8 +12,10 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
-# Exact type that money is summed in: up to 10^18 with ten decimals per value.
-MONEY_SUM_TYPE = "decimal(28,10)"
+# Exact type that money is summed in.
+MONEY_SUM_TYPE = "decimal(38,10)"
+# Values from here on (a barcode typed as an amount, say) are summed as doubles.
+EXACT_BELOW = 1e18
 
 
 def round_half_away(col: Column | str, places: int) -> Column:
@@ -31,6 +33,15 @@ def money_sum(col: Column | str) -> Column:
     return F.sum(c.cast(MONEY_SUM_TYPE))
 
 
+def money_total(col: Column | str, places: int = 2) -> Column:
+    """Rounded sum of any amounts as a double: exact but for values beyond ``EXACT_BELOW``."""
+    c = F.col(col) if isinstance(col, str) else col
+    large = F.abs(c) >= EXACT_BELOW
+    exact, rest = money_sum(F.when(~large, c)), F.sum(F.when(large, c.cast("double")))
+    rounded = round_half_away(exact, places)
+    return F.when(rest.isNull(), rounded).otherwise(rest + F.coalesce(rounded, F.lit(0.0)))
+
+
 def ratio(numerator: Column | str, denominator: Column | str) -> Column:
     """``numerator / denominator`` as a double, null when the divisor is 0 or null."""
     num = F.col(numerator) if isinstance(numerator, str) else numerator

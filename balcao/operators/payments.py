@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from balcao.functions.dates import parse_strict_timestamp, path_date
 from balcao.functions.text import digit_count
+from balcao.operators.joins import DEFAULT_MAX_BROADCAST_ROWS, checked_broadcast
 
 # Columns every payment file must carry, in the order a report lists the missing ones.
 REQUIRED_COLUMNS = ("cpf_cliente", "id_contrato", "data_pagamento", "data_vencimento", "valor_pago")
@@ -39,7 +40,7 @@ STATUS_PENDING = "pendente"
 STATUS_VALID = "valido"
 
 # An amount is an optional sign, digits and an optional dot followed by digits.
-AMOUNT_SHAPE = r"^[+-]?[0-9]+(\.[0-9]+)?$"
+AMOUNT_SHAPE = r"^[+-]?[0-9]+(\.[0-9]+)?\z"
 
 CPF_DIGITS = 11
 
@@ -77,7 +78,7 @@ def file_check(files: DataFrame, rows: DataFrame, required: Iterable[str] = REQU
     required = list(required)
     counts = rows.groupBy("arquivo").agg(F.count(F.lit(1)).alias("n_lines"))
     expected = F.array(*[F.lit(c) for c in required])
-    missing = F.filter(expected, lambda c: ~F.array_contains(F.coalesce(F.col("colunas"), F.array().cast("array<string>")), c))
+    missing = F.filter(expected, lambda c: ~F.coalesce(F.array_contains("colunas", c), F.lit(False)))
     checked = files.join(counts, "arquivo", "left").select(
         "arquivo",
         path_date("arquivo").alias("run_date"),
@@ -144,23 +145,24 @@ def _null_safe_key(col: str, fill: Column) -> dict[str, Column]:
     return {f"_k_{col}": F.coalesce(F.col(col), fill), f"_n_{col}": F.col(col).isNull()}
 
 
-def mark_repeats(lines: DataFrame, keys: dict[str, Column], order: str = "linha", within: str = "arquivo") -> DataFrame:
+def mark_repeats(lines: DataFrame, keys: dict[str, Column], order: str = "linha", within: str = "arquivo", max_rows: int = DEFAULT_MAX_BROADCAST_ROWS) -> DataFrame:
     """Add ``_first_<order>``: the smallest ``order`` among lines of the same ``within`` group sharing ``keys``.
 
-    ``keys`` maps each key column to a never-null stand-in for null. The first
-    line of each key comes from an aggregate joined back on the same key
-    columns, so a key shared by a large part of a file is combined on each
-    executor before the shuffle, the aggregate's partitioning serves the join,
-    and adaptive execution can split a hot key's join partition. A window over
-    the key would put all of a hot key's lines in one task.
+    ``keys`` maps each key column to a never-null stand-in for null. Only keys
+    with more than one line are joined back to the lines. They are usually few,
+    and then broadcast after their count is checked; otherwise adaptive
+    execution can split the join partition of a key that holds a large part of
+    a file, as the kept keys bring no partitioning of their own.
     """
     key_cols: dict[str, Column] = {}
     for col, fill in keys.items():
         key_cols.update(_null_safe_key(col, fill))
     keyed = lines.withColumns(key_cols)
     group = [within, *key_cols]
-    firsts = keyed.groupBy(*group).agg(F.min(order).alias(f"_first_{order}"))
-    return keyed.join(firsts, group, "inner").drop(*key_cols)
+    first = f"_first_{order}"
+    counted = keyed.groupBy(*group).agg(F.min(order).alias(first), F.count(F.lit(1)).alias("_lines"))
+    repeated, _ = checked_broadcast(counted.where("_lines > 1").drop("_lines"), max_rows)
+    return keyed.join(repeated, group, "left").withColumn(first, F.coalesce(first, order)).drop(*key_cols)
 
 
 def rule_flags(lines: DataFrame, run_date: str = "run_date") -> DataFrame:

@@ -223,6 +223,27 @@ def decode_pages(pages: DataFrame, item_type: T.StructType = USER_TYPE, items: s
     )
 
 
+def unreadable_pages(kept: DataFrame) -> DataFrame:
+    """Offsets of kept pages whose body isn't a page with a ``users`` array."""
+    return kept.where(parse_page("body").getField("users").isNull()).select("page_offset")
+
+
+def incomplete_documents(kept: DataFrame) -> DataFrame:
+    """Documents without an id, a first or a last name: where they stand, what they lack, and their JSON text.
+
+    A body without a readable ``users`` array fails the job.
+    """
+    texts = F.from_json("body", "users array<string>").getField("users")
+    unreadable = F.raise_error(F.concat(F.lit("unreadable page at offset "), F.col("page_offset").cast("string")))
+    elements = kept.select("page_offset", F.posexplode(F.coalesce(texts, unreadable.cast("array<string>"))).alias("position", "document"))
+    fields = F.from_json("document", "id long, firstName string, lastName string")
+    parsed = elements.withColumn("_f", fields)
+    lacking = F.array_compact(F.array(*(F.when(F.col(f"_f.{name}").isNull(), name) for name in ("id", "firstName", "lastName"))))
+    return parsed.withColumn("reason", F.array_join(lacking, ", ")).where("reason <> ''").select(
+        "page_offset", F.col("position").cast("int"), F.col("_f.id").alias("id"), "reason", "document"
+    )
+
+
 def documents(kept: DataFrame) -> DataFrame:
     """One row per element of each kept page's ``users`` array, located by ``page_offset`` and ``position``."""
     return decode_pages(kept, USER_TYPE, "users")

@@ -23,12 +23,12 @@ from pyspark.sql import functions as F
 from pyspark.errors import AnalysisException
 
 from balcao.functions.dates import path_date
-from balcao.functions.numeric import money_sum, round_half_away
+from balcao.functions.numeric import money_total, round_half_away
 from balcao.operators import payments as rules
 from balcao.operators.joins import DEFAULT_MAX_BROADCAST_ROWS, checked_broadcast, materialize
-from balcao.session import fresh_path, shared_path
+from balcao.session import fresh_path
 from balcao.sources.payment_csv import ingest_payment_csv
-from balcao.sources.sinks import append_jdbc, replace_partitions
+from balcao.sources.sinks import append_jdbc, clear_partitions, replace_partitions
 from balcao.sources.tables import PAYMENT_ROWS, read_table
 
 log = logging.getLogger(__name__)
@@ -106,16 +106,9 @@ def annotated_lines(rows: DataFrame, checks: DataFrame) -> DataFrame:
     return rules.annotate(flagged_lines(rows, checks)).select(*ANNOTATED_COLUMNS, "run_date")
 
 
-# Rejected files named one by one in the log; the rest are counted (all are in the rejected table).
-LOGGED_REJECTIONS = 20
-
-
-def log_rejected(rejected: DataFrame, n_rejected: int) -> None:
-    """Log each rejected file with its verdict and missing columns, up to ``LOGGED_REJECTIONS`` of them."""
-    for r in rejected.orderBy("arquivo").limit(LOGGED_REJECTIONS).collect():
-        log.warning("payment file %s rejected: %s %s", r["arquivo"], r["verdict"], list(r["missing_columns"] or []))
-    if n_rejected > LOGGED_REJECTIONS:
-        log.warning("%d more payment files rejected", n_rejected - LOGGED_REJECTIONS)
+def log_rejected(n_rejected: int, path: str) -> None:
+    """Say how many files were rejected and which table names each of them."""
+    log.warning("%d payment file(s) rejected; names and reasons are in %s", n_rejected, path)
 
 
 @dataclass
@@ -156,10 +149,11 @@ def run_payments(
     4. Saturday and Sunday run dates: archive the raw lines, checked or not,
        into ``archived/run_date=…``; they are never loaded.
 
-    Every output replaces only the run dates it holds. With ``jdbc``, the
-    weekday lines just published are also appended to that table; a database
-    append is at-least-once per Spark task, so exact re-runs come from the
-    Parquet table, which is replaced by run date.
+    Every output is replaced for the run dates of this run and no others, also
+    where a run date has no rows any more. With ``jdbc``, weekday run dates that
+    weren't published before are also appended to that table; a database append
+    is at-least-once per Spark task, and later corrections of a run date reach
+    the Parquet table alone.
     """
     paths = PaymentRun(
         validated=posixpath.join(out_dir, "validated"),
@@ -183,8 +177,9 @@ def run_payments(
     n_rejected = sum(n for (verdict, _), n in summary.items() if verdict != "ok")
     if n_rejected:
         rejected = checks.where(F.col("verdict") != "ok")
-        log_rejected(rejected, n_rejected)
         replace_partitions(rejected, paths.rejected, ("run_date",))
+        log_rejected(n_rejected, paths.rejected)
+    clear_unfilled_dates(checks, paths)
 
     ok = by_file(checks.where(F.col("verdict") == "ok").select("arquivo", "run_date"))
     observation = Observation("payment_validation")
@@ -208,6 +203,8 @@ def run_payments(
     )
 
     if summary.get(("ok", "load")):
+        # Run dates that an earlier run published have been sent to the database then.
+        sent = set() if jdbc is None else {r[0] for r in _read_dates(spark, paths.published, ("run_date",)).distinct().collect()}
         loadable = checks.where((F.col("verdict") == "ok") & (rules.route("run_date") == "load"))
         # Distinct run dates of this run: a calendar-bounded list that prunes the partitions read.
         load_dates = [r[0] for r in loadable.select("run_date").distinct().collect()]
@@ -217,9 +214,10 @@ def run_payments(
             .join(by_file(loadable.select("arquivo")), "arquivo", "left_semi")
         )
         replace_partitions(rules.payment_records(weekday, keep=("run_date", "arquivo", "linha")), paths.published, ("run_date",))
-        if jdbc is not None:
-            loaded = spark.read.parquet(paths.published).join(weekday_files, "arquivo", "left_semi")
-            append_jdbc(rules.payment_records(loaded), jdbc.url, jdbc.table, jdbc.properties)
+        unsent = [d for d in load_dates if d not in sent]
+        if jdbc is not None and unsent:
+            loaded = spark.read.parquet(paths.published).where(F.col("run_date").isin(unsent))
+            append_jdbc(loaded.select(*rules.PAYMENT_COLUMNS), jdbc.url, jdbc.table, jdbc.properties)
 
     if any(route == "archive" for _, route in summary):
         weekend_files = by_file(checks.where(rules.route("run_date") == "archive").select("arquivo", "run_date"))
@@ -227,6 +225,19 @@ def run_payments(
     return paths
 
 
+def clear_unfilled_dates(checks: DataFrame, paths: PaymentRun) -> None:
+    """Empty the run dates of each output that earlier runs filled and this one has no rows for."""
+    usable, route = F.col("verdict") == "ok", rules.route("run_date")
+    dates = checks.where("run_date is not null").groupBy("run_date").agg(  # a row for each day of the calendar at most
+        F.bool_or(usable).alias("validated"),
+        F.bool_or(usable & (route == "load")).alias("published"),
+        F.bool_or((F.col("n_lines") > 0) & (route == "archive")).alias("archived"),
+        F.bool_or(~usable).alias("rejected"),
+    ).collect()
+    for output in ("validated", "published", "archived", "rejected"):
+        clear_partitions(checks.sparkSession, getattr(paths, output), "run_date", [d["run_date"] for d in dates if not d[output]])
+
+
 def archive_raw(rows: DataFrame, weekend_files: DataFrame, root: str) -> str:
     """Write the raw lines of ``weekend_files`` (``arquivo``, ``run_date``) as received, one folder per run date.
 
@@ -329,7 +340,7 @@ def contract_payment_totals(spark: SparkSession, source_dir: str) -> DataFrame:
     )
     return loaded.groupBy("id_contrato").agg(
         F.count(F.lit(1)).alias("n_pagamentos"),
-        round_half_away(money_sum("valor_pago"), 2).alias("valor_total"),
+        money_total("valor_pago").alias("valor_total"),
         F.min("data_pagamento").alias("primeiro_pagamento"),
         F.max("data_pagamento").alias("ultimo_pagamento"),
     )
@@ -341,7 +352,7 @@ def payment_lateness(spark: SparkSession, source_dir: str) -> DataFrame:
     loaded = annotated.where((rules.route("run_date") == "load") & (F.col("status_validacao") == rules.STATUS_VALID))
     return rules.lateness(loaded).groupBy("run_date", "faixa_atraso").agg(
         F.count(F.lit(1)).alias("linhas"),
-        round_half_away(money_sum("valor_pago"), 2).alias("valor_total"),
+        money_total("valor_pago").alias("valor_total"),
         round_half_away(F.avg("dias_atraso"), 2).alias("media_dias_atraso"),
     )
 
@@ -369,6 +380,10 @@ def payments_archive(spark: SparkSession, source_dir: str) -> DataFrame:
     return _read_dates(spark, run.archived, ARCHIVE_COLUMNS, raw_text=True)
 
 
-def payments_output(spark: SparkSession) -> str:
-    """The folder daily runs publish into by default."""
-    return shared_path(spark, "payments")
+def payments_rejected_files(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Write the files that the daily runs reject, by run date, and return them with the reason."""
+    checks = materialize(payment_file_check(spark, source_dir))
+    rejected = checks.where(F.col("verdict") != "ok").select("arquivo", "verdict", "missing_columns", "run_date")
+    path = posixpath.join(fresh_path(spark, "payments"), "rejected")
+    replace_partitions(rejected, path, ("run_date",))
+    return spark.read.schema(rejected.schema).parquet(path).select("run_date", "arquivo", "verdict", "missing_columns")

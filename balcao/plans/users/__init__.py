@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from balcao.operators import users as user_ops
 from balcao.operators.joins import materialize
-from balcao.session import shared_path
+from balcao.session import fresh_path, shared_path
 from balcao.sources.paged_api import read_paged
 from balcao.sources.sinks import replace_table
 from balcao.sources.tables import read_table
@@ -44,6 +44,10 @@ def chosen_documents(spark: SparkSession, source_dir: str) -> DataFrame:
     return user_ops.latest_documents(_documents(spark, source_dir))
 
 
+class UserPageError(ValueError):
+    """A fetched page can't be read; its users would be missing from the tables."""
+
+
 def load_users(pages: DataFrame, out_dir: str) -> dict[str, str]:
     """Decode the pages once and fully replace the four user tables under ``out_dir``.
 
@@ -58,7 +62,11 @@ def load_users(pages: DataFrame, out_dir: str) -> dict[str, str]:
     refetched = user_ops.refetched_pages(pages).count()
     if refetched:
         log.warning("%d page offset(s) fetched more than once; the latest fetch is kept", refetched)
-    docs = materialize(user_ops.documents(user_ops.kept_pages(pages)))
+    kept = user_ops.kept_pages(pages)
+    unreadable = user_ops.unreadable_pages(kept).limit(5).collect()
+    if unreadable:
+        raise UserPageError(f"pages without a readable list of users, for example at offsets {[r[0] for r in unreadable]}")
+    docs = materialize(user_ops.documents(kept))
     violations = user_ops.key_violations(docs)
     repeated = violations.where(F.col("violation") == "duplicate_key").select("key_value").distinct().count()
     if repeated:
@@ -119,6 +127,13 @@ def user_page_bodies(spark: SparkSession, source_dir: str) -> DataFrame:
     return user_ops.page_bodies(_kept(spark, source_dir))
 
 
+def user_quarantine(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Write the documents that lack an id or a name as a table and return it."""
+    path = fresh_path(spark, "user_quarantine")
+    replace_table(user_ops.incomplete_documents(_kept(spark, source_dir)), path)
+    return spark.read.parquet(path)
+
+
 def user_documents(spark: SparkSession, source_dir: str) -> DataFrame:
     """One nested user record per array element of the kept pages."""
     return _documents(spark, source_dir)

@@ -14,9 +14,9 @@ from __future__ import annotations
 
 import logging
 import posixpath
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 log = logging.getLogger(__name__)
 
@@ -57,6 +57,18 @@ def replace_partitions(df: DataFrame, path: str, partition_by: Sequence[str]) ->
     return path
 
 
+def clear_partitions(spark: SparkSession, path: str, column: str, values: Iterable[object]) -> None:
+    """Replace the folders ``column=value`` of the Parquet table at ``path`` with empty ones, where they exist."""
+    files = spark.sparkContext._jvm.org.apache.hadoop.fs
+    conf = spark.sparkContext._jsc.hadoopConfiguration()
+    for value in values:
+        folder = posixpath.join(path, f"{column}={value}")
+        at = files.Path(folder)
+        if at.getFileSystem(conf).exists(at):
+            schema = spark.read.parquet(folder).schema
+            spark.createDataFrame([], schema).write.mode("overwrite").option("partitionOverwriteMode", "static").parquet(folder)
+
+
 def write_dated_csv(df: DataFrame, root: str, run_date: str, name: str = "pagamentos_validados") -> str:
     """Write ``df`` as headed CSV under ``root/<name>_<run_date>``, replacing a previous run's output.
 
@@ -91,7 +103,7 @@ def append_jdbc(
     staging table when re-runs must be exact.
     """
     (
-        df.coalesce(num_partitions)
+        df.repartition(num_partitions)
         .write.mode("append")
         .option("batchsize", batch_size)
         .option("isolationLevel", "READ_COMMITTED")

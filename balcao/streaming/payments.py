@@ -35,8 +35,6 @@ log = logging.getLogger(__name__)
 
 NOTICE_SCHEMA = ", ".join(f"`{c}` {t}" for c, t in PAYMENT_FILES.items())
 
-# Largest number of file names pushed into the line scan as a literal filter.
-LITERAL_FILTER_MAX = 10_000
 OUTPUT_PARTITIONS = ("run_date", "arquivo")
 
 
@@ -48,10 +46,8 @@ def stream_paths(out_dir: str) -> dict[str, str]:
 def process_arrivals(arrivals: DataFrame, rows: DataFrame, out_dir: str, batch_id: int | None = None) -> None:
     """Check, annotate and route the files named by ``arrivals``; replace their outputs.
 
-    A micro-batch holds the notices of one trigger. When it names few files,
-    their names are pushed into the line scan as a literal filter, so Parquet
-    skips row groups of other files; otherwise the lines are joined to the
-    batch's files, broadcast after a size check.
+    A micro-batch holds the notices of one trigger. The lines are joined to its
+    files, which are broadcast after a size check.
     """
     paths = stream_paths(out_dir)
     # The batch is bounded by the trigger: keep it in executor memory for this
@@ -67,13 +63,8 @@ def _process(arrivals: DataFrame, rows: DataFrame, paths: dict[str, str], batch_
     n_files = arrivals.count()
     if n_files == 0:
         return
-    if n_files <= LITERAL_FILTER_MAX:
-        names = [r[0] for r in arrivals.select("arquivo").collect()]
-        lines = rows.where(F.col("arquivo").isin(names))
-    else:
-        names_side, _ = checked_broadcast(arrivals.select("arquivo"), DEFAULT_MAX_BROADCAST_ROWS)
-        lines = rows.join(names_side, "arquivo", "left_semi")
-    lines = lines.persist()
+    names, _ = checked_broadcast(arrivals.select("arquivo"), DEFAULT_MAX_BROADCAST_ROWS)
+    lines = rows.join(names, "arquivo", "left_semi").persist()
     checks = rules.file_check(arrivals, lines).persist()
     try:
         _route(checks, lines, arrivals, n_files, paths, batch_id)
@@ -96,8 +87,7 @@ def _route(checks: DataFrame, lines: DataFrame, arrivals: DataFrame, n_files: in
     n_rejected = sum(n for (verdict, _), n in summary.items() if verdict != "ok")
     if n_rejected:
         rejected = checks.where(F.col("verdict") != "ok")
-        log.warning("batch %s: %d payment file(s) rejected", batch_id, n_rejected)
-        log_rejected(rejected, n_rejected)
+        log_rejected(n_rejected, paths["rejected"])
         replace_partitions(rejected, paths["rejected"], OUTPUT_PARTITIONS)
 
     ok = by_file(checks.where(F.col("verdict") == "ok").select("arquivo", "run_date"))

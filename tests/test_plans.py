@@ -73,7 +73,8 @@ def test_hot_repeat_key_is_split_by_adaptive_execution(spark):
 
     # A third of 60,000 made-up lines share one key (no taxpayer id, contract HOT, same date).
     lines = spark.range(60000).select(
-        F.lit("cobranca/entrada/2024-01-25/p.csv").alias("arquivo"),
+        # Every line of the hot key is in one file; the others come from many.
+        F.format_string("cobranca/entrada/2024-01-25/p%d.csv", F.col("id") % 3 * F.col("id")).alias("arquivo"),
         (F.col("id") + 1).alias("linha"),
         F.when(F.col("id") % 3 == 0, F.lit(None)).otherwise(F.format_string("%011d", F.col("id"))).alias("cpf_cliente"),
         F.when(F.col("id") % 3 == 0, F.lit("HOT")).otherwise(F.lit("K")).alias("id_contrato"),
@@ -85,7 +86,9 @@ def test_hot_repeat_key_is_split_by_adaptive_execution(spark):
     for k, v in SKEW_SETTINGS.items():
         spark.conf.set(k, v)
     try:
-        repeats = rules.rule_flags(lines).where("duplicate")
+        assert rules.rule_flags(lines).where("duplicate").count() == 19999
+        keys = {c: F.lit("") for c in ("cpf_cliente", "id_contrato", "data_pagamento")}
+        repeats = rules.mark_repeats(lines, keys, max_rows=0).where("_first_linha < linha")
         assert len(repeats.collect()) == 19999
         assert "SortMergeJoin(skew=true)" in plan_text(repeats)
     finally:
