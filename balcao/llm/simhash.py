@@ -137,8 +137,7 @@ def keep_one_of_each(docs: DataFrame, words: int = SHINGLE_WORDS, max_bits: int
     id all stay, as nothing tells them apart.
     """
     groups = near_duplicates(docs, words, max_bits)
-    kept = groups.where("doc_id = component_id").groupBy("doc_id").agg(F.count("*").alias("_rows"))
-    marked = docs.join(materialize(kept), "doc_id")
-    once, repeated = marked.where("_rows = 1"), marked.where("_rows > 1").dropDuplicates(["doc_id"])
-    kept_rows = once.unionByName(repeated).select(*docs.columns)
-    return kept_rows.unionByName(docs.where("doc_id is null"))
+    kept = materialize(groups.where("doc_id = component_id").groupBy("doc_id").agg(F.count("*").alias("times")))
+    chosen = lambda which: docs.join(kept.where(which).select("doc_id"), "doc_id", "left_semi").select(*docs.columns)
+    once, repeated = chosen("times = 1"), chosen("times > 1").dropDuplicates(["doc_id"])
+    return once.unionByName(repeated).unionByName(docs.where("doc_id is null"))
