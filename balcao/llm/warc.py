@@ -25,7 +25,7 @@ _SILENT = {"script", "style", "noscript", "template", "svg"}
 _BREAKS = {
     "address", "article", "aside", "blockquote", "br", "dd", "div", "dl", "dt", "fieldset", "figure", "footer", "form", "h1", "h2", "h3", "h4",
     "h5", "h6", "head", "header", "hr", "li", "main", "nav", "ol", "p", "pre", "section", "table", "td", "th", "title", "tr", "ul",
-}
+}
 _CHARSET = re.compile(r"charset\s*=\s*[\"']?([\w-]+)", re.I)
 
 
@@ -139,6 +139,6 @@ def record_bytes(record: dict) -> bytes:
         "WARC-Type": record["warc_type"], "WARC-Record-ID": record["record_id"], "WARC-Refers-To": record["refers_to"],
         "WARC-Target-URI": record["target_uri"], "WARC-Date": record["warc_date"], "WARC-Block-Digest": record["block_digest"],
         "Content-Type": record["content_type"], "Content-Length": len(record["block"]),
-    }
+    }
     lines = "".join(f"{name}: {value}\r\n" for name, value in headers.items() if value is not None)
     return b"WARC/1.1\r\n" + lines.encode() + b"\r\n" + bytes(record["block"]) + b"\r\n\r\n"

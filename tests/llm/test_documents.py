@@ -160,10 +160,10 @@ def test_licences_are_stated_or_inherited(spark):
     rows = [
         ("a/LICENSE", mit), ("a/b/COPYING", "This work is licensed under the GNU General Public License, version 3."), ("a/x.py", "code"),
         ("a/b/c/y.py", None), ("a/b/z.py", "code\n# Licensed under the Apache License, Version 2.0.\n"), ("q/n.py", "a licence to print"), (None, "x"), ("top.py", ""),
-    ]
+    ]
     found = {r.path: (r.licence, r.origin, r.stated_in) for r in licences.licences(spark.createDataFrame(rows, "path string, text string")).collect()}
     assert found == {
         "a/LICENSE": ("MIT", "notice", "a/LICENSE"), "a/b/COPYING": ("GPL-3.0", "notice", "a/b/COPYING"), "a/x.py": ("MIT", "inherited", "a/LICENSE"),
         "a/b/c/y.py": ("GPL-3.0", "inherited", "a/b/COPYING"), "a/b/z.py": ("Apache-2.0", "notice", "a/b/z.py"),
         "q/n.py": (None, "none", None), None: (None, "none", None), "top.py": (None, "none", None),
-    }
+    }
