@@ -77,18 +77,23 @@ def _whole_runs(parts: Iterator[pa.RecordBatch], column: str) -> Iterator[dict[s
         yield arrays(pa.Table.from_batches(rest))
 
 
-def _repeated_anchors(parts: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Anchors that occur twice or more: whether their surroundings do, too, and whether to compare these."""
-    for rows in _whole_runs(parts, "print"):
-        new_print = np.concatenate(([True], rows["print"][1:] != rows["print"][:-1]))
-        new_around = new_print | np.concatenate(([True], rows["around"][1:] != rows["around"][:-1]))
-        group, variant = np.cumsum(new_print) - 1, np.cumsum(new_around) - 1
-        variants = np.bincount(group, new_around)[group]
-        copied = np.bincount(variant)[variant] > 1
-        compare = new_around & (variants > 1)
-        kept = copied | compare
-        columns = {"print": rows["print"], "row": rows["row"], "at": rows["at"], "copied": copied, "compare": compare, "crowded": variants > CROWD}
-        yield pa.RecordBatch.from_pydict({name: pa.array(values[kept]) for name, values in columns.items()})
+def _repeated_anchors(places: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Split the anchors of ``places`` (row, at, print, around) that occur twice or more into copies and kinds.
+
+    copies (row, at) are those whose surroundings occur twice, too. kinds (print,
+    row, at, crowded) has one anchor for each kind of surroundings, where there
+    are several. Occurrences are counted before they are shuffled, so however
+    common an anchor is, its rows never have to meet.
+    """
+    common = places.groupBy("print").agg(F.count("*").alias("times"), (F.min("around") != F.max("around")).alias("differ"))
+    common, _ = checked_broadcast(common.where("times > 1").drop("times"))
+    repeated = materialize(places.join(common, "print"))
+    counted = repeated.where("differ").groupBy("print", "around").agg(F.count("*").alias("times"), F.min(F.struct("row", "at")).alias("one"))
+    counted = materialize(counted)
+    copied, _ = checked_broadcast(counted.where("times > 1").select("print", "around"))
+    copies = repeated.where("not differ").unionByName(repeated.where("differ").join(copied, ["print", "around"], "left_semi"))
+    crowds = counted.groupBy("print").agg((F.count("*") > CROWD).alias("crowded"))
+    return copies.select("row", "at"), counted.join(crowds, "print").select("print", "one.row", "one.at", "crowded")
 
 
 def _edges(parts: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -120,15 +125,13 @@ def repeated_spans(docs: DataFrame) -> DataFrame:
     """
     texts = docs.select(_row_key(), "text")
     found = derive(texts, "text", "at array<int>, print array<long>, around array<long>", lambda: anchors, binary=True)
-    places = found.select("row", F.inline(F.arrays_zip("at", "print", "around")))
-    by_print = places.repartition("print").sortWithinPartitions("print", "around")
-    repeated = materialize(by_print.mapInArrow(_repeated_anchors, "print long, row long, at int, copied boolean, compare boolean, crowded boolean"))
+    copies, kinds = _repeated_anchors(materialize(found.select("row", F.inline(F.arrays_zip("at", "print", "around")))))
 
     before = F.greatest(F.col("at") - (LENGTH - RUN), F.lit(0))
-    inner = repeated.where("copied").select("row", before.alias("start"), (F.col("at") + LENGTH).alias("end")).distinct()
+    inner = copies.select("row", before.alias("start"), (F.col("at") + LENGTH).alias("end")).distinct()
 
     # One of each kind of surroundings is compared; they are cut out of the texts that have any.
-    asked = materialize(repeated.where("compare").groupBy("row").agg(F.collect_set(F.struct("print", "at", "crowded")).alias("asked")))
+    asked = materialize(kinds.groupBy("row").agg(F.collect_set(F.struct("print", "at", "crowded")).alias("asked")))
     some, _ = checked_broadcast(asked.select("row"))
     concerned = texts.join(some, "row", "left_semi").join(asked, "row")
     places = concerned.select("row", F.encode("text", "utf-8").alias("bytes"), F.inline("asked")).withColumn("place", F.col("at") - before)
