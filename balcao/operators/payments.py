@@ -251,6 +251,20 @@ def duplicate_lines(flagged: DataFrame) -> DataFrame:
     return flagged.where("duplicate").select("arquivo", "linha", F.col("_first_linha").alias("first_linha"))
 
 
+def resent_payments(valid: DataFrame, files: DataFrame) -> DataFrame:
+    """Each of the ``valid`` lines whose payment also stands in an earlier file, with its line in the earliest.
+
+    Payments are the same if taxpayer id, contract and payment date are; amounts
+    may differ. Files are ordered by arrival, then by path.
+    """
+    sent = F.struct("recebido_em", "arquivo", "linha", "valor_pago")
+    lines = valid.join(files.select("arquivo", "recebido_em"), "arquivo").withColumn("sent", sent)
+    # Valid lines always have a taxpayer id and a date.
+    marked = mark_repeats(lines, {"id_contrato": F.lit(""), "data_pagamento": F.lit("1970-01-01").cast("timestamp_ntz")}, order="sent", within="cpf_cliente")
+    first = {f"first_{c}": F.col(f"_first_sent.{c}") for c in ("arquivo", "linha", "valor_pago")}
+    return marked.withColumns(first).where("arquivo <> first_arquivo").select("run_date", "arquivo", "linha", "valor_pago", *first)
+
+
 def flag_columns(flagged: DataFrame) -> DataFrame:
     """The line key, its run date and the six rule flags."""
     return flagged.select("arquivo", "linha", "run_date", *[flag for flag, _ in RULE_REASONS])

@@ -12,7 +12,7 @@ executor before the shuffle), explodes and projections; no Python runs per row.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -257,6 +257,25 @@ def latest_documents(docs: DataFrame) -> DataFrame:
     return chosen.select(*[F.col(f"_doc.{f}").alias(f) for f in USER_FIELDS])
 
 
+def user_versions(pages: DataFrame) -> DataFrame:
+    """Every version of each user over all fetches of ``pages``, with the time it was valid.
+
+    valid_to is null for the current version. Of a user's documents in one
+    fetch, that from the largest page offset, then the last in its page, counts.
+    A body without a readable ``users`` array fails the job.
+    """
+    unreadable = F.raise_error(F.concat(F.lit("unreadable page at offset "), F.col("page_offset").cast("string")))
+    listed = F.coalesce(parse_page("body").getField("users"), unreadable.cast(PAGE_TYPE["users"].dataType))
+    read = pages.select("page_offset", "fetched_at", F.size(listed).alias("n"), "body").where("n > 0")
+    items = F.from_json("body", T.StructType([T.StructField("users", T.ArrayType(USER_TYPE))])).getField("users")
+    docs = read.select("page_offset", "fetched_at", F.posexplode(items).alias("position", "doc")).where("doc.id is not null")
+    values = F.struct(*(F.col(f"doc.{path}").alias(name) for name, path in USERS_COLUMNS.items()))
+    seen = docs.groupBy("doc.id", "fetched_at").agg(F.max_by(values, F.struct("page_offset", "position")).alias("user"))
+    by_time = Window.partitionBy("id").orderBy("fetched_at")
+    changed = seen.withColumn("before", F.lag("user").over(by_time)).where("not (user <=> before)")
+    return changed.select("user.*", F.col("fetched_at").alias("valid_from"), F.lead("fetched_at").over(by_time).alias("valid_to"))
+
+
 def flatten(docs: DataFrame, columns: dict[str, str]) -> DataFrame:
     """Project document paths to table columns. A missing parent object gives nulls, not a lost row."""
     return docs.select(*[F.col(path).alias(name) for name, path in columns.items()])

@@ -27,8 +27,8 @@ from balcao.functions.numeric import money_total, round_half_away
 from balcao.operators import payments as rules
 from balcao.operators.joins import DEFAULT_MAX_BROADCAST_ROWS, checked_broadcast, materialize
 from balcao.session import fresh_path
-from balcao.sources.payment_csv import ingest_payment_csv
-from balcao.sources.sinks import append_jdbc, clear_partitions, replace_partitions
+from balcao.sources.payment_csv import ingest_payment_csv, list_files
+from balcao.sources.sinks import CSV_OPTIONS, append_jdbc, clear_partitions, replace_partitions
 from balcao.sources.tables import PAYMENT_ROWS, read_table
 
 log = logging.getLogger(__name__)
@@ -120,6 +120,7 @@ class PaymentRun:
     archived: str
     rejected: str
     counts: dict
+    annotated_csv: str | None = None
 
 
 @dataclass
@@ -265,11 +266,45 @@ OUTPUT_TYPES = {
 
 
 def run_payment_csv(
-    spark: SparkSession, paths: str | list[str], out_dir: str, run_dates: Iterable[str] | None = None
+    spark: SparkSession,
+    paths: str | list[str],
+    out_dir: str,
+    run_dates: Iterable[str] | None = None,
+    jdbc: JdbcTarget | None = None,
 ) -> PaymentRun:
-    """The daily job straight from payment CSV files (a path, glob or list of them)."""
-    rows, files = ingest_payment_csv(spark, paths)
-    return run_payments(spark, rows, files, out_dir, run_dates)
+    """The daily job straight from payment CSV files (a path, folder, glob or list of them).
+
+    All files beside the given ones are read, too: a file that arrives late
+    joins its run date's earlier files and doesn't replace them. The annotated
+    lines are also written as headed CSV under ``annotated_csv/run_date=…``.
+    """
+    given = list_files(spark, [paths] if isinstance(paths, str) else paths)
+    beside = F.regexp_replace("arquivo", r"[^/]+?(\.[^./]*)?$", "*$1")  # a pattern for each run date's folder
+    patterns = [r[0] for r in given.select(beside).distinct().collect()]
+    if not patterns:
+        raise FileNotFoundError(f"no payment files at {paths}")
+    rows, files = ingest_payment_csv(spark, patterns)
+    run = run_payments(spark, rows, files, out_dir, run_dates, jdbc)
+
+    dates = {r[0] for r in files.select(path_date("arquivo")).distinct().collect()} - {None}
+    if run_dates is not None:
+        dates = {d for d in dates if str(d) in _dates(run_dates)}
+    annotated = materialize(_read_dates(spark, run.validated, (*ANNOTATED_COLUMNS, "run_date")).where(F.col("run_date").isin([*dates])))
+    run.annotated_csv = posixpath.join(out_dir, "annotated_csv")
+    replace_partitions(annotated, run.annotated_csv, ("run_date",), source="csv")
+    filled = {r[0] for r in annotated.select("run_date").distinct().collect()}
+    clear_partitions(spark, run.annotated_csv, "run_date", dates - filled, source="csv")
+    return run
+
+
+def read_annotated_csv(spark: SparkSession, path: str) -> DataFrame:
+    """The annotated lines read back from the CSV files at ``path``; empty text is null but for the reasons."""
+    columns = (*ANNOTATED_COLUMNS, "run_date")
+    schema = ", ".join(f"`{c}` {OUTPUT_TYPES[c]}" for c in columns)
+    read = spark.read.schema(schema).options(**CSV_OPTIONS, multiLine=True, lineSep="\n").csv(path)
+    texts = [c for c in columns if OUTPUT_TYPES[c] == "string"]
+    read = read.withColumns({c: F.nullif(F.col(c), F.lit("")) for c in texts})
+    return read.withColumn("motivo_validacao", F.coalesce("motivo_validacao", F.lit(""))).select("run_date", *ANNOTATED_COLUMNS)
 
 
 def _read_dates(spark: SparkSession, path: str, columns: Iterable[str], raw_text: bool = False) -> DataFrame:
@@ -346,6 +381,13 @@ def contract_payment_totals(spark: SparkSession, source_dir: str) -> DataFrame:
     )
 
 
+def payments_resent(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Valid weekday payments that an earlier file already held, with that file's line."""
+    annotated = annotated_lines(payment_rows(spark, source_dir), _file_verdicts(spark, source_dir))
+    counted = annotated.where((rules.route("run_date") == "load") & (F.col("status_validacao") == rules.STATUS_VALID))
+    return rules.resent_payments(counted, payment_files(spark, source_dir))
+
+
 def payment_lateness(spark: SparkSession, source_dir: str) -> DataFrame:
     """Valid weekday payments per run date and lateness band: lines, amount and mean days late."""
     annotated = annotated_lines(payment_rows(spark, source_dir), _file_verdicts(spark, source_dir))

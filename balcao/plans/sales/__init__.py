@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from balcao.functions.dates import parse_strict_timestamp, require_timestamp
 from balcao.operators import sales_indicators as indicators
+from balcao.operators import sales_patterns as patterns
 from balcao.operators.sales import (
     SALES_COLUMNS,
     SALES_HEADER_RENAMES,
@@ -289,6 +290,21 @@ def monthly_active_customers_approx(spark: SparkSession, source_dir: str) -> Dat
     return indicators.monthly_active_customers_approx(sales_calendar(spark, source_dir))
 
 
+def customer_cohorts(spark: SparkSession, source_dir: str) -> DataFrame:
+    """How many customers of each first-purchase month come back in each later month."""
+    return patterns.customer_cohorts(sales_calendar(spark, source_dir))
+
+
+def products_bought_together(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Products that share orders, with the lift over chance, for kits and recommendations."""
+    return patterns.products_bought_together(sales_calendar(spark, source_dir))
+
+
+def sales_label_variants(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Sales that exact filters miss because a label is spelled with other case, accents or outer spaces."""
+    return patterns.label_variants(sales_lines(spark, source_dir))
+
+
 def city_canonical(spark: SparkSession, source_dir: str) -> DataFrame:
     """Each raw city spelling, its canonical name and its line count."""
     return indicators.city_canonical(raw_sales(spark, source_dir))

@@ -134,6 +134,13 @@ def user_quarantine(spark: SparkSession, source_dir: str) -> DataFrame:
     return spark.read.parquet(path)
 
 
+def users_history(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Write every version of each user, with the time it was valid, as a table and return it."""
+    path = fresh_path(spark, "users_history")
+    replace_table(user_ops.user_versions(user_pages(spark, source_dir)), path)
+    return spark.read.parquet(path)
+
+
 def user_documents(spark: SparkSession, source_dir: str) -> DataFrame:
     """One nested user record per array element of the kept pages."""
     return _documents(spark, source_dir)

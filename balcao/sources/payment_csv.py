@@ -1,66 +1,54 @@
 """Daily payment CSV files turned into the ``payment_rows`` and ``payment_files`` tables.
 
 Each file has its own header: columns may come in any order, some senders
-add columns and some omit one. Every line is read as text with the file it
-came from, and:
+add columns and some omit one. Records are read by position, together with the
+file they came from, and:
 
-* the header of a file is its first line, and ``colunas`` its field names;
-* each data line takes its values from the positions its own file's header
+* the header of a file is its first record, and ``colunas`` its field names;
+* each further record takes its values from the positions its own file's header
   gives each column name, so reordered files bind correctly; a column the
   file lacks is null;
-* ``linha`` numbers the data lines of a file from 1 in file order. Spark reads
-  a large file as several splits; each split's lines get consecutive ids, so a
-  line's number is the count of lines in earlier splits of its file plus its
-  place in its own split. Only one row per split is shuffled for this — never
-  a whole file;
+* ``linha`` numbers the records of a file from 1 in file order. Quoted fields
+  may hold line breaks, so a file is read by one task, record by record, and
+  different files in parallel. Records are written once with their ids, and
+  headers and numbers come from that copy: whatever the cluster does between
+  two jobs, no line is lost or renumbered;
 * ``payment_files`` lists every matched file, zero-byte ones included, with
   its size and modification time as the arrival time.
 
-Values stay exactly as sent: an empty field is the empty string. Quoted
-fields may contain commas and doubled quotes, but not line breaks.
+Values stay exactly as sent: an empty field is the empty string. Header names
+can't contain line breaks.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from balcao.operators.joins import checked_broadcast
+from balcao.operators.joins import checked_broadcast, materialize
 from balcao.sources.tables import PAYMENT_FILES, PAYMENT_ROWS
 
-# A comma outside double quotes separates fields.
-FIELD_SEPARATOR = r',(?=(?:[^"]*"[^"]*")*[^"]*$)'
-
-
-def _fields(line: F.Column) -> F.Column:
-    """The fields of a CSV line, quotes removed and doubled quotes undone; empty fields stay ""."""
-    raw = F.split(line, FIELD_SEPARATOR, -1)
-    return F.transform(
-        raw,
-        lambda x: F.when(
-            x.rlike(r'^".*"$'), F.regexp_replace(F.regexp_extract(x, r'^"(.*)"$', 1), '""', '"')
-        ).otherwise(x),
-    )
-
 
 def list_files(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
     """Path, modification time and size of every file matching ``paths``, zero-byte files included.
 
-    Spark's file sources skip empty files, so the listing goes through the
-    Hadoop file system of the session, as a file source's own listing does.
+    A folder stands for the files in it. Spark's file sources skip empty files,
+    so the listing goes through the Hadoop file system of the session, as a
+    file source's own listing does.
     """
-    jvm = spark.sparkContext._jvm
+    files = spark.sparkContext._jvm.org.apache.hadoop.fs
     conf = spark.sparkContext._jsc.hadoopConfiguration()
     found = []
     for pattern in paths:
-        path = jvm.org.apache.hadoop.fs.Path(pattern)
-        statuses = path.getFileSystem(conf).globStatus(path) or []
-        for status in statuses:
-            if status.isFile():
-                found.append((status.getPath().toString(), status.getModificationTime(), status.getLen()))
-    listing = spark.createDataFrame(found, "arquivo string, mtime long, tamanho_bytes long")
+        path = files.Path(pattern)
+        system = path.getFileSystem(conf)
+        for match in system.globStatus(path) or []:
+            for status in system.listStatus(match.getPath()) if match.isDirectory() else [match]:
+                if status.isFile() and status.getPath().getName()[0] not in "._":
+                    found.append((status.getPath().toString(), status.getModificationTime(), status.getLen()))
+    listing = spark.createDataFrame(found, "arquivo string, mtime long, tamanho_bytes long").distinct()
     return listing.select(
         "arquivo",
         F.timestamp_millis("mtime").cast("timestamp_ntz").alias("recebido_em"),
@@ -68,46 +56,54 @@ def list_files(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
     )
 
 
-def ingest_payment_csv(spark: SparkSession, paths: str | Sequence[str]) -> tuple[DataFrame, DataFrame]:
-    """Read payment CSV files; return ``(rows, files)`` with the columns of ``payment_rows`` and ``payment_files``."""
-    paths = [paths] if isinstance(paths, str) else list(paths)
-    listing = list_files(spark, paths)
-    lines = (
-        spark.read.text(paths)
-        .where(F.length("value") > 0)
-        .select(
-            F.col("_metadata.file_path").alias("arquivo"),
-            F.col("_metadata.file_block_start").alias("_block"),
-            F.monotonically_increasing_id().alias("_id"),
-            F.regexp_replace("value", "^﻿|\r$", "").alias("_line"),
-        )
-    )
-    splits = lines.groupBy("arquivo", "_block").agg(F.min("_id").alias("_first_id"), F.count(F.lit(1)).alias("_n"))
-    before = F.sum("_n").over(
-        Window.partitionBy("arquivo").orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)
-    )
-    # One row per file split: bounded by the number of splits, not by lines.
-    splits = splits.select("arquivo", "_block", "_first_id", F.coalesce(before, F.lit(0)).alias("_before"))
-    split_side, _ = checked_broadcast(splits)
-    numbered = lines.join(split_side, ["arquivo", "_block"]).withColumn(
-        "linha", (F.col("_before") + F.col("_id") - F.col("_first_id")).cast("bigint")
-    )
-    headers = numbered.where(F.col("linha") == 0).select(
-        "arquivo", _fields(F.col("_line")).alias("colunas")
-    )
-    files = listing.join(headers, "arquivo", "left").select(
-        "arquivo",
-        "recebido_em",
-        F.coalesce("colunas", F.array().cast("array<string>")).alias("colunas"),
-        "tamanho_bytes",
+def _source_file() -> Column:
+    """The file a row was read from, spelled as in :func:`list_files`: file sources escape spaces and the like."""
+    return F.url_decode(F.replace(F.col("_metadata.file_path"), F.lit("+"), F.lit("%2B")))
+
+
+def _widest_header(spark: SparkSession, paths: Sequence[str]) -> int:
+    """An upper bound of the number of fields in any file's header."""
+    lines = spark.read.text(paths).where((F.length("value") > 0) & (F.col("_metadata.file_block_start") == 0))
+    numbered = lines.select(F.col("_metadata.file_path").alias("file"), F.monotonically_increasing_id().alias("id"), "value")
+    first = numbered.groupBy("file").agg(F.min_by("value", "id").alias("header"))
+    return first.agg(F.max(F.size(F.split("header", ",")))).first()[0] or 1
+
+
+def _records(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
+    """Every record of every file as ``arquivo``, ``_id`` (ascending within a file) and ``_fields``."""
+    names = [f"_c{i}" for i in range(_widest_header(spark, paths))]
+    read = (
+        spark.read.schema(", ".join(f"{n} string" for n in names))
+        .option("multiLine", True)
+        .option("escape", '"')
+        .option("ignoreLeadingWhiteSpace", False)
+        .option("ignoreTrailingWhiteSpace", False)
+        .option("emptyValue", "")
+        .option("nullValue", "\u0000")
+        .csv(paths)
     )
-    header_side, _ = checked_broadcast(headers)
-    data = numbered.where(F.col("linha") > 0).join(header_side, "arquivo").withColumn("_fields", _fields(F.col("_line")))
+    return materialize(read.select(_source_file().alias("arquivo"), F.monotonically_increasing_id().alias("_id"), F.array(*names).alias("_fields")))
 
-    def pick(name: str) -> F.Column:
-        pos = F.array_position("colunas", F.lit(name))
-        return F.when(pos > 0, F.try_element_at("_fields", pos.cast("int")))
 
-    value_columns = [c for c in PAYMENT_ROWS if c not in ("arquivo", "linha")]
-    rows = data.select("arquivo", "linha", *[pick(c).cast(PAYMENT_ROWS[c]).alias(c) for c in value_columns])
-    return rows, files.select(*[F.col(c).cast(t).alias(c) for c, t in PAYMENT_FILES.items()])
+def ingest_payment_csv(spark: SparkSession, paths: str | Sequence[str]) -> tuple[DataFrame, DataFrame]:
+    """Read payment CSV files; return ``(rows, files)`` with the columns of ``payment_rows`` and ``payment_files``.
+
+    ``paths`` are files, folders of files or patterns.
+    """
+    paths = [paths] if isinstance(paths, str) else list(paths)
+    records = _records(spark, paths)
+    firsts = records.groupBy("arquivo").agg(F.min("_id").alias("_first"), F.min_by("_fields", "_id").alias("_header"))
+    named = F.array_max(F.transform("_header", lambda name, i: F.when(name.isNotNull(), i + 1)))  # fields up to the last name
+    header = F.transform(F.slice("_header", 1, F.coalesce(named, F.lit(0))), lambda name: F.coalesce(F.ltrim(name, F.lit("﻿")), F.lit("")))
+    headers, _ = checked_broadcast(firsts.select("arquivo", "_first", header.alias("colunas")))  # a row for each file
+
+    files = list_files(spark, paths).join(headers, "arquivo", "left")
+    files = files.withColumn("colunas", F.coalesce("colunas", F.array().cast("array<string>")))
+    data = records.join(headers, "arquivo").withColumn("linha", F.col("_id") - F.col("_first")).where("linha > 0")
+
+    def pick(name: str) -> Column:
+        at = F.array_position("colunas", F.lit(name)).cast("int")
+        return F.when(at > 0, F.coalesce(F.try_element_at("_fields", at), F.lit("")))
+
+    values = [pick(c).alias(c) for c in PAYMENT_ROWS if c not in ("arquivo", "linha")]
+    return data.select("arquivo", "linha", *values), files.select(*[F.col(c).cast(t).alias(c) for c, t in PAYMENT_FILES.items()])

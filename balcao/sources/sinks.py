@@ -20,6 +20,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 log = logging.getLogger(__name__)
 
+# Headed CSV that reads back exactly: quotes are doubled and outer spaces kept.
+CSV_OPTIONS = {"header": True, "escape": '"', "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
+
 
 def replace_table(df: DataFrame, path: str, partition_by: Sequence[str] = ()) -> str:
     """Fully replace the Parquet table at ``path`` with ``df``; returns ``path``.
@@ -34,9 +37,11 @@ def replace_table(df: DataFrame, path: str, partition_by: Sequence[str] = ()) ->
     return path
 
 
-def replace_partitions(df: DataFrame, path: str, partition_by: Sequence[str]) -> str:
+def replace_partitions(df: DataFrame, path: str, partition_by: Sequence[str], source: str = "parquet") -> str:
     """Replace only the partitions of ``path`` that ``df`` holds rows for; returns ``path``.
 
+    ``source`` is the file format, ``parquet`` or ``csv``.
+
     Re-running one key (a run date) rewrites that key's folder and leaves every
     other key as it was, so a re-run never adds rows twice.
 
@@ -52,21 +57,23 @@ def replace_partitions(df: DataFrame, path: str, partition_by: Sequence[str]) ->
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy(*partition_by)
-        .parquet(path)
+        .options(**(CSV_OPTIONS if source == "csv" else {}))
+        .format(source)
+        .save(path)
     )
     return path
 
 
-def clear_partitions(spark: SparkSession, path: str, column: str, values: Iterable[object]) -> None:
-    """Replace the folders ``column=value`` of the Parquet table at ``path`` with empty ones, where they exist."""
+def clear_partitions(spark: SparkSession, path: str, column: str, values: Iterable[object], source: str = "parquet") -> None:
+    """Replace the folders ``column=value`` of the table at ``path`` with empty ones, where they exist."""
     files = spark.sparkContext._jvm.org.apache.hadoop.fs
     conf = spark.sparkContext._jsc.hadoopConfiguration()
     for value in values:
         folder = posixpath.join(path, f"{column}={value}")
         at = files.Path(folder)
         if at.getFileSystem(conf).exists(at):
-            schema = spark.read.parquet(folder).schema
-            spark.createDataFrame([], schema).write.mode("overwrite").option("partitionOverwriteMode", "static").parquet(folder)
+            schema = spark.read.parquet(folder).schema if source == "parquet" else "arquivo string"
+            spark.createDataFrame([], schema).write.mode("overwrite").option("partitionOverwriteMode", "static").format(source).save(folder)
 
 
 def write_dated_csv(df: DataFrame, root: str, run_date: str, name: str = "pagamentos_validados") -> str:
@@ -76,14 +83,7 @@ def write_dated_csv(df: DataFrame, root: str, run_date: str, name: str = "pagame
     ``""`` and a null as nothing, so the file reads back exactly.
     """
     path = posixpath.join(root.rstrip("/"), f"{name}_{run_date}")
-    (
-        df.write.mode("overwrite")
-        .option("header", True)
-        .option("escape", '"')
-        .option("ignoreLeadingWhiteSpace", False)
-        .option("ignoreTrailingWhiteSpace", False)
-        .csv(path)
-    )
+    df.write.mode("overwrite").options(**CSV_OPTIONS).csv(path)
     log.info("annotated rows written to %s", path)
     return path
 

@@ -61,3 +61,49 @@ def test_line_numbers_follow_file_order_across_splits(spark, scratch):
     finally:
         spark.conf.unset("spark.sql.files.maxPartitionBytes")
     assert sorted(got) == [(i, f"K{i}") for i in range(1, 3001)]
+
+
+def test_quoted_line_breaks_folders_and_spaces_in_paths(spark, scratch):
+    write(scratch, "2024-01-25", "a+b c.csv",
+          "id_contrato,extra,valor_pago\r\n"
+          "\"K\n1\",x,1.0\r\n"
+          "\" K2 \",,2.0\r\n"
+          "K3\r\n")
+    rows, files = ingest_payment_csv(spark, os.path.join(scratch, "entrada", "2024-01-25"))
+    assert [(r["linha"], r["id_contrato"], r["valor_pago"]) for r in rows.orderBy("linha").collect()] == [
+        (1, "K\n1", "1.0"), (2, " K2 ", "2.0"), (3, "K3", "")
+    ]
+    file = files.first()
+    assert os.path.basename(file["arquivo"]) == "a+b c.csv" and file["colunas"] == ["id_contrato", "extra", "valor_pago"]
+    assert rows.select("arquivo").distinct().first()["arquivo"] == file["arquivo"]
+
+
+def test_lines_stay_when_the_parallelism_changes(spark, scratch):
+    header = "cpf_cliente,id_contrato,data_pagamento,data_vencimento,valor_pago\n"
+    for name in ("a.csv", "b.csv"):
+        write(scratch, "2024-01-25", name, header + "".join(f"1,K{i},2024-01-24,2024-02-01,1\n" for i in range(1, 15001)))
+    settings = {"spark.sql.files.openCostInBytes": "1k", "spark.sql.leafNodeDefaultParallelism": "4"}
+    try:
+        for key, value in settings.items():
+            spark.conf.set(key, value)
+        rows, _ = ingest_payment_csv(spark, os.path.join(scratch, "entrada", "*", "*.csv"))
+        spark.conf.set("spark.sql.leafNodeDefaultParallelism", "10")
+        got = rows.selectExpr("count(*)", "count(distinct arquivo, linha)", "count_if(id_contrato = concat('K', linha))").first()
+    finally:
+        for key in settings:
+            spark.conf.unset(key)
+    assert tuple(got) == (30000, 30000, 30000)
+
+
+def test_csv_job_keeps_earlier_files_and_clears_rejected_dates(spark, scratch):
+    header = "cpf_cliente,id_contrato,data_pagamento,data_vencimento,valor_pago\n"
+    out = os.path.join(scratch, "out")
+    lines = lambda run: sorted((os.path.basename(r["arquivo"]), r["id_contrato"]) for r in plans.read_annotated_csv(spark, run.annotated_csv).collect())
+    first = write(scratch, "2024-01-25", "a.csv", header + "01234567890,\"A,\n \"\"1\",2024-01-24,2024-02-01,10.00\n")
+    assert lines(plans.run_payment_csv(spark, first, out)) == [("a.csv", 'A,\n "1')]
+    late = write(scratch, "2024-01-25", "b.csv", header + "01234567890,B,2024-01-24,2024-02-01,10.00\n")
+    run = plans.run_payment_csv(spark, late, out)
+    assert lines(run) == [("a.csv", 'A,\n "1'), ("b.csv", "B")] and spark.read.parquet(run.published).count() == 2
+    for name in ("a.csv", "b.csv"):  # both arrive again without lines
+        write(scratch, "2024-01-25", name, header)
+    assert lines(plans.run_payment_csv(spark, late, out)) == []

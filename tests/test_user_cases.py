@@ -2,6 +2,8 @@
 
 import datetime as dt
 
+import pytest
+
 from balcao.operators import users as user_ops
 from balcao.plans import users as plans
 from tests.builders import page_body, user_pages_frame, write_tables
@@ -98,3 +100,24 @@ def test_load_quarantines_nameless_users_and_reports_orphans(spark, scratch):
     assert orphans.count() == 6
     indicators = plans.load_indicators(spark, tables, f"{scratch}/indicadores")
     assert [r[0] for r in indicators.collect()] == list(user_ops.INDICATOR_NAMES)
+
+
+def test_versions_of_a_user_over_fetches(spark):
+    day = lambda d: dt.datetime(2024, 1, d)
+    # Made-up users: one changes its age and back, is repeated within a fetch, and one lacks an id.
+    fetch = lambda d, offset, *users: {"page_offset": offset, "page_limit": 30, "fetched_at": day(d), "body": page_body(list(users), 2, offset)}
+    pages = user_pages_frame(spark, [
+        fetch(1, 0, {"id": 1, "age": 30}, {"id": 1, "age": 31}),
+        fetch(2, 0, {"id": 1, "age": 31}, {"age": 9}),
+        fetch(3, 0, {"id": 1, "age": 32}, {"id": 2}),
+        fetch(4, 0, {"id": 1, "age": 32}),
+        fetch(4, 30, {"id": 1, "age": 31}),
+        fetch(5, 30),
+    ])
+    rows = user_ops.user_versions(pages).orderBy("id", "valid_from").collect()
+    assert [(r.id, r.age, r.valid_from, r.valid_to) for r in rows] == [
+        (1, 31, day(1), day(3)), (1, 32, day(3), day(4)), (1, 31, day(4), None), (2, None, day(3), None)
+    ]
+    broken = user_pages_frame(spark, [{"page_offset": 0, "fetched_at": day(1), "body": '{"users": [{'}])
+    with pytest.raises(Exception, match="unreadable page at offset 0"):
+        user_ops.user_versions(broken).collect()
