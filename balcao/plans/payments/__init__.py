@@ -411,15 +411,21 @@ def payments_daily(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def payments_publish(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Run the daily job for every run date and return the collections table it published."""
-    run = _run_all(spark, source_dir)
-    return _read_dates(spark, run.published, PUBLISHED_COLUMNS)
+    """Publish the lines of every weekday run date to the collections table and return it."""
+    loadable = checked_files(payment_files(spark, source_dir), payment_rows(spark, source_dir), keep=False).where(rules.route("run_date") == "load")
+    lines = annotated_lines(payment_rows(spark, source_dir), loadable)
+    path = posixpath.join(fresh_path(spark, "payments"), "published")
+    replace_partitions(rules.payment_records(lines, keep=("run_date", "arquivo", "linha")), path, ("run_date",))
+    return _read_dates(spark, path, PUBLISHED_COLUMNS)
 
 
 def payments_archive(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Run the daily job for every run date and return the weekend archive it wrote."""
-    run = _run_all(spark, source_dir)
-    return _read_dates(spark, run.archived, ARCHIVE_COLUMNS, raw_text=True)
+    """Archive the raw lines of every weekend run date and return the archive."""
+    files = payment_files(spark, source_dir).select("arquivo", path_date("arquivo").alias("run_date"))
+    weekend, _ = checked_broadcast(files.where(rules.route("run_date") == "archive"))
+    path = posixpath.join(fresh_path(spark, "payments"), "archived")
+    archive_raw(payment_rows(spark, source_dir), weekend, path)
+    return _read_dates(spark, path, ARCHIVE_COLUMNS, raw_text=True)
 
 
 def payments_rejected_files(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from balcao.operators import users as user_ops
 from balcao.operators.joins import materialize
-from balcao.session import fresh_path, shared_path
+from balcao.session import fresh_path
 from balcao.sources.paged_api import read_paged
 from balcao.sources.sinks import replace_table
 from balcao.sources.tables import read_table
@@ -214,12 +214,12 @@ def young_premium_share(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def users_load(spark: SparkSession, source_dir: str) -> DataFrame:
     """Load the four user tables into the shared folder and return the users table."""
-    paths = load_users(user_pages(spark, source_dir), shared_path(spark, "tables", "usuarios"))
+    paths = load_users(user_pages(spark, source_dir), fresh_path(spark, "tables", "usuarios"))
     return spark.read.parquet(paths["users"]).select(*user_ops.USERS_COLUMNS)
 
 
 def user_indicators(spark: SparkSession, source_dir: str) -> DataFrame:
     """Load the user tables, then replace the indicator table from them and return it."""
-    paths = load_users(user_pages(spark, source_dir), shared_path(spark, "tables", "usuarios"))
+    paths = load_users(user_pages(spark, source_dir), fresh_path(spark, "tables", "usuarios"))
     tables = read_user_tables(spark, paths)
-    return load_indicators(spark, tables, shared_path(spark, "tables", "indicadores"))
+    return load_indicators(spark, tables, fresh_path(spark, "tables", "indicadores"))

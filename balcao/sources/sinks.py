@@ -18,18 +18,28 @@ from collections.abc import Iterable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
+from balcao.operators.joins import materialize
+
 log = logging.getLogger(__name__)
 
 # Headed CSV that reads back exactly: quotes are doubled and outer spaces kept.
 CSV_OPTIONS = {"header": True, "escape": '"', "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
 
 
+def _exists(spark: SparkSession, path: str) -> bool:
+    at = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return at.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(at)
+
+
 def replace_table(df: DataFrame, path: str, partition_by: Sequence[str] = ()) -> str:
     """Fully replace the Parquet table at ``path`` with ``df``; returns ``path``.
 
-    Run every check that can fail before calling this: Spark clears the old
-    files when the write starts.
+    Where there is a table already, the new rows are first computed in full and
+    kept in the shared folder. A job that fails on the way leaves the old table
+    as it was, and ``df`` may read the table that it replaces.
     """
+    if _exists(df.sparkSession, path):
+        df = materialize(df)
     writer = df.write.mode("overwrite").option("partitionOverwriteMode", "static")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
@@ -66,12 +76,9 @@ def replace_partitions(df: DataFrame, path: str, partition_by: Sequence[str], so
 
 def clear_partitions(spark: SparkSession, path: str, column: str, values: Iterable[object], source: str = "parquet") -> None:
     """Replace the folders ``column=value`` of the table at ``path`` with empty ones, where they exist."""
-    files = spark.sparkContext._jvm.org.apache.hadoop.fs
-    conf = spark.sparkContext._jsc.hadoopConfiguration()
     for value in values:
         folder = posixpath.join(path, f"{column}={value}")
-        at = files.Path(folder)
-        if at.getFileSystem(conf).exists(at):
+        if _exists(spark, folder):
             schema = spark.read.parquet(folder).schema if source == "parquet" else "arquivo string"
             spark.createDataFrame([], schema).write.mode("overwrite").option("partitionOverwriteMode", "static").format(source).save(folder)
 

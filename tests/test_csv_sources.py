@@ -2,10 +2,12 @@
 
 import os
 
+import pytest
+
 from balcao.operators.sales import clean_sales
 from balcao.plans import sales as plans
 from balcao.sources.csv import read_csv
-from balcao.sources.sinks import write_dated_csv
+from balcao.sources.sinks import replace_table, write_dated_csv
 
 EXPORT_HEADER = (
     "ID venda,Data,Canal,Tipo_pagamento,Estado,Cidade,Produto,Quantidade,Valor_Unitario,Custo_Unitario,"
@@ -68,3 +70,13 @@ def test_sales_job_from_csv_files(spark, scratch):
     assert {r["id_venda"]: r["receita"] for r in sales.collect()} == {"V1": 20.0, "V2": 10.0}
     assert os.path.isdir(os.path.join(paths["vendas"], "ano=2024"))
     assert spark.read.parquet(paths["metas"]).count() == 1
+
+
+def test_failed_refresh_leaves_the_old_table(spark, scratch):
+    path = os.path.join(scratch, "table")
+    replace_table(spark.range(3), path)
+    with pytest.raises(Exception, match="too many"):
+        replace_table(spark.range(5).selectExpr("if(id > 3, raise_error('too many'), id) as id"), path)
+    assert spark.read.parquet(path).count() == 3
+    replace_table(spark.read.parquet(path).where("id > 0"), path)  # reads the table that it replaces
+    assert spark.read.parquet(path).count() == 2
