@@ -183,24 +183,22 @@ def refetched_pages(pages: DataFrame) -> DataFrame:
     return pages.groupBy("page_offset").agg(F.count(F.lit(1)).alias("fetches")).where("fetches > 1")
 
 
-def page_plan(kept: DataFrame, page_size: int = 30) -> DataFrame:
-    """The requests that read the whole listing, from the total of the first kept page.
+def page_plan(pages: DataFrame, page_size: int = 30) -> DataFrame:
+    """The requests that read the whole listing, from the total that the latest fetch of the first page reports.
 
     Offsets start at the first page's offset and advance by ``page_size`` while
-    below that offset plus the total; at least one request is always made.
+    below that offset plus the total; at least one request is always made. Each
+    task passes on one page at most, and offsets are made a thousand at a time.
     """
-    first = kept.agg(
-        F.min_by(F.struct("page_offset", parse_page("body").getField("total").alias("total")), "page_offset").alias(
-            "_first"
-        )
+    first = pages.agg(
+        F.min_by(F.struct("page_offset", "body"), F.struct("page_offset", -F.unix_micros(F.col("fetched_at").cast("timestamp")))).alias("_first")
     ).where(F.col("_first").isNotNull())
-    start = F.col("_first.page_offset")
-    total = F.coalesce(F.col("_first.total"), F.lit(0))
-    stop = start + F.greatest(total - 1, F.lit(0))
-    return first.select(
-        F.explode(F.sequence(start, stop, F.lit(page_size).cast("bigint"))).alias("request_offset"),
-        F.lit(page_size).cast("int").alias("request_limit"),
-    )
+    total = F.coalesce(parse_page("_first.body").getField("total"), F.lit(0))
+    ranges = first.select(F.col("_first.page_offset").alias("start"), (F.col("_first.page_offset") + F.greatest(total - 1, F.lit(0))).alias("stop"))
+    step = F.lit(page_size).cast("bigint")
+    parts = ranges.select("stop", F.explode(F.sequence("start", "stop", step * 1000)).alias("start"))
+    last = F.least("stop", F.col("start") + step * 999)
+    return parts.select(F.explode(F.sequence("start", last, step)).alias("request_offset"), F.lit(page_size).cast("int").alias("request_limit"))
 
 
 # --------------------------------------------------------------- documents

@@ -119,7 +119,7 @@ def load_indicators(spark: SparkSession, tables: dict[str, DataFrame], path: str
 
 def user_page_plan(spark: SparkSession, source_dir: str) -> DataFrame:
     """Page requests that read the whole listing, from the first page's total."""
-    return user_ops.page_plan(_kept(spark, source_dir), page_size=30)
+    return user_ops.page_plan(user_pages(spark, source_dir), page_size=30)
 
 
 def user_page_bodies(spark: SparkSession, source_dir: str) -> DataFrame:
