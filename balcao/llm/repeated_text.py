@@ -8,13 +8,16 @@ at the same place, and only anchors that occur twice matter any further.
 
 If all that surrounds an anchor, as far as a string around it may reach, also
 occurs twice, it is repeated as a whole. Where the surroundings differ, at the
-edges of a repeated passage, the strings around the anchor are compared one by
-one to find where the passage begins and ends.
+edges of a repeated passage, they are split into blocks of ``RUN`` bytes on both
+sides of the anchor, and all suffixes of these block sequences are sorted.
+Surroundings that share a string of ``LENGTH`` bytes also share ``SHARED`` blocks
+in a row, so they stand next to each other in that order. Only those are
+compared string by string, to find the byte where the passage begins and ends.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
@@ -23,11 +26,15 @@ from pyspark.sql import functions as F
 
 from balcao.llm.batches import derive
 from balcao.llm.rolling import Hashes, window_minima
+from balcao.llm.suffix_order import suffix_order
 from balcao.operators.joins import checked_broadcast, materialize
 
 LENGTH = 200
 RUN = 50
 
+# Whole blocks, the anchor among them, in any string of LENGTH bytes around an anchor.
+SHARED = LENGTH // RUN - 1
+
 # Different surroundings of one anchor that a task compares; those of more common anchors are compared by a shuffle.
 CROWD = 20_000
 
@@ -96,17 +103,38 @@ def _repeated_anchors(places: DataFrame) -> tuple[DataFrame, DataFrame]:
     return copies.select("row", "at"), counted.join(crowds, "print").select("print", "one.row", "one.at", "crowded")
 
 
+def sharing_blocks(around: Sequence[bytes], place: Sequence[int]) -> np.ndarray:
+    """Which of the surroundings, with their anchors at ``place``, share ``SHARED`` blocks in a row with another."""
+    # Blocks are numbered by content and position, so that they only match at the same distance from the anchor.
+    numbers: dict[tuple[int, bytes], int] = {}
+    shifts = range((1 - SHARED) * RUN, SHARED * RUN, RUN)
+    blocks = [
+        numbers.setdefault((shift, text[max(at + shift, 0) : max(at + shift + RUN, 0)]), len(numbers))
+        for text, at in zip(around, place)
+        for shift in shifts
+    ]
+    order = np.array(suffix_order(blocks))
+    order = order[order % len(shifts) < SHARED]
+    starts = np.array(blocks)[order[:, None] + np.arange(SHARED)]
+    same = np.flatnonzero((starts[1:] == starts[:-1]).all(axis=1))
+    return np.unique(order[np.concatenate([same, same + 1])] // len(shifts))
+
+
 def _edges(parts: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Repeated spans around anchors whose surroundings differ; rows come sorted by anchor."""
     for rows in _whole_runs(parts, "print"):
+        sharing = sharing_blocks(rows["around"], rows["place"])
+        if not len(sharing):
+            continue
+        rows = {name: values[sharing] for name, values in rows.items()}
         strings = [strings_around(text, place)[1] for text, place in zip(rows["around"], rows["place"])]
         owner = np.repeat(np.arange(len(strings)), [len(s) for s in strings])
         offset = np.concatenate([np.arange(len(s)) for s in strings])
         _, which, times = np.unique(np.concatenate(strings), return_inverse=True, return_counts=True)
         twice = times[which] > 1
         owner, offset = owner[twice], offset[twice]  # ascending
-        first, last = np.unique(owner, return_index=True)[1], np.searchsorted(owner, np.unique(owner), "right") - 1
-        at = owner[first]
+        at, first = np.unique(owner, return_index=True)
+        last = np.searchsorted(owner, at, "right") - 1
         begin = rows["at"][at] - rows["place"][at]
         yield pa.RecordBatch.from_pydict(
             {"row": rows["row"][at], "start": (begin + offset[first]).astype(np.int32), "end": (begin + offset[last] + LENGTH).astype(np.int32)}
