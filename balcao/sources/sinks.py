@@ -26,7 +26,7 @@ log = logging.getLogger(__name__)
 CSV_OPTIONS = {"header": True, "escape": '"', "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
 
 
-def _exists(spark: SparkSession, path: str) -> bool:
+def path_exists(spark: SparkSession, path: str) -> bool:
     at = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
     return at.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(at)
 
@@ -38,7 +38,7 @@ def replace_table(df: DataFrame, path: str, partition_by: Sequence[str] = ()) ->
     kept in the shared folder. A job that fails on the way leaves the old table
     as it was, and ``df`` may read the table that it replaces.
     """
-    if _exists(df.sparkSession, path):
+    if path_exists(df.sparkSession, path):
         df = materialize(df)
     writer = df.write.mode("overwrite").option("partitionOverwriteMode", "static")
     if partition_by:
@@ -78,7 +78,7 @@ def clear_partitions(spark: SparkSession, path: str, column: str, values: Iterab
     """Replace the folders ``column=value`` of the table at ``path`` with empty ones, where they exist."""
     for value in values:
         folder = posixpath.join(path, f"{column}={value}")
-        if _exists(spark, folder):
+        if path_exists(spark, folder):
             schema = spark.read.parquet(folder).schema if source == "parquet" else "arquivo string"
             spark.createDataFrame([], schema).write.mode("overwrite").option("partitionOverwriteMode", "static").format(source).save(folder)
 

@@ -7,17 +7,18 @@ it names from the ``payment_rows`` table and runs the daily job's checks and
 rules on them, each file with the run date of its path. Files never depend on
 each other, so a micro-batch may hold files of many run dates.
 
-Every output is partitioned by run date and file and replaced file by file.
-If a micro-batch is replayed after a failure, it rewrites the same folders
-with the same rows, so the outputs never hold a line twice; the checkpoint
-folder records which notices were committed, and a restart resumes after them.
+Every output is partitioned by run date and micro-batch. If a micro-batch is
+replayed after a failure, it rewrites the same folders with the same rows; a
+file that arrives once more is first taken out of the folders of earlier
+micro-batches. So the outputs never hold a line twice. The checkpoint folder
+records which notices were committed, and a restart resumes after them.
 """
 
 from __future__ import annotations
 
 import logging
 import posixpath
-
+import uuid
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
@@ -25,17 +26,20 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from balcao.operators import payments as rules
-from balcao.operators.joins import DEFAULT_MAX_BROADCAST_ROWS, checked_broadcast
+from balcao.operators.joins import DEFAULT_MAX_BROADCAST_ROWS, checked_broadcast, materialize
 from balcao.plans.payments import log_rejected
 from balcao.sources.payment_csv import ingest_payment_csv
-from balcao.sources.sinks import replace_partitions
+from balcao.sources.sinks import path_exists, replace_partitions
 from balcao.sources.tables import PAYMENT_FILES, PAYMENT_ROWS
 
 log = logging.getLogger(__name__)
 
 NOTICE_SCHEMA = ", ".join(f"`{c}` {t}" for c, t in PAYMENT_FILES.items())
 
-OUTPUT_PARTITIONS = ("run_date", "arquivo")
+OUTPUT_PARTITIONS = ("run_date", "lote")
+
+# How Spark names the folder of rows without a value in a partition column.
+NULL_FOLDER = "__HIVE_DEFAULT_PARTITION__"
 
 
 def stream_paths(out_dir: str) -> dict[str, str]:
@@ -43,6 +47,12 @@ def stream_paths(out_dir: str) -> dict[str, str]:
     return {name: posixpath.join(out_dir, name) for name in ("validated", "published", "archived", "rejected")}
 
 
+def _batch_name(spark: SparkSession, batch_id: int | None) -> str:
+    """A name that a replay of the same micro-batch gets again, and no other batch of any stream."""
+    stream = spark.sparkContext.getLocalProperty("sql.streaming.queryId")
+    return f"{stream}-{batch_id}" if stream else str(uuid.uuid4())
+
+
 def process_arrivals(arrivals: DataFrame, rows: DataFrame, out_dir: str, batch_id: int | None = None) -> None:
     """Check, annotate and route the files named by ``arrivals``; replace their outputs.
 
@@ -50,16 +60,17 @@ def process_arrivals(arrivals: DataFrame, rows: DataFrame, out_dir: str, batch_i
     files, which are broadcast after a size check.
     """
     paths = stream_paths(out_dir)
+    batch = _batch_name(arrivals.sparkSession, batch_id)
     # The batch is bounded by the trigger: keep it in executor memory for this
     # batch only (a lost executor recomputes it from the replayable source).
     arrivals = arrivals.dropDuplicates(["arquivo"]).persist()
     try:
-        _process(arrivals, rows, paths, batch_id)
+        _process(arrivals, rows, paths, batch)
     finally:
         arrivals.unpersist()
 
 
-def _process(arrivals: DataFrame, rows: DataFrame, paths: dict[str, str], batch_id: int | None) -> None:
+def _process(arrivals: DataFrame, rows: DataFrame, paths: dict[str, str], batch: str) -> None:
     n_files = arrivals.count()
     if n_files == 0:
         return
@@ -67,13 +78,34 @@ def _process(arrivals: DataFrame, rows: DataFrame, paths: dict[str, str], batch_
     lines = rows.join(names, "arquivo", "left_semi").persist()
     checks = rules.file_check(arrivals, lines).persist()
     try:
-        _route(checks, lines, arrivals, n_files, paths, batch_id)
+        run_dates = [r[0] for r in checks.select("run_date").distinct().collect()]
+        for path in paths.values():
+            _remove_earlier(names, run_dates, path, batch)
+        _route(checks, lines, n_files, paths, batch)
     finally:
         checks.unpersist()
         lines.unpersist()
 
 
-def _route(checks: DataFrame, lines: DataFrame, arrivals: DataFrame, n_files: int, paths: dict[str, str], batch_id) -> None:
+def _remove_earlier(names: DataFrame, run_dates: list, path: str, batch: str) -> None:
+    """Take the named files out of what other micro-batches wrote to ``path``.
+
+    Only folders of the files' run dates are searched, and only those that hold
+    one of the files are written again.
+    """
+    spark = names.sparkSession
+    if not path_exists(spark, path):
+        return
+    same_dates = F.col("run_date").isin([d for d in run_dates if d]) | F.col("run_date").isNull()
+    written = spark.read.schema("arquivo string, run_date date, lote string").parquet(path)
+    earlier = written.where(same_dates & (F.col("lote") != batch))
+    for run_date, lote in earlier.join(names, "arquivo", "left_semi").select("run_date", "lote").distinct().collect():
+        folder = posixpath.join(path, f"run_date={run_date or NULL_FOLDER}", f"lote={lote}")
+        others = materialize(spark.read.parquet(folder).join(names, "arquivo", "left_anti"))
+        others.write.mode("overwrite").option("partitionOverwriteMode", "static").parquet(folder)
+
+
+def _route(checks: DataFrame, lines: DataFrame, n_files: int, paths: dict[str, str], batch: str) -> None:
     # At most six rows: files per verdict and route.
     summary = {
         (r["verdict"], r["route"]): r["n"]
@@ -84,32 +116,29 @@ def _route(checks: DataFrame, lines: DataFrame, arrivals: DataFrame, n_files: in
         # One row per file of this batch at most, and the batch's file count is known.
         return F.broadcast(df) if n_files <= DEFAULT_MAX_BROADCAST_ROWS else df
 
+    def write(df: DataFrame, output: str) -> None:
+        replace_partitions(df.withColumn("lote", F.lit(batch)), paths[output], OUTPUT_PARTITIONS)
+
     n_rejected = sum(n for (verdict, _), n in summary.items() if verdict != "ok")
     if n_rejected:
         rejected = checks.where(F.col("verdict") != "ok")
         log_rejected(n_rejected, paths["rejected"])
-        replace_partitions(rejected, paths["rejected"], OUTPUT_PARTITIONS)
+        write(rejected, "rejected")
 
     ok = by_file(checks.where(F.col("verdict") == "ok").select("arquivo", "run_date"))
     annotated = rules.annotate(rules.rule_flags(lines.join(ok, "arquivo", "inner")))
     annotated = annotated.select(*PAYMENT_ROWS, "motivo_validacao", "status_validacao", "run_date")
-    replace_partitions(annotated, paths["validated"], OUTPUT_PARTITIONS)
+    write(annotated, "validated")
 
     if summary.get(("ok", "load")):
         loadable = checks.where((F.col("verdict") == "ok") & (rules.route("run_date") == "load"))
-        # Run dates and files of this batch are both partition values of the output: the read prunes to them.
-        load_dates = [r[0] for r in loadable.select("run_date").distinct().collect()]
-        weekday = (
-            annotated.sparkSession.read.parquet(paths["validated"])
-            .where(F.col("run_date").isin(load_dates))
-            .join(by_file(loadable.select("arquivo")), "arquivo", "left_semi")
-        )
-        replace_partitions(
-            rules.payment_records(weekday, keep=("run_date", "arquivo", "linha")), paths["published"], OUTPUT_PARTITIONS
-        )
+        # The batch is a partition value of the output, so only its own folders are read.
+        written = annotated.sparkSession.read.parquet(paths["validated"]).where(F.col("lote") == batch)
+        weekday = written.join(by_file(loadable.select("arquivo")), "arquivo", "left_semi")
+        write(rules.payment_records(weekday, keep=("run_date", "arquivo", "linha")), "published")
     if any(route == "archive" for _, route in summary):
         weekend_files = by_file(checks.where(rules.route("run_date") == "archive").select("arquivo", "run_date"))
-        replace_partitions(lines.join(weekend_files, "arquivo", "inner"), paths["archived"], OUTPUT_PARTITIONS)
+        write(lines.join(weekend_files, "arquivo", "inner"), "archived")
 
 
 def _named(writer, name: str | None):

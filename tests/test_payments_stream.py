@@ -5,7 +5,8 @@ import posixpath
 from pyspark.sql import functions as F
 
 from balcao.plans import payments as plans
-from balcao.streaming.payments import read_validated, start_payment_stream
+from balcao.sources.tables import PAYMENT_ROWS
+from balcao.streaming.payments import NOTICE_SCHEMA, read_validated, start_payment_stream
 from tests.compare import assert_same_rows
 from tests.conftest import data_root
 
@@ -47,6 +48,34 @@ def test_replayed_batch_adds_nothing(spark, scratch):
     assert read_validated(spark, out).count() == first
 
 
+def test_file_that_arrives_again_replaces_its_rows_only(spark, scratch):
+    from balcao.streaming.payments import process_arrivals
+
+    # Made-up payments: two files of a Monday, one of which is sent again, first corrected and then without a column.
+    names = [f"cobranca/entrada/2024-01-22/pagamentos_{i}.csv" for i in range(2)]
+    columns = [c for c in PAYMENT_ROWS if c not in ("arquivo", "linha")]
+    notice = lambda name, header: spark.createDataFrame([(name, None, header, 9)], NOTICE_SCHEMA)
+    line = lambda name, n, paid: (name, n, f"0000000000{n}", "K1", "2024-01-21", None, paid, None)
+    schema = ", ".join(f"{c} {t}" for c, t in PAYMENT_ROWS.items())
+    out = posixpath.join(scratch, "out")
+
+    def written(name):
+        rows = spark.read.parquet(posixpath.join(out, name)).collect()
+        return sorted((r.arquivo[-5], r.linha, float(r.valor_pago)) for r in rows)
+
+    sent = spark.createDataFrame([line(names[0], 1, "1.0"), line(names[0], 2, "2.0"), line(names[1], 1, "3.0")], schema)
+    process_arrivals(notice(names[0], columns).union(notice(names[1], columns)), sent, out)
+    assert written("validated") == [("0", 1, 1.0), ("0", 2, 2.0), ("1", 1, 3.0)]
+
+    corrected = spark.createDataFrame([line(names[0], 1, "5.0")], schema)
+    process_arrivals(notice(names[0], columns), corrected, out)
+    assert written("validated") == written("published") == [("0", 1, 5.0), ("1", 1, 3.0)]
+
+    process_arrivals(notice(names[0], columns[1:]), corrected, out)
+    assert written("validated") == written("published") == [("1", 1, 3.0)]
+    assert [r.arquivo for r in spark.read.parquet(posixpath.join(out, "rejected")).collect()] == names[:1]
+
+
 def test_csv_landing_stream_equals_batch(spark, scratch):
     import os
 
