@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import logging
-from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -40,15 +39,3 @@ def checked_broadcast(dim: DataFrame, max_rows: int = DEFAULT_MAX_BROADCAST_ROWS
     small = rows <= max_rows
     log.info("keyed side has %d rows: %s", rows, "broadcast" if small else "shuffle join")
     return (F.broadcast(dim) if small else dim), small
-
-
-def join_keyed(
-    fact: DataFrame,
-    dim: DataFrame,
-    on: str | Sequence[str],
-    how: str = "left",
-    max_rows: int = DEFAULT_MAX_BROADCAST_ROWS,
-) -> DataFrame:
-    """Join ``fact`` to ``dim`` (one row per key), broadcasting ``dim`` only when its checked size allows."""
-    side, _ = checked_broadcast(dim, max_rows)
-    return fact.join(side, on, how)
