@@ -60,6 +60,21 @@ _ADDRESS = re.compile(
 )
 _ADDRESS_HINT = re.compile(r"[\[({<]\s{0,2}(?:at|@|arroba)\s{0,2}[\])}>]|[\s\])}>](?:dot|punkt|point|punto)[\s\[({<]|[\[({<]\s{0,2}(?:dot|\.|punkt|point|punto)\s{0,2}[\])}>]", re.I)
 _DOTS = re.compile(_DOT, re.I)
+_DIGIT_DOTS = re.compile(rf"(?<=[0-9]){_DOT}(?=[0-9])", re.I)
+
+
+def _quad(part: str, dot: str) -> re.Pattern:
+    return re.compile(rf"(?<![A-Za-z0-9_]){part}(?:{dot}{part}){{3}}(?![A-Za-z0-9_])", re.I)
+
+
+def _digit_run(digit: str) -> str:
+    return rf"(?:(?:{digit})\b(?:[ ,-]{{1,2}}(?:{digit})\b){{0,2}}|[0-9]+)"
+
+
+# IP addresses in disguise, the surest form first: whole numbers; numbers or digit words; digits apart, which need
+# disguised dots, as "1.2 3.4 5.6 7" is a row of numbers.
+_QUADS = (_quad("[0-9]+", rf"(?:\.|{_DOT})"), _quad(_digit_run(_DIGIT), rf"(?:\.|{_DOT})"), _quad(_digit_run(f"{_DIGIT}|[0-9]"), _DOT))
+_QUAD_HINT = re.compile(rf"(?:\.(?:\s{{0,2}}[\])}}>]\s{{0,3}})?|(?:dot|punkt|point|punto)[\s\])}}>]{{1,6}})(?:(?:{_DIGIT})\b|[0-9])", re.I)
 
 
 class Mapped:
@@ -118,21 +133,44 @@ def _fold_homoglyphs(m: Mapped) -> Mapped:
     return m.rewrite([(x.start(), x.end(), new) for x in _FOLDED.finditer(m.text) if (new := HOMOGLYPHS.get(x[0]) or unicodedata.normalize("NFKC", x[0])) != x[0]])
 
 
+def _apart(pattern: re.Pattern, text: str, taken: list[tuple[int, int, str]]) -> list[re.Match]:
+    """Matches of ``pattern`` in what the sorted edits ``taken`` leave of ``text``."""
+    begins, ends = [0, *(e for _, e, _ in taken)], [*(s for s, _, _ in taken), len(text)]
+    return [x for begin, end in zip(begins, ends) for x in pattern.finditer(text, begin, end)]
+
+
+def _quads(text: str) -> list[tuple[int, int, str]]:
+    """Edits that write disguised IP addresses in digits and dots."""
+    edits: list[tuple[int, int, str]] = []
+    if not _QUAD_HINT.search(text):
+        return edits
+    for pattern in _QUADS:
+        found = []
+        for quad in _apart(pattern, text, edits):
+            parts = ("".join(DIGIT_WORDS.get(d.lower(), d) for d in _SPELLED_ONE.findall(part)) for part in _DOTS.sub(".", quad[0]).split("."))
+            found.append((*quad.span(), ".".join(parts)))
+        edits = sorted(edits + found)
+    return edits
+
+
 def _spelled_digits(m: Mapped) -> Mapped:
-    edits = []
-    for run in _SPELLED.finditer(m.text):
+    quads = _quads(m.text)
+    edits = [q for q in quads if m.text[q[0] : q[1]] != q[2]]
+    for run in _apart(_SPELLED, m.text, quads):
         parts = [*_SPELLED_ONE.finditer(m.text, run.start(), run.end())]
         if all(p[0].isdigit() for p in parts):
             continue
         for i, p in enumerate(parts):
             after = parts[i + 1].start() if i + 1 < len(parts) else p.end()
             edits.append((p.start(), after, "+" if p[0].lower() == "plus" else DIGIT_WORDS.get(p[0].lower(), p[0])))
-    return m.rewrite(edits) if edits else m
+    return m.rewrite(sorted(edits)) if edits else m
 
 
 def _at_and_dot(m: Mapped) -> Mapped:
     if not _ADDRESS_HINT.search(m.text):
         return m
+    if between := [(d.start(), d.end(), ".") for d in _DIGIT_DOTS.finditer(m.text)]:
+        m = m.rewrite(between)
     edits = []
     for a in _ADDRESS.finditer(m.text):
         dots = [(d.start(), d.end(), ".") for d in _DOTS.finditer(m.text, a.start(), a.end())]

@@ -91,6 +91,21 @@ def test_masked_texts(text, masked):
     assert pii.mask_text(text) == masked
 
 
+# The addresses are made up for the test.
+@pytest.mark.parametrize(
+    "address",
+    ["192[.]168[.]0[.]1", "192 dot 168 dot 0 dot 1", "192.168(dot)0 [.] 1", "one nine two dot one six eight dot zero dot one", "1 9 2 dot 1 6 8 dot 0 dot 1", "one two seven.0.0.one"],
+)
+def test_disguised_ip_addresses_are_masked(address):
+    assert pii.mask_text(f"port eight zero, {address}, up") == "port eight zero, [IP], up"
+    assert pii.mask_text(f"Rule 1 {address}.") == "Rule 1 [IP]."
+
+
+@pytest.mark.parametrize("text", ["0.1 2.3 4.5 6 7", "300[.]1[.]1[.]1", "one point five, two point five", "3 dot 4 dot 5"])
+def test_other_dotted_numbers_stay(text):
+    assert pii.mask_text(text) == text
+
+
 def test_masked_table(spark):
     docs = documents(spark, [(1, "x a@b.co"), (1, "x a@b.co"), (None, None)])
     out = pii.masked(docs)
