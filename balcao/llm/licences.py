@@ -2,13 +2,17 @@
 
 Licence files and the notices in other files are compared with licence texts by
 the cosine of their TF-IDF term vectors. A file without a notice of its own
-inherits the licence of the nearest directory above it that has a licence file.
+inherits the licence of the nearest directory above it that has a licence file,
+also if that file's licence is unknown. Counts of terms are damped by their
+logarithm; otherwise the articles and prepositions of any two long legal texts
+would make them alike.
 Everything is DataFrame expressions and joins.
 """
 
 from __future__ import annotations
 
 import math
+from pathlib import Path
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -20,6 +24,14 @@ LICENCE_FILE = r"(?i)(^|/)(licen[cs]e|copying|copyright|unlicense)([.-][^/]*)?$"
 # Lines that may be a licence notice.
 NOTICE_LINE = r"(?i)licen[cs]e|copyright|spdx|permission is hereby granted|public domain"
 LEAST_COSINE = 0.6
+UNKNOWN = "unknown"
+
+# Neighbouring comment lines, and the blank or empty comment lines between paragraphs.
+COMMENT_RUN = r"(?m)(?:^[ \t]*+(?:#|//|/\*|\*|--|;|%|<!--|(?i:rem|dnl)\b)[^\n]*+\n?+)++"
+PARAGRAPH_END = r"\n(?:[ \t\r#*/;%-]*+\n)++"
+
+# Whole licence texts, each in a file named by its SPDX identifier.
+TEXTS = Path(__file__).with_name("licence_texts")
 
 # Notices and short licence texts, by SPDX identifier.
 TEMPLATES = [
@@ -59,12 +71,50 @@ TEMPLATES = [
         " are met. Neither the name of the copyright holder nor the names of its contributors may be used to endorse or promote products derived"
         " from this software without specific prior written permission.",
     ),
+    (
+        "Apache-2.0",
+        "Licensed under the Apache License, Version 2.0 (the \"License\"); you may not use this file except in compliance with the License."
+        " You may obtain a copy of the License at http://www.apache.org/licenses/LICENSE-2.0 Unless required by applicable law or agreed to in"
+        " writing, software distributed under the License is distributed on an \"AS IS\" BASIS, WITHOUT WARRANTIES OR CONDITIONS OF ANY KIND,"
+        " either express or implied. See the License for the specific language governing permissions and limitations under the License.",
+    ),
+    (
+        "MPL-2.0",
+        "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0. If a copy of the MPL was not distributed with this"
+        " file, You can obtain one at http://mozilla.org/MPL/2.0/.",
+    ),
+    ("BSD-2-Clause", "Licensed under the BSD 2-Clause License."),
+    ("BSD-3-Clause", "Licensed under the BSD 3-Clause License."),
+    ("ISC", "Licensed under the ISC License."),
 ]
 
+# The notice that the GNU licences ask for, by the name and number they give in it.
+_GNU = (
+    "{0} is free software; you can redistribute it and/or modify it under the terms of the GNU {1} as published by the Free Software Foundation;"
+    " either version {2} of the License, or (at your option) any later version."
+)
+_GNU_END = (
+    " {0} is distributed in the hope that it will be useful, but WITHOUT ANY WARRANTY; without even the implied warranty of MERCHANTABILITY or"
+    " FITNESS FOR A PARTICULAR PURPOSE. See the GNU {1} for more details. You should have received a copy of the GNU {1} along with {0}."
+)
+_GNU_LICENCES = [
+    ("GPL-2.0", "General Public License", "2"), ("GPL-3.0", "General Public License", "3"), ("LGPL-2.0", "Library General Public License", "2"),
+    ("LGPL-2.1", "Lesser General Public License", "2.1"), ("LGPL-3.0", "Lesser General Public License", "3"),
+]
+
+
+def catalogue() -> list[tuple[str, str]]:
+    """(licence, text) of every built-in notice and whole licence text."""
+    whole = [(path.stem, path.read_text(encoding="utf-8")) for path in sorted(TEXTS.glob("*.txt"))]
+    tags = [(name, f"SPDX-License-Identifier: {name}{more}") for name, _ in whole for more in (("", "-only", "-or-later") if "GPL" in name else ("",))]
+    gnu = [(name, text.format("This program", title, version)) for name, title, version in _GNU_LICENCES for text in (_GNU, _GNU + _GNU_END)]
+    gnu += [(name, f"This work is licensed under the GNU {title}, version {version}.") for name, title, version in _GNU_LICENCES]
+    return [*dict.fromkeys(TEMPLATES + whole + tags + gnu)]
+
 
 def templates(spark: SparkSession) -> DataFrame:
     """The built-in licence texts as (licence, text)."""
-    return spark.createDataFrame(TEMPLATES, "licence string, text string")
+    return spark.createDataFrame(catalogue(), "licence string, text string")
 
 
 def _terms(text: str) -> Column:
@@ -74,7 +124,7 @@ def _terms(text: str) -> Column:
 def _weighted(texts: DataFrame, key: list[str], idf: DataFrame, unknown: float) -> DataFrame:
     """(key, term, weight), each text's vector of length 1; terms without an ``idf`` get ``unknown``."""
     counts = texts.select(*key, F.explode(_terms("text")).alias("term")).groupBy(*key, "term").agg(F.count("*").alias("tf"))
-    raw = counts.join(F.broadcast(idf), "term", "left").withColumn("raw", F.col("tf") * F.coalesce("idf", F.lit(unknown)))
+    raw = counts.join(F.broadcast(idf), "term", "left").withColumn("raw", (1 + F.log("tf")) * F.coalesce("idf", F.lit(unknown)))
     norms = raw.groupBy(*key).agg(F.sqrt(F.sum(F.col("raw") * F.col("raw"))).alias("norm"))
     return raw.join(norms, key).select(*key, "term", (F.col("raw") / F.col("norm")).alias("weight"))
 
@@ -90,12 +140,19 @@ def match_licences(passages: DataFrame, known: DataFrame, least: float = LEAST_C
     seen = known.select("template", F.explode(F.array_distinct(_terms("text"))).alias("term")).groupBy("term").agg(F.count("*").alias("df"))
     idf = materialize(seen.select("term", F.log((1 + total) / (1 + F.col("df"))).alias("idf")).withColumn("idf", F.col("idf") + 1))
     unknown = float(math.log(1 + total) + 1)
-    ours = _weighted(passages.select("text").where("text is not null").distinct(), ["text"], idf, unknown)
+    texts = passages.select("text").where("text is not null").distinct().withColumn("passage", F.md5("text"))
+    ours = _weighted(texts, ["passage"], idf, unknown)
     theirs = _weighted(known, ["template", "licence"], idf, unknown).withColumnRenamed("weight", "their_weight")
-    products = ours.join(F.broadcast(theirs), "term").groupBy("text", "template", "licence")
+    products = ours.join(F.broadcast(theirs), "term").groupBy("passage", "template", "licence")
     cosines = products.agg(F.sum(F.col("weight") * F.col("their_weight")).alias("cosine")).where(F.col("cosine") >= least)
-    best = cosines.groupBy("text").agg(F.min(F.struct((-F.round("cosine", 9)).alias("minus"), "licence")).alias("best"))
-    return best.select("text", F.col("best.licence").alias("licence"), (-F.col("best.minus")).alias("cosine"))
+    best = cosines.groupBy("passage").agg(F.min(F.struct((-F.round("cosine", 9)).alias("minus"), "licence")).alias("best"))
+    return texts.join(best, "passage").select("text", F.col("best.licence").alias("licence"), (-F.col("best.minus")).alias("cosine"))
+
+
+def _notices(text: str) -> Column:
+    """Lines, paragraphs and runs of comment lines that may hold a notice; a wrapped notice is whole in one of the latter."""
+    passages = F.concat(F.split(text, "\n"), F.split(text, PARAGRAPH_END), F.regexp_extract_all(text, F.lit(COMMENT_RUN), F.lit(0)))
+    return F.array_distinct(F.filter(passages, lambda p: p.rlike(NOTICE_LINE)))
 
 
 def licences(files: DataFrame, known: DataFrame | None = None) -> DataFrame:
@@ -103,21 +160,25 @@ def licences(files: DataFrame, known: DataFrame | None = None) -> DataFrame:
 
     origin is ``notice`` for the file's own best notice, ``inherited`` for that
     of the nearest licence file above it or beside it, named by stated_in, and
-    ``none`` if there is neither. Null texts state nothing; a null path
-    inherits nothing. Directories are separated by slashes.
+    ``none`` if there is neither. A licence file like none of ``known`` states
+    the licence ``unknown``, without a cosine. Null texts of other files state
+    nothing; a null path inherits nothing. Directories are separated by slashes.
     """
     known = known if known is not None else templates(files.sparkSession)
     is_licence = F.coalesce(F.col("path").rlike(LICENCE_FILE), F.lit(False))
-    # A licence file counts as a whole, in other files every line that may be a notice.
-    lines = F.when(is_licence, F.array("text")).otherwise(F.filter(F.split("text", "\n"), lambda line: line.rlike(NOTICE_LINE)))
+    # A licence file counts as a whole, in other files every passage that may be a notice.
+    lines = F.when(is_licence, F.array("text")).otherwise(_notices("text"))
     stating = files.where(is_licence | F.col("text").rlike(NOTICE_LINE))
     notices = materialize(stating.select("path", F.xxhash64("text").alias("text_hash"), is_licence.alias("is_licence"), F.explode(lines).alias("text")))
     matched = materialize(match_licences(notices, known))
-    stated = notices.join(matched, "text").groupBy("path", "text_hash", "is_licence").agg(F.min(F.struct((-F.col("cosine")).alias("minus"), "licence")).alias("best"))
-    stated = materialize(stated.select("path", "text_hash", "is_licence", "best.licence", (-F.col("best.minus")).alias("cosine")))
+    found = F.when(F.col("licence").isNotNull(), F.struct((-F.col("cosine")).alias("minus"), "licence"))
+    stated = notices.join(matched, "text", "left").where("is_licence or licence is not null").groupBy("path", "text_hash", "is_licence").agg(F.min(found).alias("best"))
+    stated = materialize(stated.select("path", "text_hash", "is_licence", F.coalesce("best.licence", F.lit(UNKNOWN)).alias("licence"), (-F.col("best.minus")).alias("cosine")))
 
     parent = lambda path: F.regexp_replace(path, "/?[^/]*$", "")
-    by_directory = stated.where("is_licence").groupBy(parent(F.col("path")).alias("directory")).agg(F.min(F.struct("path", "licence", "cosine")).alias("above"))
+    by_directory = stated.where("is_licence").groupBy(parent(F.col("path")).alias("directory")).agg(
+        F.min(F.struct((F.col("licence") == UNKNOWN).alias("unknown"), "path", "licence", "cosine")).alias("above")
+    )
     directories = files.where("path is not null").select(parent(F.col("path")).alias("of")).distinct()
     parts = F.split("of", "/")
     ancestors = directories.select("of", F.explode(F.sequence(F.lit(0), F.size(parts))).alias("depth")).select(
@@ -131,7 +192,7 @@ def licences(files: DataFrame, known: DataFrame | None = None) -> DataFrame:
     return joined.select(
         "path",
         F.coalesce("own.licence", "above.licence").alias("licence"),
-        F.coalesce("own.cosine", "above.cosine").alias("cosine"),
+        F.when(F.col("own").isNotNull(), F.col("own.cosine")).otherwise(F.col("above.cosine")).alias("cosine"),
         F.when(F.col("own").isNotNull(), "notice").when(F.col("above").isNotNull(), "inherited").otherwise("none").alias("origin"),
         F.when(F.col("own").isNotNull(), F.col("path")).otherwise(F.col("above.path")).alias("stated_in"),
     )

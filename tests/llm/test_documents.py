@@ -1,6 +1,7 @@
 """Document operators against brute force, with odd rows. All texts, addresses and numbers are made up for the tests."""
 
 import random
+import textwrap
 
 import numpy as np
 import pytest
@@ -182,3 +183,18 @@ def test_licences_are_stated_or_inherited(spark):
         "a/b/c/y.py": ("GPL-3.0", "inherited", "a/b/COPYING"), "a/b/z.py": ("Apache-2.0", "notice", "a/b/z.py"),
         "q/n.py": (None, "none", None), None: (None, "none", None), "top.py": (None, "none", None),
     }
+
+
+def test_whole_licence_texts_and_wrapped_notices(spark):
+    whole = {name: (licences.TEXTS / f"{name}.txt").read_text(encoding="utf-8") for name in ("Apache-2.0", "GPL-2.0", "GPL-3.0", "LGPL-2.1", "MPL-2.0", "BSD-2-Clause", "MIT")}
+    rows = [(f"{name}/LICENSE", f"Copyright (c) 2020 A. Person\n\n{text}") for name, text in whole.items()]
+    wrapped = textwrap.wrap("Copyright (c) 2020 A. Person " + whole["MIT"].removeprefix("MIT License"), 76)
+    rows += [("x/hash.py", "\n".join(f"# {line}" for line in wrapped) + "\nimport os\n"), ("x/star.c", "/*\n" + "\n".join(f" * {line}" for line in wrapped) + "\n */\nint x;\n")]
+    # The terms of this licence are made up for the test.
+    rows += [("MIT/own/LICENSE", "All rights reserved. Nobody may copy, read or run these files without a written contract."), ("MIT/own/a/b.py", "code"), ("MIT/c.py", "code")]
+    found = {r.path: (r.licence, r.origin, r.stated_in) for r in licences.licences(spark.createDataFrame(rows, "path string, text string")).collect()}
+    assert found == {f"{name}/LICENSE": (name, "notice", f"{name}/LICENSE") for name in whole} | {
+        "x/hash.py": ("MIT", "notice", "x/hash.py"), "x/star.c": ("MIT", "notice", "x/star.c"),
+        "MIT/own/LICENSE": ("unknown", "notice", "MIT/own/LICENSE"), "MIT/own/a/b.py": ("unknown", "inherited", "MIT/own/LICENSE"),
+        "MIT/c.py": ("MIT", "inherited", "MIT/LICENSE"),
+    }
