@@ -1,9 +1,12 @@
 """Document operators against brute force, with odd rows. All texts, addresses and numbers are made up for the tests."""
 
+import gzip
 import random
 import textwrap
+import zlib
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -171,6 +174,49 @@ def test_warc_records(spark):
     assert warc.record_bytes(text.asDict()).startswith(b"WARC/1.1\r\nWARC-Type: conversion\r\n")
 
 
+def _chunked(body):
+    return b"5;note=x\r\n" + body[:5] + b"\r\n" + b"%X\r\n" % len(body[5:]) + body[5:] + b"\r\n0\r\n\r\n"
+
+
+def _packed(body, codec):
+    out = pa.BufferOutputStream()
+    with pa.CompressedOutputStream(out, codec) as stream:
+        stream.write(body)
+    return out.getvalue().to_pybytes()
+
+
+_HTML = "<title>T</title><p>caf\u00e9 one<p>two".encode()
+
+
+@pytest.mark.parametrize(
+    ("headers", "body", "payload"),
+    [
+        ("Content-Encoding: gzip", gzip.compress(_HTML, mtime=0), gzip.compress(_HTML, mtime=0)),
+        ("Content-Encoding: GZIP", gzip.compress(_HTML[:9]) + gzip.compress(_HTML[9:]), None),
+        ("Content-Encoding: gzip", _HTML, _HTML),
+        ("Content-Encoding: deflate", zlib.compress(_HTML), None),
+        ("Content-Encoding: deflate", zlib.compress(_HTML)[2:-4], None),
+        ("Content-Encoding: br", _packed(_HTML, "brotli"), None),
+        ("Content-Encoding: zstd", _packed(_HTML, "zstd"), None),
+        ("Transfer-Encoding: chunked", _chunked(_HTML), _HTML),
+        ("Transfer-Encoding: chunked", _HTML, _HTML),
+        ("Transfer-Encoding: chunked\r\nContent-Encoding: gzip", _chunked(gzip.compress(_HTML, mtime=0)), gzip.compress(_HTML, mtime=0)),
+    ],
+)
+def test_encoded_responses_give_their_text(headers, body, payload):
+    made = warc.derivatives("<urn:uuid:1>", f"HTTP/1.1 200 OK\r\nContent-Type: Text/HTML\r\n{headers}\r\n\r\n".encode() + body)
+    assert [(r[0], r[3].decode()) for r in made[1:]] == [("conversion", "T\ncaf\u00e9 one\ntwo")]
+    assert payload is None or made[1][5] == warc.digest(payload)
+
+
+def test_written_records_keep_digest_and_headers_of_their_source():
+    names = ("warc_type", "record_id", "content_type", "block", "block_digest", "source_payload_digest", "source_headers")
+    made = warc.derivatives("<urn:uuid:1>", b"HTTP/1.1 200 OK\r\nContent-Type: text/plain\r\n\r\nhello")[1]
+    record = dict(zip(names, made)) | {"refers_to": "<urn:uuid:1>", "target_uri": None, "warc_date": None}
+    head = warc.record_bytes(record).partition(b"\r\n\r\n")[0].decode().split("\r\n")
+    assert f"WARC-Refers-To-Payload-Digest: {warc.digest(b'hello')}" in head and "WARC-Refers-To-HTTP-Header: content-type: text/plain" in head
+
+
 def test_licences_are_stated_or_inherited(spark):
     mit = licences.TEMPLATES[3][1]
     rows = [
