@@ -151,10 +151,12 @@ def run_payments(
        into ``archived/run_date=…``; they are never loaded.
 
     Every output is replaced for the run dates of this run and no others, also
-    where a run date has no rows any more. With ``jdbc``, weekday run dates that
-    weren't published before are also appended to that table; a database append
-    is at-least-once per Spark task, and later corrections of a run date reach
-    the Parquet table alone.
+    where a run date has no rows any more. With ``jdbc``, published files that
+    weren't sent before are also appended to that table. Files are recorded in
+    ``sent`` once their append has succeeded, so a late file of a run date and
+    the files of a failed append go with the next run. A database append is
+    at-least-once per Spark task, and later corrections of a file reach the
+    Parquet table alone.
     """
     paths = PaymentRun(
         validated=posixpath.join(out_dir, "validated"),
@@ -204,8 +206,6 @@ def run_payments(
     )
 
     if summary.get(("ok", "load")):
-        # Run dates that an earlier run published have been sent to the database then.
-        sent = set() if jdbc is None else {r[0] for r in _read_dates(spark, paths.published, ("run_date",)).distinct().collect()}
         loadable = checks.where((F.col("verdict") == "ok") & (rules.route("run_date") == "load"))
         # Distinct run dates of this run: a calendar-bounded list that prunes the partitions read.
         load_dates = [r[0] for r in loadable.select("run_date").distinct().collect()]
@@ -215,10 +215,8 @@ def run_payments(
             .join(by_file(loadable.select("arquivo")), "arquivo", "left_semi")
         )
         replace_partitions(rules.payment_records(weekday, keep=("run_date", "arquivo", "linha")), paths.published, ("run_date",))
-        unsent = [d for d in load_dates if d not in sent]
-        if jdbc is not None and unsent:
-            loaded = spark.read.parquet(paths.published).where(F.col("run_date").isin(unsent))
-            append_jdbc(loaded.select(*rules.PAYMENT_COLUMNS), jdbc.url, jdbc.table, jdbc.properties)
+        if jdbc is not None:
+            send_unsent(spark, paths.published, posixpath.join(out_dir, "sent"), load_dates, jdbc)
 
     if any(route == "archive" for _, route in summary):
         weekend_files = by_file(checks.where(rules.route("run_date") == "archive").select("arquivo", "run_date"))
@@ -226,6 +224,17 @@ def run_payments(
     return paths
 
 
+def send_unsent(spark: SparkSession, published: str, record: str, run_dates: list, jdbc: JdbcTarget) -> None:
+    """Append the published payments of ``run_dates`` from files that aren't in the table ``record``, then add these files to it."""
+    files = _read_dates(spark, published, ("run_date", "arquivo")).where(F.col("run_date").isin(run_dates)).select("arquivo").distinct()
+    unsent = materialize(files.join(_read_dates(spark, record, ("arquivo",)), "arquivo", "left_anti"))
+    if unsent.isEmpty():
+        return
+    loaded = spark.read.parquet(published).where(F.col("run_date").isin(run_dates)).join(unsent, "arquivo", "left_semi")
+    append_jdbc(loaded.select(*rules.PAYMENT_COLUMNS), jdbc.url, jdbc.table, jdbc.properties)
+    unsent.write.mode("append").parquet(record)
+
+
 def clear_unfilled_dates(checks: DataFrame, paths: PaymentRun) -> None:
     """Empty the run dates of each output that earlier runs filled and this one has no rows for."""
     usable, route = F.col("verdict") == "ok", rules.route("run_date")

@@ -47,6 +47,30 @@ def test_database_gets_each_run_date_once(spark, scratch, monkeypatch):
     assert sent == [(list(rules.PAYMENT_COLUMNS), 1)]
 
 
+def test_late_files_and_failed_appends_reach_the_database(spark, scratch, monkeypatch):
+    late, sent, broken = WEEKDAY.replace("a.csv", "b.csv"), [], [True]
+
+    def append(df, url, table, properties):
+        if broken:
+            raise ConnectionError(broken.pop())
+        sent.append(sorted(r.valor_pago for r in df.collect()))
+
+    monkeypatch.setattr(payments, "append_jdbc", append)
+    target = payments.JdbcTarget("jdbc:none")  # nothing connects to it: the call is recorded above
+
+    def load(*names):
+        files = payment_files_frame(spark, [{"arquivo": p, "colunas": COLUMNS} for p in names])
+        rows = payment_rows_frame(spark, [line(p, amount="20.0" if p == late else "10.0") for p in names])
+        payments.run_payments(spark, rows, files, scratch, jdbc=target)
+
+    with pytest.raises(ConnectionError):
+        load(WEEKDAY)
+    load(WEEKDAY)
+    load(WEEKDAY, late)
+    load(WEEKDAY, late)
+    assert sent == [[10.0], [20.0]]
+
+
 def test_line_breaks_after_dates_and_amounts_are_invalid(spark):
     row = spark.range(1).select(rules.parse_amount(F.lit("10.0\n")).alias("a"), rules.parse_payment_date(F.lit("2024-01-24\n")).alias("d")).first()
     assert (row.a, row.d) == (None, None)
