@@ -13,18 +13,28 @@ from pyspark.sql.pandas.types import to_arrow_type
 SLICE = 500
 
 
+def free_name(df: DataFrame, name: str) -> str:
+    """``name`` with as many underscores before it as make it differ from every column of ``df``, in any case."""
+    taken = {c.lower() for c in df.columns}
+    while name.lower() in taken:
+        name = "_" + name
+    return name
+
+
 def derive(df: DataFrame, source: str, columns: str, start: Callable[[], Callable], binary: bool = False) -> DataFrame:
     """``df`` with ``columns`` (a DDL string) computed from each value of column ``source``.
 
     ``start`` runs once a task and returns the function of one value (text, or
     its UTF-8 bytes if ``binary``; null comes as None) that gives the tuple of
-    new values. Columns of ``df`` with a new column's name are replaced.
+    new values. Columns of ``df`` with a new column's name, in whatever case,
+    are replaced; all others stay as they are.
     """
     added = T.StructType.fromDDL(columns)
-    kept = [c for c in df.columns if c not in added.names]
+    replaced = {name.lower() for name in added.names}
+    kept = [c for c in df.columns if c.lower() not in replaced]
     types = [to_arrow_type(f.dataType) for f in added]
-    work = df if source in kept else df.withColumn("_source", df[source])
-    read = source if source in kept else "_source"
+    read = source if source in kept else free_name(df, "_source")
+    work = df if source in kept else df.withColumn(read, df[source])
 
     def batches(parts: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         apply = start()

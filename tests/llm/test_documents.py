@@ -116,6 +116,12 @@ def test_masked_table(spark):
     assert out.columns == docs.columns and sorted(str(r.text) for r in out.collect()) == ["None", "x [EMAIL]", "x [EMAIL]"]
 
 
+def test_masked_table_keeps_other_columns(spark):
+    docs = spark.createDataFrame([(1, "x a@b.co", "note", "z")], "doc_id long, text string, _source string, Fingerprint string")
+    assert pii.masked(docs).collect() == [(1, "x [EMAIL]", "note", "z")]
+    assert simhash.fingerprints(docs).columns == ["doc_id", "text", "_source", "fingerprint"]
+
+
 def test_toxicity_on_held_out_rows(spark):
     rng = random.Random(4)
     rows = [(i, prose(rng, 60) + (" you grumbold " if i % 4 == 0 else " ") + prose(rng, 9), int(i % 4 == 0)) for i in range(400)]
