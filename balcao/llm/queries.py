@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from balcao.llm import bpe, code_search, decontamination, packing, pii, repeated_text, simhash, toxicity
+from balcao.llm import alignment, bpe, code_search, decontamination, packing, pii, repeated_text, shingle_join, simhash, toxicity
 from balcao.sources.tables import read_table
 
 # A document with this toxicity or more is called toxic.
@@ -79,3 +79,15 @@ def repeated_text_removal(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Per document, how much of it is repeated anywhere else, and a digest of what remains."""
     kept = repeated_text.without_repeated(read_table(spark, sf_dir, "documents"))
     return kept.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def similar_document_groups(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Every document's number of shingles and the smallest id among the documents it is linked to by similar sets of them."""
+    return shingle_join.similar_documents(read_table(spark, sf_dir, "documents"))
+
+
+def token_alignment(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Per document, how the tokens of the byte-level and of the piece vocabulary line up."""
+    docs = read_table(spark, sf_dir, "documents").select("doc_id", "text")
+    found = alignment.score_links(docs, bpe.tokenizer_path(), alignment.piece_path())
+    return found.select("doc_id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", "groups_sha256")
