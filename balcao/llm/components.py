@@ -2,13 +2,20 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from balcao.operators.joins import materialize
 
 
+# Edges whose components a task finds in memory.
+TASK_EDGES = 1_000_000
+
+
 def merge_labels(labels: np.ndarray, a: np.ndarray, b: np.ndarray) -> np.ndarray:
     """``labels`` (one node index each) after joining the components of nodes ``a[i]`` and ``b[i]``.
 
@@ -48,3 +55,24 @@ def connected_components(edges: DataFrame) -> DataFrame:
         before = now
     roots = edges.select(F.col("b").alias("node")).distinct()
     return edges.select(F.col("a").alias("node"), F.col("b").alias("root")).unionByName(roots.select("node", F.col("node").alias("root")))
+
+
+def _stars(parts: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """(node, root) for the components that a task's edges (a, b) form on their own."""
+    ends = [np.stack([p.column("a").to_numpy(), p.column("b").to_numpy()]) for p in parts if p.num_rows]
+    if ends:
+        nodes, at = np.unique(np.concatenate(ends, axis=1), return_inverse=True)
+        a, b = at.reshape(2, -1)
+        yield pa.RecordBatch.from_pydict({"node": nodes, "root": nodes[merge_labels(np.arange(len(nodes)), a, b)]})
+
+
+def merged_components(edges: DataFrame) -> DataFrame:
+    """``connected_components`` of ``edges`` (a, b: long), after tasks have merged ``TASK_EDGES`` of them each.
+
+    Whatever paths the edges of one task form become stars, so few rounds are
+    left for the rest, and none if one task is enough.
+    """
+    edges = materialize(edges)
+    tasks = -(-edges.count() // TASK_EDGES)
+    stars = edges.repartition(max(tasks, 1)).mapInArrow(_stars, "node long, root long")
+    return stars if tasks <= 1 else connected_components(stars.select(F.col("node").alias("a"), F.col("root").alias("b")))

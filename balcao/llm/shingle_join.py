@@ -14,10 +14,11 @@ the rarest first, these prefixes hardly meet by chance. The steps:
    can't reach the limit are dropped.
 4. What remains is verified on the whole sets, once per pair.
 
-Large groups of similar texts don't cost all their pairs: a first round joins
-each prefix shingle's documents in a chain, a second one all pairs that the
-first round's links leave in different components. No link between two
-components is lost.
+Large groups of similar texts don't cost all their pairs: of the documents with
+the same prefix shingle, a first round joins all with a few hubs, those with the
+fewest rarer shingles, as the text that others were made from has. A second
+round joins all pairs that the first one's links leave in different components.
+No link between two components is lost.
 """
 
 from __future__ import annotations
@@ -31,7 +32,7 @@ from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
 from balcao.llm.batches import derive
-from balcao.llm.components import connected_components
+from balcao.llm.components import merged_components
 from balcao.llm.rolling import Hashes
 from balcao.operators.joins import materialize
 
@@ -40,6 +41,8 @@ PERCENT = 85
 
 # A prefix shingle's documents that a task compares at once; longer lists are dealt out in blocks.
 BLOCK = 2000
+# Documents of a block that the first round joins with all others in it.
+HUBS = 3
 # Kinds into which hashes divide the shingles after a shared one, to bound how many more can be shared.
 KINDS = 8
 # Pairs whose bounds a task computes at once.
@@ -61,7 +64,8 @@ def shingle_hashes(text: bytes | None, words: int = SHINGLE_WORDS) -> np.ndarray
     if not len(edges):
         return np.zeros(0, np.uint64)
     each = Hashes(data)(edges[::2], edges[1::2])
-    return np.unique(Hashes(each).every(min(words, len(each))))
+    hashes = np.sort(Hashes(each).every(min(words, len(each))))
+    return hashes[np.append(True, hashes[1:] != hashes[:-1])]
 
 
 def _signed(h: int) -> int:
@@ -73,12 +77,10 @@ def _spare(percent: int) -> Column:
     return F.floor(F.col("n_shingles") * (100 - percent) / 100)
 
 
-def _possible_classes(sets: DataFrame, percent: int) -> DataFrame:
-    """(set_hash, n_shingles, doc_id) of the classes that may have partners, judged by a quarter of the shingles."""
-    posts = sets.select("set_hash", F.explode("quarter").alias("shingle"))
+def _with_partners(classes: DataFrame, posts: DataFrame, percent: int) -> DataFrame:
+    """Those ``classes`` that don't have too many shingles of their own among ``posts`` (set_hash, shingle)."""
     owners = posts.groupBy("shingle").agg(F.min("set_hash").alias("set_hash"), F.max("set_hash").alias("other"))
     alone = owners.where("set_hash = other").groupBy("set_hash").agg(F.count("*").alias("alone"))
-    classes = sets.groupBy("set_hash").agg(F.first("n_shingles").alias("n_shingles"), F.min("doc_id").alias("doc_id"))
     return classes.join(alone, "set_hash", "left").where(F.coalesce("alone", F.lit(0)) <= _spare(percent)).drop("alone")
 
 
@@ -95,11 +97,11 @@ def _common_shingles(docs: DataFrame, classes: DataFrame, words: int, percent: i
 
     whole = derive(texts, "text", "set_hash long, n_shingles long, shingles array<long>", start, binary=True)
     whole = materialize(whole.join(classes.select("set_hash"), "set_hash", "left_semi").select("set_hash", "n_shingles", "shingles"))
-    posts = whole.select("set_hash", "n_shingles", F.explode("shingles").alias("shingle"))
-    counts = posts.groupBy("shingle").agg(F.count("*").alias("n"), F.min("set_hash").alias("a"), F.max("set_hash").alias("b"))
-    shared = posts.join(counts.where("a < b").select("shingle", "n"), "shingle")
+    posts = lambda sets: sets.select("set_hash", "n_shingles", F.explode("shingles").alias("shingle"))
+    left = materialize(_with_partners(whole, posts(whole), percent))
+    counts = posts(left).groupBy("shingle").agg(F.count("*").alias("n")).where("n > 1")
     # A document's own shingles are a bounded group, and equal sets that come twice add nothing to it.
-    ranked = shared.groupBy("set_hash", "n_shingles").agg(F.sort_array(F.collect_set(F.struct("n", "shingle"))).alias("ranked"))
+    ranked = posts(left).join(counts, "shingle").groupBy("set_hash", "n_shingles").agg(F.sort_array(F.collect_set(F.struct("n", "shingle"))).alias("ranked"))
     common = ranked.select("set_hash", "n_shingles", F.col("ranked.shingle").alias("common"))
     return materialize(common.where(F.col("n_shingles") - F.size("common") <= _spare(percent)))
 
@@ -123,11 +125,11 @@ def _prefixes(common: DataFrame, percent: int) -> DataFrame:
     return derive(sets, "set", f"posts array<{_POST}>", lambda: posts).select("set_hash", "n_shingles", F.inline("posts"))
 
 
-def _candidates(parts: Iterator[pa.RecordBatch], chain: bool, percent: int) -> Iterator[pa.RecordBatch]:
+def _candidates(parts: Iterator[pa.RecordBatch], hubs: bool, percent: int) -> Iterator[pa.RecordBatch]:
     """Pairs (a, b) that share a prefix shingle and may share enough; rows come sorted by cell.
 
-    In a ``chain`` each row meets the next one of its cell, otherwise all that
-    follow in other components.
+    With ``hubs`` the first rows of a cell meet all others, otherwise all rows
+    those of other components.
     """
     names = ["cell", "component", "set_hash", "n_shingles", "place"]
 
@@ -145,9 +147,9 @@ def _candidates(parts: Iterator[pa.RecordBatch], chain: bool, percent: int) -> I
     def met(v: dict) -> Iterator[pa.RecordBatch]:
         rows = np.arange(len(v["cell"]))
         end = np.searchsorted(v["cell"], v["cell"], "right")
-        if chain:
+        if hubs:
             first = rows + 1
-            end = np.minimum(end, first + 1)
+            end = np.where(rows < np.searchsorted(v["cell"], v["cell"]) + HUBS, end, first)
         else:
             new = np.flatnonzero((v["cell"][1:] != v["cell"][:-1]) | (v["component"][1:] != v["component"][:-1])) + 1
             first = np.append(new, len(rows))[np.searchsorted(new, rows, "right")]
@@ -175,19 +177,19 @@ def _candidates(parts: Iterator[pa.RecordBatch], chain: bool, percent: int) -> I
         yield from met(held)
 
 
-def _links(posts: DataFrame, common: DataFrame, chain: bool, percent: int) -> DataFrame:
+def _links(posts: DataFrame, common: DataFrame, hubs: bool, percent: int) -> DataFrame:
     """Verified links (a, b) among the classes whose prefixes meet in ``posts``."""
     lists = posts.groupBy("shingle").agg(F.ceil(F.count("*") / BLOCK).alias("blocks"), F.min("component").alias("low"), F.max("component").alias("high"))
     mixed = lists.where("low < high").select("shingle", "blocks")
     dealt = posts.join(mixed, "shingle").withColumn("own", F.pmod(F.xxhash64("set_hash"), "blocks"))
-    if chain:
+    if hubs:
         placed = dealt.withColumn("cell", F.xxhash64("shingle", "own"))
     else:  # each row of a list of several blocks meets those of every block in a cell of their own
         cells = dealt.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
         placed = cells.withColumn("cell", F.xxhash64("shingle", F.least("own", "other"), F.greatest("own", "other")))
     rows = placed.select("cell", "component", "set_hash", "n_shingles", "place", "rest").repartition("cell")
-    rows = rows.sortWithinPartitions("cell", "n_shingles" if chain else "component", "set_hash")
-    pairs = rows.mapInArrow(lambda parts: _candidates(parts, chain, percent), "a long, b long").distinct()
+    rows = rows.sortWithinPartitions("cell", "place" if hubs else "component", "set_hash")
+    pairs = rows.mapInArrow(lambda parts: _candidates(parts, hubs, percent), "a long, b long").distinct()
     side = lambda name: common.select(F.col("set_hash").alias(name), F.col("n_shingles").alias(f"n_{name}"), F.col("common").alias(f"set_{name}"))
     both = pairs.join(side("a"), "a").join(side("b"), "b").withColumn("shared", F.size(F.array_intersect("set_a", "set_b")))
     return both.where(f"100 * shared >= {percent} * (n_a + n_b - shared)").select("a", "b")
@@ -214,17 +216,18 @@ def similar_documents(docs: DataFrame, words: int = SHINGLE_WORDS, percent: int
     docs = docs.select("doc_id", "text")
     sets = materialize(derive(docs, "text", "n_shingles long, set_hash long, quarter array<long>", start, binary=True).drop("text"))
     linkable = sets.where("set_hash is not null and doc_id is not null")
-    common = _common_shingles(docs, materialize(_possible_classes(linkable, percent)), words, percent)
+    classes = linkable.groupBy("set_hash").agg(F.first("n_shingles").alias("n_shingles"), F.min("doc_id").alias("doc_id"))
+    quarters = linkable.select("set_hash", F.explode("quarter").alias("shingle"))
+    common = _common_shingles(docs, materialize(_with_partners(classes, quarters, percent)), words, percent)
     posts = materialize(_prefixes(common, percent))
 
-    chained = _links(posts.withColumn("component", F.col("set_hash")), common, True, percent)
-    first = materialize(connected_components(chained))
+    near_hubs = _links(posts.withColumn("component", F.col("set_hash")), common, True, percent)
+    first = materialize(merged_components(near_hubs))
     placed = posts.join(first.withColumnRenamed("node", "set_hash"), "set_hash", "left").withColumn("component", F.coalesce("root", "set_hash"))
     across = _links(placed, common, False, percent)
-    roots = connected_components(across.unionByName(first.select(F.col("node").alias("a"), F.col("root").alias("b"))))
+    roots = merged_components(across.unionByName(first.select(F.col("node").alias("a"), F.col("root").alias("b"))))
 
-    classes = linkable.groupBy("set_hash").agg(F.min("doc_id").alias("first_id"))
-    rooted = classes.join(roots.withColumnRenamed("node", "set_hash"), "set_hash", "left").withColumn("root", F.coalesce("root", "set_hash"))
+    rooted = classes.select("set_hash", F.col("doc_id").alias("first_id")).join(roots.withColumnRenamed("node", "set_hash"), "set_hash", "left").withColumn("root", F.coalesce("root", "set_hash"))
     smallest = rooted.groupBy("root").agg(F.min("first_id").alias("smallest"))
     named = rooted.join(smallest, "root").select("set_hash", "smallest")
     component = F.when(F.col("doc_id").isNotNull(), F.coalesce("smallest", "doc_id"))
