@@ -3,8 +3,9 @@
 One edit leaves one half of a word whole and moves it by one place at most. So
 the shorter word of a pair (either, if they are equally long) contributes two
 disjoint chunks, its halves; the longer one contributes the grams of the same
-lengths at every place to which an edit can move them. Words whose chunk and
-gram agree are compared in full.
+lengths at every place to which an edit can move them. Where chunk and gram
+agree, the words' other parts must be one edit apart. They then also have their
+first or their last character in common, which is checked first.
 """
 
 from __future__ import annotations
@@ -32,32 +33,36 @@ def words(docs: DataFrame) -> DataFrame:
     return runs.withColumn("word", F.translate("word", _UPPER, _LOWER))
 
 
-def _key(shorter: Column, half: int, shift: Column, gram: Column) -> Column:
-    return F.struct(shorter.alias("length"), F.lit(half).alias("half"), shift.alias("shift"), gram.alias("gram"))
+def _part(shorter: Column, half: int, shift: Column, gram: Column, rest: Column) -> Column:
+    """A chunk or gram with what it must share to meet another, and the other part of its word."""
+    key = F.struct(shorter.alias("length"), F.lit(half).alias("half"), shift.alias("shift"), gram.alias("gram"))
+    return F.struct(key.alias("key"), rest.alias("rest"), F.ascii(rest).alias("first"), F.ascii(F.right(rest, F.lit(1))).alias("last"))
 
 
 def near_words(vocabulary: DataFrame) -> DataFrame:
-    """Pairs (a, n_a, b, n_b) of the distinct words of ``vocabulary`` (word, n) that are one edit apart, each pair once."""
-    length, word = F.length("word"), F.col("word")
+    """Pairs (a, n_a, b, n_b) of the distinct words of ``vocabulary`` (word, n) that are one edit apart, each pair once.
+
+    Words need four characters at least, for halves of more than one.
+    """
+    length, word, zero, one = F.length("word"), F.col("word"), F.lit(0), F.lit(1)
     part = lambda start, size: F.substring(word, start + 1, size)
-    cut = F.floor(length / 2).cast("int")
-    zero, one = F.lit(0), F.lit(1)
-    # The first half stays in place if the edit comes after it; the second moves by one if a character comes in before it.
-    chunks = F.array(
-        *(_key(length, 1, grown, part(zero, cut)) for grown in (zero, one)), *(_key(length, 2, grown, part(cut, length - cut)) for grown in (zero, one))
+    chunks, grams = [], []
+    for grown in (zero, one):  # by how many characters the other word is longer
+        cut = F.floor(length / 2).cast("int")
+        halves = part(zero, cut), part(cut, length)
+        chunks += [_part(length, 1, grown, *halves), _part(length, 2, grown, *halves[::-1])]
+        # The first half stays in place if the edit comes after it; the second moves by one if a character comes in before it.
+        cut = F.floor((length - grown) / 2).cast("int")
+        grams += [_part(length - grown, 1, grown, part(zero, cut), part(cut, length)), _part(length - grown, 2, grown, part(cut + grown, length), part(zero, cut + grown))]
+    side = lambda name, parts: vocabulary.select(F.col("word").alias(name), F.col("n").alias(f"n_{name}"), F.inline(F.array(*parts))).withColumnsRenamed(
+        {c: f"{c}_{name}" for c in ("rest", "first", "last")}
     )
-    grams = []
-    for grown in (zero, one):  # by how many characters this word is longer than the other
-        other = length - grown
-        middle = F.floor(other / 2).cast("int")
-        grams += [_key(other, 1, grown, part(zero, middle)), _key(other, 2, grown, part(middle + grown, other - middle))]
-    longer = vocabulary.select(F.col("word").alias("b"), F.col("n").alias("n_b"), F.explode(F.array(*grams)).alias("key"))
-    shorter = vocabulary.select(F.col("word").alias("a"), F.col("n").alias("n_a"), F.explode(chunks).alias("key"))
+    shorter, longer = side("a", chunks), side("b", grams)
     lists = longer.groupBy("key").agg(F.ceil(F.count("*") / BLOCK).alias("blocks"))
     met = shorter.join(lists, "key").withColumn("block", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))).drop("blocks")
     dealt = longer.join(lists, "key").withColumn("block", F.pmod(F.xxhash64("b"), "blocks")).drop("blocks")
     in_order = (F.col("key.shift") == 1) | (F.col("a") < F.col("b"))
-    pairs = met.join(dealt, ["key", "block"]).where(in_order & (F.levenshtein("a", "b", 1) == 1))
+    pairs = met.join(dealt, ["key", "block"]).where("first_a = first_b or last_a = last_b").where(in_order & (F.levenshtein("rest_a", "rest_b", 1) == 1))
     return pairs.select("a", "n_a", "b", "n_b").distinct()
 
 
@@ -85,6 +90,8 @@ def variants(occurrences: DataFrame, min_length: int = MIN_LENGTH, min_count: in
     times as often as the word, else null; root is where the forms' forms lead,
     the word itself if it has none. Null words are skipped; other columns are ignored.
     """
+    if min_length < 4:
+        raise ValueError("min_length must be 4 or more")
     counted = occurrences.where(F.length("word") >= min_length).groupBy("word").agg(F.count("*").alias("n"))
     vocabulary = materialize(counted.where(F.col("n") >= min_count))
     pairs = materialize(near_words(vocabulary))
