@@ -8,11 +8,14 @@ its path, never the arrival day and never today's date.
 :func:`run_payments` is the daily job. It processes any set of run dates in
 one distributed pass: per-file rules never look across files, so many days
 can share one job, and every output is partitioned by run date and replaced
-date by date, which makes re-runs and backfills idempotent.
+date by date, which makes re-runs and backfills idempotent. The table ``files``
+records which file stands in the outputs in which form, so that files can also
+be added, corrected and withdrawn one by one: see :func:`sync_inbox`.
 """
 
 from __future__ import annotations
 
+import datetime as dt
 import logging
 import posixpath
 from collections.abc import Iterable
@@ -20,7 +23,6 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
-from pyspark.errors import AnalysisException
 
 from balcao.functions.dates import path_date
 from balcao.functions.numeric import money_total, round_half_away
@@ -28,7 +30,7 @@ from balcao.operators import payments as rules
 from balcao.operators.joins import DEFAULT_MAX_BROADCAST_ROWS, checked_broadcast, materialize
 from balcao.session import fresh_path
 from balcao.sources.payment_csv import ingest_payment_csv, list_files
-from balcao.sources.sinks import CSV_OPTIONS, append_jdbc, clear_partitions, replace_partitions
+from balcao.sources.sinks import CSV_OPTIONS, append_jdbc, clear_partitions, path_exists, replace_partitions
 from balcao.sources.tables import PAYMENT_ROWS, read_table
 
 log = logging.getLogger(__name__)
@@ -119,10 +121,16 @@ class PaymentRun:
     published: str
     archived: str
     rejected: str
+    files: str
     counts: dict
     annotated_csv: str | None = None
 
 
+def run_outputs(out_dir: str) -> PaymentRun:
+    """The outputs of the payment job under ``out_dir``."""
+    return PaymentRun(*(posixpath.join(out_dir, name) for name in ("validated", "published", "archived", "rejected", "files")), counts={})
+
+
 @dataclass
 class JdbcTarget:
     """A database table that weekday payments are appended to, in addition to the Parquet table."""
@@ -139,6 +147,8 @@ def run_payments(
     out_dir: str,
     run_dates: Iterable[str] | None = None,
     jdbc: JdbcTarget | None = None,
+    keep_others: bool = False,
+    withdrawn: DataFrame | None = None,
 ) -> PaymentRun:
     """The daily payment job for ``run_dates`` (all dates in ``files`` when None).
 
@@ -148,46 +158,52 @@ def run_payments(
     3. Monday-to-Friday run dates: load the five business columns of every line
        into ``published/run_date=…``;
     4. Saturday and Sunday run dates: archive the raw lines, checked or not,
-       into ``archived/run_date=…``; they are never loaded.
-
-    Every output is replaced for the run dates of this run and no others, also
-    where a run date has no rows any more. With ``jdbc``, published files that
-    weren't sent before are also appended to that table. Files are recorded in
-    ``sent`` once their append has succeeded, so a late file of a run date and
-    the files of a failed append go with the next run. A database append is
-    at-least-once per Spark task, and later corrections of a file reach the
-    Parquet table alone.
+       into ``archived/run_date=…``; they are never loaded;
+    5. record the files in ``files/run_date=…``.
+
+    ``files`` lists all files of its run dates: every output is replaced for
+    these dates, and for ``run_dates``, even where no file or no row is left.
+    With ``keep_others`` it lists new and corrected files only. Then the rows of
+    the dates' other files stay, wherever those files are by now, but for those
+    that ``withdrawn`` (arquivo) names.
+
+    With ``jdbc``, published files that weren't sent before are also appended to
+    that table. Files are recorded in ``sent`` once their append has succeeded,
+    so a late file of a run date and the files of a failed append go with the
+    next run. A database append is at-least-once per Spark task, and later
+    corrections of a file reach the Parquet table alone.
     """
-    paths = PaymentRun(
-        validated=posixpath.join(out_dir, "validated"),
-        published=posixpath.join(out_dir, "published"),
-        archived=posixpath.join(out_dir, "archived"),
-        rejected=posixpath.join(out_dir, "rejected"),
-        counts={},
-    )
+    run = run_outputs(out_dir)
     checks = checked_files(files, rows, run_dates)
-    # At most six rows: files per verdict and route, read from the kept verdicts.
-    summary = {
-        (r["verdict"], r["route"]): r["n"]
-        for r in checks.groupBy("verdict", rules.route("run_date").alias("route")).agg(F.count(F.lit(1)).alias("n")).collect()
-    }
-    n_files = sum(summary.values())
+    if withdrawn is None:
+        withdrawn = checks.select("arquivo").limit(0)
+    touched = checks.select("run_date").unionByName(withdrawn.select(path_date("arquivo").alias("run_date"))).distinct()
+    dates = {r[0] for r in touched.collect()} - {None} | {dt.date.fromisoformat(d) for d in _dates(run_dates) or ()}  # a calendar's days at most
+
+    stamped = checks.join(files.select("arquivo", "recebido_em", "tamanho_bytes"), "arquivo").select(*FILE_TYPES)
+    others = standing_files(spark, run.files).where(F.col("run_date").isin([*dates]) if keep_others else F.lit(False))
+    others = materialize(others.join(checks.select("arquivo").unionByName(withdrawn.select("arquivo")), "arquivo", "left_anti"))
+    standing = materialize(stamped.unionByName(others))
+    small = standing.count() <= DEFAULT_MAX_BROADCAST_ROWS
 
     def by_file(df: DataFrame) -> DataFrame:
         # One row per file at most, and the file count is known.
-        return F.broadcast(df) if n_files <= DEFAULT_MAX_BROADCAST_ROWS else df
+        return F.broadcast(df) if small else df
+
+    def with_others(new: DataFrame, path: str, raw_text: bool = False) -> DataFrame:
+        """``new`` rows and the stored ones of the dates' other files."""
+        stored = _read_dates(spark, path, new.columns, raw_text).where(F.col("run_date").isin([*dates]))
+        return new.unionByName(stored.join(by_file(others.select("arquivo")), "arquivo", "left_semi").select(*new.columns)) if keep_others else new
 
-    n_rejected = sum(n for (verdict, _), n in summary.items() if verdict != "ok")
+    usable, route = F.col("verdict") == "ok", rules.route("run_date")
+    n_rejected = checks.where(~usable).count()
     if n_rejected:
-        rejected = checks.where(F.col("verdict") != "ok")
-        replace_partitions(rejected, paths.rejected, ("run_date",))
-        log_rejected(n_rejected, paths.rejected)
-    clear_unfilled_dates(checks, paths)
+        log_rejected(n_rejected, run.rejected)
+    replace_partitions(standing.where(~usable).select(*checks.columns), run.rejected, ("run_date",))
 
-    ok = by_file(checks.where(F.col("verdict") == "ok").select("arquivo", "run_date"))
     observation = Observation("payment_validation")
     annotated = (
-        rules.annotate(rules.rule_flags(rows.join(ok, "arquivo", "inner")))
+        rules.annotate(rules.rule_flags(rows.join(by_file(checks.where(usable).select("arquivo", "run_date")), "arquivo", "inner")))
         .select(*ANNOTATED_COLUMNS, "run_date")
         .observe(
             observation,
@@ -196,32 +212,64 @@ def run_payments(
             F.count(F.lit(1)).alias("total"),
         )
     )
-    replace_partitions(annotated, paths.validated, ("run_date",))
-    paths.counts = dict(observation.get)
-    log.info(
-        "%s line(s) valid of %s in total (%s pending)",
-        paths.counts.get("validos"),
-        paths.counts.get("total"),
-        paths.counts.get("pendentes"),
-    )
+    replace_partitions(with_others(annotated, run.validated), run.validated, ("run_date",))
+    run.counts = dict(observation.get)
+    log.info("%s line(s) valid of %s in total (%s pending)", *(run.counts.get(c) for c in ("validos", "total", "pendentes")))
+
+    filled = filled_dates(standing)
+    for output in ("validated", "archived", "rejected"):
+        clear_partitions(spark, getattr(run, output), "run_date", dates - filled[output])
+    if filled["published"]:
+        weekday = _read_dates(spark, run.validated, (*ANNOTATED_COLUMNS, "run_date")).where(F.col("run_date").isin([*filled["published"]]))
+        replace_partitions(rules.payment_records(weekday, keep=("run_date", "arquivo", "linha")), run.published, ("run_date",))
+    clear_partitions(spark, run.published, "run_date", dates - filled["published"])
+    if filled["archived"]:
+        new = rows.join(by_file(checks.where(route == "archive").select("arquivo", "run_date")), "arquivo", "inner")
+        archive_raw(with_others(new.select(*ARCHIVE_COLUMNS), run.archived, raw_text=True), run.archived)
+
+    # Last, so that a run that fails before counts as not done.
+    replace_partitions(standing, run.files, ("run_date",))
+    clear_partitions(spark, run.files, "run_date", dates - filled["files"])
+    if filled["published"] and jdbc is not None:
+        send_unsent(spark, run.published, posixpath.join(out_dir, "sent"), [*filled["published"]], jdbc)
+    return run
 
-    if summary.get(("ok", "load")):
-        loadable = checks.where((F.col("verdict") == "ok") & (rules.route("run_date") == "load"))
-        # Distinct run dates of this run: a calendar-bounded list that prunes the partitions read.
-        load_dates = [r[0] for r in loadable.select("run_date").distinct().collect()]
-        weekday = (
-            spark.read.parquet(paths.validated)
-            .where(F.col("run_date").isin(load_dates))
-            .join(by_file(loadable.select("arquivo")), "arquivo", "left_semi")
-        )
-        replace_partitions(rules.payment_records(weekday, keep=("run_date", "arquivo", "linha")), paths.published, ("run_date",))
-        if jdbc is not None:
-            send_unsent(spark, paths.published, posixpath.join(out_dir, "sent"), load_dates, jdbc)
 
-    if any(route == "archive" for _, route in summary):
-        weekend_files = by_file(checks.where(rules.route("run_date") == "archive").select("arquivo", "run_date"))
-        archive_raw(rows, weekend_files, paths.archived)
-    return paths
+def sync_inbox(spark: SparkSession, rows: DataFrame, files: DataFrame, out_dir: str, jdbc: JdbcTarget | None = None) -> PaymentRun:
+    """Bring the payment outputs in line with the inbox, of which ``files`` is the complete listing.
+
+    Files that are new, or whose arrival time or size differs from the form that
+    stands in the outputs, are run; those that are gone are taken out of every
+    output. Only the run dates of such files are written, and nothing is if the
+    inbox hasn't changed. The outputs equal those of one run over all files.
+    """
+    stored = standing_files(spark, posixpath.join(out_dir, "files"))
+    same = [files[c].eqNullSafe(stored[c]) for c in ("arquivo", "recebido_em", "tamanho_bytes")]
+    changed = materialize(files.join(stored, same, "left_anti"))
+    gone = materialize(stored.join(files, "arquivo", "left_anti").select("arquivo"))
+    if changed.isEmpty() and gone.isEmpty():
+        return run_outputs(out_dir)
+    names, _ = checked_broadcast(changed.select("arquivo"))
+    return run_payments(spark, rows.join(names, "arquivo", "left_semi"), changed, out_dir, jdbc=jdbc, keep_others=True, withdrawn=gone)
+
+
+def standing_files(spark: SparkSession, path: str) -> DataFrame:
+    """The record of the files whose rows stand in the outputs; empty before the first run."""
+    schema = ", ".join(f"{c} {t}" for c, t in FILE_TYPES.items())
+    return spark.read.schema(schema).parquet(path).select(*FILE_TYPES) if path_exists(spark, path) else spark.createDataFrame([], schema)
+
+
+def filled_dates(standing: DataFrame) -> dict[str, set]:
+    """For each output the run dates that it has rows for, given its files."""
+    usable, route = F.col("verdict") == "ok", rules.route("run_date")
+    found = standing.where("run_date is not null").groupBy("run_date").agg(  # a row for each day of the calendar at most
+        F.lit(True).alias("files"),
+        F.bool_or(usable).alias("validated"),
+        F.bool_or(usable & (route == "load")).alias("published"),
+        F.bool_or((F.col("n_lines") > 0) & (route == "archive")).alias("archived"),
+        F.bool_or(~usable).alias("rejected"),
+    ).collect()
+    return {output: {d["run_date"] for d in found if d[output]} for output in ("files", "validated", "published", "archived", "rejected")}
 
 
 def send_unsent(spark: SparkSession, published: str, record: str, run_dates: list, jdbc: JdbcTarget) -> None:
@@ -235,29 +283,26 @@ def send_unsent(spark: SparkSession, published: str, record: str, run_dates: lis
     unsent.write.mode("append").parquet(record)
 
 
-def clear_unfilled_dates(checks: DataFrame, paths: PaymentRun) -> None:
-    """Empty the run dates of each output that earlier runs filled and this one has no rows for."""
-    usable, route = F.col("verdict") == "ok", rules.route("run_date")
-    dates = checks.where("run_date is not null").groupBy("run_date").agg(  # a row for each day of the calendar at most
-        F.bool_or(usable).alias("validated"),
-        F.bool_or(usable & (route == "load")).alias("published"),
-        F.bool_or((F.col("n_lines") > 0) & (route == "archive")).alias("archived"),
-        F.bool_or(~usable).alias("rejected"),
-    ).collect()
-    for output in ("validated", "published", "archived", "rejected"):
-        clear_partitions(checks.sparkSession, getattr(paths, output), "run_date", [d["run_date"] for d in dates if not d[output]])
-
-
-def archive_raw(rows: DataFrame, weekend_files: DataFrame, root: str) -> str:
-    """Write the raw lines of ``weekend_files`` (``arquivo``, ``run_date``) as received, one folder per run date.
+def archive_raw(lines: DataFrame, root: str) -> str:
+    """Write raw ``lines`` with their ``run_date`` as received, one folder per run date.
 
     Nothing is parsed or annotated; a re-run of a date replaces that date's
     folder and two weekend days never overwrite each other.
     """
-    raw = rows.join(weekend_files, "arquivo", "inner").select(*ARCHIVE_COLUMNS)
-    return replace_partitions(raw, root, ("run_date",))
+    return replace_partitions(lines.select(*ARCHIVE_COLUMNS), root, ("run_date",))
 
 
+# The record of processed files: what was received, and what the checks found.
+FILE_TYPES = {
+    "arquivo": "string",
+    "recebido_em": "timestamp_ntz",
+    "tamanho_bytes": "bigint",
+    "n_lines": "bigint",
+    "missing_columns": "array<string>",
+    "verdict": "string",
+    "run_date": "date",
+}
+
 # Types of the written outputs, used to read a run that wrote no rows to an output.
 OUTPUT_TYPES = {
     "run_date": "date",
@@ -280,22 +325,28 @@ def run_payment_csv(
     out_dir: str,
     run_dates: Iterable[str] | None = None,
     jdbc: JdbcTarget | None = None,
+    withdrawn: Iterable[str] = (),
 ) -> PaymentRun:
     """The daily job straight from payment CSV files (a path, folder, glob or list of them).
 
-    All files beside the given ones are read, too: a file that arrives late
-    joins its run date's earlier files and doesn't replace them. The annotated
-    lines are also written as headed CSV under ``annotated_csv/run_date=…``.
+    All files beside the given ones with the same extension are read, too, as
+    they are now. The rows of a run date's other files stay, whatever folder or
+    extension those have and wherever they are by now; ``withdrawn`` names files
+    whose rows are to go. The annotated lines are also written as headed CSV
+    under ``annotated_csv/run_date=…``.
     """
-    given = list_files(spark, [paths] if isinstance(paths, str) else paths)
+    given, withdrawn = list_files(spark, [paths] if isinstance(paths, str) else paths), list(withdrawn)
     beside = F.regexp_replace("arquivo", r"[^/]+?(\.[^./]*)?$", "*$1")  # a pattern for each run date's folder
     patterns = [r[0] for r in given.select(beside).distinct().collect()]
     if not patterns:
         raise FileNotFoundError(f"no payment files at {paths}")
     rows, files = ingest_payment_csv(spark, patterns)
-    run = run_payments(spark, rows, files, out_dir, run_dates, jdbc)
+    files = materialize(files.join(spark.createDataFrame([(f,) for f in withdrawn], "arquivo string"), "arquivo", "left_anti"))
+    gone = spark.createDataFrame([(f,) for f in withdrawn], "arquivo string")
+    run = run_payments(spark, rows, files, out_dir, run_dates, jdbc, keep_others=True, withdrawn=gone)
 
-    dates = {r[0] for r in files.select(path_date("arquivo")).distinct().collect()} - {None}
+    named = files.select("arquivo").unionByName(gone).select(path_date("arquivo")).distinct()
+    dates = {r[0] for r in named.collect()} - {None}
     if run_dates is not None:
         dates = {d for d in dates if str(d) in _dates(run_dates)}
     annotated = materialize(_read_dates(spark, run.validated, (*ANNOTATED_COLUMNS, "run_date")).where(F.col("run_date").isin([*dates])))
@@ -306,6 +357,11 @@ def run_payment_csv(
     return run
 
 
+def read_annotated(spark: SparkSession, path: str) -> DataFrame:
+    """The annotated lines that runs have written to ``path``, with their run dates."""
+    return _read_dates(spark, path, ("run_date", *ANNOTATED_COLUMNS))
+
+
 def read_annotated_csv(spark: SparkSession, path: str) -> DataFrame:
     """The annotated lines read back from the CSV files at ``path``; empty text is null but for the reasons."""
     columns = (*ANNOTATED_COLUMNS, "run_date")
@@ -322,10 +378,9 @@ def _read_dates(spark: SparkSession, path: str, columns: Iterable[str], raw_text
     if raw_text:
         types.update(PAYMENT_ROWS)
     schema = ", ".join(f"`{c}` {types[c]}" for c in columns)
-    try:
-        return spark.read.schema(schema).parquet(path).select(*columns)
-    except AnalysisException:
+    if not path_exists(spark, path):
         return spark.createDataFrame([], schema)
+    return spark.read.schema(schema).parquet(path).select(*columns)
 
 
 # --------------------------------------------------------------- queries
@@ -433,7 +488,7 @@ def payments_archive(spark: SparkSession, source_dir: str) -> DataFrame:
     files = payment_files(spark, source_dir).select("arquivo", path_date("arquivo").alias("run_date"))
     weekend, _ = checked_broadcast(files.where(rules.route("run_date") == "archive"))
     path = posixpath.join(fresh_path(spark, "payments"), "archived")
-    archive_raw(payment_rows(spark, source_dir), weekend, path)
+    archive_raw(payment_rows(spark, source_dir).join(weekend, "arquivo"), path)
     return _read_dates(spark, path, ARCHIVE_COLUMNS, raw_text=True)
 
 

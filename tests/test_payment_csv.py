@@ -107,3 +107,19 @@ def test_csv_job_keeps_earlier_files_and_clears_rejected_dates(spark, scratch):
     for name in ("a.csv", "b.csv"):  # both arrive again without lines
         write(scratch, "2024-01-25", name, header)
     assert lines(plans.run_payment_csv(spark, late, out)) == []
+
+
+def test_csv_job_keeps_rows_of_files_elsewhere_until_they_are_withdrawn(spark, scratch):
+    text = lambda contract: f"cpf_cliente,id_contrato,data_pagamento,data_vencimento,valor_pago\n01234567890,{contract},2024-01-24,2024-02-01,10.00\n"
+    out, date = os.path.join(scratch, "out"), "2024-01-25"
+    found = lambda run: sorted(r["id_contrato"] for r in plans.read_annotated_csv(spark, run.annotated_csv).collect())
+    first = write(os.path.join(scratch, "one"), date, "a.csv", text("A"))
+    plans.run_payment_csv(spark, first, out)
+    other = write(os.path.join(scratch, "two"), date, "b.csv", text("B"))
+    assert found(plans.run_payment_csv(spark, other, out)) == ["A", "B"]
+    os.rename(other, os.path.join(scratch, "done.csv"))  # moved away after its run
+    run = plans.run_payment_csv(spark, write(os.path.join(scratch, "two"), date, "c.txt", text("C")), out)
+    assert found(run) == ["A", "B", "C"] and spark.read.parquet(run.published).count() == 3
+    names = {r.id_contrato: r.arquivo for r in spark.read.parquet(run.validated).collect()}
+    again = plans.run_payment_csv(spark, first, out, withdrawn=[names["B"]])
+    assert found(again) == ["A", "C"] and spark.read.parquet(run.published).count() == 2

@@ -38,6 +38,47 @@ def test_rejected_and_repaired_files_and_empty_archive_dates(spark, scratch):
     assert [count(spark, p) for p in (done.validated, done.published, done.archived, done.rejected)] == [2, 1, 1, 0]
 
 
+def stored(spark, path):
+    return sorted((r.arquivo, r.linha) for r in spark.read.parquet(path).collect())
+
+
+def test_requested_dates_without_files_are_cleared(spark, scratch):
+    done = run(spark, scratch, [line(WEEKDAY), line(WEEKEND)])
+    none = payment_files_frame(spark, [])
+    payments.run_payments(spark, payment_rows_frame(spark, []), none, scratch, run_dates=["2024-01-25"])
+    assert stored(spark, done.validated) == [(WEEKEND, 1)] and stored(spark, done.archived) == [(WEEKEND, 1)]
+    assert count(spark, done.published) == 0 and [r.arquivo for r in spark.read.parquet(done.files).collect()] == [WEEKEND]
+
+
+def inbox(spark, *listed):
+    """Files and lines of an inbox: (path, hour of arrival, number of lines) each."""
+    files = [{"arquivo": p, "colunas": COLUMNS, "recebido_em": dt.datetime(2024, 1, 28, hour), "tamanho_bytes": 100 * n} for p, hour, n in listed]
+    return payment_rows_frame(spark, [line(p, i + 1) for p, _, n in listed for i in range(n)]), payment_files_frame(spark, files)
+
+
+def test_inbox_with_late_corrected_and_withdrawn_files(spark, scratch):
+    late, archive = "other/2024-01-25/b.txt", WEEKEND.replace("a.csv", "b.csv")
+    sync = lambda *listed: payments.sync_inbox(spark, *inbox(spark, *listed), scratch)
+    done = sync((WEEKDAY, 1, 3), (WEEKEND, 1, 2))
+    sync((WEEKDAY, 1, 3), (WEEKEND, 1, 2), (late, 5, 1), (archive, 5, 1))
+    assert stored(spark, done.published) == [(WEEKDAY, 1), (WEEKDAY, 2), (WEEKDAY, 3), (late, 1)]
+    assert stored(spark, done.archived) == [(WEEKEND, 1), (WEEKEND, 2), (archive, 1)]
+    sync((WEEKDAY, 6, 2), (WEEKEND, 1, 2), (late, 5, 1), (archive, 6, 0))  # one corrected, one now without lines
+    assert stored(spark, done.published) == [(WEEKDAY, 1), (WEEKDAY, 2), (late, 1)]
+    assert stored(spark, done.archived) == [(WEEKEND, 1), (WEEKEND, 2)]
+    assert [r.arquivo for r in spark.read.parquet(done.rejected).collect()] == [archive]
+    sync((late, 5, 1), (archive, 6, 0))  # two withdrawn
+    assert stored(spark, done.validated) == stored(spark, done.published) == [(late, 1)]
+    assert count(spark, done.archived) == 0 and count(spark, done.rejected) == 1
+
+
+def test_an_unchanged_inbox_writes_nothing(spark, scratch):
+    done = payments.sync_inbox(spark, *inbox(spark, (WEEKDAY, 1, 2)), scratch)
+    before = {r[0] for r in spark.read.parquet(done.validated).select("_metadata.file_path").collect()}
+    payments.sync_inbox(spark, *inbox(spark, (WEEKDAY, 1, 2)), scratch)
+    assert {r[0] for r in spark.read.parquet(done.validated).select("_metadata.file_path").collect()} == before
+
+
 def test_database_gets_each_run_date_once(spark, scratch, monkeypatch):
     sent = []
     monkeypatch.setattr(payments, "append_jdbc", lambda df, url, table, properties: sent.append((df.columns, df.count())))
