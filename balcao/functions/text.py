@@ -2,7 +2,10 @@
 
 from __future__ import annotations
 
+import sys
+import unicodedata
 from collections.abc import Iterable, Mapping
+from functools import cache
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -45,3 +48,19 @@ def leader_title(col: Column | str, words: Iterable[str] = ("Manager", "Chief"))
 
 def _escape(word: str) -> str:
     return "".join("\\" + ch if not ch.isalnum() else ch for ch in word)
+
+
+@cache
+def _accented() -> tuple[str, str]:
+    """All characters that are a letter with accents, and these letters."""
+    found = {}
+    for c in map(chr, range(0xC0, sys.maxunicode + 1)):
+        base, *marks = unicodedata.normalize("NFD", c)
+        if marks and all(map(unicodedata.combining, marks)):
+            found[c] = base
+    return "".join(found), "".join(found.values())
+
+
+def plain_letters(col: Column | str) -> Column:
+    """Text in lower case without accents, whether these are part of a character or follow it."""
+    return F.lower(F.regexp_replace(F.translate(col, *_accented()), r"\p{M}+", ""))

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from balcao.functions.numeric import money_sum, ratio, round_half_away
+from balcao.functions.text import plain_letters
 from balcao.operators.joins import materialize
 
 # Columns whose values are labels that exact filters compare.
@@ -39,9 +40,10 @@ def products_bought_together(lines: DataFrame) -> DataFrame:
     baskets = materialize(orders.groupBy("produtos").agg(F.count("*").alias("pedidos")))
     total = float(baskets.agg(F.sum("pedidos")).first()[0] or 0)
 
-    later = lambda i: F.slice("produtos", i + 2, F.size("produtos"))
-    pairs = F.flatten(F.transform("produtos", lambda a, i: F.transform(later(i), lambda b: F.struct(a.alias("produto_a"), b.alias("produto_b")))))
-    together = baskets.select("pedidos", F.inline(pairs)).groupBy("produto_a", "produto_b").agg(F.sum("pedidos").alias("pedidos_juntos"))
+    # One row for each product with those after it, then one for each pair: a large basket's pairs never meet in one row.
+    firsts = baskets.select("pedidos", "produtos", F.posexplode("produtos").alias("i", "produto_a"))
+    later = F.slice("produtos", F.col("i") + 2, F.size("produtos"))
+    together = firsts.select("pedidos", "produto_a", F.explode(later).alias("produto_b")).groupBy("produto_a", "produto_b").agg(F.sum("pedidos").alias("pedidos_juntos"))
     each = materialize(baskets.select("pedidos", F.explode("produtos").alias("produto")).groupBy("produto").agg(F.sum("pedidos").alias("n")))
     named = lambda side: each.select(F.col("produto").alias(f"produto_{side}"), F.col("n").alias(f"pedidos_{side}"))
     lift = F.col("pedidos_juntos") * F.lit(total) / (F.col("pedidos_a").cast("double") * F.col("pedidos_b"))
@@ -59,7 +61,7 @@ def label_variants(lines: DataFrame, columns: tuple[str, ...] = LABEL_COLUMNS) -
     counted = lines.groupBy(*columns).agg(F.count("*").alias("linhas"), revenue.alias("receita"))
     values = counted.unpivot(["linhas", "receita"], list(columns), "coluna", "valor").where("valor is not null")
     values = values.groupBy("coluna", "valor").agg(F.sum("linhas").alias("linhas"), F.sum("receita").alias("receita"))
-    label = F.collate(F.btrim("valor", F.lit(" \t\r\n")), "UNICODE_CI_AI")
+    label = plain_letters(F.btrim("valor", F.lit(" \t\r\n")))
     by_lines = Window.partitionBy("coluna", "_label").orderBy(F.desc("linhas"), "valor")
     main = values.withColumn("_label", label).withColumn("valor_principal", F.first("valor").over(by_lines))
     return main.where("valor <> valor_principal").select("coluna", "valor", "valor_principal", "linhas", round_half_away("receita", 2).alias("receita"))

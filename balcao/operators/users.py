@@ -255,11 +255,9 @@ def latest_documents(docs: DataFrame) -> DataFrame:
     return chosen.select(*[F.col(f"_doc.{f}").alias(f) for f in USER_FIELDS])
 
 
-def user_versions(pages: DataFrame) -> DataFrame:
-    """Every version of each user over all fetches of ``pages``, with the time it was valid.
+def user_sightings(pages: DataFrame) -> DataFrame:
+    """Every document with an id on ``pages``, as ``user`` (the columns of the users table), and when and where it was listed.
 
-    valid_to is null for the current version. Of a user's documents in one
-    fetch, that from the largest page offset, then the last in its page, counts.
     A body without a readable ``users`` array fails the job.
     """
     unreadable = F.raise_error(F.concat(F.lit("unreadable page at offset "), F.col("page_offset").cast("string")))
@@ -267,11 +265,33 @@ def user_versions(pages: DataFrame) -> DataFrame:
     read = pages.select("page_offset", "fetched_at", F.size(listed).alias("n"), "body").where("n > 0")
     items = F.from_json("body", T.StructType([T.StructField("users", T.ArrayType(USER_TYPE))])).getField("users")
     docs = read.select("page_offset", "fetched_at", F.posexplode(items).alias("position", "doc")).where("doc.id is not null")
-    values = F.struct(*(F.col(f"doc.{path}").alias(name) for name, path in USERS_COLUMNS.items()))
-    seen = docs.groupBy("doc.id", "fetched_at").agg(F.max_by(values, F.struct("page_offset", "position")).alias("user"))
+    return docs.select(F.struct(*(F.col(f"doc.{path}").alias(name) for name, path in USERS_COLUMNS.items())).alias("user"), F.struct("fetched_at", "page_offset", "position").alias("seen"))
+
+
+def versions(sightings: DataFrame) -> DataFrame:
+    """Each user's versions in ``sightings``, with the time each was valid and all its sightings (``seen``).
+
+    valid_to is null for the current version. Of a user's documents in one
+    fetch, that from the largest page offset, then the last in its page, counts.
+    """
+    latest = sightings.groupBy("user.id", "seen.fetched_at").agg(F.max_by("user", "seen").alias("user"), F.max("seen").alias("seen"))
     by_time = Window.partitionBy("id").orderBy("fetched_at")
-    changed = seen.withColumn("before", F.lag("user").over(by_time)).where("not (user <=> before)")
-    return changed.select("user.*", F.col("fetched_at").alias("valid_from"), F.lead("fetched_at").over(by_time).alias("valid_to"))
+    new = latest.withColumn("new", (~F.col("user").eqNullSafe(F.lag("user").over(by_time))).cast("int"))
+    spans = new.withColumn("version", F.sum("new").over(by_time)).groupBy("id", "version").agg(
+        F.min_by("user", "seen").alias("user"), F.min("fetched_at").alias("valid_from"), F.sort_array(F.collect_list("seen")).alias("seen")
+    )
+    until = F.lead("valid_from").over(Window.partitionBy("id").orderBy("valid_from"))
+    return spans.select("user.*", "valid_from", until.alias("valid_to"), "seen")
+
+
+def user_versions(pages: DataFrame) -> DataFrame:
+    """Every version of each user over all fetches of ``pages``, with the time it was valid; see ``versions``."""
+    return versions(user_sightings(pages)).drop("seen")
+
+
+def stored_sightings(history: DataFrame) -> DataFrame:
+    """The sightings that a table of ``versions`` was made from."""
+    return history.select(F.struct(*USERS_COLUMNS).alias("user"), F.explode("seen").alias("seen"))
 
 
 def flatten(docs: DataFrame, columns: dict[str, str]) -> DataFrame:

@@ -28,7 +28,7 @@ from balcao.operators.sales import (
     unparseable_dates,
 )
 from balcao.operators.joins import materialize
-from balcao.session import fresh_path
+from balcao.session import shared_path
 from balcao.sources.csv import read_csv
 from balcao.sources.sinks import replace_table
 from balcao.sources.tables import SALE_RECORDS, read_table
@@ -131,13 +131,13 @@ def load_sales_from_csv(spark: SparkSession, export_path: str, targets_path: str
 
 
 def sales_load(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Load the cleaned sales table into a new place in the shared folder and return it; earlier loads stay readable."""
-    return load_sales(spark, source_dir, fresh_path(spark, "tables", "vendas"))
+    """Replace the cleaned sales table in the shared folder, where other jobs find it, and return it."""
+    return load_sales(spark, source_dir, shared_path(spark, "tables", "vendas"))
 
 
 def targets_load(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Load the targets table into a new place in the shared folder and return it; earlier loads stay readable."""
-    return load_targets(spark, source_dir, fresh_path(spark, "tables", "metas"))
+    """Replace the targets table in the shared folder, where other jobs find it, and return it."""
+    return load_targets(spark, source_dir, shared_path(spark, "tables", "metas"))
 
 
 # ------------------------------------------------------------- indicators
@@ -390,6 +390,6 @@ def sales_indicator_report(spark: SparkSession, source_dir: str) -> DataFrame:
     """Load sales and targets, compute all thirteen indicators from the loaded tables and publish the report."""
     sales = sales_load(spark, source_dir)
     target_rows = targets_load(spark, source_dir)
-    report_path = fresh_path(spark, "tables", "relatorio_indicadores")
+    report_path = shared_path(spark, "tables", "relatorio_indicadores")
     replace_table(indicator_report(sales, target_rows), report_path)
     return spark.read.parquet(report_path)

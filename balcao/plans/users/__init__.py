@@ -15,9 +15,9 @@ from pyspark.sql import functions as F
 
 from balcao.operators import users as user_ops
 from balcao.operators.joins import materialize
-from balcao.session import fresh_path
+from balcao.session import fresh_path, shared_path
 from balcao.sources.paged_api import read_paged
-from balcao.sources.sinks import replace_table
+from balcao.sources.sinks import path_exists, replace_table
 from balcao.sources.tables import read_table
 
 log = logging.getLogger(__name__)
@@ -100,6 +100,26 @@ def load_users_from_api(spark: SparkSession, url: str, out_dir: str, page_size:
     return load_users(pages, out_dir)
 
 
+def listing_answers(spark: SparkSession, url: str, page_size: int = 30) -> DataFrame:
+    """Every answer of the users API, with the total it reports and the ids of its users in order."""
+    pages = read_paged(spark, url, page_size=page_size)
+    read = pages.withColumn("page", F.from_json("body", "users array<struct<id: bigint>>, total bigint"))
+    return read.select("page_offset", "page_limit", "page.total", F.size("page.users").alias("n_users"), F.col("page.users.id").alias("user_ids"), "body")
+
+
+def load_history(pages: DataFrame, path: str) -> DataFrame:
+    """Add the fetches in ``pages`` to the history of users at ``path`` and return it.
+
+    The table keeps when and where each version was seen. So pages may come in
+    any order, and those that are loaded again change nothing.
+    """
+    spark, sightings = pages.sparkSession, user_ops.user_sightings(pages)
+    if path_exists(spark, path):
+        sightings = sightings.unionByName(user_ops.stored_sightings(spark.read.parquet(path)))
+    replace_table(user_ops.versions(sightings), path)
+    return spark.read.parquet(path).drop("seen")
+
+
 def read_user_tables(spark: SparkSession, paths: dict[str, str]) -> dict[str, DataFrame]:
     return {name: spark.read.parquet(paths[name]).select(*user_ops.TABLE_COLUMNS[name]) for name in user_ops.TABLE_COLUMNS}
 
@@ -127,18 +147,20 @@ def user_page_bodies(spark: SparkSession, source_dir: str) -> DataFrame:
     return user_ops.page_bodies(_kept(spark, source_dir))
 
 
+def load_quarantine(kept: DataFrame, path: str) -> DataFrame:
+    """Replace the table at ``path`` with the documents of the ``kept`` pages that lack an id or a name; return it."""
+    replace_table(user_ops.incomplete_documents(kept), path)
+    return kept.sparkSession.read.parquet(path)
+
+
 def user_quarantine(spark: SparkSession, source_dir: str) -> DataFrame:
     """Write the documents that lack an id or a name as a table and return it."""
-    path = fresh_path(spark, "user_quarantine")
-    replace_table(user_ops.incomplete_documents(_kept(spark, source_dir)), path)
-    return spark.read.parquet(path)
+    return load_quarantine(_kept(spark, source_dir), shared_path(spark, "tables", "quarentena_usuarios"))
 
 
 def users_history(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Write every version of each user, with the time it was valid, as a table and return it."""
-    path = fresh_path(spark, "users_history")
-    replace_table(user_ops.user_versions(user_pages(spark, source_dir)), path)
-    return spark.read.parquet(path)
+    """Write every version of each user in the stored fetches, with the time it was valid, as a table and return it."""
+    return load_history(user_pages(spark, source_dir), fresh_path(spark, "users_history"))
 
 
 def user_documents(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -214,12 +236,12 @@ def young_premium_share(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def users_load(spark: SparkSession, source_dir: str) -> DataFrame:
     """Load the four user tables into the shared folder and return the users table."""
-    paths = load_users(user_pages(spark, source_dir), fresh_path(spark, "tables", "usuarios"))
+    paths = load_users(user_pages(spark, source_dir), shared_path(spark, "tables", "usuarios"))
     return spark.read.parquet(paths["users"]).select(*user_ops.USERS_COLUMNS)
 
 
 def user_indicators(spark: SparkSession, source_dir: str) -> DataFrame:
     """Load the user tables, then replace the indicator table from them and return it."""
-    paths = load_users(user_pages(spark, source_dir), fresh_path(spark, "tables", "usuarios"))
+    paths = load_users(user_pages(spark, source_dir), shared_path(spark, "tables", "usuarios"))
     tables = read_user_tables(spark, paths)
-    return load_indicators(spark, tables, fresh_path(spark, "tables", "indicadores"))
+    return load_indicators(spark, tables, shared_path(spark, "tables", "indicadores"))

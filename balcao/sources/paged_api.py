@@ -9,6 +9,9 @@ The API answers ``limit``/``skip`` requests with a body such as
 3. executors fetch their ranges and yield one row per page:
    ``page_offset, page_limit, fetched_at, body`` — the ``user_pages`` shape.
 
+Every answer must be a JSON object with a list of items and a total; any other
+fails the task, so a broken page never passes for an empty one.
+
 The request rate is bounded by ``max_partitions``: at most that many
 executors fetch at the same time, each one page after another. Offsets
 advance by the page size, not by the users received, and an HTTP error fails
@@ -48,6 +51,23 @@ def fetch_page(url: str, limit: int, skip: int, timeout: float) -> str:
         return response.read().decode("utf-8")
 
 
+class PageError(ValueError):
+    """An answer that isn't a page of the listing."""
+
+
+def page_total(body: str, items_key: str, total_key: str) -> int:
+    """The listing's total as the page ``body`` reports it; fails if the body isn't a page."""
+    try:
+        page = json.loads(body)
+    except ValueError as error:
+        raise PageError(f"not JSON: {error}") from error
+    if not isinstance(page, dict) or not isinstance(page.get(items_key), list):
+        raise PageError(f"no list {items_key!r}")
+    if type(page.get(total_key)) is not int:
+        raise PageError(f"no whole number {total_key!r}")
+    return page[total_key]
+
+
 @dataclass
 class OffsetRange(InputPartition):
     """Page offsets ``start, start + step, ...`` below ``stop``."""
@@ -64,13 +84,21 @@ class PagedJsonReader(DataSourceReader):
         self.url = options["url"]
         self.page_size = int(options.get("page_size", 30))
         self.timeout = float(options.get("timeout", 30))
+        self.items_key = options.get("items_key", "users")
         self.total_key = options.get("total_key", "total")
         self.max_partitions = max(1, int(options.get("max_partitions", 8)))
         self.start = int(options.get("start", 0))
 
+    def fetch(self, offset: int) -> tuple[str, int]:
+        """The page at ``offset`` and the total it reports."""
+        body = fetch_page(self.url, self.page_size, offset, self.timeout)
+        try:
+            return body, page_total(body, self.items_key, self.total_key)
+        except PageError as error:
+            raise PageError(f"unreadable answer from {page_url(self.url, self.page_size, offset)}: {error}") from error
+
     def partitions(self) -> list[OffsetRange]:
-        first = json.loads(fetch_page(self.url, self.page_size, self.start, self.timeout))
-        total = int(first.get(self.total_key) or 0)
+        _, total = self.fetch(self.start)
         stop = self.start + max(total, 1)
         pages = -(-(stop - self.start) // self.page_size)
         per_partition = -(-pages // self.max_partitions)
@@ -82,7 +110,7 @@ class PagedJsonReader(DataSourceReader):
 
     def read(self, partition: OffsetRange) -> Iterator[tuple]:
         for offset in range(partition.start, partition.stop, partition.step):
-            body = fetch_page(self.url, self.page_size, offset, self.timeout)
+            body, _ = self.fetch(offset)
             yield (offset, self.page_size, dt.datetime.now(), body)
 
 

@@ -3,7 +3,10 @@
 import json
 import posixpath
 
+import pytest
+
 from balcao.operators import users as user_ops
+from balcao.plans import users
 from balcao.sources.paged_api import OffsetRange, PagedJsonReader, page_url, read_paged
 
 
@@ -53,3 +56,22 @@ def test_users_job_from_api(spark, scratch):
     paths = load_users_from_api(spark, url, posixpath.join(scratch, "lake"))
     assert spark.read.parquet(paths["users"]).count() == 45
     assert spark.read.parquet(paths["bank"]).count() == 45
+
+
+@pytest.mark.parametrize("broken", ["", "[]", '{"users": [{"id"', '{"total": 61}', '{"users": [], "total": "61"}'])
+def test_a_broken_later_answer_fails_the_job(spark, scratch, broken):
+    url = write_pages(scratch, 61)
+    with open(posixpath.join(scratch, "page_30.json"), "w", encoding="utf-8") as fh:
+        fh.write(broken)
+    with pytest.raises(Exception, match="page_30.json"):
+        read_paged(spark, url, page_size=30).collect()
+
+
+def test_answers_with_their_users(spark, scratch):
+    rows = users.listing_answers(spark, write_pages(scratch, 61)).orderBy("page_offset").collect()
+    assert [(r.page_offset, r.page_limit, r.total, r.n_users) for r in rows] == [(0, 30, 61, 30), (30, 30, 61, 30), (60, 30, 61, 1)]
+    assert [i for r in rows for i in r.user_ids] == list(range(1, 62))
+
+
+def test_an_empty_listing_has_one_answer(spark, scratch):
+    assert [tuple(r)[:5] for r in users.listing_answers(spark, write_pages(scratch, 0)).collect()] == [(0, 30, 0, 0, [])]
