@@ -209,11 +209,13 @@ def decode_pages(pages: DataFrame, item_type: T.StructType = USER_TYPE, items: s
 
     The body is parsed by ``from_json`` against an envelope holding an array of
     ``item_type``; fields not in ``item_type`` are ignored and missing ones are null.
+    A body without a readable array fails the job, which names the page.
     """
-    envelope = T.StructType([T.StructField(items, T.ArrayType(item_type))])
-    exploded = pages.select(
-        "page_offset", F.posexplode(F.from_json(F.col("body"), envelope).getField(items)).alias("position", "_item")
-    )
+    listed = lambda kind: F.from_json("body", T.StructType([T.StructField(items, T.ArrayType(kind))])).getField(items)
+    # A page is readable if it has the array, whatever its elements are.
+    unreadable = F.raise_error(F.concat(F.lit("unreadable page at offset "), F.col("page_offset").cast("string")))
+    checked = F.coalesce(listed(item_type), F.when(listed(T.StringType()).isNull(), unreadable.cast(T.ArrayType(item_type))))
+    exploded = pages.select("page_offset", F.posexplode(checked).alias("position", "_item"))
     return exploded.select(
         "page_offset",
         F.col("position").cast("int").alias("position"),

@@ -76,7 +76,7 @@ def targets(spark: SparkSession, source_dir: str) -> DataFrame:
 def read_sales_export(spark: SparkSession, path: str) -> DataFrame:
     """The raw sales lines from the CSV export with its original headers, typed like ``sale_records``."""
     header_types = {h: SALE_RECORDS[name] for h, name in SALES_HEADER_RENAMES.items()}
-    return conform(read_csv(spark, path, header_types), SALES_HEADER_RENAMES)
+    return conform(read_csv(spark, path, header_types, line_breaks=True), SALES_HEADER_RENAMES)
 
 
 def read_targets_csv(spark: SparkSession, path: str) -> DataFrame:
@@ -121,12 +121,17 @@ def load_targets(spark: SparkSession, source_dir: str, table_path: str) -> DataF
 
 
 def load_sales_from_csv(spark: SparkSession, export_path: str, targets_path: str, out_dir: str) -> dict[str, str]:
-    """The sales job from its original files: the sales export and the targets CSV, loaded under ``out_dir``."""
-    raw = read_sales_export(spark, export_path)
+    """The sales job from its original files: the sales export and the targets CSV, loaded under ``out_dir``.
+
+    Both tables are computed in full before either is replaced, so a file that
+    can't be read leaves them as they were.
+    """
+    raw = materialize(read_sales_export(spark, export_path))
     require_parseable_times(raw)
+    sales, goals = materialize(clean_sales(raw)), materialize(read_targets_csv(spark, targets_path))
     paths = {"vendas": f"{out_dir.rstrip('/')}/vendas", "metas": f"{out_dir.rstrip('/')}/metas"}
-    replace_table(clean_sales(raw), paths["vendas"], partition_by=("ano",))
-    replace_table(read_targets_csv(spark, targets_path), paths["metas"])
+    replace_table(sales, paths["vendas"], partition_by=("ano",), written=True)
+    replace_table(goals, paths["metas"], written=True)
     return paths
 
 

@@ -17,6 +17,7 @@ def read_csv(
     types: Mapping[str, str] | None = None,
     missing_tokens: tuple[str, ...] = MISSING_TOKENS,
     keep_text: tuple[str, ...] = (),
+    line_breaks: bool = False,
 ) -> DataFrame:
     """Read headed CSV files with every column as text, then cast the ``types`` by name.
 
@@ -26,7 +27,8 @@ def read_csv(
     the empty string. Values listed in ``missing_tokens`` become null before
     the cast, except in the ``keep_text`` columns, which stay exactly as sent.
     The file path and an order key that follows the file's line order are
-    added as ``_source_file`` and ``_source_order``.
+    added as ``_source_file`` and ``_source_order``. With ``line_breaks`` quoted
+    fields may hold them; each file is then read by one task.
     """
     raw = (
         spark.read.option("header", True)
@@ -36,6 +38,7 @@ def read_csv(
         .option("emptyValue", "")
         .option("nullValue", "\u0000")
         .option("inferSchema", False)
+        .option("multiLine", line_breaks)
         .csv(path)
     )
     raw = raw.select(

@@ -31,14 +31,15 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return at.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(at)
 
 
-def replace_table(df: DataFrame, path: str, partition_by: Sequence[str] = ()) -> str:
+def replace_table(df: DataFrame, path: str, partition_by: Sequence[str] = (), written: bool = False) -> str:
     """Fully replace the Parquet table at ``path`` with ``df``; returns ``path``.
 
     Where there is a table already, the new rows are first computed in full and
     kept in the shared folder. A job that fails on the way leaves the old table
-    as it was, and ``df`` may read the table that it replaces.
+    as it was, and ``df`` may read the table that it replaces. ``written`` says
+    that ``df`` is such a copy already.
     """
-    if path_exists(df.sparkSession, path):
+    if not written and path_exists(df.sparkSession, path):
         df = materialize(df)
     writer = df.write.mode("overwrite").option("partitionOverwriteMode", "static")
     if partition_by:

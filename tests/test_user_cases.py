@@ -121,3 +121,5 @@ def test_versions_of_a_user_over_fetches(spark):
     broken = user_pages_frame(spark, [{"page_offset": 0, "fetched_at": day(1), "body": '{"users": [{'}])
     with pytest.raises(Exception, match="unreadable page at offset 0"):
         user_ops.user_versions(broken).collect()
+    with pytest.raises(Exception, match="unreadable page at offset 0"):
+        user_ops.documents(broken).collect()
