@@ -45,6 +45,8 @@ BLOCK = 2000
 HUBS = 3
 # Kinds into which hashes divide the shingles after a shared one, to bound how many more can be shared.
 KINDS = 8
+# Rows of 64 bits in the bitmap of documents that are read again.
+BITMAP_ROWS = 1 << 18
 # Pairs whose bounds a task computes at once.
 _PAIRS = 1 << 18
 
@@ -84,9 +86,21 @@ def _with_partners(classes: DataFrame, posts: DataFrame, percent: int) -> DataFr
     return classes.join(alone, "set_hash", "left").where(F.coalesce("alone", F.lit(0)) <= _spare(percent)).drop("alone")
 
 
+def _likely_among(docs: DataFrame, classes: DataFrame) -> DataFrame:
+    """``docs`` whose doc_id is in ``classes``, and few others, without a shuffle of their texts.
+
+    A bitmap of fixed size goes to all tasks; the fuller it is, the more others pass.
+    """
+    slot = lambda: F.pmod(F.xxhash64("doc_id"), F.lit(BITMAP_ROWS))
+    bit = "shiftleft(1L, cast(shiftrightunsigned(xxhash64(doc_id), 58) as int))"
+    bitmap = classes.groupBy(slot().alias("slot")).agg(F.bit_or(F.expr(bit)).alias("bits"))
+    hit = docs.select("doc_id", "text", slot().alias("slot")).join(F.broadcast(bitmap), "slot")
+    return hit.where(F.col("bits").bitwiseAND(F.expr(bit)) != 0).select("doc_id", "text")
+
+
 def _common_shingles(docs: DataFrame, classes: DataFrame, words: int, percent: int) -> DataFrame:
     """(set_hash, n_shingles, common): the shingles that other classes have, too, rarest first."""
-    texts = docs.join(classes.select("doc_id"), "doc_id", "left_semi")
+    texts = _likely_among(docs, classes)
 
     def start():
         def whole(text: bytes | None) -> tuple:
