@@ -10,8 +10,11 @@ each other, so a micro-batch may hold files of many run dates.
 Every output is partitioned by run date and micro-batch. If a micro-batch is
 replayed after a failure, it rewrites the same folders with the same rows; a
 file that arrives once more is first taken out of the folders of earlier
-micro-batches. So the outputs never hold a line twice. The checkpoint folder
-records which notices were committed, and a restart resumes after them.
+micro-batches. So the outputs never hold a line twice. A ledger, with one row
+per file, tells which micro-batch wrote a file to which outputs, so a
+micro-batch reads earlier outputs only where it takes a file out of them. The
+checkpoint folder records which notices were committed, and a restart resumes
+after them.
 """
 
 from __future__ import annotations
@@ -20,6 +23,7 @@ import logging
 import posixpath
 import uuid
 from collections.abc import Callable
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -29,7 +33,7 @@ from balcao.operators import payments as rules
 from balcao.operators.joins import DEFAULT_MAX_BROADCAST_ROWS, checked_broadcast, materialize
 from balcao.plans.payments import log_rejected
 from balcao.sources.payment_csv import ingest_payment_csv
-from balcao.sources.sinks import path_exists, replace_partitions
+from balcao.sources.sinks import path_exists, replace_partitions, replace_table
 from balcao.sources.tables import PAYMENT_FILES, PAYMENT_ROWS
 
 log = logging.getLogger(__name__)
@@ -38,13 +42,17 @@ NOTICE_SCHEMA = ", ".join(f"`{c}` {t}" for c, t in PAYMENT_FILES.items())
 
 OUTPUT_PARTITIONS = ("run_date", "lote")
 
+OUTPUTS = ("validated", "published", "archived", "rejected")
+
+LEDGER_SCHEMA = "arquivo string, saidas array<string>, run_date date, lote string"
+
 # How Spark names the folder of rows without a value in a partition column.
 NULL_FOLDER = "__HIVE_DEFAULT_PARTITION__"
 
 
 def stream_paths(out_dir: str) -> dict[str, str]:
     """Folders of the stream's outputs under ``out_dir``."""
-    return {name: posixpath.join(out_dir, name) for name in ("validated", "published", "archived", "rejected")}
+    return {name: posixpath.join(out_dir, name) for name in (*OUTPUTS, "ledger")}
 
 
 def _batch_name(spark: SparkSession, batch_id: int | None) -> str:
@@ -78,29 +86,56 @@ def _process(arrivals: DataFrame, rows: DataFrame, paths: dict[str, str], batch:
     lines = rows.join(names, "arquivo", "left_semi").persist()
     checks = rules.file_check(arrivals, lines).persist()
     try:
-        run_dates = [r[0] for r in checks.select("run_date").distinct().collect()]
-        for path in paths.values():
-            _remove_earlier(names, run_dates, path, batch)
+        _enter(checks, names, paths, batch)
         _route(checks, lines, n_files, paths, batch)
     finally:
         checks.unpersist()
         lines.unpersist()
 
 
-def _remove_earlier(names: DataFrame, run_dates: list, path: str, batch: str) -> None:
-    """Take the named files out of what other micro-batches wrote to ``path``.
+def _open_ledger(spark: SparkSession, paths: dict[str, str]) -> DataFrame:
+    """The ledger; where there is none yet, it is made from the outputs, which may be older than it."""
+    if not path_exists(spark, posixpath.join(paths["ledger"], "_SUCCESS")):
+        entries = spark.createDataFrame([], LEDGER_SCHEMA)
+        for output in OUTPUTS:
+            if path_exists(spark, paths[output]):
+                written = spark.read.schema("arquivo string, run_date date, lote string").parquet(paths[output])
+                entries = entries.union(written.distinct().select("arquivo", F.array(F.lit(output)), "run_date", "lote"))
+        by_file = entries.groupBy("arquivo", *OUTPUT_PARTITIONS).agg(F.flatten(F.collect_set("saidas")).alias("saidas"))
+        replace_table(by_file, paths["ledger"], OUTPUT_PARTITIONS, written=True)
+    return spark.read.schema(LEDGER_SCHEMA).parquet(paths["ledger"])
+
 
-    Only folders of the files' run dates are searched, and only those that hold
-    one of the files are written again.
+def _enter(checks: DataFrame, names: DataFrame, paths: dict[str, str], batch: str) -> None:
+    """Enter the batch's files in the ledger and take them out of what other micro-batches wrote.
+
+    The entries come before the outputs, and other batches' entries go after
+    their rows. If the job fails in between, its replay finds all there is to do.
     """
-    spark = names.sparkSession
-    if not path_exists(spark, path):
-        return
+    ledger = _open_ledger(checks.sparkSession, paths)
+    run_dates = [r[0] for r in checks.select("run_date").distinct().collect()]
     same_dates = F.col("run_date").isin([d for d in run_dates if d]) | F.col("run_date").isNull()
-    written = spark.read.schema("arquivo string, run_date date, lote string").parquet(path)
-    earlier = written.where(same_dates & (F.col("lote") != batch))
-    for run_date, lote in earlier.join(names, "arquivo", "left_semi").select("run_date", "lote").distinct().collect():
-        folder = posixpath.join(path, f"run_date={run_date or NULL_FOLDER}", f"lote={lote}")
+    earlier = ledger.where(same_dates & (F.col("lote") != batch)).join(names, "arquivo", "left_semi")
+    # At most one row for each file of this batch and each time that it arrived.
+    folders = earlier.select(*OUTPUT_PARTITIONS, F.explode("saidas")).distinct().collect()
+
+    ok, way = F.col("verdict") == "ok", rules.route("run_date")
+    outputs = {"validated": ok, "published": ok & (way == "load"), "archived": way == "archive", "rejected": ~ok}
+    entries = checks.select(
+        "arquivo", F.array_compact(F.array(*(F.when(rule, F.lit(name)) for name, rule in outputs.items()))).alias("saidas"), "run_date", F.lit(batch).alias("lote")
+    )
+    replace_partitions(entries, paths["ledger"], OUTPUT_PARTITIONS)
+    for run_date, lote, output in folders:
+        _take_out(names, paths[output], run_date, lote)
+    for run_date, lote in {(run_date, lote) for run_date, lote, _ in folders}:
+        _take_out(names, paths["ledger"], run_date, lote)
+
+
+def _take_out(names: DataFrame, path: str, run_date: date | None, lote: str) -> None:
+    """Write one folder of the table at ``path`` again without the named files."""
+    spark = names.sparkSession
+    folder = posixpath.join(path, f"run_date={run_date or NULL_FOLDER}", f"lote={lote}")
+    if path_exists(spark, folder):
         others = materialize(spark.read.parquet(folder).join(names, "arquivo", "left_anti"))
         others.write.mode("overwrite").option("partitionOverwriteMode", "static").parquet(folder)
 

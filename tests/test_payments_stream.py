@@ -1,5 +1,6 @@
 """The payment stream equals the batch job, also across a stop and restart."""
 
+import os
 import posixpath
 
 from pyspark.sql import functions as F
@@ -101,3 +102,37 @@ def test_csv_landing_stream_equals_batch(spark, scratch):
     assert_same_rows(streamed.collect(), expected.collect())
     published = spark.read.parquet(posixpath.join(out, "published")).select("run_date").distinct().count()
     assert published == 5
+
+
+def test_ledger_places_every_file_and_can_be_made_from_older_outputs(spark, scratch):
+    import shutil
+
+    from balcao.streaming.payments import process_arrivals, stream_paths
+
+    source = str(data_root() / "sf0.001")
+    files = plans.payment_files(spark, source).dropDuplicates(["arquivo"]).orderBy("arquivo").limit(12).cache()
+    rows = plans.payment_rows(spark, source)
+    again = files.orderBy("arquivo").limit(4)
+
+    def standing(out):
+        """(output, file) of every row, and the same as the ledger has it; a ledger may name outputs without rows."""
+        paths = stream_paths(out)
+        ledger = spark.read.parquet(paths["ledger"])
+        assert ledger.count() == ledger.select("arquivo").distinct().count() == files.count()
+        named = {(output, r.arquivo, r.lote) for r in ledger.collect() for output in r.saidas}
+        found = set()
+        for output in set(paths) - {"ledger"}:
+            if os.path.exists(paths[output]):
+                found |= {(output, r.arquivo, r.lote) for r in spark.read.parquet(paths[output]).select("arquivo", "lote").distinct().collect()}
+        assert found <= named
+        return {(output, name) for output, name, _ in found}
+
+    one, two = posixpath.join(scratch, "one"), posixpath.join(scratch, "two")
+    process_arrivals(files, rows, one)
+    first, lines = standing(one), read_validated(spark, one).count()
+    shutil.copytree(one, two, ignore=shutil.ignore_patterns("ledger"))
+    for out in (one, two):
+        process_arrivals(again, rows, out)
+        assert read_validated(spark, out).count() == lines
+    assert standing(one) == first
+    assert {name for _, name in first} >= {r.arquivo for r in again.collect()}
