@@ -4,7 +4,7 @@
 * ``replace_partitions``: replace only the partitions present in the data
   (a run date re-run replaces that date and nothing else).
 * ``write_dated_csv``: the annotated CSV of one run, in a folder named by date.
-* ``append_jdbc``: append to a database table over JDBC.
+* ``append_jdbc``: append to a database table over JDBC, all rows or none.
 
 Writes go straight from the executors to the files; nothing passes through
 the Spark driver.
@@ -14,9 +14,11 @@ from __future__ import annotations
 
 import logging
 import posixpath
+import uuid
 from collections.abc import Iterable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from balcao.operators.joins import materialize
 
@@ -96,6 +98,32 @@ def write_dated_csv(df: DataFrame, root: str, run_date: str, name: str = "pagame
     return path
 
 
+# Numbers the rows of a staging table.
+STAGED_ROW = "linha_carga"
+
+
+def staged_rows_sql(staging: str, columns: Sequence[str], row: str = STAGED_ROW) -> str:
+    """SQL for the ``columns`` of a staging table, each numbered row once; the names are quoted already."""
+    listed = ", ".join(columns)
+    return (
+        f"SELECT {listed} FROM (SELECT {listed}, ROW_NUMBER() OVER (PARTITION BY {row} ORDER BY {row}) AS copia FROM {staging}) staged"
+        " WHERE copia = 1"
+    )
+
+
+def run_statements(spark: SparkSession, url: str, properties: dict[str, str], statements: Sequence[str]) -> None:
+    """Run SQL ``statements`` in the database at ``url``, each in a transaction of its own, through Spark's JDBC connections."""
+    spark_sql, python = spark._jvm.org.apache.spark.sql, spark._jvm.org.apache.spark.api.python.PythonUtils
+    options = spark_sql.execution.datasources.jdbc.JDBCOptions(url, "staging", python.toScalaMap(properties))
+    connection = spark_sql.jdbc.JdbcDialects.get(url).createConnectionFactory(options).apply(-1)
+    try:
+        connection.setAutoCommit(True)
+        for statement in statements:
+            connection.createStatement().executeUpdate(statement)
+    finally:
+        connection.close()
+
+
 def append_jdbc(
     df: DataFrame,
     url: str,
@@ -104,16 +132,31 @@ def append_jdbc(
     batch_size: int = 10_000,
     num_partitions: int = 8,
 ) -> None:
-    """Append ``df`` to ``table`` over JDBC, each partition in its own transaction.
+    """Append ``df`` to ``table`` over JDBC: all of its rows once, or none if the job fails.
 
-    ``num_partitions`` caps the concurrent connections. Spark commits per
-    partition, so a retried task can repeat rows: publish one run date through a
-    staging table when re-runs must be exact.
+    Spark commits each task's rows on their own, so a task that runs again
+    repeats them. The rows are therefore numbered and written to a staging table
+    beside ``table``, from which one statement takes each number once. The
+    staging table is dropped afterwards. ``num_partitions`` caps the concurrent
+    connections.
     """
-    (
-        df.repartition(num_partitions)
-        .write.mode("append")
-        .option("batchsize", batch_size)
-        .option("isolationLevel", "READ_COMMITTED")
-        .jdbc(url, table, properties=properties or {})
-    )
+    spark, properties = df.sparkSession, properties or {}
+
+    def write(rows: DataFrame, to: str) -> None:
+        rows.write.mode("append").option("batchsize", batch_size).option("isolationLevel", "READ_COMMITTED").jdbc(url, to, properties=properties)
+
+    # The written copy gives a task that runs again the same numbers.
+    numbered = materialize(df.withColumn(STAGED_ROW, F.monotonically_increasing_id()))
+    staging = f"{table}_carga_{uuid.uuid4().hex[:8]}"
+    quote = spark._jvm.org.apache.spark.sql.jdbc.JdbcDialects.get(url).quoteIdentifier
+    columns = [quote(c) for c in df.columns]
+    write(df.limit(0), table)  # makes the table where there is none
+    try:
+        write(numbered.repartition(num_partitions, STAGED_ROW), staging)
+        chosen = staged_rows_sql(staging, columns, quote(STAGED_ROW))
+        run_statements(spark, url, properties, [f"INSERT INTO {table} ({', '.join(columns)}) {chosen}"])
+    finally:
+        try:
+            run_statements(spark, url, properties, [f"DROP TABLE {staging}"])
+        except Exception:  # the rows stand, or the first error says why not
+            log.warning("staging table %s could not be dropped", staging, exc_info=True)
