@@ -8,11 +8,12 @@ file they came from, and:
 * each further record takes its values from the positions its own file's header
   gives each column name, so reordered files bind correctly; a column the
   file lacks is null;
-* ``linha`` numbers the records of a file from 1 in file order. Quoted fields
-  may hold line breaks, so a file is read by one task, record by record, and
-  different files in parallel. Records are written once with their ids, and
-  headers and numbers come from that copy: whatever the cluster does between
-  two jobs, no line is lost or renumbered;
+* ``linha`` numbers the records of a file from 1 in file order. A file whose
+  quoted fields all close on the line they open on is split among many tasks. One
+  with line breaks in quoted fields is read by one task, record by record.
+  Records are written once with their ids, and headers and numbers come from
+  that copy: whatever the cluster does between two jobs, no line is lost or
+  renumbered;
 * ``payment_files`` lists every matched file, zero-byte ones included, with
   its size and modification time as the arrival time.
 
@@ -24,7 +25,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from balcao.operators.joins import checked_broadcast, materialize
@@ -61,28 +62,62 @@ def _source_file() -> Column:
     return F.url_decode(F.replace(F.col("_metadata.file_path"), F.lit("+"), F.lit("%2B")))
 
 
-def _widest_header(spark: SparkSession, paths: Sequence[str]) -> int:
-    """An upper bound of the number of fields in any file's header."""
-    lines = spark.read.text(paths).where((F.length("value") > 0) & (F.col("_metadata.file_block_start") == 0))
-    numbered = lines.select(F.col("_metadata.file_path").alias("file"), F.monotonically_increasing_id().alias("id"), "value")
-    first = numbered.groupBy("file").agg(F.min_by("value", "id").alias("header"))
-    return first.agg(F.max(F.size(F.split("header", ",")))).first()[0] or 1
+# A quoted field that is closed, from comma to comma.
+_CLOSED_FIELD = r'(?<![^,])"[^"]*+(?:""[^"]*+)*+"(?![^,])'
 
 
-def _records(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
-    """Every record of every file as ``arquivo``, ``_id`` (ascending within a file) and ``_fields``."""
-    names = [f"_c{i}" for i in range(_widest_header(spark, paths))]
-    read = (
-        spark.read.schema(", ".join(f"{n} string" for n in names))
-        .option("multiLine", True)
-        .option("escape", '"')
-        .option("ignoreLeadingWhiteSpace", False)
-        .option("ignoreTrailingWhiteSpace", False)
-        .option("emptyValue", "")
-        .option("nullValue", "\u0000")
-        .csv(paths)
+def _survey(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
+    """For each file that isn't blank its escaped path ``file``, whether it is ``splittable``, and ``width``, an upper bound of its header's fields.
+
+    Every line of a splittable file is a record: no quoted field is open at its
+    end, it isn't made of white space alone, and all lines end alike.
+    """
+    lines = spark.read.option("lineSep", "\n").text(paths)
+    line = F.regexp_replace("value", r"\r\z", "")
+    closed = ~F.regexp_replace(line, _CLOSED_FIELD, "").contains('"')
+    spaces = line.rlike(r"^[\x00-\x20]+\z")
+    first = F.regexp_extract("value", "[^\r]+", 0)
+    header = F.struct(F.col("_metadata.file_block_start").alias("block"), F.monotonically_increasing_id().alias("id"))
+    read = lines.select(
+        F.col("_metadata.file_path").alias("file"),
+        (closed & ~spaces & ~line.contains("\r")).alias("whole"),
+        F.col("value").endswith("\r").alias("returns"),
+        F.when(first != "", header).alias("at"),
+        F.size(F.split(first, ",")).alias("fields"),
+    )
+    found = read.groupBy("file").agg(
+        (F.every("whole") & (F.every("returns") | ~F.some("returns"))).alias("splittable"), F.min_by("fields", "at").alias("width")
     )
-    return materialize(read.select(_source_file().alias("arquivo"), F.monotonically_increasing_id().alias("_id"), F.array(*names).alias("_fields")))
+    return found.where("width is not null")
+
+
+def _records(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
+    """Every record of every file as ``arquivo``, ``_fields``, ``_block`` (where its part of the file begins) and ``_id`` (ascending within a part)."""
+    survey = materialize(_survey(spark, paths))
+    width = survey.agg(F.max("width")).first()[0] or 1
+    names = [f"_c{i}" for i in range(width)]
+    # Names of files, which the listing of files holds as well.
+    unsplit = [r.file for r in survey.where("not splittable").select("file").collect()]
+
+    def read(split: bool) -> DataFrame:
+        records = (
+            spark.read.schema(", ".join(f"{n} string" for n in names))
+            .option("multiLine", not split)
+            .option("escape", '"')
+            .option("ignoreLeadingWhiteSpace", False)
+            .option("ignoreTrailingWhiteSpace", False)
+            .option("emptyValue", "")
+            .option("nullValue", "\u0000")
+            .csv(paths)
+        )
+        # Spark leaves out the other files before it reads any.
+        chosen = F.col("_metadata.file_path").isin(unsplit)
+        block = F.col("_metadata.file_block_start").alias("_block")
+        return records.where(~chosen if split else chosen).select(
+            _source_file().alias("arquivo"), F.array(*names).alias("_fields"), block, F.monotonically_increasing_id().alias("_id")
+        )
+
+    return materialize(read(True).union(read(False)) if unsplit else read(True))
 
 
 def ingest_payment_csv(spark: SparkSession, paths: str | Sequence[str]) -> tuple[DataFrame, DataFrame]:
@@ -92,14 +127,18 @@ def ingest_payment_csv(spark: SparkSession, paths: str | Sequence[str]) -> tuple
     """
     paths = [paths] if isinstance(paths, str) else list(paths)
     records = _records(spark, paths)
-    firsts = records.groupBy("arquivo").agg(F.min("_id").alias("_first"), F.min_by("_fields", "_id").alias("_header"))
+    blocks = records.groupBy("arquivo", "_block").agg(F.min("_id").alias("_first"), F.count("*").alias("_size"), F.min_by("_fields", "_id").alias("_start"))
+    in_file = Window.partitionBy("arquivo").orderBy("_block")  # a row for each part of a file
+    before = F.coalesce(F.sum("_size").over(in_file.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
+    blocks = blocks.select("arquivo", "_block", (before - F.col("_first")).alias("_shift"), F.first("_start").over(in_file).alias("_header"))
     named = F.array_max(F.transform("_header", lambda name, i: F.when(name.isNotNull(), i + 1)))  # fields up to the last name
     header = F.transform(F.slice("_header", 1, F.coalesce(named, F.lit(0))), lambda name: F.coalesce(F.ltrim(name, F.lit("﻿")), F.lit("")))
-    headers, _ = checked_broadcast(firsts.select("arquivo", "_first", header.alias("colunas")))  # a row for each file
+    parts, _ = checked_broadcast(blocks.select("arquivo", "_block", "_shift", header.alias("colunas")))
 
+    headers = parts.groupBy("arquivo").agg(F.first("colunas").alias("colunas"))  # the same in every part
     files = list_files(spark, paths).join(headers, "arquivo", "left")
     files = files.withColumn("colunas", F.coalesce("colunas", F.array().cast("array<string>")))
-    data = records.join(headers, "arquivo").withColumn("linha", F.col("_id") - F.col("_first")).where("linha > 0")
+    data = records.join(parts, ["arquivo", "_block"]).withColumn("linha", F.col("_id") + F.col("_shift")).where("linha > 0")
 
     def pick(name: str) -> Column:
         at = F.array_position("colunas", F.lit(name)).cast("int")

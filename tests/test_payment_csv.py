@@ -3,6 +3,8 @@
 import datetime as dt
 import os
 
+from pyspark.sql import functions as F
+
 from balcao.plans import payments as plans
 from balcao.sources.payment_csv import ingest_payment_csv
 
@@ -123,3 +125,32 @@ def test_csv_job_keeps_rows_of_files_elsewhere_until_they_are_withdrawn(spark, s
     names = {r.id_contrato: r.arquivo for r in spark.read.parquet(run.validated).collect()}
     again = plans.run_payment_csv(spark, first, out, withdrawn=[names["B"]])
     assert found(again) == ["A", "C"] and spark.read.parquet(run.published).count() == 2
+
+
+def test_files_split_among_tasks_read_like_whole_ones(spark, scratch):
+    from balcao.sources.payment_csv import _records
+
+    header = "cpf_cliente,id_contrato,data_pagamento,data_vencimento,valor_pago,extra\n"
+    odd = ['1,"K,{i}",,"",5', '2,"say ""{i}""","""",x,"1,5",', '3, K{i} ,é,"a b",7,""', "", '4,K"{i},5"6,7,8', "5,K{i}"]
+    closed = "".join(odd[i % 6 if i % 6 != 4 else 0].format(i=i) + "\n" for i in range(3000))
+    # The last line of the second file holds a line break, so one task reads it; in the third, a quote opens after a plain one.
+    texts = {"a.csv": closed, "b.csv": closed + '9,"last\nline"\n', "c.csv": 'x"y,"K\n0"\n' + "".join(odd[4].format(i=i) + "\n" for i in range(9))}
+    for name, text in texts.items():
+        write(scratch, "2024-01-25", name, header + text)
+        write(scratch, "2024-01-26", name, (header + text).replace("\n", "\r\n"))
+    pattern = os.path.join(scratch, "entrada", "*", "*.csv")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "16k")
+    try:
+        parts = {r.arquivo[-16:]: r.n for r in _records(spark, [pattern]).groupBy("arquivo").agg(F.count_distinct("_block").alias("n")).collect()}
+        rows = ingest_payment_csv(spark, pattern)[0].collect()
+    finally:
+        spark.conf.unset("spark.sql.files.maxPartitionBytes")
+    by_file = {}
+    for r in sorted(rows, key=lambda r: (r.arquivo, r.linha)):
+        by_file.setdefault(r.arquivo[-16:], []).append(tuple(r)[1:])
+    for date in ("2024-01-25", "2024-01-26"):
+        assert parts[f"{date}/a.csv"] > 1 and parts[f"{date}/b.csv"] == parts[f"{date}/c.csv"] == 1
+        split, whole = by_file[f"{date}/a.csv"], by_file[f"{date}/b.csv"]
+        assert len(split) == 2500 and split == whole[:-1] and whole[-1][2] == "last\nline"
+        assert [r[2] for r in by_file[f"{date}/c.csv"]][:2] == ["K\n0", 'K"0']
+    assert by_file["2024-01-25/a.csv"] == by_file["2024-01-26/a.csv"]
