@@ -15,8 +15,10 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import regex
 import tiktoken
 from pyspark.sql import DataFrame
+from pyspark.sql import types as T
 
 LENGTH = 2048
 PADDING = 0
@@ -27,9 +29,23 @@ RANKS_FILE = "byte_bpe_50k.tiktoken"
 # How the vocabulary splits text into words.
 WORDS = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
+# White space in which the search for words would go too deep.
+LONG_SPACE = regex.compile(r"\p{White_Space}{1000,}")
+
 _SCHEMA = "input_ids array<int>, position_ids array<int>, cu_seqlens array<int>, doc_ids array<long>, doc_offsets array<int>"
 
 
+def encode(encoding: tiktoken.Encoding, text: str) -> list[int]:
+    """Ids of ``text``; long white space is one word, but for its last character if anything follows."""
+    ids, start = [], 0
+    for space in LONG_SPACE.finditer(text):
+        end = space.end() - (space.end() < len(text))
+        ids += encoding.encode_ordinary(text[start : space.start()])
+        ids += encoding._encode_single_piece(text[space.start() : end])
+        start = end
+    return ids + encoding.encode_ordinary(text[start:])
+
+
 class Capacities:
     """The open sequences by the room that is left in them, from 1 to ``length`` tokens."""
 
@@ -107,13 +123,35 @@ def _packed(docs: list[tuple[int | None, np.ndarray]], length: int) -> pa.Record
     return pa.RecordBatch.from_arrays([rows(matrix), rows(positions), *lists], [c.split()[0] for c in _SCHEMA.split(", ")])
 
 
+def packed_bytes(sequences: DataFrame) -> DataFrame:
+    """``sequences`` with input_ids, position_ids and cu_seqlens as binary columns of little-endian 32-bit integers.
+
+    Training jobs map such columns into memory as they are; the rows of
+    input_ids one after the other are the id matrix. Other columns stay.
+    """
+    packed = ("input_ids", "position_ids", "cu_seqlens")
+    types = T.StructType([T.StructField(f.name, T.BinaryType() if f.name in packed else f.dataType) for f in sequences.schema])
+
+    def as_bytes(lists: pa.ListArray) -> pa.Array:
+        values, ends = lists.values.to_numpy().astype("<i4"), lists.offsets.to_numpy()
+        return pa.array([values[start:end].tobytes() for start, end in zip(ends, ends[1:])], pa.binary())
+
+    def batches(parts: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for part in parts:
+            columns = [as_bytes(c) if name in packed else c for name, c in zip(part.schema.names, part.columns)]
+            yield pa.RecordBatch.from_arrays(columns, part.schema.names)
+
+    return sequences.mapInArrow(batches, types)
+
+
 def pack(docs: DataFrame, ranks_file: str, length: int = LENGTH) -> DataFrame:
     """Tokenise ``docs`` (doc_id, text) and pack them into sequences of ``length`` tokens.
 
     One row is one sequence: input_ids, padded at the end; position_ids, which
     start from 0 at each document; cu_seqlens, where its documents begin and
     end; doc_ids and doc_offsets, which document and which of its tokens each
-    segment begins with. Null and empty texts have no tokens and aren't packed.
+    segment begins with. Null and empty texts have no tokens and aren't packed;
+    repeated rows are packed each on their own, and other columns are left out.
     """
     with open(ranks_file, "rb") as f:
         ranks = docs.sparkSession.sparkContext.broadcast(f.read())  # the vocabulary file, of fixed size
@@ -124,7 +162,7 @@ def pack(docs: DataFrame, ranks_file: str, length: int = LENGTH) -> DataFrame:
         block, size = [], 0
         for part in parts:
             for doc, text in zip(part.column("doc_id").to_pylist(), part.column("text").to_pylist()):
-                ids = np.array(encoding.encode_ordinary(text or ""), np.int32)
+                ids = np.array(encode(encoding, text or ""), np.int32)
                 block.append((doc, ids))
                 size += len(ids)
                 if size >= BLOCK_TOKENS:
