@@ -28,6 +28,8 @@ _BREAKS = {
     "address", "article", "aside", "blockquote", "br", "dd", "div", "dl", "dt", "fieldset", "figure", "footer", "form", "h1", "h2", "h3", "h4",
     "h5", "h6", "head", "header", "hr", "li", "main", "nav", "ol", "p", "pre", "section", "table", "td", "th", "title", "tr", "ul",
 }
+# What the parser leaves unread if it finds no end to it.
+_OPENED = re.compile(r"<[A-Za-z/!?]")
 _CHUNK = re.compile(rb"\s*([0-9A-Fa-f]+)[ \t]*(?:;[^\r\n]*)?\r?\n")
 _CHARSET = re.compile(r"charset\s*=\s*[\"']?([\w-]+)", re.I)
 
@@ -67,10 +69,14 @@ class _Page(HTMLParser):
 
 
 def page_text(html: str) -> tuple[str, str, list[str]]:
-    """(text, title, links) of ``html``; the text has one line for each block with text in it."""
+    """(text, title, links) of ``html``; the text has one line for each block with text in it.
+
+    A tag or comment that never closes ends the page, as in browsers.
+    """
     page = _Page()
     page.feed(html)
-    page.close()
+    if not _OPENED.match(page.rawdata):
+        page.close()
     lines = (" ".join(line.split()) for line in "".join(page.out).split("\n"))
     return "\n".join(filter(None, lines)), " ".join("".join(page.title).split()), page.links
 
