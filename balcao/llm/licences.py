@@ -1,7 +1,7 @@
 """Which licence covers each file of a source tree.
 
 Licence files and the notices in other files are compared with licence texts by
-the cosine of their TF-IDF term vectors. A file without a notice of its own
+the cosine of their TF-IDF term vectors; SPDX tags are taken at their word. A file without a notice of its own
 inherits the licence of the nearest directory above it that has a licence file,
 also if that file's licence is unknown. Counts of terms are damped by their
 logarithm; otherwise the articles and prepositions of any two long legal texts
@@ -23,6 +23,13 @@ from balcao.operators.joins import materialize
 LICENCE_FILE = r"(?i)(^|/)(licen[cs]e|copying|copyright|unlicense)([.-][^/]*)?$"
 # Lines that may be a licence notice.
 NOTICE_LINE = r"(?i)licen[cs]e|copyright|spdx|permission is hereby granted|public domain"
+# The licence expression of an SPDX tag.
+_SPDX_ID = r"[(]*[A-Za-z0-9][A-Za-z0-9.+:-]*+[)]*"
+SPDX_TAG = rf"SPDX-License-Identifier:[ \t]*+({_SPDX_ID}(?:[ \t]++(?:AND|OR|WITH)[ \t]++{_SPDX_ID})*+)"
+# A sentence that denies a licence, also if it is wrapped in a comment.
+DENIED = r"(?i)\b(?:not|never|no longer)[\s#*/;-]++licen[cs]ed[\s#*/;-]++under\b(?:[^\n.]|\.(?=\S))*+"
+# A sentence that names a licence, unless it only points to a licence file.
+NAMED = r"(?i)\blicen[cs]ed[\s#*/;-]++under\b(?!(?:[^\n.]|\.(?=\S))*?\bfile\b)"
 LEAST_COSINE = 0.6
 UNKNOWN = "unknown"
 
@@ -149,31 +156,52 @@ def match_licences(passages: DataFrame, known: DataFrame, least: float = LEAST_C
     return texts.join(best, "passage").select("text", F.col("best.licence").alias("licence"), (-F.col("best.minus")).alias("cosine"))
 
 
-def _notices(text: str) -> Column:
+def _notices(text: Column) -> Column:
     """Lines, paragraphs and runs of comment lines that may hold a notice; a wrapped notice is whole in one of the latter."""
     passages = F.concat(F.split(text, "\n"), F.split(text, PARAGRAPH_END), F.regexp_extract_all(text, F.lit(COMMENT_RUN), F.lit(0)))
     return F.array_distinct(F.filter(passages, lambda p: p.rlike(NOTICE_LINE)))
 
 
+def tagged_licence(text: str) -> Column:
+    """The licence expression of a text's SPDX tags, null without one; several different ones are joined by AND.
+
+    The GNU licences go by their name and number, whether later versions are allowed or not.
+    """
+    found = F.transform(F.regexp_extract_all(text, F.lit(SPDX_TAG), F.lit(1)), lambda t: F.regexp_replace(t, r"(?<=GPL-\d\.\d)(?:-only|-or-later|\+)", ""))
+    found = F.array_sort(F.array_distinct(found))
+    several = F.array_join(F.transform(found, lambda t: F.when(t.contains(" OR "), F.concat(F.lit("("), t, F.lit(")"))).otherwise(t)), " AND ")
+    return F.when(F.size(found) == 1, found[0]).when(F.size(found) > 1, several)
+
+
 def licences(files: DataFrame, known: DataFrame | None = None) -> DataFrame:
     """(path, licence, cosine, origin, stated_in) for every row of ``files`` (path, text).
 
     origin is ``notice`` for the file's own best notice, ``inherited`` for that
     of the nearest licence file above it or beside it, named by stated_in, and
-    ``none`` if there is neither. A licence file like none of ``known`` states
-    the licence ``unknown``, without a cosine. Null texts of other files state
+    ``none`` if there is neither. An SPDX tag is a notice with a cosine of 1, and
+    nothing else in its file counts. A licence file like none of ``known``, and a
+    file that says it is licensed under something else or not licensed under
+    something, state the licence ``unknown``, without a cosine. Null texts of other files state
     nothing; a null path inherits nothing. Directories are separated by slashes.
     """
     known = known if known is not None else templates(files.sparkSession)
     is_licence = F.coalesce(F.col("path").rlike(LICENCE_FILE), F.lit(False))
     # A licence file counts as a whole, in other files every passage that may be a notice.
-    lines = F.when(is_licence, F.array("text")).otherwise(_notices("text"))
-    stating = files.where(is_licence | F.col("text").rlike(NOTICE_LINE))
-    notices = materialize(stating.select("path", F.xxhash64("text").alias("text_hash"), is_licence.alias("is_licence"), F.explode(lines).alias("text")))
+    lines = F.when(is_licence, F.array("text")).otherwise(_notices(F.regexp_replace("text", DENIED, "")))
+    stating = materialize(
+        files.where(is_licence | F.col("text").rlike(NOTICE_LINE)).select(
+            "path", F.xxhash64("text").alias("text_hash"), is_licence.alias("is_licence"), tagged_licence("text").alias("tag"),
+            (is_licence | F.col("text").rlike(NAMED)).alias("states"), lines.alias("lines"),
+        )
+    )
+    file = ["path", "text_hash", "is_licence"]
+    notices = stating.where("tag is null").select(*file, "states", F.explode_outer("lines").alias("text"))
     matched = materialize(match_licences(notices, known))
     found = F.when(F.col("licence").isNotNull(), F.struct((-F.col("cosine")).alias("minus"), "licence"))
-    stated = notices.join(matched, "text", "left").where("is_licence or licence is not null").groupBy("path", "text_hash", "is_licence").agg(F.min(found).alias("best"))
-    stated = materialize(stated.select("path", "text_hash", "is_licence", F.coalesce("best.licence", F.lit(UNKNOWN)).alias("licence"), (-F.col("best.minus")).alias("cosine")))
+    alike = notices.join(matched, "text", "left").where("states or licence is not null").groupBy(*file).agg(F.min(found).alias("best"))
+    alike = alike.select(*file, F.coalesce("best.licence", F.lit(UNKNOWN)).alias("licence"), (-F.col("best.minus")).alias("cosine"))
+    tagged = stating.where("tag is not null").select(*file, F.col("tag").alias("licence"), F.lit(1.0).alias("cosine")).distinct()
+    stated = materialize(alike.union(tagged))
 
     parent = lambda path: F.regexp_replace(path, "/?[^/]*$", "")
     by_directory = stated.where("is_licence").groupBy(parent(F.col("path")).alias("directory")).agg(

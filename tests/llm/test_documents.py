@@ -3,6 +3,7 @@
 import gzip
 import random
 import textwrap
+import time
 import zlib
 
 import numpy as np
@@ -250,3 +251,49 @@ def test_whole_licence_texts_and_wrapped_notices(spark):
         "MIT/own/LICENSE": ("unknown", "notice", "MIT/own/LICENSE"), "MIT/own/a/b.py": ("unknown", "inherited", "MIT/own/LICENSE"),
         "MIT/c.py": ("MIT", "inherited", "MIT/LICENSE"),
     }
+
+
+def test_tags_and_notices_of_other_licences_are_not_inherited(spark):
+    tag = "# SPDX-License-Identifier: "
+    # The name of the house licence is made up for the test.
+    cases = {
+        "agpl.py": (tag + "AGPL-3.0-only\ncode", "AGPL-3.0"), "either.py": (tag + "MIT OR Apache-2.0\ncode", "MIT OR Apache-2.0"),
+        "denied.py": ("Not licensed under the MIT License.\ncode", "unknown"), "wrapped.py": ("# This file is not\n# licensed under the MIT License.\n", "unknown"),
+        "house.py": ("// Licensed under the Grumbold House Terms 7, which see.\n", "unknown"), "points.py": ("# Licensed under the terms in the LICENSE file.\n", "MIT"),
+        "but.py": ("Not licensed under the MIT License.\nLicensed under the Apache License, Version 2.0.\n", "Apache-2.0"),
+        "both.py": (f"{tag}MIT\n{tag}GPL-2.0-or-later\n{tag}MIT\n", "GPL-2.0 AND MIT"), "plain.py": ("code", "MIT"),
+    }
+    rows = [("LICENSE", licences.TEMPLATES[3][1]), *((path, text) for path, (text, _) in cases.items())]
+    files = spark.createDataFrame(rows + rows[:3], "path string, text string")
+    found = licences.licences(files).collect()
+    assert len(found) == len(rows) + 3 and {r.path: r.licence for r in found} == {path: want for path, (_, want) in cases.items()} | {"LICENSE": "MIT"}
+    assert licences.licences(files.limit(0)).count() == 0
+
+
+def test_long_white_space_is_packed_without_loss(spark):
+    from balcao.llm import bpe
+
+    texts = [" " * 1_000_000, "a" + "\n" * 300_000 + "b c", "x" + " \t" * 900 + "y  z", "w" * 100_000, "", None]
+    table = spark.createDataFrame([(i, t, "en") for i, t in enumerate(texts)] + [(1, texts[1], "en")], "doc_id long, text string, input_ids string")
+    sequences = packing.pack(table, packing.ranks_path(), 256)
+    pieces = {}
+    for r in packing.packed_bytes(sequences).collect():
+        ids, positions, ends = (np.frombuffer(c, "<i4") for c in (r.input_ids, r.position_ids, r.cu_seqlens))
+        assert len(ids) == len(positions) == 256
+        for doc, offset, start, end in zip(r.doc_ids, r.doc_offsets, ends, ends[1:]):
+            assert positions[start:end].tolist() == list(range(end - start))
+            pieces.setdefault(doc, []).append((offset, ids[start:end].tolist()))
+    with open(bpe.tokenizer_path(), encoding="utf-8") as f:
+        codec = bpe.ByteBpe(f.read())
+    for doc, text in enumerate(texts[:4]):
+        copies = 2 if doc == 1 else 1
+        got = [t for _, piece in sorted(pieces[doc])[::copies] for t in piece]
+        assert got == np.frombuffer(codec.encode(text), "<u4").tolist()
+    assert set(pieces) == {0, 1, 2, 3} and packing.packed_bytes(packing.pack(table.limit(0), packing.ranks_path())).count() == 0
+
+
+@pytest.mark.parametrize("unclosed", ["<a ", "<!--", "</a ", '<a href="', "<![CDATA[", "<?"])
+def test_pages_of_unclosed_tags_take_linear_time(unclosed):
+    started = time.monotonic()
+    assert warc.page_text("<title>T</title><p>one" + unclosed * (1_000_000 // len(unclosed))) == ("T\none", "T", [])
+    assert time.monotonic() - started < 20
