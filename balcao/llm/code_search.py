@@ -1,10 +1,10 @@
 """Exact nearest neighbours of binary codes by multi-index hashing.
 
-A 64-bit code is cut into four segments of 16 bits, each with an index of its
-own. If two codes differ in fewer than 4 * (r + 1) bits, they differ in at most
-r bits in one segment. A search therefore looks up all segment values within
+A code is one or more words of 64 bits. It is cut into m segments of 16 bits,
+four for each word, each with an index of its own. If two codes differ in fewer
+than m * (r + 1) bits, they differ in at most r bits in one segment. A search therefore looks up all segment values within
 r = 0, 1, 2, ... bits of the query's, verifies the codes found, and stops as
-soon as the k-th smallest distance is below 4 * (r + 1): nothing closer can be
+soon as the k-th smallest distance is below m * (r + 1): nothing closer can be
 missing then.
 
 Codes are dealt out in blocks of bounded size, and so are the queries; every
@@ -19,21 +19,36 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from balcao.operators.joins import materialize
 
 NEIGHBOURS = 10
-SEGMENTS, BITS = 4, 16
+WORD, BITS = 64, 16
 
 # Distinct codes and distinct queries that one task searches.
 BLOCK_CODES, BLOCK_QUERIES = 500_000, 2_000
 
 
 def sign_code(vector: str = "embedding") -> Column:
-    """A 64-bit code of the signs of a vector's first 64 numbers, null for a null or empty vector."""
-    bits = F.transform(vector, lambda x, i: F.when((x > 0) & (i < 64), F.call_function("shiftleft", F.lit(1).cast("long"), i)).otherwise(F.lit(0).cast("long")))
-    code = F.aggregate(bits, F.lit(0).cast("long"), lambda a, b: a.bitwiseOR(b))
-    return F.when(F.size(vector) > 0, code)
+    """A code of the signs of all of a vector's numbers, 64 to a word, null for a null or empty vector."""
+    zero = F.lit(0).cast("long")
+
+    def word(at: Column) -> Column:
+        bits = F.transform(F.slice(vector, at * WORD + 1, F.lit(WORD)), lambda x, i: F.when(x > 0, F.call_function("shiftleft", F.lit(1).cast("long"), i)).otherwise(zero))
+        return F.aggregate(bits, zero, lambda a, b: a.bitwiseOR(b))
+
+    last = F.floor((F.greatest(F.size(vector), F.lit(1)) - 1) / WORD).cast("int")
+    return F.when(F.size(vector) > 0, F.transform(F.sequence(F.lit(0), last), word))
+
+
+def _matrix(codes: pa.ListArray, width: int) -> np.ndarray:
+    """``codes`` as a row of ``width`` words each; missing words are zero."""
+    sizes = np.diff(codes.offsets.to_numpy())
+    matrix = np.zeros((len(codes), width), np.int64)
+    starts = np.cumsum(sizes) - sizes
+    matrix[np.repeat(np.arange(len(codes)), sizes), np.arange(sizes.sum()) - np.repeat(starts, sizes)] = codes.flatten().to_numpy()
+    return matrix.view(np.uint64)
 
 
 def _masks(radius: int) -> np.ndarray:
@@ -47,16 +62,17 @@ class Index:
     def __init__(self, codes: np.ndarray):
         self.codes = codes
         self.segments = []
-        for s in range(SEGMENTS):
+        for s in range(codes.shape[1] * WORD // BITS):
             values = self.values(codes, s)
             starts = np.concatenate([[0], np.cumsum(np.bincount(values, minlength=1 << BITS))])
             self.segments.append((np.argsort(values, kind="stable"), starts))
 
     @staticmethod
     def values(codes: np.ndarray, segment: int) -> np.ndarray:
-        return (codes >> np.uint64(segment * BITS) & np.uint64((1 << BITS) - 1)).astype(np.int64)
+        word, part = divmod(segment * BITS, WORD)
+        return (codes[..., word] >> np.uint64(part) & np.uint64((1 << BITS) - 1)).astype(np.int64)
 
-    def nearest(self, query: np.uint64, k: int, masks: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
+    def nearest(self, query: np.ndarray, k: int, masks: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
         """Positions and distances of the ``k`` nearest codes and of all that are as near as the last of them."""
         at = np.zeros(0, np.int64)
         for radius in range(BITS + 1):
@@ -71,10 +87,10 @@ class Index:
                 # The positions first[i], first[i] + 1, ... of every value, one after the other.
                 found.append(order[np.arange(sizes.sum()) + np.repeat(first - np.cumsum(sizes) + sizes, sizes)])
             at = np.unique(np.concatenate(found))
-            distances = np.bitwise_count(self.codes[at] ^ query).astype(np.int64)
+            distances = np.bitwise_count(self.codes[at] ^ query).sum(axis=1, dtype=np.int64)
             if len(at) == len(self.codes):
                 break
-            if len(at) >= k and np.partition(distances, k - 1)[k - 1] < SEGMENTS * (radius + 1):
+            if len(at) >= k and np.partition(distances, k - 1)[k - 1] < len(self.segments) * (radius + 1):
                 break
         if len(at) > k:
             near = distances <= np.partition(distances, k - 1)[k - 1]
@@ -87,9 +103,15 @@ def nearest_codes(codes: DataFrame, queries: DataFrame, k: int = NEIGHBOURS) ->
 
     Distances are in bits; of equally near rows the smallest ids come first. A
     query that is itself among the codes finds itself. Null codes are neither
-    found nor searched for. Rows with equal ids and codes count as one.
+    found nor searched for. Rows with equal ids and codes count as one. A code is
+    an array of 64-bit words or one such word; missing last words count as zero.
     """
-    codes, queries = codes.where("code is not null"), queries.where("code is not null")
+
+    def worded(df: DataFrame) -> DataFrame:
+        single = isinstance(df.schema["code"].dataType, T.LongType)
+        return df.where("code is not null").select("id", (F.array("code") if single else F.col("code")).alias("code"))
+
+    codes, queries = worded(codes), worded(queries)
     # Of equal codes only the k smallest ids can be in a result.
     by_code = Window.partitionBy("code").orderBy("id")
     classes = materialize(codes.distinct().withColumn("n", F.row_number().over(by_code)).where(F.col("n") <= k))
@@ -103,15 +125,16 @@ def nearest_codes(codes: DataFrame, queries: DataFrame, k: int = NEIGHBOURS) ->
     searches = dealt(asked, "group", groups, "block", blocks).groupBy("block", "group")
 
     def search(block: pa.Table, group: pa.Table) -> pa.Table:
-        unsigned = lambda table: table.column("code").to_numpy().astype(np.int64).view(np.uint64)
-        index, masks, found = Index(unsigned(block)), [], []
-        for query in unsigned(group) if len(index.codes) else ():
+        theirs, ours = (pa.concat_arrays(t.column("code").chunks) if len(t) else pa.array([], pa.list_(pa.int64())) for t in (block, group))
+        width = max([1, *(int(np.diff(c.offsets.to_numpy()).max(initial=0)) for c in (theirs, ours))])
+        index, masks, found = Index(_matrix(theirs, width)), [], []
+        for i, query in enumerate(_matrix(ours, width)) if len(theirs) else ():
             at, distances = index.nearest(query, k, masks)
-            found.append((np.full(len(at), query), index.codes[at], distances))
-        columns = [np.concatenate(c) for c in zip(*found)] if found else [np.zeros(0, np.uint64)] * 3
-        return pa.table({n: pa.array(c.astype(np.uint64).view(np.int64)) for n, c in zip(("query", "code", "distance"), columns)})
+            found.append((np.full(len(at), i), at, distances))
+        asked_at, at, distances = [np.concatenate(c) for c in zip(*found)] if found else [np.zeros(0, np.int64)] * 3
+        return pa.table({"query": ours.take(pa.array(asked_at)), "code": theirs.take(pa.array(at)), "distance": distances})
 
-    near = cells.cogroup(searches).applyInArrow(search, "query long, code long, distance long")
+    near = cells.cogroup(searches).applyInArrow(search, "query array<long>, code array<long>, distance long")
     best = Window.partitionBy("query").orderBy("distance", "id")
     ranked = near.join(classes, "code").withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= k)
     asking = queries.select(F.col("id").alias("query_id"), F.col("code").alias("query"))

@@ -297,3 +297,19 @@ def test_pages_of_unclosed_tags_take_linear_time(unclosed):
     started = time.monotonic()
     assert warc.page_text("<title>T</title><p>one" + unclosed * (1_000_000 // len(unclosed))) == ("T\none", "T", [])
     assert time.monotonic() - started < 20
+
+
+@pytest.mark.parametrize("width", [3, 64, 128, 130])
+def test_search_by_all_signs_like_brute_force(spark, width):
+    rng = np.random.default_rng(width)
+    centres = rng.normal(size=(20, width))
+    vectors = np.concatenate([centres[rng.integers(0, 20, 300)] + rng.normal(size=(300, width)) * 0.4, centres[:1], centres[:1]])
+    rows = [*((i, v.tolist(), "x") for i, v in enumerate(vectors)), (0, vectors[0].tolist(), "x"), (900, None, "x"), (920, [], "x")]
+    table = spark.createDataFrame(rows, "id long, embedding array<double>, distance string").withColumn("code", code_search.sign_code())
+    got = code_search.nearest_codes(table, table.where("id % 20 = 0"), 7).distinct().orderBy("query_id", "rank").collect()
+    signs = vectors > 0
+    for q in range(0, len(vectors), 20):
+        distances = (signs != signs[q]).sum(axis=1)
+        best = np.lexsort((np.arange(len(vectors)), distances))[:7]
+        assert [(r.id, r.distance) for r in got if r.query_id == q] == [(i, distances[i]) for i in best]
+    assert {r.query_id for r in got} == set(range(0, len(vectors), 20))
