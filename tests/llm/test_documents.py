@@ -156,7 +156,10 @@ def test_packing_loses_nothing(spark):
     assert joined == {i: np.frombuffer(codec.encode(t), "<u4").tolist() for i, t in enumerate(texts) if t}
 
 
-def test_code_search_like_brute_force(spark):
+@pytest.mark.parametrize("region", [(code_search.REGION_CODES, code_search.REGION_QUERIES), (20, 3)])
+def test_code_search_like_brute_force(spark, monkeypatch, region):
+    monkeypatch.setattr(code_search, "REGION_CODES", region[0])
+    monkeypatch.setattr(code_search, "REGION_QUERIES", region[1])
     rng = np.random.default_rng(6)
     codes = np.concatenate([rng.integers(-(2**62), 2**62, 300), np.full(40, 12345), [-1, 0, 1]])
     table = spark.createDataFrame([*((i, int(c)) for i, c in enumerate(codes)), (999, None)], "id long, code long")
