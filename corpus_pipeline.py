@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from balcao.llm import bpe, decontamination, pii, simhash, toxicity
+from balcao.llm.batches import free_name
 from balcao.llm.queries import TOXIC
 from balcao.operators.joins import materialize
 from balcao.sources.tables import read_table
@@ -18,7 +19,8 @@ from balcao.sources.tables import read_table
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents whose toxicity is below the threshold."""
     scorer = toxicity.fit_on_labels(docs, read_table(spark, sf_dir, "labels"))
-    return toxicity.score(docs, scorer, column="_toxicity").where(F.col("_toxicity") < TOXIC).select(*docs.columns)
+    score = free_name(docs, "toxicity")
+    return toxicity.score(docs, scorer, column=score).where(F.col(score) < TOXIC).select(*docs.columns)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
