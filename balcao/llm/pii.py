@@ -46,11 +46,19 @@ DIGIT_WORDS = {
     "cero": "0", "uno": "1", "dos": "2", "tres": "3", "cuatro": "4", "cinco": "5", "seis": "6", "siete": "7", "ocho": "8", "nueve": "9",
 }
 
-_FOLDED = re.compile("[" + "".join(map(re.escape, HOMOGLYPHS)) + "！-～⁰-⁹₀-₉\U0001d400-\U0001d7ff①-⑨]")
+# Characters that take no room: soft hyphen, zero-width space and joiners, word joiner, byte order mark.
+INVISIBLE = "\u00ad\u200b\u200c\u200d\u2060\ufeff"
+
+_FOLDED = re.compile("[" + INVISIBLE + "".join(map(re.escape, HOMOGLYPHS)) + "！-～⁰-⁹₀-₉\U0001d400-\U0001d7ff①-⑨]")
 _DIGIT = "|".join(sorted(DIGIT_WORDS, key=len, reverse=True))
+# What a digit begins with: looking at it first saves trying all words at every word of a text.
+_FIRST = "".join(sorted({w[0] for w in DIGIT_WORDS})) + "0-9"
 # Five digits in a row at least, so that single number words in prose stay words; plus may be spelled, too.
-_SPELLED = re.compile(rf"\b(?:plus[ ,-]{{1,2}})?(?:(?:{_DIGIT}|[0-9])[ ,-]{{1,2}}){{4,}}(?:{_DIGIT}|[0-9])\b", re.I)
+_SPELLED = re.compile(rf"\b(?=[p{_FIRST}])(?:plus[ ,-]{{1,2}})?(?:(?:{_DIGIT}|[0-9])[ ,-]{{1,2}}){{4,}}(?:{_DIGIT}|[0-9])\b", re.I)
 _SPELLED_ONE = re.compile(rf"\b(?:{_DIGIT})\b|\bplus\b|[0-9]+", re.I)
+# Numbers of which only a part is spelled, or that have brackets: they count if all digits make a phone or card number.
+_ITEM = rf"(?:(?:{_DIGIT})\b|[0-9]++)"
+_PARTLY_SPELLED = re.compile(rf"(?:(?P<plus>\+|\bplus[ ,-]{{1,2}})\(?|\b(?=[{_FIRST}])){_ITEM}(?:[ ,()-]{{1,3}}{_ITEM}){{3,}}", re.I)
 _AT = r"(?:\s{0,3}[\[({<]\s{0,2}(?:at|@|arroba)\s{0,2}[\])}>]\s{0,3}|\s{1,3}(?:at|arroba)\s{1,3}|\s{0,3}@\s{0,3})"
 _DOT = r"(?:\s{0,3}[\[({<]\s{0,2}(?:dot|\.|punkt|point|punto)\s{0,2}[\])}>]\s{0,3}|\s{1,3}(?:dot|punkt|point|punto)\s{1,3})"
 _NAME = r"[A-Za-z0-9_%+-]{1,64}"
@@ -60,6 +68,9 @@ _ADDRESS = re.compile(
 )
 _ADDRESS_HINT = re.compile(r"[\[({<]\s{0,2}(?:at|@|arroba)\s{0,2}[\])}>]|[\s\])}>](?:dot|punkt|point|punto)[\s\[({<]|[\[({<]\s{0,2}(?:dot|\.|punkt|point|punto)\s{0,2}[\])}>]", re.I)
 _DOTS = re.compile(_DOT, re.I)
+# One more part of a name, right before the place where the search ends.
+_NAME_BEFORE = re.compile(rf"(?<![A-Za-z0-9_%+-]){_NAME}(?:\.|{_DOT})\Z", re.I)
+_PART_LENGTH = 100
 _DIGIT_DOTS = re.compile(rf"(?<=[0-9]){_DOT}(?=[0-9])", re.I)
 
 
@@ -116,7 +127,8 @@ class Mapped:
     def _between(self, start: int, end: int) -> list[tuple[int, int, int]]:
         """(source start, length, source length) of the pieces that make up text[start:end]."""
         found = []
-        for begin, origin, length, source_length in self.pieces[bisect_right(self.pieces, (start, 1 << 62)) - 1 :]:
+        for i in range(bisect_right(self.pieces, (start, 1 << 62)) - 1, len(self.pieces)):
+            begin, origin, length, source_length = self.pieces[i]
             if begin >= end:
                 break
             low, high = max(start, begin), min(end, begin + length)
@@ -130,7 +142,8 @@ class Mapped:
 def _fold_homoglyphs(m: Mapped) -> Mapped:
     if m.text.isascii():
         return m
-    return m.rewrite([(x.start(), x.end(), new) for x in _FOLDED.finditer(m.text) if (new := HOMOGLYPHS.get(x[0]) or unicodedata.normalize("NFKC", x[0])) != x[0]])
+    fold = lambda c: "" if c in INVISIBLE else HOMOGLYPHS.get(c) or unicodedata.normalize("NFKC", c)
+    return m.rewrite([(x.start(), x.end(), new) for x in _FOLDED.finditer(m.text) if (new := fold(x[0])) != x[0]])
 
 
 def _apart(pattern: re.Pattern, text: str, taken: list[tuple[int, int, str]]) -> list[re.Match]:
@@ -153,10 +166,23 @@ def _quads(text: str) -> list[tuple[int, int, str]]:
     return edits
 
 
+def _partly_spelled(text: str, taken: list[tuple[int, int, str]]) -> list[tuple[int, int, str]]:
+    """Edits that write phone and card numbers in digits where some of these are words."""
+    edits = []
+    for run in _apart(_PARTLY_SPELLED, text, taken):
+        parts = _SPELLED_ONE.findall(run[0])
+        digits = "".join(DIGIT_WORDS.get(p.lower(), p) for p in parts if p.lower() != "plus")
+        spelled = any(p.lower() in DIGIT_WORDS for p in parts)
+        if spelled and (10 <= len(digits) <= 15 if run["plus"] else 14 <= len(digits) <= 19 and _luhn(digits)):
+            edits.append((*run.span(), "+" * bool(run["plus"]) + digits))
+    return edits
+
+
 def _spelled_digits(m: Mapped) -> Mapped:
-    quads = _quads(m.text)
-    edits = [q for q in quads if m.text[q[0] : q[1]] != q[2]]
-    for run in _apart(_SPELLED, m.text, quads):
+    whole = _quads(m.text)
+    whole = sorted(whole + _partly_spelled(m.text, whole))
+    edits = [q for q in whole if m.text[q[0] : q[1]] != q[2]]
+    for run in _apart(_SPELLED, m.text, whole):
         parts = [*_SPELLED_ONE.finditer(m.text, run.start(), run.end())]
         if all(p[0].isdigit() for p in parts):
             continue
@@ -171,9 +197,13 @@ def _at_and_dot(m: Mapped) -> Mapped:
         return m
     if between := [(d.start(), d.end(), ".") for d in _DIGIT_DOTS.finditer(m.text)]:
         m = m.rewrite(between)
-    edits = []
+    edits, done = [], 0
     for a in _ADDRESS.finditer(m.text):
-        dots = [(d.start(), d.end(), ".") for d in _DOTS.finditer(m.text, a.start(), a.end())]
+        start = a.start()
+        while more := _NAME_BEFORE.search(m.text[max(done, start - _PART_LENGTH) : start]):
+            start -= len(more[0])
+        done = a.end()
+        dots = [(d.start(), d.end(), ".") for d in _DOTS.finditer(m.text, start, a.end())]
         if dots or a["at"].strip()[0] in "[({<":
             edits += sorted([*dots, (*a.span("at"), "@")])
     return m.rewrite(edits) if edits else m

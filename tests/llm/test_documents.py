@@ -111,6 +111,31 @@ def test_other_dotted_numbers_stay(text):
     assert pii.mask_text(text) == text
 
 
+# The numbers and addresses are made up for the test.
+@pytest.mark.parametrize(
+    "text, masked",
+    [
+        ("call +1 415 five five five 2671 now", "call [PHONE] now"),
+        ("plus one (four one five) five five five two six seven one", "[PHONE]"),
+        ("card 4111 one one one one 1111 1111, ok", "card [CARD], ok"),
+        ("card 4111 one one one two 1111 1111, ok", "card 4111 one one one two 1111 1111, ok"),
+        ("+1 one, 22 and three 4 5 6", "+1 one, 22 and three 4 5 6"),
+        ("mail joe\u200b@mail.com or j\u00adoe@\u2060mail.com", "mail [EMAIL] or [EMAIL]"),
+        ("to a dot b dot c dot d dot e dot f dot g at mail dot com.", "to [EMAIL]."),
+        ("x@a.com y dot z at b dot com", "[EMAIL] [EMAIL]"),
+    ],
+)
+def test_partly_disguised_identifiers_are_masked(text, masked):
+    assert pii.mask_text(text) == masked
+
+
+@pytest.mark.parametrize("unit", ["1 dot ", "a dot ", "plus one ", "(1", "a@", "\u200b", "one (", "five 1 dot "])
+def test_long_texts_of_near_misses_take_linear_time(unit):
+    started = time.monotonic()
+    pii.find_spans(unit * (500_000 // len(unit)))
+    assert time.monotonic() - started < 20
+
+
 def test_masked_table(spark):
     docs = documents(spark, [(1, "x a@b.co"), (1, "x a@b.co"), (None, None)])
     out = pii.masked(docs)
