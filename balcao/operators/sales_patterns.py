@@ -51,6 +51,32 @@ def products_bought_together(lines: DataFrame) -> DataFrame:
     return joined.select("produto_a", "produto_b", "pedidos_juntos", "pedidos_a", "pedidos_b", lift.alias("lift"))
 
 
+def growth_drivers(lines: DataFrame, before: int, after: int) -> DataFrame:
+    """Each category's change in revenue between two years, split into volume, price and assortment.
+
+    More units at the old price are volume, the new price's difference on the
+    new units is price. A product without units in one of the years has no price
+    to compare, so its whole change is assortment. Null categories and products
+    are values like any other. The lines are summed per product first.
+    """
+    in_year = lambda value, year: F.coalesce(money_sum(F.when(F.col("ano") == year, F.col(value))), F.lit(0)).cast("double")
+    products = lines.where(F.col("ano").isin(before, after) & (F.col("flag_outlier_qtd") == 0) & F.col("receita").isNotNull()).groupBy("categoria_produto", "produto").agg(
+        in_year("quantidade", before).alias("u0"), in_year("quantidade", after).alias("u1"), in_year("receita", before).alias("r0"), in_year("receita", after).alias("r1")
+    )
+    both = (F.col("u0") != 0) & (F.col("u1") != 0)
+    volume = F.when(both, (F.col("u1") - F.col("u0")) * ratio("r0", "u0")).otherwise(0.0)
+    price = F.when(both, F.col("r1") - ratio("r0", "u0") * F.col("u1")).otherwise(0.0)
+    assortment = F.when(both, 0.0).otherwise(F.col("r1") - F.col("r0"))
+    total = lambda value, name: round_half_away(F.sum(value), 2).alias(name)
+    return products.groupBy("categoria_produto").agg(
+        total("r0", f"receita_{before}"),
+        total("r1", f"receita_{after}"),
+        total(volume, "efeito_volume"),
+        total(price, "efeito_preco"),
+        total(assortment, "efeito_sortimento"),
+    )
+
+
 def label_variants(lines: DataFrame, columns: tuple[str, ...] = LABEL_COLUMNS) -> DataFrame:
     """Spellings of a label that differ from its main one in case, accents or outer spaces, with their sales.
 

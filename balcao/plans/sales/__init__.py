@@ -305,6 +305,11 @@ def products_bought_together(spark: SparkSession, source_dir: str) -> DataFrame:
     return patterns.products_bought_together(sales_calendar(spark, source_dir))
 
 
+def revenue_growth_drivers(spark: SparkSession, source_dir: str) -> DataFrame:
+    """What drove each category's revenue from 2024 to 2025: units sold, prices, or products that came and went."""
+    return patterns.growth_drivers(sales_lines(spark, source_dir), 2024, 2025)
+
+
 def sales_label_variants(spark: SparkSession, source_dir: str) -> DataFrame:
     """Sales that exact filters miss because a label is spelled with other case, accents or outer spaces."""
     return patterns.label_variants(sales_lines(spark, source_dir))

@@ -3,7 +3,7 @@
 import datetime as dt
 import os
 
-from balcao.operators.sales_patterns import label_variants, products_bought_together
+from balcao.operators.sales_patterns import growth_drivers, label_variants, products_bought_together
 from balcao.plans import sales, users
 from balcao.session import shared_path
 from tests.builders import page_body, sale, sales_frame, targets_frame, user_pages_frame, write_tables
@@ -45,3 +45,15 @@ def test_pairs_of_a_large_basket(spark):
     pairs = products_bought_together(lines.unionByName(lines.limit(5)))
     got = pairs.selectExpr("count(*)", "count_if(produto_a < produto_b)", "count(distinct produto_a, produto_b)", "max(pedidos_juntos)", "max(lift)").first()
     assert tuple(got) == (1500 * 1499 // 2,) * 3 + (1, 1.0)
+
+
+def test_growth_drivers_add_up(spark):
+    rows = [
+        (2024, "A", "x", 10, 100.0, 0), (2025, "A", "x", 15, 180.0, 0),  # 5 more units at 10.00, 15 units 2.00 dearer
+        (2024, "A", "gone", 1, 7.0, 0), (2025, "A", None, 2, 9.0, 0), (2024, "A", "x", 500, 5000.0, 1),
+        (2025, None, "x", 1, 3.0, 0), (2023, "B", "x", 1, 3.0, 0), (2025, "B", "x", 1, None, 0),
+    ]
+    lines = spark.createDataFrame(rows, "ano int, categoria_produto string, produto string, quantidade int, receita double, flag_outlier_qtd int")
+    got = {tuple(r) for r in growth_drivers(lines, 2024, 2025).collect()}
+    assert got == {("A", 107.0, 189.0, 50.0, 30.0, 2.0), (None, 0.0, 3.0, 0.0, 0.0, 3.0)}
+    assert growth_drivers(lines.limit(0), 2024, 2025).count() == 0
