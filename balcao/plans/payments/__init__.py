@@ -29,7 +29,7 @@ from balcao.functions.numeric import money_total, round_half_away
 from balcao.operators import payments as rules
 from balcao.operators.joins import DEFAULT_MAX_BROADCAST_ROWS, checked_broadcast, materialize
 from balcao.session import fresh_path
-from balcao.sources.payment_csv import ingest_payment_csv, list_files
+from balcao.sources.payment_csv import files_alike, ingest_payment_csv, list_files
 from balcao.sources.sinks import CSV_OPTIONS, append_jdbc, clear_partitions, path_exists, replace_partitions
 from balcao.sources.tables import PAYMENT_ROWS, read_table
 
@@ -336,11 +336,10 @@ def run_payment_csv(
     under ``annotated_csv/run_date=…``.
     """
     given, withdrawn = list_files(spark, [paths] if isinstance(paths, str) else paths), list(withdrawn)
-    beside = F.regexp_replace("arquivo", r"[^/]+?(\.[^./]*)?$", "*$1")  # a pattern for each run date's folder
-    patterns = [r[0] for r in given.select(beside).distinct().collect()]
-    if not patterns:
+    beside = [r[0] for r in given.select(files_alike("arquivo")).distinct().collect()]  # one for each run date's folder
+    if not beside:
         raise FileNotFoundError(f"no payment files at {paths}")
-    rows, files = ingest_payment_csv(spark, patterns)
+    rows, files = ingest_payment_csv(spark, alike=beside)
     files = materialize(files.join(spark.createDataFrame([(f,) for f in withdrawn], "arquivo string"), "arquivo", "left_anti"))
     gone = spark.createDataFrame([(f,) for f in withdrawn], "arquivo string")
     run = run_payments(spark, rows, files, out_dir, run_dates, jdbc, keep_others=True, withdrawn=gone)

@@ -23,7 +23,9 @@ can't contain line breaks.
 
 from __future__ import annotations
 
+import re
 from collections.abc import Sequence
+from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -35,44 +37,79 @@ from balcao.sources.tables import PAYMENT_FILES, PAYMENT_ROWS
 def list_files(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
     """Path, modification time and size of every file matching ``paths``, zero-byte files included.
 
-    A folder stands for the files in it. Spark's file sources skip empty files,
-    so the listing goes through the Hadoop file system of the session, as a
-    file source's own listing does.
+    A folder stands for the files in it. Spark lists these and its tasks look up
+    their sizes and times, so that folders may hold very many files. Only files
+    named one by one and empty ones, which Spark's file sources skip, are looked
+    up through the Hadoop file system of the session.
     """
     files = spark.sparkContext._jvm.org.apache.hadoop.fs
     conf = spark.sparkContext._jsc.hadoopConfiguration()
-    found = []
+    folders, single = set(), []
     for pattern in paths:
         path = files.Path(pattern)
-        system = path.getFileSystem(conf)
-        for match in system.globStatus(path) or []:
-            for status in system.listStatus(match.getPath()) if match.isDirectory() else [match]:
-                if status.isFile() and status.getPath().getName()[0] not in "._":
-                    found.append((status.getPath().toString(), status.getModificationTime(), status.getLen()))
-    listing = spark.createDataFrame(found, "arquivo string, mtime long, tamanho_bytes long").distinct()
-    return listing.select(
+        for match in path.getFileSystem(conf).globStatus(path) or []:
+            if match.isDirectory():
+                folders.add(match.getPath().toString())
+            elif match.getPath().getName()[0] not in "._":
+                single.append(match)
+    filled = None
+    if folders:
+        inside = spark.read.format("binaryFile").option("recursiveFileLookup", True).load([_as_pattern(f) for f in folders])
+        direct = F.regexp_replace("path", "/[^/]*$", "").isin([*folders])
+        filled = materialize(inside.where(direct).select("path", F.unix_millis("modificationTime").alias("mtime"), "length"))
+        names = spark.createDataFrame([(unquote(f),) for f in _input_files(inside)], "path string").where(direct)
+        for empty in names.join(filled, "path", "left_anti").collect():
+            path = files.Path(empty.path)
+            single.append(path.getFileSystem(conf).getFileStatus(path))
+    found = [(f.getPath().toString(), f.getModificationTime(), f.getLen()) for f in single]
+    listing = spark.createDataFrame(found, "arquivo string, mtime long, tamanho_bytes long")
+    return (listing.union(filled) if filled else listing).distinct().select(
         "arquivo",
         F.timestamp_millis("mtime").cast("timestamp_ntz").alias("recebido_em"),
         F.col("tamanho_bytes").cast("bigint"),
     )
 
 
+def _input_files(read: DataFrame) -> list[str]:
+    """The files that ``read`` is made from, empty ones included, spelled as in ``_metadata.file_path``."""
+    return [re.sub("^([^:/]+):///", r"\1:/", f) for f in read.inputFiles()]
+
+
+def _as_pattern(path: str) -> str:
+    """A pattern that matches ``path`` alone."""
+    return re.sub(r"([\\*?\[\]{}])", r"\\\1", path)
+
+
+# The name of a file, with its extension as a group.
+_NAME = r"[^/]+?(\.[^./]*)?\Z"
+
+
+def files_alike(path: Column | str) -> Column:
+    """The folder of a file and its extension, written as a pattern: ``folder/*.csv``."""
+    return F.regexp_replace(path, _NAME, "*$1")
+
+
 def _source_file() -> Column:
     """The file a row was read from, spelled as in :func:`list_files`: file sources escape spaces and the like."""
     return F.url_decode(F.replace(F.col("_metadata.file_path"), F.lit("+"), F.lit("%2B")))
 
 
+def _without(read: DataFrame, others: Sequence[str] | None) -> DataFrame:
+    """``read`` without the files ``others``, which Spark leaves out before it reads any."""
+    return read.where(~F.col("_metadata.file_path").isin([*others])) if others else read
+
+
 # A quoted field that is closed, from comma to comma.
 _CLOSED_FIELD = r'(?<![^,])"[^"]*+(?:""[^"]*+)*+"(?![^,])'
 
 
-def _survey(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
+def _survey(spark: SparkSession, paths: Sequence[str], others: Sequence[str] | None) -> DataFrame:
     """For each file that isn't blank its escaped path ``file``, whether it is ``splittable``, and ``width``, an upper bound of its header's fields.
 
     Every line of a splittable file is a record: no quoted field is open at its
     end, it isn't made of white space alone, and all lines end alike.
     """
-    lines = spark.read.option("lineSep", "\n").text(paths)
+    lines = _without(spark.read.option("lineSep", "\n").option("recursiveFileLookup", others is not None).text(paths), others)
     line = F.regexp_replace("value", r"\r\z", "")
     closed = ~F.regexp_replace(line, _CLOSED_FIELD, "").contains('"')
     spaces = line.rlike(r"^[\x00-\x20]+\z")
@@ -91,9 +128,12 @@ def _survey(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
     return found.where("width is not null")
 
 
-def _records(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
-    """Every record of every file as ``arquivo``, ``_fields``, ``_block`` (where its part of the file begins) and ``_id`` (ascending within a part)."""
-    survey = materialize(_survey(spark, paths))
+def _records(spark: SparkSession, paths: Sequence[str], others: Sequence[str] | None = None) -> DataFrame:
+    """Every record of every file as ``arquivo``, ``_fields``, ``_block`` (where its part of the file begins) and ``_id`` (ascending within a part).
+
+    With ``others``, ``paths`` are folders that are read with all folders in them, but for these files.
+    """
+    survey = materialize(_survey(spark, paths, others))
     width = survey.agg(F.max("width")).first()[0] or 1
     names = [f"_c{i}" for i in range(width)]
     # Names of files, which the listing of files holds as well.
@@ -108,25 +148,34 @@ def _records(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
             .option("ignoreTrailingWhiteSpace", False)
             .option("emptyValue", "")
             .option("nullValue", "\u0000")
+            .option("recursiveFileLookup", others is not None)
             .csv(paths)
         )
         # Spark leaves out the other files before it reads any.
         chosen = F.col("_metadata.file_path").isin(unsplit)
         block = F.col("_metadata.file_block_start").alias("_block")
-        return records.where(~chosen if split else chosen).select(
+        return _without(records, others).where(~chosen if split else chosen).select(
             _source_file().alias("arquivo"), F.array(*names).alias("_fields"), block, F.monotonically_increasing_id().alias("_id")
         )
 
     return materialize(read(True).union(read(False)) if unsplit else read(True))
 
 
-def ingest_payment_csv(spark: SparkSession, paths: str | Sequence[str]) -> tuple[DataFrame, DataFrame]:
+def ingest_payment_csv(
+    spark: SparkSession, paths: str | Sequence[str] = (), alike: Sequence[str] | None = None
+) -> tuple[DataFrame, DataFrame]:
     """Read payment CSV files; return ``(rows, files)`` with the columns of ``payment_rows`` and ``payment_files``.
 
-    ``paths`` are files, folders of files or patterns.
+    ``paths`` are files, folders of files or patterns. To read many files, give
+    instead values of :func:`files_alike`: Spark then lists their folders, not
+    each file by itself.
     """
-    paths = [paths] if isinstance(paths, str) else list(paths)
-    records = _records(spark, paths)
+    paths, others = [paths] if isinstance(paths, str) else list(paths), None
+    if alike is not None:
+        paths, wanted = sorted({_as_pattern(a.rpartition("/")[0]) for a in alike}), set(alike)
+        found = _input_files(spark.read.option("recursiveFileLookup", True).text(paths))
+        others = [f for f in found if re.sub(_NAME, r"*\1", unquote(f)) not in wanted]
+    records = _records(spark, paths, others)
     blocks = records.groupBy("arquivo", "_block").agg(F.min("_id").alias("_first"), F.count("*").alias("_size"), F.min_by("_fields", "_id").alias("_start"))
     in_file = Window.partitionBy("arquivo").orderBy("_block")  # a row for each part of a file
     before = F.coalesce(F.sum("_size").over(in_file.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
@@ -136,7 +185,8 @@ def ingest_payment_csv(spark: SparkSession, paths: str | Sequence[str]) -> tuple
     parts, _ = checked_broadcast(blocks.select("arquivo", "_block", "_shift", header.alias("colunas")))
 
     headers = parts.groupBy("arquivo").agg(F.first("colunas").alias("colunas"))  # the same in every part
-    files = list_files(spark, paths).join(headers, "arquivo", "left")
+    listed = list_files(spark, paths)
+    files = (listed if alike is None else listed.where(files_alike("arquivo").isin([*alike]))).join(headers, "arquivo", "left")
     files = files.withColumn("colunas", F.coalesce("colunas", F.array().cast("array<string>")))
     data = records.join(parts, ["arquivo", "_block"]).withColumn("linha", F.col("_id") + F.col("_shift")).where("linha > 0")
 

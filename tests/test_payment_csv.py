@@ -6,7 +6,7 @@ import os
 from pyspark.sql import functions as F
 
 from balcao.plans import payments as plans
-from balcao.sources.payment_csv import ingest_payment_csv
+from balcao.sources.payment_csv import ingest_payment_csv, list_files
 
 
 def write(folder, date, name, text):
@@ -127,6 +127,33 @@ def test_csv_job_keeps_rows_of_files_elsewhere_until_they_are_withdrawn(spark, s
     assert found(again) == ["A", "C"] and spark.read.parquet(run.published).count() == 2
 
 
+def test_csv_job_lists_folders_not_single_files(spark, scratch, monkeypatch):
+    header = "cpf_cliente,id_contrato,data_pagamento,data_vencimento,valor_pago\n"
+    line = "01234567890,{},2024-01-24,2024-02-01,10.00\n"
+    names = [f"a{i}.csv" for i in range(40)] + ["é [1] +%20.csv"]
+    for name in names:
+        write(os.path.join(scratch, "x[1]"), "2024-01-25", name, header + line.format(name))
+    folder = os.path.dirname(write(os.path.join(scratch, "x[1]"), "2024-01-25", "empty.csv", ""))
+    write(folder, "parte=1", "nested.csv", header + line.format("nested"))
+    write(os.path.join(scratch, "x[1]"), "2024-01-25", "notes.txt", header + line.format("notes"))
+    given = os.path.join(scratch, "x?1?", "entrada", "2024-01-25", "a1.csv")
+
+    listed = {os.path.basename(r.arquivo): r for r in list_files(spark, [os.path.dirname(given)]).collect()}
+    assert sorted(listed) == sorted([*names, "empty.csv", "notes.txt"])
+    assert all(r.tamanho_bytes == os.path.getsize(os.path.join(folder, name)) for name, r in listed.items())
+    assert all(r.recebido_em is not None for r in listed.values())
+
+    read, reader = [], type(spark.read)
+    text = reader.text
+    monkeypatch.setattr(reader, "text", lambda self, paths, *a, **k: read.append(paths) or text(self, paths, *a, **k))
+    run = plans.run_payment_csv(spark, given, os.path.join(scratch, "out"))
+    assert read and all(len(paths) == 1 and "*" not in paths[0] for paths in read)  # however many files there are
+    got = plans.read_annotated_csv(spark, run.annotated_csv).collect()
+    assert sorted(r.id_contrato for r in got) == sorted(names)
+    rejected = spark.read.parquet(run.rejected).collect()
+    assert [os.path.basename(r.arquivo) for r in rejected] == ["empty.csv"]
+
+
 def test_files_split_among_tasks_read_like_whole_ones(spark, scratch):
     from balcao.sources.payment_csv import _records
 
