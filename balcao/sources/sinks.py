@@ -15,7 +15,8 @@ from __future__ import annotations
 import logging
 import posixpath
 import uuid
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Iterator, Sequence
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -27,6 +28,9 @@ log = logging.getLogger(__name__)
 # Headed CSV that reads back exactly: quotes are doubled and outer spaces kept.
 CSV_OPTIONS = {"header": True, "escape": '"', "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
 
+# Partitions that a task of a full table write has files open for at once.
+OPEN_FOLDERS = 16
+
 
 def path_exists(spark: SparkSession, path: str) -> bool:
     at = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
@@ -46,10 +50,28 @@ def replace_table(df: DataFrame, path: str, partition_by: Sequence[str] = (), wr
     writer = df.write.mode("overwrite").option("partitionOverwriteMode", "static")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
-    writer.parquet(path)
+    with unsorted_writes(df.sparkSession):
+        writer.parquet(path)
     return path
 
 
+@contextmanager
+def unsorted_writes(spark: SparkSession, folders: int = OPEN_FOLDERS) -> Iterator[None]:
+    """Let each task of a partitioned write keep a file open for up to ``folders`` partitions.
+
+    By default Spark first sorts all rows of a task by partition, in memory that
+    grows with the task's input. Now it sorts only the rows that are left once a
+    task has met more partitions than this.
+    """
+    name = "spark.sql.maxConcurrentOutputFileWriters"
+    before = spark.conf.get(name)
+    spark.conf.set(name, folders)
+    try:
+        yield
+    finally:
+        spark.conf.set(name, before)
+
+
 def replace_partitions(df: DataFrame, path: str, partition_by: Sequence[str], source: str = "parquet") -> str:
     """Replace only the partitions of ``path`` that ``df`` holds rows for; returns ``path``.
 

@@ -6,6 +6,7 @@ import os
 from balcao.operators.sales_patterns import growth_drivers, label_variants, products_bought_together
 from balcao.plans import sales, users
 from balcao.session import shared_path
+from balcao.sources.sinks import replace_table
 from tests.builders import page_body, sale, sales_frame, targets_frame, user_pages_frame, write_tables
 
 
@@ -57,3 +58,16 @@ def test_growth_drivers_add_up(spark):
     got = {tuple(r) for r in growth_drivers(lines, 2024, 2025).collect()}
     assert got == {("A", 107.0, 189.0, 50.0, 30.0, 2.0), (None, 0.0, 3.0, 0.0, 0.0, 3.0)}
     assert growth_drivers(lines.limit(0), 2024, 2025).count() == 0
+
+
+def test_full_write_needs_no_sort_by_partition(spark, scratch, monkeypatch):
+    setting, seen = "spark.sql.maxConcurrentOutputFileWriters", []
+    before = spark.conf.get(setting)
+    rows = spark.range(4000).selectExpr("id", "cast(id % 40 as int) as ano")  # more years than a task has files open for
+    writer = type(rows.write)
+    parquet = writer.parquet
+    monkeypatch.setattr(writer, "parquet", lambda self, *a, **k: (seen.append(spark.conf.get(setting)), parquet(self, *a, **k))[1])
+    path = replace_table(rows, os.path.join(scratch, "vendas"), partition_by=("ano",))
+    assert [int(n) > 0 for n in seen] == [True]  # with 0, each task sorts all of its rows in memory
+    assert spark.conf.get(setting) == before
+    assert sorted(tuple(r) for r in spark.read.parquet(path).select("id", "ano").collect()) == [(i, i % 40) for i in range(4000)]
